@@ -1,0 +1,113 @@
+"""A Parquet table with one folder per day, changed a few days at a time and safe to stop at any point."""
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillroll.operators.joins import join_groups
+from tillroll.runtime import small_table
+from tillroll.sources.files import Folder
+from tillroll.sources.partitions import read_folders, write_folders
+
+Mark = int | str | None
+
+_PROGRESS_NOTE = "_progress.json"
+
+
+class DayTable:
+    """Keyed rows in `<path>/day=<day>/`, with a mark that says how far the input has been taken in.
+
+    A change rewrites only the days it touches. Their new content is first written aside and noted together
+    with the new mark, and only then copied over the live folders. If the job stops in between, opening the
+    table finishes the copy, so rows and mark always move together. There is one writer at a time.
+
+    The first key must never be null, and the rows of one key must always fall on the same day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], day: Column):
+        self.spark, self.path, self.keys, self.day = spark, path, list(keys), day
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._folder = Folder(spark, path)
+        progress = self._folder.read_note(_PROGRESS_NOTE)
+        self.mark: Mark = progress.get("mark")
+        self.exists = bool(progress)
+        if "pending" in progress:
+            self._publish(progress["pending"], progress["emptied"])
+
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the given days, or of all."""
+        pattern = "day=*" if days is None else f"day={{{','.join(days)}}}"
+        return read_folders(self.spark, self.path, pattern, self.schema).where(F.col(self.keys[0]).isNotNull())
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days on which the rows fall; the calendar bounds their number."""
+        return [row[0] for row in rows.select(self.day).distinct().collect()]
+
+    def create(self, rows: DataFrame, mark: Mark = None) -> None:
+        """Fill a new table. Until this has succeeded the table does not exist, and it can be tried again."""
+        if self.exists:
+            raise FileExistsError(f"There is a table in {self.path} already.")
+        write_folders(rows.select(*self.schema.names), self.path, {"day": self.day}, "replace_folders")
+        self._note(mark)
+
+    def upsert(self, changes: DataFrame, replacing: Sequence[str] | None = None) -> None:
+        """Insert the changes in place of the stored rows that share their keys, or the `replacing` columns.
+
+        The changes are read more than once, so pass cached or stored rows.
+        """
+        match = list(replacing or self.keys)
+
+        def replace(stored: DataFrame) -> DataFrame:
+            untouched = join_groups(stored, changes.select(*match), match, "left_anti")
+            return untouched.unionByName(changes.select(*stored.columns))
+
+        self._rewrite(self.days_of(changes), replace, self.mark)
+
+    def accumulate(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: Mark, shrinks: bool = False
+    ) -> None:
+        """Fold the changes into the stored rows exactly once: a mark that was reached already is skipped.
+
+        `combine` gets stored and new rows together and returns one row per key. Set `shrinks` if it can
+        also leave keys out. The changes are read more than once, so pass cached or stored rows.
+        """
+        # Reading the changes even when they are skipped lets a stream's stateful steps commit on a replay.
+        days = self.days_of(changes)
+        if self.mark is None or mark > self.mark:
+            self._rewrite(
+                days, lambda stored: combine(stored.unionByName(changes, allowMissingColumns=True)), mark, shrinks
+            )
+
+    def _rewrite(
+        self, days: list[str], edit: Callable[[DataFrame], DataFrame], mark: Mark, shrinks: bool = False
+    ) -> None:
+        if not days:
+            return
+        if not self.exists:
+            self.create(edit(small_table(self.spark, [], self.schema)), mark)
+            return
+        pending = f"_pending/{uuid.uuid4().hex}"
+        edit(self.read(days)).select(*self.schema.names).write.parquet(f"{self.path}/{pending}")
+        emptied = sorted(set(days) - set(self.days_of(self._read_aside(pending)))) if shrinks else []
+        self._note(mark, pending=pending, emptied=emptied)
+        self._publish(pending, emptied)
+        Folder(self.spark, f"{self.path}/{pending}").remove()
+
+    def _publish(self, pending: str, emptied: list[str]) -> None:
+        rows = self._read_aside(pending).withColumn("day", self.day)
+        if emptied:
+            # Spark replaces only folders that get rows, so a day left without any gets one all-null row.
+            blanks = small_table(self.spark, [[day] for day in emptied], "day string")
+            rows = rows.unionByName(blanks, allowMissingColumns=True)
+        write_folders(rows, self.path, {"day": F.col("day")}, "replace_folders")
+        self._note(self.mark)
+
+    def _read_aside(self, pending: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{pending}")
+
+    def _note(self, mark: Mark, **unfinished) -> None:
+        self._folder.write_note(_PROGRESS_NOTE, {"mark": mark, **unfinished})
+        self.mark, self.exists = mark, True
