@@ -1,0 +1,143 @@
+"""Daily reports that follow the stream of documents. Every document counts, however late it comes."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tillroll.functions.amounts import mean
+from tillroll.operators.lines import LineTables, headers, payment_lines
+from tillroll.operators.ranking import first_places
+from tillroll.plans import summaries
+from tillroll.plans.catalog import PAYMENT_REPORTS, PRODUCT, Report
+from tillroll.plans.options import ReportOptions
+from tillroll.plans.summaries import SITE_DAY
+from tillroll.runtime import cached, in_parallel
+from tillroll.sources.day_table import DayTable
+from tillroll.sources.partitions import business_day_folder
+from tillroll.sources.tables import read_transactions
+from tillroll.streaming.job import StreamJob, documents_with
+
+
+class DailyTotals(StreamJob):
+    """Count, mean amount and mean wait per site day.
+
+    Spark's state holds one row per site day. Each batch upserts the rows that changed with their new
+    absolute values, so a batch that is run twice does no harm.
+    """
+
+    input_schema = documents_with("date_text", "tranType", "Total", "WaitTime")
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        totals = (
+            headers(stream)
+            .groupBy(*SITE_DAY)
+            .agg(
+                F.count("tranType").alias("TxnCount"),
+                mean("Total").alias("AvgAmount"),
+                mean("WaitTime").alias("AvgWaitTime"),
+                F.max("loaded_at").alias("last_loaded"),
+            )
+        )
+        return {"totals": totals.writeStream.outputMode("update").foreachBatch(self._store)}
+
+    def read(self) -> DataFrame:
+        return self._table().read()
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            self._table().upsert(changed)
+
+    def _table(self) -> DayTable:
+        schema = (
+            "site_id string, Date string, TxnCount bigint, AvgAmount double, AvgWaitTime double, "
+            "last_loaded timestamp_ntz"
+        )
+        return DayTable(self.spark, f"{self.target}/dailyTotals", schema, SITE_DAY, business_day_folder())
+
+
+class PaymentReports(StreamJob):
+    """The payment method, card brand and entry method collections, fed by one aggregation of the stream."""
+
+    input_schema = documents_with("date_text", "MopName", "CardType", "EntryMethod")
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        labels = [F.col(report.by[0]).alias(report.collection) for report in PAYMENT_REPORTS]
+        counts = (
+            payment_lines(stream)
+            .unpivot(list(SITE_DAY), labels, "collection", "label")
+            .groupBy("collection", *SITE_DAY, "label")
+            .agg(F.count("*").alias("Count"))
+        )
+        return {"counts": counts.writeStream.outputMode("update").foreachBatch(self._store)}
+
+    def read(self) -> DataFrame:
+        collections = [
+            self._table(report)
+            .read()
+            .selectExpr(f"'{report.collection}' AS collection", *SITE_DAY, f"{report.by[0]} AS label", "Count")
+            for report in PAYMENT_REPORTS
+        ]
+        return reduce(DataFrame.unionByName, collections)
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        def store(report: Report) -> None:
+            own = changed.where(F.col("collection") == report.collection)
+            self._table(report).upsert(own.withColumnRenamed("label", report.by[0]))
+
+        with cached(changed):
+            changed.count()
+            in_parallel(self.spark, store, PAYMENT_REPORTS)
+
+    def _table(self, report: Report) -> DayTable:
+        path = f"{self.target}/{report.collection}"
+        return DayTable(self.spark, path, report.schema, [*SITE_DAY, *report.by], business_day_folder())
+
+
+class TopProducts(StreamJob):
+    """Each site day's ten best selling products, without refunds and voids.
+
+    A late ticket can lift any product, so the sums of all products are kept, in a table by day. A batch
+    adds to them exactly once and then ranks anew only the site days that it touched.
+    """
+
+    input_schema = documents_with("date_text", "tranType", "line_type", "UPCNum", "UPCDesc", "Qty")
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"products": stream.writeStream.foreachBatch(self._store)}
+
+    def read(self) -> DataFrame:
+        return self._ranking().read()
+
+    def _store(self, documents: DataFrame, batch_id: int) -> None:
+        sums = self._sums()
+        sold = summaries.product_quantities(LineTables.of(documents), PRODUCT, ReportOptions(corrected_rankings=True))
+        with cached(sold):
+            sums.accumulate(sold, lambda parts: parts.groupBy(sums.keys).agg(F.sum("Count").alias("Count")), batch_id)
+            touched = sums.read(sums.days_of(sold)).join(sold.select(*SITE_DAY).distinct(), list(SITE_DAY), "left_semi")
+            with cached(first_places(touched, SITE_DAY, [F.desc_nulls_last("Count"), *PRODUCT])) as leaders:
+                self._ranking().upsert(leaders, replacing=SITE_DAY)
+
+    def _sums(self) -> DayTable:
+        schema = "site_id string, Date string, UPCNum string, UPCDesc string, Count double"
+        return DayTable(self.spark, f"{self.target}/productSums", schema, [*SITE_DAY, *PRODUCT], business_day_folder())
+
+    def _ranking(self) -> DayTable:
+        schema = "site_id string, Date string, place int, UPCNum string, UPCDesc string, Count double"
+        return DayTable(self.spark, f"{self.target}/topProducts", schema, [*SITE_DAY, "place"], business_day_folder())
+
+
+def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the documents, with restarts, into each site's daily count, average amount and average wait."""
+    return DailyTotals(spark).replay(read_transactions(spark, data_dir, DailyTotals.input_schema))
+
+
+def stream_payment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the documents, with restarts, into the payment method, card brand and entry method reports."""
+    return PaymentReports(spark).replay(read_transactions(spark, data_dir, PaymentReports.input_schema))
+
+
+def stream_upc_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the documents, with restarts, into each site's daily top ten; late tickets change past days."""
+    return TopProducts(spark).replay(read_transactions(spark, data_dir, TopProducts.input_schema))
