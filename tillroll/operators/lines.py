@@ -6,6 +6,7 @@ the scan reads only that.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -173,4 +174,4 @@ class LineTables:
     @classmethod
     def of(cls, documents: DataFrame) -> Self:
         """Flatten the documents on the fly."""
-        return cls(documents.sparkSession, lambda name: FLATTENERS[name](documents))
+        return cls(documents.sparkSession, cache(lambda name: FLATTENERS[name](documents)))

@@ -1,42 +1,32 @@
-"""Several reports computed together, each summary once."""
+"""Several reports planned together, so that each summary is computed once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tillroll.operators.lines import LineTables
-from tillroll.plans.catalog import Report, Summary
-from tillroll.plans.options import ReportOptions
-from tillroll.runtime import CONCURRENT_JOBS, cached, submit
-
-
-@contextmanager
-def computed_together(
-    lines: LineTables, reports: Sequence[Report], options: ReportOptions
-) -> Iterator[Callable[[Report], DataFrame]]:
-    """Yield a function that returns a report's rows, cached for the length of the block.
-
-    Reports are computed in the background, so the cluster works on later ones while the caller stores the
-    earlier ones. If a computation fails, the error is raised when its report is asked for.
-    """
-    with ExitStack() as caches, ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-
-        def compute(summarize: Summary) -> dict[str, DataFrame]:
-            family = [report for report in reports if report.summary is summarize]
-            by = list(dict.fromkeys(name for report in family for name in report.by))
-            finished = {}
-            with cached(summarize(lines, by, options)) as summary:
-                for report in family:
-                    rows = caches.enter_context(cached(report.from_summary(summary, options)))
-                    rows.count()
-                    finished[report.collection] = rows
-            return finished
-
-        summaries = dict.fromkeys(report.summary for report in reports)
-        families = {summarize: submit(pool, lines.spark, compute, summarize) for summarize in summaries}
-        try:
-            yield lambda report: families[report.summary].result()[report.collection]
-        finally:
-            pool.shutdown(cancel_futures=True)
+from tillroll.plans.catalog import Report
+from tillroll.plans.options import ESTABLISHED, ReportOptions
+from tillroll.runtime import shared
+
+
+def families(reports: Sequence[Report]) -> list[list[Report]]:
+    """The reports grouped by the summary that they are made from, in order of first appearance."""
+    by_summary = {}
+    for report in reports:
+        by_summary.setdefault(report.summary, []).append(report)
+    return list(by_summary.values())
+
+
+def build_reports(
+    lines: LineTables, reports: Sequence[Report], options: ReportOptions = ESTABLISHED
+) -> dict[str, DataFrame]:
+    """Each report's rows by collection. Run in one Spark query, a family scans and shuffles its lines once."""
+    built = {}
+    for family in families(reports):
+        by = list(dict.fromkeys(name for report in family for name in report.by))
+        summary = family[0].summary(lines, by, options)
+        if len(family) > 1:
+            summary = shared(summary)
+        built |= {report.collection: report.from_summary(summary, options) for report in family}
+    return built

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import HEADER_FIELDS, LineTables
-from tillroll.plans.batch import computed_together
+from tillroll.plans.batch import build_reports
 from tillroll.plans.catalog import DAILY_RANKINGS, Report
 from tillroll.plans.options import ESTABLISHED, ReportOptions
-from tillroll.runtime import in_parallel, materialize, scratch_folder
+from tillroll.reports.run import sites_of
+from tillroll.runtime import materialize, scratch_folder
 from tillroll.sources.results import FolderStore, ResultsStore
 from tillroll.sources.tables import read_transactions
 
@@ -24,26 +25,24 @@ def rebuild_date(
 ) -> None:
     """Replace the date's rows in daily reports by those that the documents of all the store's sites now give.
 
-    Rows of other dates stay, and sites that have no rows for the date, old or new, are not written at all.
+    Rows of other dates stay, and sites without documents or stored rows of the date are not written at all.
     """
     date_text = F.col(HEADER_FIELDS["date_text"])
     # Parquet can test the prefix against its statistics and skip the row groups of other days.
     of_date = documents.where(date_text.startswith(business_date) & (date_text.substr(1, 10) == business_date))
-    on_date = F.col("Date").eqNullSafe(business_date)
-
-    def replace(report: Report) -> None:
-        stored, fresh = store.read(report.collection, report.schema), rows_of(report)
-        if stored.isEmpty():
-            store.overwrite(report.collection, fresh, fresh.select("site_id"))
-            return
-        sites = stored.where(on_date).unionByName(fresh).select("site_id").distinct()
-        # A store may clear a collection before it writes, so the rows that stay are copied out first.
-        other_dates = materialize(stored.where(~on_date).join(sites, "site_id", "left_semi"))
-        if not sites.isEmpty():
-            store.overwrite(report.collection, other_dates.unionByName(fresh), sites)
+    lines = LineTables.of(materialize(of_date))
+    collections, sites = build_reports(lines, reports, options), sites_of(lines)
 
-    with computed_together(LineTables.of(of_date), reports, options) as rows_of:
-        in_parallel(documents.sparkSession, replace, reports)
+    on_date = F.col("Date").eqNullSafe(business_date)
+    for report in reports:
+        stored = store.read(report.collection, report.schema)
+        if not stored.isEmpty():
+            # A store may clear a collection before it writes, so the rows that stay are copied out first.
+            stored = materialize(stored)
+            sites = sites.union(stored.where(on_date).select("site_id"))
+            collections[report.collection] = collections[report.collection].unionByName(stored.where(~on_date))
+    sites = materialize(sites.distinct())
+    store.overwrite({name: rows.join(sites, "site_id", "left_semi") for name, rows in collections.items()}, sites)
 
 
 def business_date_rebuild(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.lines import LineTables
-from tillroll.plans.batch import computed_together
+from tillroll.plans.batch import build_reports, families
 from tillroll.plans.catalog import ALL_REPORTS, Report
 from tillroll.plans.options import ESTABLISHED, ReportOptions
 from tillroll.reports.run import sites_of, stored_figures
@@ -28,9 +28,9 @@ class RunLog:
         """Per collection that has been tried: `status` ('finished' or 'failed'), `attempt` and `error`."""
         return self._folder.read_note(self._note)
 
-    def record(self, collection: str, attempt: int, error: Exception | None = None) -> None:
+    def record(self, collections: Sequence[str], attempt: int, error: Exception | None = None) -> None:
         entry = {"status": "failed" if error else "finished", "attempt": attempt, "error": error and str(error)}
-        self._folder.write_note(self._note, self.entries() | {collection: entry})
+        self._folder.write_note(self._note, self.entries() | dict.fromkeys(collections, entry))
 
     def table(self) -> DataFrame:
         rows = [(name, entry["status"], entry["attempt"], entry["error"]) for name, entry in self.entries().items()]
@@ -46,22 +46,23 @@ def resume_reports(
 ) -> None:
     """Store, in order, the reports that the log does not show as finished; stop at the first that fails.
 
-    Reports are overwritten rather than appended. Whatever a broken write left behind is thereby replaced,
-    and so is a report that was complete when the application died before it could say so.
+    Reports that share a pass over the data succeed or fail together. They are overwritten rather than
+    appended, which replaces whatever a broken write left behind, and also a report that was complete when
+    the application died before it could say so.
     """
     entries = log.entries()
     attempt = 1 + max((entry["attempt"] for entry in entries.values()), default=0)
     finished = {collection for collection, entry in entries.items() if entry["status"] == "finished"}
     unfinished = [report for report in reports if report.collection not in finished]
     sites = sites_of(lines)
-    with computed_together(lines, unfinished, options) as rows_of:
-        for report in unfinished:
-            try:
-                store.overwrite(report.collection, rows_of(report), sites)
-            except Exception as error:
-                log.record(report.collection, attempt, error)
-                raise ReportFailed(f"{report.collection} failed in attempt {attempt}") from error
-            log.record(report.collection, attempt)
+    for family in families(unfinished):
+        names = [report.collection for report in family]
+        try:
+            store.overwrite(build_reports(lines, family, options), sites)
+        except Exception as error:
+            log.record(names, attempt, error)
+            raise ReportFailed(f"Attempt {attempt} failed at {', '.join(names)}") from error
+        log.record(names, attempt)
 
 
 def run_outcome(

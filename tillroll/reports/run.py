@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import LineTables
-from tillroll.plans.batch import computed_together
+from tillroll.plans.batch import build_reports
 from tillroll.plans.catalog import ALL_REPORTS, REPORTS, Report
 from tillroll.plans.options import ESTABLISHED, ReportOptions
 from tillroll.runtime import cached, in_parallel, scratch_folder
-from tillroll.sources.results import RESULTS_DB_SUFFIX, FolderStore, ResultsStore
+from tillroll.sources.results import RESULTS_DB_SUFFIX, Collections, FolderStore, ResultsStore
 from tillroll.sources.tables import read_transactions
 
 WRITE_MODES = ("append", "overwrite")
@@ -23,12 +23,12 @@ def sites_of(lines: LineTables) -> DataFrame:
     return lines.table("headers").select("site_id").distinct()
 
 
-def save_report(store: ResultsStore, collection: str, rows: DataFrame, sites: DataFrame, mode: str) -> None:
+def save_reports(store: ResultsStore, collections: Collections, sites: DataFrame, mode: str) -> None:
     """'append' keeps what earlier runs stored; 'overwrite' replaces it for the sites of this run."""
     if mode == "append":
-        store.append(collection, rows)
+        store.append(collections)
     elif mode == "overwrite":
-        store.overwrite(collection, rows, sites)
+        store.overwrite(collections, sites)
     else:
         raise ValueError(f"The write mode must be one of {WRITE_MODES}, not {mode!r}.")
 
@@ -48,14 +48,12 @@ def run_reports(
     mode: str = "append",
     preview: bool = False,
 ) -> None:
-    """Compute the reports for every site in the lines and store them, in order."""
-    sites = sites_of(lines)
-    with computed_together(lines, reports, options) as rows_of:
+    """Compute the reports for every site in the lines and store them."""
+    collections = build_reports(lines, reports, options)
+    if preview:
         for report in reports:
-            rows = rows_of(report)
-            if preview:
-                show_preview(report.collection, rows.orderBy(F.desc(report.display_order)))
-            save_report(store, report.collection, rows, sites, mode)
+            show_preview(report.collection, collections[report.collection].orderBy(F.desc(report.display_order)))
+    save_reports(store, collections, sites_of(lines), mode)
 
 
 def stored_figures(store: ResultsStore, sites: DataFrame, reports: Sequence[Report] = ALL_REPORTS) -> DataFrame:
@@ -103,7 +101,7 @@ def report_rerun_modes(spark: SparkSession, data_dir: str, target: str | None =
     def store_twice(mode: str) -> DataFrame:
         store = FolderStore(spark, f"{target}/{mode}")
         for _ in range(2):
-            save_report(store, report.collection, rows, sites_of(lines), mode)
+            save_reports(store, {report.collection: rows}, sites_of(lines), mode)
         return store.read(report.collection, report.schema).withColumn("write_mode", F.lit(mode))
 
     with cached(report.build(lines)) as rows:

@@ -16,7 +16,7 @@ from tillroll.sources.tables import read_transactions
 def _append_report(spark: SparkSession, data_dir: str, target: str | None, collection: str) -> DataFrame:
     report = REPORTS[collection]
     store = FolderStore(spark, target or scratch_folder(spark, "results"))
-    store.append(collection, report.build(LineTables.of(read_transactions(spark, data_dir))))
+    store.append({collection: report.build(LineTables.of(read_transactions(spark, data_dir)))})
     return store.read(collection, report.schema)
 
 

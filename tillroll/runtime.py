@@ -70,6 +70,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shared(aggregate: DataFrame) -> DataFrame:
+    """Let several branches of one query use an aggregate while its input is scanned and shuffled once.
+
+    Spark reuses a shuffle only if the plans below it are identical, and they stop being so when each branch
+    pushes down its own filters and drops its unused columns. Packing and unpacking each row prevents that.
+    """
+    return aggregate.selectExpr("inline(array(struct(*)))")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in memory or on disk for the length of a block; their lineage stays intact."""

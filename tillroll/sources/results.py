@@ -1,74 +1,82 @@
 """Where reports are kept: one database per site, named <site>ResultsDB, with one collection per report."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillroll.runtime import cached
 from tillroll.sources.files import Folder
 from tillroll.sources.partitions import read_folders, site_folder, write_folders
 
 RESULTS_DB_SUFFIX = "ResultsDB"
 
+Collections = Mapping[str, DataFrame]
+
 
 class ResultsStore(Protocol):
-    """A home for report rows, each of which names its site in `site_id`."""
+    """A home for report rows, given by collection name. Each row names its site in `site_id`."""
 
-    def append(self, collection: str, rows: DataFrame) -> None:
+    def append(self, collections: Collections) -> None:
         """Add the rows to their sites' collections."""
 
-    def overwrite(self, collection: str, rows: DataFrame, sites: DataFrame) -> None:
-        """Make the rows the whole content of the collection at the given sites; other sites stay as they are."""
+    def overwrite(self, collections: Collections, sites: DataFrame) -> None:
+        """Make the rows the whole content of these collections at these sites; all else stays as it is."""
 
-    def read(self, collection: str, schema: StructType | str) -> DataFrame:
+    def read(self, collection: str, schema: str) -> DataFrame:
         """The rows of the collection at every site that has it."""
 
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Results as files in `<root>/results_db=<site>ResultsDB/collection=<name>/`, for any number of sites.
+    """Results as JSON documents, one per line, in `<root>/results_db=<site>ResultsDB/collection=<name>/`.
 
-    One distributed write serves all sites. As with any Spark folder, appends must not overlap in time.
+    Documents need no common schema, so one distributed write serves all sites and all collections at once.
+    As with any folder that Spark appends to, two appends must not overlap in time.
     """
 
     spark: SparkSession
     root: str
-    file_format: str = "parquet"
 
-    def append(self, collection: str, rows: DataFrame) -> None:
-        self._write(collection, self._addressed(rows), "append")
+    def append(self, collections: Collections) -> None:
+        self._write(_as_documents(collections), "append")
+
+    def overwrite(self, collections: Collections, sites: DataFrame) -> None:
+        if not Folder(self.spark, self.root).holds(_pattern(collections)):
+            self._write(_as_documents(collections), "replace_folders")
+            return
+        stored = _as_documents({name: self.read(name, "site_id string") for name in collections})
+        address = ["site_id", "collection"]
+        with cached(_as_documents(collections)) as documents:
+            # Spark replaces only folders that it writes to, so one that is left without rows gets a blank line.
+            emptied = stored.select(address).distinct().subtract(documents.select(address))
+            blanks = emptied.join(sites, "site_id", "left_semi").withColumn("document", F.lit(""))
+            self._write(documents.unionByName(blanks), "replace_folders")
+
+    def read(self, collection: str, schema: str) -> DataFrame:
+        return read_folders(self.spark, self.root, _pattern([collection]), schema, "json")
+
+    def _write(self, documents: DataFrame, mode: str) -> None:
+        addressed = documents.select(_results_db().alias("results_db"), "collection", "document")
+        folders = {name: F.col(name) for name in ("results_db", "collection")}
+        write_folders(addressed, self.root, folders, mode, "text")
+
 
-    def overwrite(self, collection: str, rows: DataFrame, sites: DataFrame) -> None:
-        addressed = self._addressed(rows)
-        if Folder(self.spark, self.root).holds(self._pattern(collection)):
-            # Spark replaces only folders that get rows, so a site left without any gets one all-null row.
-            emptied = (
-                self.read(collection, "site_id string")
-                .intersect(sites.select("site_id"))
-                .subtract(rows.select("site_id"))
-            )
-            blanks = self._addressed(emptied).drop("site_id")
-            addressed = addressed.unionByName(blanks, allowMissingColumns=True)
-        self._write(collection, addressed, "replace_folders")
+def _results_db() -> Column:
+    return F.concat(site_folder(), F.lit(RESULTS_DB_SUFFIX))
 
-    def read(self, collection: str, schema: StructType | str) -> DataFrame:
-        stored = read_folders(self.spark, self.root, self._pattern(collection), schema, self.file_format)
-        return stored.where("site_id IS NOT NULL")
 
-    def _write(self, collection: str, addressed: DataFrame, mode: str) -> None:
-        folders = {"results_db": F.col("results_db"), "collection": F.lit(collection)}
-        write_folders(addressed, self.root, folders, mode, self.file_format)
+def _pattern(collections: Iterable[str]) -> str:
+    return f"results_db=*/collection={{{','.join(collections)}}}"
 
-    @staticmethod
-    def _addressed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("results_db", F.concat(site_folder(), F.lit(RESULTS_DB_SUFFIX)))
 
-    @staticmethod
-    def _pattern(collection: str) -> str:
-        return f"results_db=*/collection={collection}"
+def _as_documents(collections: Collections) -> DataFrame:
+    document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("document")
+    parts = [rows.select("site_id", F.lit(name).alias("collection"), document) for name, rows in collections.items()]
+    return reduce(DataFrame.union, parts)
 
 
 @dataclass(frozen=True)
@@ -80,18 +88,20 @@ class DatabaseStore:
     connector: str = "mongodb"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def append(self, collection: str, rows: DataFrame) -> None:
-        self._write(collection, rows, "append")
+    def append(self, collections: Collections) -> None:
+        self._write(collections, "append")
 
-    def overwrite(self, collection: str, rows: DataFrame, sites: DataFrame) -> None:
-        self._write(collection, rows, "overwrite")
+    def overwrite(self, collections: Collections, sites: DataFrame) -> None:
+        if not sites.where(F.col("site_id") == self.site).isEmpty():
+            self._write(collections, "overwrite")
 
-    def read(self, collection: str, schema: StructType | str) -> DataFrame:
+    def read(self, collection: str, schema: str) -> DataFrame:
         return self.spark.read.format(self.connector).schema(schema).options(**self._address(collection)).load()
 
-    def _write(self, collection: str, rows: DataFrame, mode: str) -> None:
-        own = rows.where(F.col("site_id") == self.site)
-        own.write.format(self.connector).mode(mode).options(**self._address(collection)).save()
+    def _write(self, collections: Collections, mode: str) -> None:
+        for name, rows in collections.items():
+            own = rows.where(F.col("site_id") == self.site)
+            own.write.format(self.connector).mode(mode).options(**self._address(name)).save()
 
     def _address(self, collection: str) -> dict[str, str]:
         database = self.site + RESULTS_DB_SUFFIX
