@@ -36,6 +36,11 @@ def clock_seconds(clock: Column) -> Column:
     return (clock - _epoch()).cast("bigint")
 
 
+def monday_of(day: Column) -> Column:
+    """The Monday with which a date's week begins."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def weekday_name(day: Column) -> Column:
     """The English name of a date's weekday."""
     return F.lit(list(WEEKDAYS))[F.weekday(day)]

@@ -1,10 +1,11 @@
 """Stored reports prepared for others: one table for the chain, or sorted JSON per site."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_groups
 from tillroll.operators.lines import LineTables
+from tillroll.operators.running import running_totals
 from tillroll.plans.catalog import REPORTS
 from tillroll.reports.stored import sales_by_fuel_product
 from tillroll.runtime import scratch_folder
@@ -33,19 +34,15 @@ def combine_site_reports(spark: SparkSession, data_dir: str, target: str | None
 def export_wait_report(wait_report: DataFrame, target: str) -> DataFrame:
     """Write a folder of JSON lines per site, cashiers then dates descending, and return what the files hold.
 
-    One task sorts a site's rows: there is one per cashier and day, however many tickets the site has.
+    A large site is spread over several files, whose names sort in the order of their rows.
     """
-    display = Window.partitionBy("site").orderBy(F.desc_nulls_last("CashierName"), F.desc_nulls_last("Date"))
-    numbered = wait_report.withColumn("site", site_folder()).select(
-        "site",
-        "site_id",
-        F.row_number().over(display).cast("bigint").alias("row_no"),
-        "Date",
-        "CashierName",
-        "AvgWaitTime",
+    display = [F.desc_nulls_last("CashierName"), F.desc_nulls_last("Date")]
+    numbered = running_totals(wait_report, ["site_id"], display, {"rows": F.lit(1)}).selectExpr(
+        "site_id", "running_rows AS row_no", "Date", "CashierName", "AvgWaitTime"
     )
-    numbered.sortWithinPartitions("site", "row_no").write.partitionBy("site").json(target, ignoreNullFields=False)
-    return read_folders(wait_report.sparkSession, target, "site=*", numbered.drop("site").schema, "json")
+    in_order = numbered.withColumn("site", site_folder()).orderBy("site", "row_no")
+    in_order.write.partitionBy("site").json(target, ignoreNullFields=False)
+    return read_folders(wait_report.sparkSession, target, "site=*", numbered.schema, "json")
 
 
 def wait_report_sorted_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -22,8 +22,9 @@ def rebuild_date(
     business_date: str,
     reports: Sequence[Report] = DAILY_RANKINGS,
     options: ReportOptions = ESTABLISHED,
+    site: str | None = None,
 ) -> None:
-    """Replace the date's rows in daily reports by those that the documents of all the store's sites now give.
+    """Replace the date's rows in daily reports by those that the documents now give, at one site or at all.
 
     Rows of other dates stay, and sites without documents or stored rows of the date are not written at all.
     """
@@ -41,6 +42,8 @@ def rebuild_date(
             stored = materialize(stored)
             sites = sites.union(stored.where(on_date).select("site_id"))
             collections[report.collection] = collections[report.collection].unionByName(stored.where(~on_date))
+    if site is not None:
+        sites = sites.where(F.col("site_id") == site)
     sites = materialize(sites.distinct())
     store.overwrite({name: rows.join(sites, "site_id", "left_semi") for name, rows in collections.items()}, sites)
 

@@ -4,7 +4,7 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -89,15 +89,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def submit(pool: Executor, spark: SparkSession, work: Callable, *args) -> Future:
-    """Start Spark work in another thread, under the caller's job group so that it is cancelled with it."""
-    return pool.submit(inheritable_thread_target(spark)(work), *args)
-
-
 def in_parallel(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """Do independent Spark work side by side, so that one job's last tasks do not idle the cluster."""
+    """Do independent Spark work side by side, so that one job's last tasks do not idle the cluster.
+
+    The threads run under the caller's job group, so they are cancelled with it.
+    """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [submit(pool, spark, work, item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -1 +1 @@
-"""Where rows come from and where they go: input tables, the results store and tables kept by day."""
+"""Where rows come from and where they go: input tables, the results store and tables kept by period."""

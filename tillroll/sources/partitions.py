@@ -1,12 +1,12 @@
 """Writing and reading tables that are divided into folders."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.dates import calendar_day
+from tillroll.functions.dates import calendar_day, monday_of
 from tillroll.runtime import session_defaults, small_table
 from tillroll.sources.files import Folder
 
@@ -18,14 +18,24 @@ _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LIST_FEW_FOLDERS_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
 
 
+def day_folder(day: Column) -> Column:
+    """The folder of a date, or of a timestamp without zone. Rows without one share a folder."""
+    return F.coalesce(day.cast("date").cast("string"), F.lit(UNDATED))
+
+
+def week_folder(day: Column) -> Column:
+    """The folder of the day's Monday, for tables that hold too little for a file per day."""
+    return day_folder(monday_of(day.cast("date")))
+
+
 def business_day_folder() -> Column:
     """The folder of a row's `Date`. All texts that are no real day share one, so junk makes no new folders."""
-    return F.coalesce(calendar_day(F.col("Date")).cast("string"), F.lit(UNDATED))
+    return day_folder(calendar_day(F.col("Date")))
 
 
-def clock_day_folder(clock: str) -> Column:
-    """The folder of a timestamp without zone: its day."""
-    return F.col(clock).cast("date").cast("string")
+def business_week_folder() -> Column:
+    """The folder of the week of a row's `Date`."""
+    return week_folder(calendar_day(F.col("Date")))
 
 
 def site_folder() -> Column:
@@ -59,7 +69,14 @@ def read_folders(
     spark: SparkSession, path: str, pattern: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
     """The rows in the folders that match a glob pattern; none if there is no such folder."""
-    if not Folder(spark, path).holds(pattern):
+    return read_paths(spark, [f"{path}/{pattern}"] if Folder(spark, path).holds(pattern) else [], schema, file_format)
+
+
+def read_paths(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str, file_format: str = "parquet"
+) -> DataFrame:
+    """The rows in all files below the paths. Folder names add no columns: every value is in the files."""
+    if not paths:
         return small_table(spark, [], schema)
     with session_defaults(spark, _LIST_FEW_FOLDERS_DIRECTLY):
-        return spark.read.load(f"{path}/{pattern}", file_format, schema, recursiveFileLookup=True)
+        return spark.read.load(list(paths), file_format, schema, recursiveFileLookup=True)

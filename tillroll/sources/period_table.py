@@ -1,0 +1,86 @@
+"""A Parquet table with a folder per day or week, changed a few folders at a time and safe to stop at any point."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillroll.operators.joins import join_groups
+from tillroll.sources.files import Folder
+from tillroll.sources.partitions import read_paths, write_folders
+
+Mark = int | str | None
+
+_NOTE = "_current.json"
+
+
+class PeriodTable:
+    """Keyed rows in `<path>/period=<period>/copy=<0 or 1>/`, with a mark for how far the input has been taken in.
+
+    A note names the current copy of each period. A change writes the other copy of just the periods it
+    touches, and then replaces the note. Rows and mark therefore move together: a job that stops earlier has
+    changed nothing, and a reader never sees half a change.
+
+    There is one writer at a time, and the rows of one key must always fall into the same period.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], period: Column):
+        self.spark, self.path, self.keys, self.period = spark, path, list(keys), period
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        note = Folder(spark, path).read_note(_NOTE)
+        self.exists = bool(note)
+        self.mark: Mark = note.get("mark")
+        self._copies: dict[str, int] = note.get("copies", {})
+
+    def read(self, periods: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the given periods, or of all."""
+        wanted = self._copies.keys() if periods is None else self._copies.keys() & set(periods)
+        paths = [f"{self.path}/period={period}/copy={self._copies[period]}" for period in sorted(wanted)]
+        return read_paths(self.spark, paths, self.schema)
+
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods into which the rows fall; the calendar bounds their number."""
+        return rows.agg(F.collect_set(self.period)).first()[0]
+
+    def create(self, rows: DataFrame, mark: Mark = None) -> None:
+        """Fill a new table. Until this has succeeded the table does not exist, and it can be tried again."""
+        if self.exists:
+            raise FileExistsError(f"There is a table in {self.path} already.")
+        periods = self.periods_of(rows)
+        self._commit(rows, periods, periods, mark)
+
+    def upsert(self, changes: DataFrame, replacing: Sequence[str] | None = None) -> None:
+        """Insert the changes in place of the stored rows that share their keys, or the `replacing` columns.
+
+        The changes are read more than once, so pass cached or stored rows.
+        """
+        if touched := self.periods_of(changes):
+            match = list(replacing or self.keys)
+            unchanged = join_groups(self.read(touched), changes.select(*match), match, "left_anti")
+            self._commit(unchanged.unionByName(changes.select(*unchanged.columns)), touched, touched, self.mark)
+
+    def accumulate(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: Mark, shrinks: bool = False
+    ) -> None:
+        """Fold the changes into the stored rows exactly once: a mark that was reached already is skipped.
+
+        `combine` gets stored and new rows together and returns one row per key. Set `shrinks` if it can
+        also leave keys out. The changes are read more than once, so pass cached or stored rows.
+        """
+        # Reading the changes even when they are skipped lets a stream's stateful steps commit on a replay.
+        touched = self.periods_of(changes)
+        if touched and (self.mark is None or mark > self.mark):
+            rows = combine(self.read(touched).unionByName(changes, allowMissingColumns=True))
+            self._commit(rows, touched, self.periods_of(rows) if shrinks else touched, mark)
+
+    def _commit(self, rows: DataFrame, touched: list[str], filled: list[str], mark: Mark) -> None:
+        """Make the rows, which fall into the `filled` periods, the whole content of the `touched` ones."""
+        spare = {period: 1 - self._copies.get(period, 1) for period in filled}
+        copy = self.period.isin([period for period in spare if spare[period]]).cast("int")
+        folders = {"period": self.period, "copy": copy}
+        write_folders(rows.select(*self.schema.names), self.path, folders, "replace_folders")
+
+        copies = {period: self._copies[period] for period in self._copies.keys() - set(touched)} | spare
+        Folder(self.spark, self.path).write_note(_NOTE, {"mark": mark, "copies": copies})
+        self.exists, self.mark, self._copies = True, mark, copies

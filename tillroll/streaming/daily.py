@@ -14,8 +14,8 @@ from tillroll.plans.catalog import PAYMENT_REPORTS, PRODUCT, Report
 from tillroll.plans.options import ReportOptions
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import cached, in_parallel
-from tillroll.sources.day_table import DayTable
-from tillroll.sources.partitions import business_day_folder
+from tillroll.sources.partitions import business_day_folder, business_week_folder
+from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_transactions
 from tillroll.streaming.job import StreamJob, documents_with
 
@@ -49,12 +49,12 @@ class DailyTotals(StreamJob):
         with cached(changed):
             self._table().upsert(changed)
 
-    def _table(self) -> DayTable:
+    def _table(self) -> PeriodTable:
         schema = (
             "site_id string, Date string, TxnCount bigint, AvgAmount double, AvgWaitTime double, "
             "last_loaded timestamp_ntz"
         )
-        return DayTable(self.spark, f"{self.target}/dailyTotals", schema, SITE_DAY, business_day_folder())
+        return PeriodTable(self.spark, f"{self.target}/dailyTotals", schema, SITE_DAY, business_week_folder())
 
 
 class PaymentReports(StreamJob):
@@ -90,9 +90,9 @@ class PaymentReports(StreamJob):
             changed.count()
             in_parallel(self.spark, store, PAYMENT_REPORTS)
 
-    def _table(self, report: Report) -> DayTable:
+    def _table(self, report: Report) -> PeriodTable:
         path = f"{self.target}/{report.collection}"
-        return DayTable(self.spark, path, report.schema, [*SITE_DAY, *report.by], business_day_folder())
+        return PeriodTable(self.spark, path, report.schema, [*SITE_DAY, *report.by], business_week_folder())
 
 
 class TopProducts(StreamJob):
@@ -115,17 +115,20 @@ class TopProducts(StreamJob):
         sold = summaries.product_quantities(LineTables.of(documents), PRODUCT, ReportOptions(corrected_rankings=True))
         with cached(sold):
             sums.accumulate(sold, lambda parts: parts.groupBy(sums.keys).agg(F.sum("Count").alias("Count")), batch_id)
-            touched = sums.read(sums.days_of(sold)).join(sold.select(*SITE_DAY).distinct(), list(SITE_DAY), "left_semi")
+            site_days = sold.select(*SITE_DAY).distinct()
+            touched = sums.read(sums.periods_of(sold)).join(site_days, list(SITE_DAY), "left_semi")
             with cached(first_places(touched, SITE_DAY, [F.desc_nulls_last("Count"), *PRODUCT])) as leaders:
                 self._ranking().upsert(leaders, replacing=SITE_DAY)
 
-    def _sums(self) -> DayTable:
+    def _sums(self) -> PeriodTable:
         schema = "site_id string, Date string, UPCNum string, UPCDesc string, Count double"
-        return DayTable(self.spark, f"{self.target}/productSums", schema, [*SITE_DAY, *PRODUCT], business_day_folder())
+        keys = [*SITE_DAY, *PRODUCT]
+        return PeriodTable(self.spark, f"{self.target}/productSums", schema, keys, business_day_folder())
 
-    def _ranking(self) -> DayTable:
+    def _ranking(self) -> PeriodTable:
         schema = "site_id string, Date string, place int, UPCNum string, UPCDesc string, Count double"
-        return DayTable(self.spark, f"{self.target}/topProducts", schema, [*SITE_DAY, "place"], business_day_folder())
+        keys = [*SITE_DAY, "place"]
+        return PeriodTable(self.spark, f"{self.target}/topProducts", schema, keys, business_week_folder())
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from tillroll.plans.options import ESTABLISHED
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import cached
 from tillroll.schema import RAW_FEED
-from tillroll.sources.day_table import DayTable
-from tillroll.sources.partitions import business_day_folder, read_folders, write_folders
+from tillroll.sources.partitions import business_week_folder, read_folders, write_folders
+from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_raw_feed
 from tillroll.streaming.job import LARGE_STATE, StreamJob, documents_with
 
@@ -52,9 +52,9 @@ class FuelFromFeed(StreamJob):
             with cached(_REPORT.summary(LineTables.of(as_documents(messages)), _REPORT.by, ESTABLISHED)) as sold:
                 self._table().accumulate(sold, _add_up, batch_id)
 
-    def _table(self) -> DayTable:
+    def _table(self) -> PeriodTable:
         path = f"{self.target}/{_REPORT.collection}"
-        return DayTable(self.spark, path, _REPORT.schema, _KEYS, business_day_folder())
+        return PeriodTable(self.spark, path, _REPORT.schema, _KEYS, business_week_folder())
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

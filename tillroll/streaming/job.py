@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.lines import source_paths
 from tillroll.runtime import scratch_folder, session_defaults
-from tillroll.schema import DOCUMENTS, narrowed
+from tillroll.schema import DOCUMENTS, REVISIONS, narrowed
 from tillroll.sources.files import Folder
 
 # For state that grows with the tickets: kept on the executors' disks, and checkpointed by its changes.
@@ -29,6 +29,12 @@ def documents_with(*columns: str) -> StructType:
     return narrowed(DOCUMENTS, source_paths(["site_id", "loaded_at", *columns]))
 
 
+def revisions_with(*columns: str) -> StructType:
+    """The revision schema with its ticket cut down to the given flat columns."""
+    envelope = [name for name in REVISIONS.names if name != "trans"]
+    return narrowed(REVISIONS, source_paths([*envelope, *columns]))
+
+
 class StreamJob(ABC):
     """A stream that keeps tables in `target` current, with its checkpoints beside them.
 

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.amounts import to_cents
-from tillroll.operators.lines import headers, source_paths
+from tillroll.operators.lines import headers
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import cached
-from tillroll.schema import REVISIONS, narrowed
-from tillroll.sources.day_table import DayTable
-from tillroll.sources.partitions import business_day_folder
+from tillroll.sources.partitions import business_week_folder
+from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_revisions, read_transactions
-from tillroll.streaming.job import StreamJob
-from tillroll.upkeep.revisions import latest_versions, version
+from tillroll.streaming.job import StreamJob, revisions_with
+from tillroll.upkeep.revisions import latest_versions, unrevised, version
 
 _OPENING_BATCH = -1
 _FIGURES = ("n_docs", "TxnCount", "takings")
@@ -32,21 +31,16 @@ class RevisedTotals(StreamJob):
     Takings are added up as decimals, in which taking back leaves no residue.
     """
 
-    input_schema = narrowed(
-        REVISIONS,
-        source_paths(["revision_id", "doc_id", "site_id", "revised_at", "is_deleted", "date_text", "tranType", "Total"]),
-    )
+    input_schema = revisions_with("date_text", "tranType", "Total")
     arrival_time = "revised_at"
 
     def open_books(self, documents: DataFrame) -> None:
         """Count the documents that exist before the first revision. Does nothing if that has been done."""
         totals = self._totals()
         if not totals.exists:
-            unrevised = documents.selectExpr(
-                "*", "CAST(NULL AS timestamp_ntz) AS revised_at", "bigint(NULL) AS revision_id", "false AS is_deleted"
-            )
-            self._record(_entries(unrevised), _OPENING_BATCH)
-            totals.create(_add_up(_signed(self._ledger(before=0), 1)), mark=_OPENING_BATCH)
+            self._record(_entries(unrevised(documents)), _OPENING_BATCH)
+            with cached(_add_up(_signed(self._ledger(before=0), 1))) as opening:
+                totals.create(opening, mark=_OPENING_BATCH)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"revisions": _entries(stream).writeStream.foreachBatch(self._apply)}
@@ -75,8 +69,8 @@ class RevisedTotals(StreamJob):
     def _ledger(self, before: int) -> DataFrame:
         return self.spark.read.schema(_LEDGER).parquet(f"{self.target}/ledger").where(F.col("batch") < before)
 
-    def _totals(self) -> DayTable:
-        return DayTable(self.spark, f"{self.target}/dailyTotals", _TOTALS, SITE_DAY, business_day_folder())
+    def _totals(self) -> PeriodTable:
+        return PeriodTable(self.spark, f"{self.target}/dailyTotals", _TOTALS, SITE_DAY, business_week_folder())
 
 
 def _entries(versions: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from tillroll.functions.amounts import to_cents
 from tillroll.functions.dates import instant, utc_clock
 from tillroll.operators.lines import customer, headers, tickets
 from tillroll.runtime import cached
-from tillroll.sources.day_table import DayTable
-from tillroll.sources.partitions import clock_day_folder
+from tillroll.sources.partitions import week_folder
+from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_transactions
 from tillroll.streaming.job import LARGE_STATE, StreamJob, documents_with
 
@@ -21,6 +21,10 @@ ALLOWED_DELAY = "24 hours"
 # are meant to include their ends, and ticket times are whole seconds, so a little slack does that.
 _WATERMARK_DELAY = f"{ALLOWED_DELAY} 1 second"
 _VISIT_GAP = "30 minutes 1 millisecond"
+# State behind the watermark is freed with the next documents, rather than in an empty batch of its own.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# Merging within each task first keeps a house account's tickets from all meeting in one.
+_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def _with_time(rows: DataFrame) -> DataFrame:
@@ -51,6 +55,7 @@ class WaitWindows(StreamJob):
     """
 
     input_schema = documents_with("doc_id", "date_text", "WaitTime")
+    settings = _NO_EMPTY_BATCHES
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         windows = (
@@ -82,22 +87,21 @@ class WaitWindows(StreamJob):
         with cached(changed):
             self._table().upsert(changed)
 
-    def _table(self) -> DayTable:
+    def _table(self) -> PeriodTable:
         schema = "site_id string, window_start timestamp_ntz, n_docs bigint, avg_wait double, max_wait double"
         keys = ["site_id", "window_start"]
-        return DayTable(self.spark, f"{self.target}/waitWindows", schema, keys, clock_day_folder("window_start"))
+        return PeriodTable(self.spark, f"{self.target}/waitWindows", schema, keys, week_folder(F.col("window_start")))
 
 
 class CardVisits(StreamJob):
     """Visits: a customer's tickets at one site, each at most half an hour after the one before.
 
     A visit is appended to `closedVisits` once no ticket can extend it. Until then it lives in Spark's state,
-    from which `catch_up` copies it to `openVisits`, so the two tables together hold every visit so far.
+    from which `catch_up` copies it to `openVisits`, so after catching up the two tables hold every visit.
     """
 
     input_schema = documents_with("date_text", "Total", "MopName", "CustCardNumber")
-    # Merging within each task first keeps a house account's tickets from all meeting in one.
-    settings = LARGE_STATE | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings = LARGE_STATE | _NO_EMPTY_BATCHES | _MERGE_SESSIONS_EARLY
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         by_card = tickets(stream).withColumn("CustCardNumber", customer()).where("CustCardNumber IS NOT NULL")

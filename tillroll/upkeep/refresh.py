@@ -7,8 +7,8 @@ from tillroll.functions.amounts import mean_of
 from tillroll.operators.lines import headers
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import cached, scratch_folder
-from tillroll.sources.day_table import DayTable
-from tillroll.sources.partitions import business_day_folder
+from tillroll.sources.partitions import business_week_folder
+from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_transactions
 
 _DAILY = (
@@ -17,12 +17,12 @@ _DAILY = (
 )
 
 
-def daily_table(spark: SparkSession, path: str) -> DayTable:
+def daily_table(spark: SparkSession, path: str) -> PeriodTable:
     """The stored daily figures. The table's mark is the latest `loaded_at` that it has taken in."""
-    return DayTable(spark, path, _DAILY, SITE_DAY, business_day_folder())
+    return PeriodTable(spark, path, _DAILY, SITE_DAY, business_week_folder())
 
 
-def refresh_daily(documents: DataFrame, table: DayTable, loaded_before: str | None = None) -> None:
+def refresh_daily(documents: DataFrame, table: PeriodTable, loaded_before: str | None = None) -> None:
     """Add the documents loaded since the last refresh to the site days they belong to, however old those are.
 
     Rows keep the sum and count behind their average, so earlier documents are never read again. While the

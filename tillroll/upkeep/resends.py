@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.lines import tickets
+from tillroll.operators.lines import HEADER_FIELDS, tickets
 from tillroll.runtime import materialize, scratch_folder
 from tillroll.sources.tables import read_transactions
 
@@ -16,11 +16,12 @@ def drop_resends(documents: DataFrame) -> DataFrame:
     A narrow first pass finds the few tickets that may have copies. Only their documents are grouped and
     compared in full, with partial aggregates, so even a ticket sent endlessly is not gathered in one task.
     """
-    ticket = ["site_id", "date_text", "TxnNum", "lone_id"]
-    lone_id = F.when(F.isnull("date_text") | F.isnull("TxnNum"), F.col("doc_id"))
-    keyed = tickets(documents).withColumn("lone_id", lone_id).withColumn("ticket_hash", F.xxhash64(*ticket))
+    date_text, number = (F.col(HEADER_FIELDS[name]) for name in ("date_text", "TxnNum"))
+    ticket = ["site_id", date_text, number, F.when(date_text.isNull() | number.isNull(), F.col("doc_id"))]
+    keyed = documents.select("doc_id", "site_id", "loaded_at", "trans", F.xxhash64(*ticket).alias("ticket_hash"))
     repeated = materialize(keyed.groupBy("ticket_hash").count().where("count > 1").select("ticket_hash"))
 
+    # Both joins take the same columns, so if the repeats are too many to broadcast they share one shuffle.
     singles = keyed.join(repeated, "ticket_hash", "left_anti").selectExpr(
         "doc_id", "site_id", "loaded_at", "trans", "1L AS n_copies", "loaded_at AS first_loaded", "false AS differs"
     )

@@ -8,12 +8,12 @@ from tillroll.operators.lines import item_count, tickets
 from tillroll.operators.ranking import first_places
 from tillroll.runtime import materialize, scratch_folder
 from tillroll.schema import DOCUMENTS, REVISIONS
-from tillroll.sources.day_table import DayTable
-from tillroll.sources.partitions import clock_day_folder
+from tillroll.sources.partitions import day_folder
+from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_revisions, read_transactions
 
-_STORED = StructType([*DOCUMENTS, REVISIONS["revised_at"], REVISIONS["revision_id"]]).add("is_deleted", "boolean")
-_STORED.add("is_inserted", "boolean")
+_REVISION = [REVISIONS[name] for name in ("revised_at", "revision_id", "is_deleted")]
+_STORED = StructType([*DOCUMENTS, *_REVISION]).add("is_inserted", "boolean")
 
 
 def version() -> Column:
@@ -27,6 +27,13 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_places(versions, ["doc_id"], newest_first, places=1).drop("place")
 
 
+def unrevised(documents: DataFrame) -> DataFrame:
+    """The documents as versions that any revision outranks."""
+    return documents.selectExpr(
+        "*", "CAST(NULL AS timestamp_ntz) AS revised_at", "CAST(NULL AS bigint) AS revision_id", "false AS is_deleted"
+    )
+
+
 class DocumentTable:
     """The current version of every document, stored by the day on which it was first loaded.
 
@@ -35,7 +42,7 @@ class DocumentTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = DayTable(spark, path, _STORED, ["doc_id"], clock_day_folder("loaded_at"))
+        self._table = PeriodTable(spark, path, _STORED, ["doc_id"], day_folder(F.col("loaded_at")))
 
     @property
     def exists(self) -> bool:
@@ -43,15 +50,7 @@ class DocumentTable:
 
     def create(self, documents: DataFrame) -> None:
         """Start the table from unrevised documents."""
-        self._table.create(
-            documents.selectExpr(
-                "*",
-                "CAST(NULL AS timestamp_ntz) AS revised_at",
-                "CAST(NULL AS bigint) AS revision_id",
-                "false AS is_deleted",
-                "false AS is_inserted",
-            )
-        )
+        self._table.create(unrevised(documents).withColumn("is_inserted", F.lit(False)))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply each document's newest revision if it is newer than the stored version. Safe to repeat."""

@@ -20,6 +20,8 @@ _OWN_COLUMNS = {
     "loyalty_lines": ["line_no", "disc_no", "FuelProductDesc", "Volume", "LoyaltyProgram", "DiscAmount"],
 }
 _AMOUNTS = {"headers": "Total", "item_lines": "LineTot", "payment_lines": "NULL", "loyalty_lines": "DiscAmount"}
+# In the two largest tables exactly one row stands for each document, which spares a shuffle of their ids.
+_DOCUMENT_COUNTS = {"headers": "count(*)", "item_lines": "count_if(line_no = 1)"}
 
 
 def _flat(documents: DataFrame, name: str) -> DataFrame:
@@ -51,7 +53,7 @@ def control_totals(lines: LineTables) -> DataFrame:
         .groupBy(F.lit(name).alias("table_name"), "site_id", "Date")
         .agg(
             F.count("*").alias("n_rows"),
-            (F.count("*") if name == "headers" else F.count_distinct("doc_id")).alias("n_docs"),
+            F.expr(_DOCUMENT_COUNTS.get(name, "count(DISTINCT doc_id)")).alias("n_docs"),
             to_cents(F.expr(f"sum(double({amount}))")).alias("amount"),
         )
         for name, amount in _AMOUNTS.items()
