@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import sum_or_zero, to_cents
-from tillroll.functions.dates import calendar_day
+from tillroll.functions.amounts import commonest, sum_or_zero, to_cents
+from tillroll.functions.dates import calendar_day, monday_of
 from tillroll.functions.tickets import is_sale
 from tillroll.operators.lines import customer, tickets
 from tillroll.runtime import materialize
@@ -40,7 +40,7 @@ def value_profiles(documents: DataFrame) -> DataFrame:
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
             to_cents(sum_or_zero("Spend")).alias("Spend"),
-            F.min(F.struct(-F.col("n_docs"), "site_id"))["site_id"].alias("home_site"),
+            commonest("site_id", "n_docs").alias("home_site"),
         )
     )
     latest_day = customers.agg(F.max("last_day")).scalar()
@@ -61,7 +61,7 @@ def weekly_retention(documents: DataFrame) -> DataFrame:
 
     Each customer shrinks to a set of weeks before the shuffle, however many tickets they have.
     """
-    monday = F.date_sub("day", F.weekday("day"))
+    monday = monday_of(F.col("day"))
     customers = _dated_card_sales(documents).groupBy("CustCardNumber").agg(F.collect_set(monday).alias("weeks"))
     active = (
         customers.select(F.array_min("weeks").alias("cohort"), F.explode("weeks").alias("week"))

@@ -1,18 +1,23 @@
-"""Loss prevention: unusual cashiers, unusual card readers and refunds without a purchase."""
+"""Loss prevention: unusual cashiers, card readers and cards, refunds without a purchase, and wrong totals."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import sum_or_zero
-from tillroll.functions.dates import clock_seconds, local_time
-from tillroll.functions.tickets import is_refund, is_sale, is_void
-from tillroll.operators.asof import latest_event
+from tillroll.analytics.customers import card_sales
+from tillroll.functions.amounts import list_sum, sum_or_zero, to_cents
+from tillroll.functions.dates import clock_seconds, instant, local_time
+from tillroll.functions.tickets import is_refund, is_sale, is_void, masked_account
+from tillroll.operators.asof import latest_event, with_previous
 from tillroll.operators.joins import join_groups
-from tillroll.operators.lines import customer, headers, list_of, payment_lines, tickets
+from tillroll.operators.lines import customer, discount_amounts, headers, list_of, payment_lines, tickets
 from tillroll.runtime import materialize
 from tillroll.sources.tables import read_transactions
 
 RETURN_PERIOD_DAYS = 30
+TRAVEL_MINUTES = 15
+# A total may lie between the net of its lines and that net with the highest tax, give or take some cents.
+HIGHEST_TAX_FACTOR = 1.15
+ROUNDING_ALLOWANCE = 0.05
 
 
 def exception_rates(documents: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def entry_mix(documents: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("Count"))
     )
 
-    def share_within(*keys: str):
+    def share_within(*keys: str) -> Column:
         return F.col("Count") / F.sum("Count").over(Window.partitionBy(*keys))
 
     chain = (
@@ -79,6 +84,44 @@ def match_refunds(documents: DataFrame, period_days: int = RETURN_PERIOD_DAYS) -
     )
 
 
+def site_hops(documents: DataFrame, minutes: int = TRAVEL_MINUTES) -> DataFrame:
+    """The sales whose card last paid at another site, at most some minutes before. Accounts are masked."""
+    uses = (
+        card_sales(documents)
+        .select("CustCardNumber", "doc_id", "site_id", F.unix_seconds(instant(F.col("date_text"))).alias("second"))
+        .where("second IS NOT NULL")
+    )
+    return (
+        with_previous(materialize(uses), ["CustCardNumber"], "second", "doc_id", minutes * 60)
+        .where("previous.site_id != site_id")
+        .select(
+            "doc_id",
+            "site_id",
+            masked_account("CustCardNumber").alias("customer_hash"),
+            F.col("previous.doc_id").alias("previous_doc_id"),
+            F.col("previous.site_id").alias("previous_site_id"),
+            (F.col("second") - F.col("previous.second")).alias("seconds_since"),
+        )
+    )
+
+
+def unexplained_totals(documents: DataFrame, tax_factor: float = HIGHEST_TAX_FACTOR) -> DataFrame:
+    """The sales whose total cannot be their lines less discounts (`net`) plus tax, and by how much it is off.
+
+    A ticket without lines, or with a line that lacks its amount, cannot be checked and is left out.
+    """
+    amounts = list_of("LineTot")
+    checkable = tickets(documents).where(is_sale() & F.col("Total").isNotNull() & ~F.exists(amounts, F.isnull))
+    net = to_cents(list_sum(amounts) - F.coalesce(list_sum(discount_amounts()), F.lit(0.0)))
+    taxed = F.col("net") * tax_factor
+    nearest_possible = F.least(F.greatest("Total", F.least("net", taxed)), F.greatest("net", taxed))
+    return (
+        checkable.select("doc_id", "site_id", "Date", "CashierName", "Total", net.alias("net"))
+        .withColumn("unexplained", F.col("Total") - nearest_possible)
+        .where(F.abs("unexplained") > ROUNDING_ALLOWANCE)
+    )
+
+
 def cashier_exception_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cashier's share of voids and refunds against that of their colleagues at the site."""
     return exception_rates(read_transactions(spark, data_dir))
@@ -92,3 +135,13 @@ def card_entry_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_sale_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product refunded to a card with the purchase it reverses; a null purchase deserves a look."""
     return match_refunds(read_transactions(spark, data_dir))
+
+
+def card_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards that paid at two sites faster than anyone can drive between them, a sign of copied or shared cards."""
+    return site_hops(read_transactions(spark, data_dir))
+
+
+def ticket_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose total does not add up from their lines, discounts and tax, with the cashier who rang them up."""
+    return unexplained_totals(read_transactions(spark, data_dir))

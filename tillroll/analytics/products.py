@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import to_cents
+from tillroll.functions.amounts import commonest, to_cents
 from tillroll.functions.dates import calendar_day
 from tillroll.functions.tickets import is_sale
 from tillroll.operators.lines import item_lines, lines_with, tickets
@@ -107,10 +107,9 @@ def abc_classes(documents: DataFrame) -> DataFrame:
         .groupBy("UPCNum", "UPCDesc")
         .agg(F.count("*").alias("n_lines"), F.sum("LineTot").alias("Amount"))
     )
-    commonest_first = F.when(F.col("UPCDesc").isNotNull(), F.struct(-F.col("n_lines"), "UPCDesc"))
     products = (
         described.groupBy("UPCNum")
-        .agg(F.min(commonest_first)["UPCDesc"].alias("UPCDesc"), to_cents(F.sum("Amount")).alias("Amount"))
+        .agg(commonest("UPCDesc", "n_lines").alias("UPCDesc"), to_cents(F.sum("Amount")).alias("Amount"))
         .where("Amount > 0")
     )
     # Whole cents add up exactly, so a product right on a class boundary falls the same way in every run.

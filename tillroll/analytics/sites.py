@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import sum_or_zero, to_cents
+from tillroll.functions.amounts import commonest, sum_or_zero, to_cents
 from tillroll.functions.dates import calendar_day, local_time
 from tillroll.functions.tickets import VOID_TYPE
 from tillroll.operators.gaps import gap_neighbours
@@ -30,7 +30,6 @@ def scorecard(lines: LineTables) -> DataFrame:
         summaries.payment_counts(lines, ["MopName"], ESTABLISHED),
     ]
     stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-    most_used_first = F.when(F.col("MopName").isNotNull(), F.struct(-F.col("Count"), "MopName"))
     return stacked.groupBy(*SITE_DAY).agg(
         F.sum("TxnCount").alias("TxnCount"),
         to_cents(F.sum("amount_sum")).alias("Takings"),
@@ -39,7 +38,7 @@ def scorecard(lines: LineTables) -> DataFrame:
         F.sum("Volume").alias("FuelVolume"),
         F.sum("DiscAmount").alias("DiscAmount"),
         F.coalesce(F.sum("Count"), F.lit(0)).alias("PayCount"),
-        F.min(most_used_first)["MopName"].alias("TopMop"),
+        commonest("MopName", "Count").alias("TopMop"),
     )
 
 

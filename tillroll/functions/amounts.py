@@ -1,4 +1,4 @@
-"""Sums and means of money and quantities."""
+"""Sums, means and modes of money, quantities and counts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ def mean(values: Column | str) -> Column:
     return mean_of(F.sum(values), F.count(values))
 
 
+def commonest(value: Column | str, count: str) -> Column:
+    """Aggregate over counted values: the one with the highest count, ties to the lowest. Nulls do not compete."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.min(F.when(value.isNotNull(), F.struct(-F.col(count), value.alias("value"))))["value"]
+
+
 def list_sum(values: Column) -> Column:
     """The sum of a list's values; like the aggregate, it skips nulls and is null without values."""
     return F.aggregate(

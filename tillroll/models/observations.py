@@ -86,7 +86,8 @@ def observations_from_documents(documents: DataFrame) -> DataFrame:
 def demand_training_set(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The quantity model's labels and features, with a 90/10 split that is the same in every run of a seed."""
     rows = numbered(read_demand_history(spark, data_dir))
-    return rows.select("row_id", "Day", "DayVal", *label_and_features(), is_held_out(["row_id"], seed).alias("held_out"))
+    held_out = is_held_out(["row_id"], seed).alias("held_out")
+    return rows.select("row_id", "Day", "DayVal", *label_and_features(), held_out)
 
 
 def demand_table_from_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

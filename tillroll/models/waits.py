@@ -15,7 +15,7 @@ def adjusted_waits(documents: DataFrame) -> DataFrame:
     served = (
         tickets(documents)
         .where("CashierName IS NOT NULL AND WaitTime >= 0")
-        .select("site_id", "CashierName", "WaitTime", item_count().alias("n_items"), payment_count().alias("n_payments"))
+        .withColumns({"n_items": item_count(), "n_payments": payment_count()})
     )
     moments = moments_of(served, [*_TICKET_SIZE, "WaitTime"])
     expected = moments.fit(_TICKET_SIZE, "WaitTime").prediction() if moments else F.lit(0.0)

@@ -1,4 +1,4 @@
-"""As-of join: the latest event at or before each probe, within a horizon."""
+"""Looking back in time within a horizon: the as-of join, and each row's predecessor."""
 
 from collections.abc import Sequence
 
@@ -41,3 +41,21 @@ def latest_event(
         .select("key.*", F.col("slot").alias(time), "match")
     )
     return probes.join(answers, [*keys, time], "left")
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], time: str, tie: str, horizon: int) -> DataFrame:
+    """The rows that follow another of the same keys by at most `horizon`, with that row as `previous`.
+
+    Times are whole numbers, and the unique `tie` orders rows of one time. A key's rows are walked in periods
+    as long as the horizon, each opened by the last row of the period before, so a busy key is spread out.
+    """
+    rest = [name for name in rows.columns if name not in (*keys, time, tie)]
+    placed = rows.select(*keys, F.floor(F.col(time) / horizon).alias("period"), F.struct(time, tie, *rest).alias("row"))
+    openers = placed.groupBy(*keys, (F.col("period") + 1).alias("period")).agg(F.max("row").alias("row"))
+    in_order = Window.partitionBy(*keys, "period").orderBy(f"row.{time}", f"row.{tie}")
+    return (
+        placed.union(openers)
+        .withColumn("previous", F.lag("row").over(in_order))
+        .where(F.col("row")[time] - F.col("previous")[time] <= horizon)
+        .select(*keys, "row.*", "previous")
+    )

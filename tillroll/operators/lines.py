@@ -137,9 +137,14 @@ def payment_count() -> Column:
     return F.coalesce(F.array_size(list_of("MopName")), F.lit(0))
 
 
+def discounts() -> Column:
+    """The loyalty discounts of all of a ticket's item lines, as one list."""
+    return F.flatten(F.array_compact(list_of("discounts")))
+
+
 def discount_amounts() -> Column:
-    """All loyalty discount amounts on a ticket, as one list."""
-    return F.flatten(F.array_compact(list_of("discounts")))["PPGTotDisc"]
+    """The amounts of all loyalty discounts on a ticket, as one list."""
+    return discounts()["PPGTotDisc"]
 
 
 def customer() -> Column:
