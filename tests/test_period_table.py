@@ -1,0 +1,80 @@
+"""The keyed table behind refreshes, merges and streams."""
+
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support.compare import assert_same_rows
+from tillroll.runtime import small_table
+from tillroll.sources.files import Folder
+from tillroll.sources.partitions import business_day_folder
+from tillroll.sources.period_table import PeriodTable
+
+SCHEMA = "site_id string, Date string, n bigint"
+FIRST, SECOND = "2024-03-01", "2024-03-02"
+START = [("a", FIRST, 1), ("a", SECOND, 2), ("a", None, 3), ("a", "", 4)]
+
+
+@pytest.fixture
+def rows(spark):
+    return lambda *values: small_table(spark, values, SCHEMA)
+
+
+@pytest.fixture
+def table(spark, target, rows):
+    """Opens the table anew on every call, as a restarted job would."""
+
+    def opened():
+        return PeriodTable(spark, target, SCHEMA, ["site_id", "Date"], business_day_folder())
+
+    opened().create(rows(*START), mark=0)
+    return opened
+
+
+def _add_up(parts):
+    return parts.groupBy("site_id", "Date").agg(F.sum("n").alias("n")).where("n != 0")
+
+
+def test_an_upsert_matches_null_keys_and_rewrites_only_its_periods(table, rows, target):
+    files_of_second = set(Path(target, f"period={SECOND}").rglob("*.parquet"))
+
+    for n in (10, 20, 30):
+        table().upsert(rows(("a", None, n), ("b", FIRST, n)))
+
+    assert_same_rows(table().read(), [("a", FIRST, 1), ("b", FIRST, 30), ("a", SECOND, 2), ("a", None, 30), ("a", "", 4)])
+    assert set(Path(target, f"period={SECOND}").rglob("*.parquet")) == files_of_second
+
+
+def test_changes_are_accumulated_once_per_mark(table, rows):
+    for mark in (1, 1, 0, 2):
+        table().accumulate(rows(("a", FIRST, 10)), _add_up, mark)
+
+    assert_same_rows(table().read([FIRST]), [("a", FIRST, 21)])
+    assert table().mark == 2
+
+
+def test_an_emptied_period_disappears_and_can_come_back(table, rows):
+    table().accumulate(rows(("a", FIRST, -1)), _add_up, 1, shrinks=True)
+    assert_same_rows(table().read(), START[1:])
+
+    table().accumulate(rows(("b", FIRST, 5)), _add_up, 2, shrinks=True)
+    assert_same_rows(table().read(), [("b", FIRST, 5), *START[1:]])
+
+
+def test_a_change_that_stops_after_writing_its_files_has_not_happened(table, rows, monkeypatch):
+    def stop(*arguments):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "write_note", stop)
+        table().accumulate(rows(("a", FIRST, 10)), _add_up, 1)
+    assert_same_rows(table().read(), START)
+
+    table().accumulate(rows(("a", FIRST, 10)), _add_up, 1)
+    assert_same_rows(table().read(), [("a", FIRST, 11), *START[1:]])
+
+
+def test_a_table_is_not_created_twice(table, rows):
+    with pytest.raises(FileExistsError):
+        table().create(rows(*START))

@@ -1,7 +1,8 @@
 """Find out what the sites really send, without assuming a schema."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,20 @@ from tillroll.sources.tables import read_raw_feed
 
 MAX_INFERRED_PATHS = 1_000
 MAX_INFERRED_DEPTH = 16
+# Where lists are rarer than this beside objects, they are strays rather than the field's true shape.
+MIN_LIST_SHARE = 0.01
 
 # Control characters mark the steps of a path, because field names can hold dots and brackets.
 _STEPS = Notation(member="\x1f", element="\x1e", integers=True)
 _STEP = re.compile("\x1e|\x1f[^\x1e\x1f]*")
 
-Sighting = tuple[list[str], str]
+
+class Sighting(NamedTuple):
+    """How often a JSON type was seen some steps below a value."""
+
+    steps: list[str]
+    json_type: str
+    n_values: int
 
 
 def profile_fields(feed: DataFrame) -> DataFrame:
@@ -33,32 +42,30 @@ def infer_schema(feed: DataFrame, max_paths: int = MAX_INFERRED_PATHS) -> DataTy
     """The schema of the bodies, from all of them rather than a sample.
 
     Spark's own inference turns a field into text as soon as one message disagrees, so a single
-    {"trans": "pending"} would flatten every ticket. Here structure wins instead: a list over a lone object,
-    and an object over a stray scalar. Scalars of mixed types are text. Only the commonest `max_paths` paths
-    become fields, in case a sender uses data as field names.
+    {"trans": "pending"} would flatten every ticket. Here structure wins instead: an object over a scalar,
+    and a list, unless it is a stray, over a lone object. Scalars of mixed types are text. Only the commonest
+    `max_paths` paths become fields, in case a sender uses data as field names.
     """
     commonest = count_shapes(feed, _STEPS).orderBy(F.desc("n_messages"), "path").take(max_paths)
-    return _type_of([(_STEP.findall(_STEPS.member + row.path), row.json_type) for row in commonest], depth=0)
+    sightings = [Sighting(_STEP.findall(_STEPS.member + row.path), row.json_type, row.n_values) for row in commonest]
+    return _type_of(sightings, depth=0)
 
 
 def _type_of(sightings: list[Sighting], depth: int) -> DataType:
     """The type of a value from the JSON types seen at it (no steps) and below it."""
-    own, below = set(), defaultdict(list)
-    for steps, json_type in sightings:
-        if steps:
-            below[steps[0]].append((steps[1:], json_type))
-        elif json_type != "null":
-            own.add(json_type)
-
-    if not below or depth == MAX_INFERRED_DEPTH:
-        if own == {"boolean"}:
-            return BooleanType()
-        if own and own <= {"integer", "number"}:
-            return DoubleType() if "number" in own else LongType()
-        return StringType()
-    if "array" in own:
-        lone_objects = [sighting for sighting in sightings if sighting[0][:1] not in ([], [_STEPS.element])]
-        return ArrayType(_type_of(below[_STEPS.element] + lone_objects, depth + 1))
+    own, below = Counter(), defaultdict(list)
+    for sighting in sightings:
+        if sighting.steps:
+            below[sighting.steps[0]].append(sighting._replace(steps=sighting.steps[1:]))
+        elif sighting.json_type != "null":
+            own[sighting.json_type] += sighting.n_values
+    elements = below.pop(_STEPS.element, [])
+
+    if not (below or elements) or depth == MAX_INFERRED_DEPTH:
+        return _scalar_type(set(own))
+    if not below or own["array"] > MIN_LIST_SHARE * own["object"]:
+        lone_objects = [sighting for sighting in sightings if sighting.steps[:1] not in ([], [_STEPS.element])]
+        return ArrayType(_type_of(elements + lone_objects, depth + 1))
 
     # Spark does not tell names apart by case, so the commonest spelling gets the field.
     spellings = {step.lower(): step for step in reversed(below)}
@@ -68,6 +75,14 @@ def _type_of(sightings: list[Sighting], depth: int) -> DataType:
     return struct
 
 
+def _scalar_type(json_types: set[str]) -> DataType:
+    if json_types == {"boolean"}:
+        return BooleanType()
+    if json_types and json_types <= {"integer", "number"}:
+        return DoubleType() if "number" in json_types else LongType()
+    return StringType()
+
+
 def load_with_inferred_schema(feed: DataFrame, target: str) -> DataFrame:
     """Store each message once, as a `document` under the inferred schema, and return that table.
 

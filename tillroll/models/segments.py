@@ -60,7 +60,10 @@ def _best_clustering(points: DataFrame, segments: int, seed: int, total_scatter:
     """K-means can settle badly; start anew until all segments are used and explain half of the scatter."""
     tried = []
     for start in range(_STARTS):
-        k_means = KMeans(k=segments, seed=seed + start, maxIter=200, weightCol="customers", predictionCol="segment")
+        # Only the row solver copes with fewer distinct points than segments.
+        k_means = KMeans(
+            k=segments, seed=seed + start, maxIter=200, solver="row", weightCol="customers", predictionCol="segment"
+        )
         model = k_means.fit(points)
         unused, scatter = segments - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost
         tried.append((unused, scatter, start, model))

@@ -131,16 +131,16 @@ class TopProducts(StreamJob):
         return PeriodTable(self.spark, f"{self.target}/topProducts", schema, keys, business_week_folder())
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the documents, with restarts, into each site's daily count, average amount and average wait."""
-    return DailyTotals(spark).replay(read_transactions(spark, data_dir, DailyTotals.input_schema))
+    return DailyTotals(spark, target).replay(read_transactions(spark, data_dir, DailyTotals.input_schema))
 
 
-def stream_payment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payment_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the documents, with restarts, into the payment method, card brand and entry method reports."""
-    return PaymentReports(spark).replay(read_transactions(spark, data_dir, PaymentReports.input_schema))
+    return PaymentReports(spark, target).replay(read_transactions(spark, data_dir, PaymentReports.input_schema))
 
 
-def stream_upc_top(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upc_top(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the documents, with restarts, into each site's daily top ten; late tickets change past days."""
-    return TopProducts(spark).replay(read_transactions(spark, data_dir, TopProducts.input_schema))
+    return TopProducts(spark, target).replay(read_transactions(spark, data_dir, TopProducts.input_schema))

@@ -61,6 +61,6 @@ def _add_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*_KEYS).agg(*(F.sum(name).alias(name) for name in _REPORT.measures))
 
 
-def stream_raw_fuel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_fuel_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the JSON feed, with restarts, into the fuel report, counting each message once."""
-    return FuelFromFeed(spark).replay(read_raw_feed(spark, data_dir))
+    return FuelFromFeed(spark, target).replay(read_raw_feed(spark, data_dir))

@@ -99,8 +99,8 @@ def _add_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*SITE_DAY).agg(*(F.sum(name).alias(name) for name in _FIGURES)).where("n_docs > 0")
 
 
-def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revised_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Total the stored documents per site day, then stream their revisions, with restarts, into those totals."""
-    job = RevisedTotals(spark)
+    job = RevisedTotals(spark, target)
     job.open_books(read_transactions(spark, data_dir))
     return job.replay(read_revisions(spark, data_dir, RevisedTotals.input_schema))

@@ -140,11 +140,11 @@ def _as_visits(sessions: DataFrame) -> DataFrame:
     )
 
 
-def stream_wait_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wait_windows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the documents, with restarts, into each site's waits over a sliding hour; late ones are set aside."""
-    return WaitWindows(spark).replay(read_transactions(spark, data_dir, WaitWindows.input_schema))
+    return WaitWindows(spark, target).replay(read_transactions(spark, data_dir, WaitWindows.input_schema))
 
 
-def stream_card_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_card_visits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the documents, with restarts, into visits that join a customer's close tickets, as pump then shop."""
-    return CardVisits(spark).replay(read_transactions(spark, data_dir, CardVisits.input_schema))
+    return CardVisits(spark, target).replay(read_transactions(spark, data_dir, CardVisits.input_schema))
