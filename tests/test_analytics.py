@@ -99,8 +99,9 @@ def test_a_stockout_needs_a_site_that_kept_trading(spark):
 
 
 def test_spellings_differ_by_case_spaces_and_unicode_form_but_not_by_accent(spark):
-    names = ["René", "René", "René", "RENÉ ", "Rene"]
+    decomposed = "Rene\N{COMBINING ACUTE ACCENT}"
+    names = ["René", "René", decomposed, "RENÉ ", "Rene"]
 
     variants = unusual_spellings(frame(spark, [document(cashier=name) for name in names]))
 
-    assert_same_rows(variants.select("spelling", "usual_spelling"), [("René", "René"), ("RENÉ ", "René")])
+    assert_same_rows(variants.select("spelling", "usual_spelling"), [(decomposed, "René"), ("RENÉ ", "René")])
