@@ -104,6 +104,7 @@ def test_with_previous(spark, draw):
 def test_frequent_pairs_do_not_depend_on_the_layout(spark, draw, layout):
     baskets = [sorted(draw.sample(range(40), draw.choice([1, 2, 2, 3, 3, 5, 8]))) for _ in range(120)]
     baskets += [sorted(draw.sample(range(40), 20)) for _ in range(5)]
+    baskets += 6 * [list(range(30, 55))]
     singles = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= 4]

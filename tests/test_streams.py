@@ -45,8 +45,8 @@ def deliver_with_crash(deliver, monkeypatch):
     """Like `deliver`, but the job dies right after storing the batch, so that Spark runs the batch again."""
     commit = PeriodTable._commit
 
-    def commit_and_die(*arguments):
-        commit(*arguments)
+    def commit_and_die(*arguments, **keywords):
+        commit(*arguments, **keywords)
         raise OSError("lost before the checkpoint")
 
     def deliver_with_crash(job_type, rows):

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import commonest, sum_or_zero, to_cents
-from tillroll.functions.dates import calendar_day, monday_of
+from tillroll.functions.dates import monday_of
 from tillroll.functions.tickets import is_sale
 from tillroll.operators.lines import customer, tickets
+from tillroll.operators.timing import with_day
 from tillroll.runtime import materialize
 from tillroll.sources.tables import read_transactions
 
@@ -17,14 +18,10 @@ def card_sales(documents: DataFrame) -> DataFrame:
     return sales.withColumn("CustCardNumber", customer()).where("CustCardNumber IS NOT NULL")
 
 
-def _dated_card_sales(documents: DataFrame) -> DataFrame:
-    return card_sales(documents).withColumn("day", calendar_day(F.col("Date"))).where("day IS NOT NULL")
-
-
 def value_profiles(documents: DataFrame) -> DataFrame:
     """Per customer: tickets, sites, first and last day, days since then, spend, and the site used most."""
     at_site = (
-        _dated_card_sales(documents)
+        with_day(card_sales(documents))
         .groupBy("CustCardNumber", "site_id")
         .agg(
             F.count("*").alias("n_docs"),
@@ -62,7 +59,7 @@ def weekly_retention(documents: DataFrame) -> DataFrame:
     Each customer shrinks to a set of weeks before the shuffle, however many tickets they have.
     """
     monday = monday_of(F.col("day"))
-    customers = _dated_card_sales(documents).groupBy("CustCardNumber").agg(F.collect_set(monday).alias("weeks"))
+    customers = with_day(card_sales(documents)).groupBy("CustCardNumber").agg(F.collect_set(monday).alias("weeks"))
     active = (
         customers.select(F.array_min("weeks").alias("cohort"), F.explode("weeks").alias("week"))
         .groupBy(

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import list_sum, sum_or_zero, to_cents
-from tillroll.functions.dates import calendar_day
 from tillroll.functions.tickets import FUEL_LINE_TYPE, is_fuel, is_sale, is_shop_line
 from tillroll.operators.joins import join_groups
 from tillroll.operators.lines import item_lines, lines_with, list_of, tickets
+from tillroll.operators.timing import with_day
 from tillroll.sources.tables import read_transactions
 
 
@@ -17,14 +17,13 @@ def price_trend(documents: DataFrame) -> DataFrame:
         item_lines(documents)
         .where(is_fuel(F.col("line_type")))
         .where("FuelProductDesc IS NOT NULL AND LineTot != 0 AND Volume != 0")
-        .where(calendar_day(F.col("Date")).isNotNull())
         .groupBy("site_id", "FuelProductDesc", "Date")
         .agg(F.sum(F.abs("LineTot")).alias("amount"), F.sum(F.abs("Volume")).alias("volume"))
     )
-    calendar = Window.partitionBy("site_id", "FuelProductDesc").orderBy("day_no")
+    calendar = Window.partitionBy("site_id", "FuelProductDesc").orderBy(F.unix_date("day"))
     week = calendar.rangeBetween(-6, 0)
     unit_price = F.col("amount") / F.col("volume")
-    trend = daily.withColumn("day_no", F.unix_date(calendar_day(F.col("Date")))).select(
+    trend = with_day(daily).select(
         "site_id",
         "FuelProductDesc",
         "Date",

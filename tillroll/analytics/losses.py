@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import card_sales
 from tillroll.functions.amounts import list_sum, sum_or_zero, to_cents
-from tillroll.functions.dates import clock_seconds, instant, local_time
+from tillroll.functions.dates import clock_seconds
 from tillroll.functions.tickets import is_refund, is_sale, is_void, masked_account
 from tillroll.operators.asof import latest_event, with_previous
 from tillroll.operators.joins import join_groups
 from tillroll.operators.lines import customer, discount_amounts, headers, list_of, payment_lines, tickets
+from tillroll.operators.timing import with_clock, with_time
 from tillroll.runtime import materialize
 from tillroll.sources.tables import read_transactions
 
@@ -66,8 +67,10 @@ def match_refunds(documents: DataFrame, period_days: int = RETURN_PERIOD_DAYS) -
     purchase = ["site_id", "customer", "UPCNum"]
     by_card = (
         tickets(documents)
-        .withColumns({"customer": customer(), "second": clock_seconds(local_time(F.col("date_text")))})
-        .where("customer IS NOT NULL AND second IS NOT NULL")
+        .withColumn("customer", customer())
+        .where("customer IS NOT NULL")
+        .transform(with_clock)
+        .withColumn("second", clock_seconds(F.col("clock")))
     )
     products = by_card.select(
         "doc_id", "site_id", "customer", "second", "tranType", F.posexplode(list_of("UPCNum")).alias("at", "UPCNum")
@@ -85,11 +88,14 @@ def match_refunds(documents: DataFrame, period_days: int = RETURN_PERIOD_DAYS) -
 
 
 def site_hops(documents: DataFrame, minutes: int = TRAVEL_MINUTES) -> DataFrame:
-    """The sales whose card last paid at another site, at most some minutes before. Accounts are masked."""
+    """The sales whose card last paid at another site, at most some minutes before. Accounts are masked.
+
+    A card's sales at one site in one second, such as resent tickets, count as one under their lowest `doc_id`.
+    """
     uses = (
-        card_sales(documents)
-        .select("CustCardNumber", "doc_id", "site_id", F.unix_seconds(instant(F.col("date_text"))).alias("second"))
-        .where("second IS NOT NULL")
+        with_time(card_sales(documents))
+        .groupBy("CustCardNumber", "site_id", F.unix_seconds("time").alias("second"))
+        .agg(F.min("doc_id").alias("doc_id"))
     )
     return (
         with_previous(materialize(uses), ["CustCardNumber"], "second", "doc_id", minutes * 60)

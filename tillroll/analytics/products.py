@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import commonest, to_cents
-from tillroll.functions.dates import calendar_day
 from tillroll.functions.tickets import is_sale
 from tillroll.operators.lines import item_lines, lines_with, tickets
 from tillroll.operators.ranking import DEFAULT_PLACES, both_ends, first_places
 from tillroll.operators.running import running_totals
+from tillroll.operators.timing import with_day
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.sources.tables import read_transactions
 
@@ -75,16 +75,11 @@ def sales_rollup(documents: DataFrame) -> DataFrame:
 
 def streaks_at_the_top(documents: DataFrame, places: int = DEFAULT_PLACES, min_days: int = 2) -> DataFrame:
     """Runs of consecutive calendar days on which a product holds one of a site's first places."""
-    day = calendar_day(F.col("Date"))
-    daily = (
-        sold_products(documents)
-        .where(F.col("Qty").isNotNull() & day.isNotNull())
-        .groupBy(*SITE_DAY, "UPCNum")
-        .agg(F.sum("Qty").alias("Qty"))
-    )
-    leaders = first_places(daily, SITE_DAY, [F.desc("Qty"), "UPCNum"], places)
+    counted = sold_products(documents).where("Qty IS NOT NULL")
+    daily = counted.groupBy(*SITE_DAY, "UPCNum").agg(F.sum("Qty").alias("Qty"))
+    leaders = with_day(first_places(daily, SITE_DAY, [F.desc("Qty"), "UPCNum"], places))
     # Along an unbroken run the day and the count of appearances rise together, so their difference names it.
-    run = F.unix_date(day) - F.row_number().over(Window.partitionBy("site_id", "UPCNum").orderBy("Date"))
+    run = F.unix_date("day") - F.row_number().over(Window.partitionBy("site_id", "UPCNum").orderBy("Date"))
     return (
         leaders.withColumn("run", run)
         .groupBy("site_id", "UPCNum", "run")

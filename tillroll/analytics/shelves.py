@@ -1,12 +1,13 @@
 """What is on the shelves, as the tills reveal it: the products, their prices, and when they ran out."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.products import sold_products
 from tillroll.functions.amounts import commonest
 from tillroll.functions.dates import calendar_day
 from tillroll.operators.lines import item_lines
+from tillroll.operators.timing import with_day
 from tillroll.runtime import shared
 from tillroll.sources.tables import read_transactions
 
@@ -46,8 +47,9 @@ def build_catalog(documents: DataFrame) -> DataFrame:
     )
 
 
-def _dated_sales(documents: DataFrame) -> DataFrame:
-    return sold_products(documents).withColumn("day", calendar_day(F.col("Date"))).where("day IS NOT NULL AND Qty > 0")
+def _daily_lines(sold: DataFrame, *by: Column) -> DataFrame:
+    """Per shelf and real `day`, the number `n` of lines on which something was sold."""
+    return with_day(sold.where("Qty > 0").groupBy(*_SHELF, "Date", *by).agg(F.count("*").alias("n"))).drop("Date")
 
 
 def price_periods(documents: DataFrame) -> DataFrame:
@@ -56,12 +58,7 @@ def price_periods(documents: DataFrame) -> DataFrame:
     A day's price is the unit price that most of its lines were rung up at, so one override changes nothing.
     """
     cents = F.rint(F.col("LineTot") / F.col("Qty") * 100)
-    rung_up = (
-        _dated_sales(documents)
-        .where("LineTot > 0")
-        .groupBy(*_SHELF, "day", cents.alias("cents"))
-        .agg(F.count("*").alias("n"))
-    )
+    rung_up = _daily_lines(sold_products(documents).where("LineTot > 0"), cents.alias("cents"))
     # From here on a shelf has a few rows per day, and one shuffle serves every remaining step.
     daily = (
         rung_up.repartition(*_SHELF)
@@ -89,7 +86,7 @@ def stockouts(documents: DataFrame, min_missed_lines: float = MIN_MISSED_LINES)
     Time is measured in the site's item lines, so quiet and closed days raise no alarm. `expected_lines` is the
     product's share of those lines times the lines rung up in the spell. `next_date` is null if it still lasts.
     """
-    daily = shared(_dated_sales(documents).groupBy(*_SHELF, "day").agg(F.count("*").alias("n")))
+    daily = shared(_daily_lines(sold_products(documents)))
     site = Window.partitionBy("site_id")
     trade = (
         daily.groupBy("site_id", "day")

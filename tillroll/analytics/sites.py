@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import commonest, sum_or_zero, to_cents
-from tillroll.functions.dates import calendar_day, local_time
 from tillroll.functions.tickets import VOID_TYPE
 from tillroll.operators.gaps import gap_neighbours
 from tillroll.operators.lines import LineTables, headers
 from tillroll.operators.running import running_totals
+from tillroll.operators.timing import with_clock, with_day
 from tillroll.plans import summaries
 from tillroll.plans.options import ESTABLISHED
 from tillroll.plans.summaries import SITE_DAY
@@ -49,8 +49,8 @@ def revenue_trend(documents: DataFrame) -> DataFrame:
         .where(~F.col("tranType").eqNullSafe(VOID_TYPE))
         .groupBy(*SITE_DAY)
         .agg(sum_or_zero("Total").alias("amount"))
-        .withColumn("day_no", F.unix_date(calendar_day(F.col("Date"))))
-        .where("day_no IS NOT NULL")
+        .transform(with_day)
+        .withColumn("day_no", F.unix_date("day"))
     )
     calendar = Window.partitionBy("site_id").orderBy("day_no")
     month = Window.partitionBy("site_id", F.substring("Date", 1, 7)).orderBy("day_no")
@@ -71,7 +71,7 @@ def traffic_by_hour(documents: DataFrame) -> DataFrame:
     total of the second count, so the waits of a busy hour are never gathered in one place.
     """
     hour = ["site_id", "weekday", "local_hour"]
-    timed = headers(documents).withColumn("clock", local_time(F.col("date_text"))).where("clock IS NOT NULL")
+    timed = with_clock(headers(documents))
     counts = (
         timed.selectExpr(
             "site_id", "weekday(clock) + 1 AS weekday", "hour(clock) AS local_hour", "date(clock) AS day", "WaitTime"

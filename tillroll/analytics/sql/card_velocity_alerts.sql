@@ -1,11 +1,16 @@
-WITH paced AS (
+WITH card_uses AS (
+    SELECT customer_account, site_id, utc_clock, min(doc_id) AS doc_id
+    FROM ticket_rows
+    WHERE is_sale AND customer_account IS NOT NULL AND utc_clock IS NOT NULL
+    GROUP BY ALL
+),
+paced AS (
     SELECT
         doc_id, site_id, sha256(customer_account) AS customer_hash,
         lag(doc_id) OVER uses AS previous_doc_id,
         lag(site_id) OVER uses AS previous_site_id,
         date_diff('second', lag(utc_clock) OVER uses, utc_clock) AS seconds_since
-    FROM ticket_rows
-    WHERE is_sale AND customer_account IS NOT NULL AND utc_clock IS NOT NULL
+    FROM card_uses
     WINDOW uses AS (PARTITION BY customer_account ORDER BY utc_clock, doc_id)
 )
 SELECT * FROM paced WHERE previous_site_id <> site_id AND seconds_since <= 15 * 60

@@ -1,4 +1,4 @@
-"""The command line: store the site reports, predict quantities, follow a stream, or run any job by name."""
+"""The command line: store the site reports, query in SQL, predict quantities, follow a stream, or run a job."""
 
 import argparse
 import inspect
@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.jobs import JOB_GROUPS, JOBS, STREAMS
-from tillroll.models.observations import DEFAULT_SEED
+from tillroll.models.observations import DEFAULT_SEED, complete
 from tillroll.models.quantity import predict_hold_out
 from tillroll.operators.lines import LineTables
 from tillroll.plans.catalog import REPORTS
@@ -16,10 +17,12 @@ from tillroll.plans.options import ESTABLISHED, ReportOptions
 from tillroll.reports.rebuild import rebuild_date
 from tillroll.reports.resume import RunLog, resume_reports
 from tillroll.reports.run import PREVIEW_ROWS, WRITE_MODES, run_reports, show_preview
+from tillroll.reports.views import VIEWS, register_views
 from tillroll.runtime import build_session, materialize
 from tillroll.sources.results import DatabaseStore, FolderStore
-from tillroll.sources.tables import read_documents, read_sheet_files
+from tillroll.sources.tables import read_documents, read_observation_files
 from tillroll.streaming.revised import RevisedTotals
+from tillroll.upkeep.staging import staged_lines
 
 # From these formats each report reads just its own columns. Any other source is copied once instead.
 _COLUMNAR_FORMATS = ("parquet", "orc")
@@ -36,9 +39,10 @@ def _store_reports(arguments: argparse.Namespace) -> None:
         raise SystemExit("--connector writes to the database of one site; name it with --site.")
     if not arguments.target and (arguments.resume or not arguments.connector):
         raise SystemExit("--target must name a folder for the results, or for the log of --resume.")
+    if arguments.staged and (arguments.date or arguments.site):
+        raise SystemExit("--date and --site work on documents; name them with --source instead of --staged.")
 
     spark = build_session(arguments.master)
-    documents = _open_documents(spark, arguments)
     if arguments.connector:
         store = DatabaseStore(spark, arguments.site, arguments.connector, dict(arguments.connector_option))
     else:
@@ -48,28 +52,45 @@ def _store_reports(arguments: argparse.Namespace) -> None:
 
     if arguments.date:
         daily = [report for report in reports if "Date" in report.scope]
-        rebuild_date(documents, store, arguments.date, daily, options, arguments.site)
+        rebuild_date(_open_documents(spark, arguments), store, arguments.date, daily, options, arguments.site)
     elif arguments.resume:
         log = RunLog(spark, arguments.target, arguments.resume)
-        resume_reports(LineTables.of(documents), store, log, reports, options)
+        resume_reports(_open_lines(spark, arguments), store, log, reports, options)
     else:
-        run_reports(LineTables.of(documents), store, reports, options, arguments.mode, arguments.preview)
+        run_reports(_open_lines(spark, arguments), store, reports, options, arguments.mode, arguments.preview)
 
 
 def _open_documents(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    documents = read_documents(spark, arguments.source, arguments.format, dict(arguments.option), arguments.site)
+    return read_documents(spark, arguments.source, arguments.format, dict(arguments.option), arguments.site)
+
+
+def _open_lines(spark: SparkSession, arguments: argparse.Namespace) -> LineTables:
+    if arguments.staged:
+        return staged_lines(spark, arguments.staged)
+    documents = _open_documents(spark, arguments)
     if arguments.format not in _COLUMNAR_FORMATS:
         documents = materialize(documents)
     if arguments.preview:
         show_preview("documents", documents)
-    return documents
+    return LineTables.of(documents)
+
+
+def _answer_sql(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    register_views(_open_documents(spark, arguments))
+    _hand_over(spark.sql(arguments.query), arguments)
 
 
 def _predict(arguments: argparse.Namespace) -> None:
-    sheets = read_sheet_files(build_session(arguments.master), arguments.sheets)
-    held_out = predict_hold_out(sheets, f"{arguments.target}/lines", arguments.seed).where("held_out")
-    held_out.write.parquet(f"{arguments.target}/predictions")
-    held_out.select("label", "prediction", "features").show(PREVIEW_ROWS, truncate=False)
+    lines = read_observation_files(build_session(arguments.master), arguments.sheets)
+    lines = materialize(lines.withColumn("row_id", F.monotonically_increasing_id()))
+    usable = complete(lines)
+    print(f"{usable.count()} of {lines.count()} lines have every value and are used.")
+
+    held_out = predict_hold_out(usable, ["row_id"], arguments.seed).where("held_out")
+    predictions = held_out.select("label", "prediction", "features")
+    predictions.write.parquet(f"{arguments.target}/predictions")
+    predictions.show(PREVIEW_ROWS, truncate=False)
 
 
 def _follow_stream(arguments: argparse.Namespace) -> None:
@@ -98,7 +119,10 @@ def _run_job(arguments: argparse.Namespace) -> None:
             raise SystemExit(f"{arguments.name} has no setting {name}; it has: {', '.join(defaults) or 'none'}.")
         settings[name] = _read_like(defaults[name], text)
 
-    result = job(build_session(arguments.master), arguments.tables, **settings)
+    _hand_over(job(build_session(arguments.master), arguments.tables, **settings), arguments)
+
+
+def _hand_over(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.save(arguments.output, arguments.output_format)
     else:
@@ -131,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; by default that of the Spark configuration")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _describe_reports(commands.add_parser("reports", help="compute the site reports and store them"))
+    _describe_sql(commands.add_parser("sql", help="answer a SQL query over the documents' flat lines"))
     _describe_predict(commands.add_parser("predict", help="fit the quantity model on CSV files and test it"))
     _describe_stream(commands.add_parser("stream", help="keep tables current from a folder that receives files"))
     _describe_run(commands.add_parser("run", help="run a job by name on a folder of input tables"))
@@ -138,12 +163,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _describe_reports(parser: argparse.ArgumentParser) -> None:
-    parser.set_defaults(command=_store_reports)
+def _add_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", help="path of the documents; not needed for a database")
     parser.add_argument("--format", default="parquet", help="Spark format or connector of the documents")
     _add_pairs(parser, "--option", "option of the source")
     parser.add_argument("--site", help="only this site; documents that name no site belong to it")
+
+
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the result here instead of printing its first rows")
+    parser.add_argument("--output-format", default="parquet", help="Spark format of the output")
+
+
+def _describe_reports(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_store_reports)
+    _add_source(parser)
+    parser.add_argument("--staged", help="read the tables that line_tables_staging wrote here, not documents")
     parser.add_argument("--target", help="folder of the results")
     parser.add_argument("--connector", help="store in <site>ResultsDB through this connector, such as mongodb")
     _add_pairs(parser, "--connector-option", "option of the connector")
@@ -162,10 +197,17 @@ def _describe_reports(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--mask-accounts", action="store_true", help="store hashes in place of card accounts")
 
 
+def _describe_sql(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_answer_sql)
+    parser.add_argument("query", help=f"Spark SQL over the views {', '.join(VIEWS)}")
+    _add_source(parser)
+    _add_output(parser)
+
+
 def _describe_predict(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_predict)
     parser.add_argument("sheets", help="a CSV file, or a folder of them")
-    parser.add_argument("target", help="new folder for the typed lines and the predictions")
+    parser.add_argument("target", help="new folder for the predictions")
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="chooses the held-out tenth")
 
 
@@ -185,5 +227,4 @@ def _describe_run(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=JOBS, metavar="JOB", help="one of those that `tillroll jobs` lists")
     parser.add_argument("tables", help="folder of the input tables")
     _add_pairs(parser, "--set", "argument of the job, such as target=/results")
-    parser.add_argument("--output", help="write the result here instead of printing its first rows")
-    parser.add_argument("--output-format", default="parquet")
+    _add_output(parser)

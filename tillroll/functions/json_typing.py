@@ -54,7 +54,7 @@ def checked_scalar(value: Column, target: DataType) -> Column:
         case LongType():
             return F.regexp_extract(text, _WHOLE_DECIMAL, 1).try_cast(target)
         case DoubleType():
-            return F.when(text.rlike(PLAIN_DECIMAL) | (kind == "DOUBLE"), value.try_cast(target))
+            return F.when(~kind.isin("STRING", "BOOLEAN") | text.rlike(PLAIN_DECIMAL), value.try_cast(target))
     raise TypeError(f"JSON cannot be typed as {target.simpleString()}")
 
 

@@ -46,7 +46,7 @@ def infer_schema(feed: DataFrame, max_paths: int = MAX_INFERRED_PATHS) -> DataTy
     and a list, unless it is a stray, over a lone object. Scalars of mixed types are text. Only the commonest
     `max_paths` paths become fields, in case a sender uses data as field names.
     """
-    commonest = count_shapes(feed, _STEPS).orderBy(F.desc("n_messages"), "path").take(max_paths)
+    commonest = count_shapes(distinct_messages(feed), _STEPS).orderBy(F.desc("n_messages"), "path").take(max_paths)
     sightings = [Sighting(_STEP.findall(_STEPS.member + row.path), row.json_type, row.n_values) for row in commonest]
     return _type_of(sightings, depth=0)
 

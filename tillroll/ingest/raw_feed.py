@@ -9,7 +9,7 @@ from tillroll.functions.json_typing import JSON_SETTINGS, conform, is_valid_json
 from tillroll.operators.lines import discount_amounts, item_count, list_of, payment_count, tickets
 from tillroll.runtime import scratch_folder, session_defaults
 from tillroll.schema import TICKET
-from tillroll.sources.partitions import read_folders, site_folder, write_folders
+from tillroll.sources.partitions import read_if_any, site_folder, write_folders
 from tillroll.sources.tables import read_raw_feed
 
 LOADED = "loaded"
@@ -52,7 +52,7 @@ def load_feed(feed: DataFrame, target: str, mode: str = "errorifexists") -> Data
         typed = type_messages(distinct_messages(feed))
         table = F.when(F.col("status") == LOADED, "documents").otherwise("quarantine")
         write_folders(typed, target, {"table": table, "site": site_folder()}, mode)
-    return read_folders(spark, target, "table=*", typed.schema)
+    return read_if_any(spark, target, "table=*/site=*", typed.schema)
 
 
 def as_documents(typed: DataFrame) -> DataFrame:

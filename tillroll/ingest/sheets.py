@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from tillroll.functions.json_typing import PLAIN_DECIMAL, PLAIN_INTEGER
 from tillroll.runtime import scratch_folder
 from tillroll.schema import OBSERVATION
-from tillroll.sources.partitions import read_folders
+from tillroll.sources.partitions import read_if_any, write_folders
 from tillroll.sources.tables import read_demand_sheets
 
 ACCEPTED = "accepted"
@@ -71,8 +71,8 @@ def load_sheets(sheets: DataFrame, target: str) -> DataFrame:
     """Store each line in `table=observations` or `table=quarantine`, in one pass, and return both tables."""
     typed = type_sheets(sheets)
     table = F.when(F.col("status") == ACCEPTED, "observations").otherwise("quarantine")
-    typed.withColumn("table", table).write.partitionBy("table").parquet(target)
-    return read_folders(sheets.sparkSession, target, "table=*", typed.schema)
+    write_folders(typed, target, {"table": table}, shuffle=False)
+    return read_if_any(sheets.sparkSession, target, "table=*", typed.schema)
 
 
 def demand_sheets_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

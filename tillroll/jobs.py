@@ -48,6 +48,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         corrected.repeat_customers_masked,
     ),
     "Flat lines": (
+        views.ticket_headers_view,
         views.item_lines_view,
         views.non_refund_sales_view,
         views.payment_lines_view,

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import sum_or_zero
-from tillroll.functions.dates import calendar_day
 from tillroll.functions.tickets import is_sale
 from tillroll.operators.lines import item_lines
+from tillroll.operators.timing import with_day
 from tillroll.runtime import materialize
 from tillroll.sources.tables import read_transactions
 
@@ -32,7 +32,8 @@ def daily_quantities(documents: DataFrame, first_day: date) -> DataFrame:
         .where(is_sale() & F.col("DeptNum").isNotNull())
         .groupBy(*_SERIES, "Date")
         .agg(sum_or_zero("Qty").alias("quantity"))
-        .select(*_SERIES, F.datediff(calendar_day(F.col("Date")), F.lit(first_day)).alias("offset"), "quantity")
+        .transform(with_day)
+        .select(*_SERIES, F.datediff("day", F.lit(first_day)).alias("offset"), "quantity")
         .where(F.col("offset") < WEEK)
     )
 

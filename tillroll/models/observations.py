@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import list_sum, sum_or_zero
-from tillroll.functions.dates import calendar_day, weekday_name
+from tillroll.functions.dates import weekday_name
 from tillroll.functions.tickets import is_sale, is_shop_line
 from tillroll.operators.lines import discount_amounts, lines_with, list_of, tickets
 from tillroll.operators.running import running_totals
+from tillroll.operators.timing import with_day
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import scratch_folder
 from tillroll.schema import OBSERVATION
@@ -62,10 +63,9 @@ def label_and_features() -> list[Column]:
 
 def observations_from_documents(documents: DataFrame) -> DataFrame:
     """One observation per site and day, derived from the sales of that day."""
-    day = calendar_day(F.col("Date"))
     sales = (
         tickets(documents)
-        .where(is_sale() & day.isNotNull())
+        .where(is_sale())
         .select(
             *SITE_DAY,
             F.filter(lines_with("line_type", "UPCNum", "Qty"), is_shop_line)["Qty"].alias("shop_quantities"),
@@ -74,13 +74,13 @@ def observations_from_documents(documents: DataFrame) -> DataFrame:
         )
     )
     discount = F.try_divide(100 * F.sum("discount"), F.sum("turnover"))
-    return sales.groupBy(*SITE_DAY).agg(
+    daily = sales.groupBy(*SITE_DAY).agg(
         sum_or_zero(list_sum(F.col("shop_quantities"))).alias("QtySold"),
         F.coalesce(discount, F.lit(0.0)).alias("Discount"),
         F.count("*").alias("TotCustCount"),
-        weekday_name(day).alias("Day"),
         F.count_if(F.array_size("shop_quantities") > 0).alias("IndoorCustCount"),
     )
+    return with_day(daily).withColumn("Day", weekday_name(F.col("day"))).select(*SITE_DAY, *OBSERVATION.names)
 
 
 def demand_training_set(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,5 +1,6 @@
 """The linear model of quantity sold: train it, keep it, and predict with it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -64,18 +65,12 @@ class QuantityModel:
         return linear_combination(fitted.intercept, dict(zip(FEATURES, fitted.coefficients)))
 
 
-def predict_hold_out(sheets: DataFrame, target: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Load CSV sheets into `target`, train on nine tenths of their good lines and predict the other tenth."""
-    lines = load_sheets(sheets, target).where(F.col("status") == ACCEPTED)
-    lines = lines.withColumn("held_out", is_held_out(["sheet_id", "line_no"], seed))
-    model = QuantityModel.train(lines.where("NOT held_out"), day_numbering(lines))
-    return model.predict(lines).select(
-        "sheet_id",
-        "line_no",
-        *label_and_features(),
-        "held_out",
-        F.when(F.col("held_out"), F.col("prediction")).alias("prediction"),
-    )
+def predict_hold_out(observations: DataFrame, identity: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train on nine tenths of complete observations and predict the other tenth, drawn by the `identity` columns."""
+    split = observations.withColumn("held_out", is_held_out(identity, seed))
+    model = QuantityModel.train(split.where("NOT held_out"), day_numbering(split))
+    prediction = F.when(F.col("held_out"), F.col("prediction")).alias("prediction")
+    return model.predict(split).select(*identity, *label_and_features(), "held_out", prediction)
 
 
 def score_unknown(observations: DataFrame, model: QuantityModel) -> DataFrame:
@@ -89,7 +84,8 @@ def quantity_regression_run(
     spark: SparkSession, data_dir: str, target: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The whole learning job: read the sheets, number the weekdays, split 90/10, fit, and predict the tenth."""
-    return predict_hold_out(read_demand_sheets(spark, data_dir), target or scratch_folder(spark, "sheets"), seed)
+    lines = load_sheets(read_demand_sheets(spark, data_dir), target or scratch_folder(spark, "sheets"))
+    return predict_hold_out(lines.where(F.col("status") == ACCEPTED), ["sheet_id", "line_no"], seed)
 
 
 def quantity_model_scoring(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

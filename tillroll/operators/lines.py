@@ -54,21 +54,17 @@ FIELD_PATHS = HEADER_FIELDS | ITEM_FIELDS | PAYMENT_FIELDS
 _PRESENCE_FLAGS = ("has_dept", "has_cat")
 
 
-def tickets(documents: DataFrame) -> DataFrame:
-    """The documents with their header fields as columns; `trans` stays, for the list functions below.
+def headers(documents: DataFrame) -> DataFrame:
+    """One flat row per document.
 
     `Date`, the business date, is the first ten characters of the date text, a real day or not.
     """
-    return documents.selectExpr(
-        "*",
-        f"substring({HEADER_FIELDS['date_text']}, 1, 10) AS Date",
-        *(f"{path} AS {name}" for name, path in _present(documents, HEADER_FIELDS).items()),
-    )
+    return _headers_with(documents, {})
 
 
-def headers(documents: DataFrame) -> DataFrame:
-    """One flat row per document."""
-    return tickets(documents).drop("trans")
+def tickets(documents: DataFrame) -> DataFrame:
+    """The headers, and beside them each field of the ticket's lines as a list, for the list functions below."""
+    return _headers_with(documents, ITEM_FIELDS | PAYMENT_FIELDS)
 
 
 def item_lines(documents: DataFrame) -> DataFrame:
@@ -97,29 +93,35 @@ def _present(documents: DataFrame, fields: Mapping[str, str]) -> dict[str, str]:
     return {name: path for name, path in fields.items() if has_path(documents.schema, path)}
 
 
+def _headers_with(documents: DataFrame, lists: Mapping[str, str]) -> DataFrame:
+    # The nested ticket goes no further: wherever a step passed it on whole, Spark would read all of it.
+    return documents.selectExpr(
+        "* EXCEPT (trans)",
+        f"substring({HEADER_FIELDS['date_text']}, 1, 10) AS Date",
+        *(f"{path} AS {name}" for name, path in _present(documents, HEADER_FIELDS).items()),
+        *(f"{path} AS {name}_list" for name, path in _present(documents, lists).items()),
+    )
+
+
 def _explode_fields(documents: DataFrame, fields: Mapping[str, str], number: str) -> DataFrame:
     """One row per list element, with the header columns and the element's fields.
 
     Exploding a list of structs makes Spark read every field of the struct. Taking each field as a list
     of its own and indexing it by position leaves Catalyst free to prune the fields that nobody uses.
     """
-    fields = _present(documents, fields)
-    leading = next(iter(fields))
-    lists = tickets(documents).selectExpr(
-        "* EXCEPT (trans)", *(f"{path} AS {name}" for name, path in fields.items())
-    )
+    names = list(_present(documents, fields))
     # The outer form spares the emptiness test that Spark would put, with two more list copies, before it.
-    positions = lists.selectExpr("*", f"posexplode_outer({leading}) AS (position, element)")
-    return positions.where("position IS NOT NULL").selectExpr(
-        f"* EXCEPT (position, element, {', '.join(fields)})",
-        f"position + 1 AS {number}",
-        *(f"{name}[position] {'IS NOT NULL ' if name in _PRESENCE_FLAGS else ''}AS {name}" for name in fields),
+    positions = _headers_with(documents, fields).selectExpr("*", f"posexplode_outer({names[0]}_list) AS (at, element)")
+    return positions.where("at IS NOT NULL").selectExpr(
+        f"* EXCEPT (at, element, {', '.join(f'{name}_list' for name in names)})",
+        f"at + 1 AS {number}",
+        *(f"{name}_list[at] {'IS NOT NULL ' if name in _PRESENCE_FLAGS else ''}AS {name}" for name in names),
     )
 
 
 def list_of(name: str) -> Column:
     """One field of all of a ticket's item or payment lines, as a list."""
-    return F.col(FIELD_PATHS[name])
+    return F.col(f"{name}_list")
 
 
 def lines_with(*names: str) -> Column:
@@ -149,11 +151,16 @@ def discount_amounts() -> Column:
 
 def customer() -> Column:
     """A ticket's customer: the first card account among its payments."""
+    accounts = list_of("CustCardNumber")
     with_account = F.filter(
         lines_with("MopName", "CustCardNumber"),
         lambda line: line["CustCardNumber"].isNotNull() & is_payment(line["MopName"]),
     )
-    return F.get(with_account, 0)["CustCardNumber"]
+    # Spark interprets lambdas, so the list is searched only if it has an account and the first line will not do.
+    return F.coalesce(
+        F.when(is_payment(F.get(list_of("MopName"), 0)), F.get(accounts, 0)),
+        F.when(F.array_max(accounts).isNotNull(), F.get(with_account, 0)["CustCardNumber"]),
+    )
 
 
 def source_paths(columns: Sequence[str]) -> list[str]:

@@ -3,7 +3,8 @@
 A basket of k items holds k(k-1)/2 pairs, so baskets are treated by size:
 
 * small baskets yield their pairs where they lie, at a fixed cost per item, straight into a partial count;
-* wide baskets lose their rare items and are cut into tiles of bounded size that spread over the cluster;
+* wide baskets are merged with their copies, lose their rare items and are cut into tiles of bounded size
+  that spread over the cluster;
 * the very widest yield no pairs at all. There are fewer of them than a pair needs, so every frequent pair
   also turns up elsewhere, and they only have to be looked up to complete its count.
 """
@@ -48,7 +49,7 @@ def frequent_pairs(
         _pairs_in_place(others.where(is_small))
         .unionByName(_pairs_by_tile(others.where(~is_small), frequent, tile_side))
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("n_both"))
+        .agg(F.sum("copies").alias("n_both"))
         .where(F.col("n_both") >= min_baskets - len(giant_ids))
     )
     for side in ("a", "b"):
@@ -69,24 +70,27 @@ def _widest(baskets: DataFrame, wider_than: int, at_most: int) -> list:
 def _pairs_in_place(baskets: DataFrame) -> DataFrame:
     firsts = baskets.select("items", F.posexplode("items").alias("position", "item_a"))
     later = F.slice("items", F.col("position") + 2, F.size("items"))
-    return firsts.select("item_a", F.explode(later).alias("item_b"))
+    return firsts.select("item_a", F.explode(later).alias("item_b"), F.lit(1).alias("copies"))
 
 
 def _pairs_by_tile(baskets: DataFrame, frequent: DataFrame, tile_side: int) -> DataFrame:
     """Items are hashed into bands; a pair meets in the one tile where its two bands cross."""
     members = (
-        baskets.select("basket_id", "items", F.ceil(F.size("items") / tile_side).alias("bands"))
-        .select("basket_id", "bands", F.explode("items").alias("item"))
+        baskets.groupBy("items")
+        .agg(F.min("basket_id").alias("basket_id"), F.count("*").alias("copies"))
+        .withColumn("bands", F.ceil(F.size("items") / tile_side))
+        .select("basket_id", "copies", "bands", F.explode("items").alias("item"))
         .join(frequent, "item", "left_semi")
         .hint("rebalance")
     )
     own_band = F.pmod(F.xxhash64("item"), F.col("bands"))
     every_band = F.explode(F.sequence(F.lit(0), F.col("bands") - 1))
-    down = members.select("basket_id", F.col("item").alias("item_a"), own_band.alias("x"), every_band.alias("y"))
-    across = members.select("basket_id", F.col("item").alias("item_b"), every_band.alias("x"), own_band.alias("y"))
+    item = F.col("item")
+    down = members.select("basket_id", item.alias("item_a"), own_band.alias("x"), every_band.alias("y"), "copies")
+    across = members.select("basket_id", item.alias("item_b"), every_band.alias("x"), own_band.alias("y"))
     return (
         down.hint("merge")
         .join(across, ["basket_id", "x", "y"])
         .where(F.col("item_a") < F.col("item_b"))
-        .select("item_a", "item_b")
+        .select("item_a", "item_b", "copies")
     )

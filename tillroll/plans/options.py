@@ -26,3 +26,4 @@ class ReportOptions:
 
 
 ESTABLISHED = ReportOptions()
+CORRECTED = ReportOptions(corrected_rankings=True)

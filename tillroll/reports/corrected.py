@@ -13,30 +13,28 @@ from tillroll.operators.lines import LineTables, headers, payment_lines
 from tillroll.operators.ranking import DEFAULT_PLACES, both_ends
 from tillroll.plans import summaries
 from tillroll.plans.catalog import CATEGORY, DEPARTMENT, PRODUCT
-from tillroll.plans.options import ReportOptions
+from tillroll.plans.options import CORRECTED
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.sources.tables import read_transactions
 
-_CORRECTED = ReportOptions(corrected_rankings=True)
-
 
 def rank_products(documents: DataFrame, places: int = DEFAULT_PLACES) -> DataFrame:
     """Each site day's best and worst products by net quantity sold."""
-    quantities = summaries.product_quantities(LineTables.of(documents), PRODUCT, _CORRECTED)
+    quantities = summaries.product_quantities(LineTables.of(documents), PRODUCT, CORRECTED)
     ranked = both_ends(quantities, SITE_DAY, "Count", PRODUCT, places)
     return ranked.select(*SITE_DAY, "side", "place", *PRODUCT, "Count")
 
 
 def rank_categories(documents: DataFrame, places: int = DEFAULT_PLACES) -> DataFrame:
     """Each site day's best and worst categories by net quantity sold."""
-    quantities = summaries.category_quantities(LineTables.of(documents), CATEGORY, _CORRECTED)
+    quantities = summaries.category_quantities(LineTables.of(documents), CATEGORY, CORRECTED)
     ranked = both_ends(quantities, SITE_DAY, "Count", CATEGORY, places)
     return ranked.select(*SITE_DAY, "side", "place", *CATEGORY, "Count")
 
 
 def rank_departments(documents: DataFrame, places: int = DEFAULT_PLACES) -> DataFrame:
     """Each site day's best and worst departments, once by item lines and once by quantity."""
-    measured = summaries.department_lines(LineTables.of(documents), DEPARTMENT, _CORRECTED).unpivot(
+    measured = summaries.department_lines(LineTables.of(documents), DEPARTMENT, CORRECTED).unpivot(
         [*SITE_DAY, *DEPARTMENT], [F.col("Count").alias("lines"), F.col("Qty").alias("qty")], "measure", "Count"
     )
     ranked = both_ends(measured, [*SITE_DAY, "measure"], "Count", DEPARTMENT, places)

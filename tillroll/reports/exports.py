@@ -9,7 +9,7 @@ from tillroll.operators.running import running_totals
 from tillroll.plans.catalog import REPORTS
 from tillroll.reports.stored import sales_by_fuel_product
 from tillroll.runtime import scratch_folder
-from tillroll.sources.partitions import read_folders, site_folder
+from tillroll.sources.partitions import read_if_any, site_folder
 from tillroll.sources.tables import read_transactions
 
 
@@ -42,7 +42,7 @@ def export_wait_report(wait_report: DataFrame, target: str) -> DataFrame:
     )
     in_order = numbered.withColumn("site", site_folder()).orderBy("site", "row_no")
     in_order.write.partitionBy("site").json(target, ignoreNullFields=False)
-    return read_folders(wait_report.sparkSession, target, "site=*", numbered.schema, "json")
+    return read_if_any(wait_report.sparkSession, target, "site=*", numbered.schema, "json")
 
 
 def wait_report_sorted_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

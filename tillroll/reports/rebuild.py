@@ -1,15 +1,15 @@
 """Recompute one business date of the stored reports, as after late or corrected tickets."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import HEADER_FIELDS, LineTables
 from tillroll.plans.batch import build_reports
-from tillroll.plans.catalog import DAILY_RANKINGS, Report
+from tillroll.plans.catalog import CATEGORY, DAILY_RANKINGS, DEPARTMENT, PRODUCT, Report
 from tillroll.plans.options import ESTABLISHED, ReportOptions
+from tillroll.plans.summaries import SITE_DAY
 from tillroll.reports.run import sites_of
 from tillroll.runtime import materialize, scratch_folder
 from tillroll.sources.results import FolderStore, ResultsStore
@@ -54,15 +54,14 @@ def business_date_rebuild(
     """Recompute the six rankings for one business date, replace that date in the store and return its rows."""
     store = FolderStore(spark, target or scratch_folder(spark, "results"))
     rebuild_date(read_transactions(spark, data_dir), store, business_date)
-    rankings = [
-        store.read(report.collection, report.schema).select(
-            F.lit(report.collection).alias("collection"),
-            "site_id",
-            "Date",
-            F.col(report.by[0]).alias("item_num"),
-            F.col(report.by[1]).alias("item_desc"),
-            F.col("Count").cast("double"),
-        )
-        for report in DAILY_RANKINGS
-    ]
-    return reduce(DataFrame.unionByName, rankings).where(F.col("Date") == business_date)
+
+    numbers, descriptions = zip(PRODUCT, CATEGORY, DEPARTMENT)
+    texts = ", ".join(f"{name} string" for name in (*SITE_DAY, *numbers, *descriptions))
+    rankings = store.read_together([report.collection for report in DAILY_RANKINGS], f"{texts}, Count double")
+    return rankings.where(F.col("Date") == business_date).select(
+        "collection",
+        *SITE_DAY,
+        F.coalesce(*numbers).alias("item_num"),
+        F.coalesce(*descriptions).alias("item_desc"),
+        "Count",
+    )

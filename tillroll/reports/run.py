@@ -10,7 +10,7 @@ from tillroll.operators.lines import LineTables
 from tillroll.plans.batch import build_reports
 from tillroll.plans.catalog import ALL_REPORTS, REPORTS, Report
 from tillroll.plans.options import ESTABLISHED, ReportOptions
-from tillroll.runtime import cached, in_parallel, scratch_folder
+from tillroll.runtime import cached, in_parallel, materialize, scratch_folder
 from tillroll.sources.results import RESULTS_DB_SUFFIX, Collections, FolderStore, ResultsStore
 from tillroll.sources.tables import read_transactions
 
@@ -51,6 +51,7 @@ def run_reports(
     """Compute the reports for every site in the lines and store them."""
     collections = build_reports(lines, reports, options)
     if preview:
+        collections = {name: materialize(rows) for name, rows in collections.items()}
         for report in reports:
             show_preview(report.collection, collections[report.collection].orderBy(F.desc(report.display_order)))
     save_reports(store, collections, sites_of(lines), mode)
@@ -58,20 +59,16 @@ def run_reports(
 
 def stored_figures(store: ResultsStore, sites: DataFrame, reports: Sequence[Report] = ALL_REPORTS) -> DataFrame:
     """Control totals of the store: per site and collection, the rows held and the sum of the last column."""
-    contents = [
-        store.read(report.collection, report.schema).selectExpr(
-            "site_id", f"'{report.collection}' AS collection", f"double({report.columns[-1]}) AS measure"
-        )
-        for report in reports
-    ]
+    collections = [report.collection for report in reports]
+    measures = list(dict.fromkeys(report.columns[-1] for report in reports))
     figures = (
-        reduce(DataFrame.unionByName, contents)
+        store.read_together(collections, ", ".join(["site_id string", *(f"{name} double" for name in measures)]))
         .groupBy("site_id", "collection")
-        .agg(F.count("*").alias("n_rows"), F.sum("measure").alias("measure_sum"))
+        .agg(F.count("*").alias("n_rows"), F.sum(F.coalesce(*measures)).alias("measure_sum"))
     )
     expected = sites.select(
         "site_id",
-        F.explode(F.lit([report.collection for report in reports])).alias("collection"),
+        F.explode(F.lit(collections)).alias("collection"),
         F.concat("site_id", F.lit(RESULTS_DB_SUFFIX)).alias("results_db"),
     )
     return expected.join(figures, ["site_id", "collection"], "left").fillna({"n_rows": 0})

@@ -52,6 +52,12 @@ def trading_dates(documents: DataFrame) -> DataFrame:
     return dates.withColumn("date_no", F.row_number().over(Window.partitionBy("site_id").orderBy("Date")))
 
 
+def ticket_headers_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticket as one flat row: the base of the count, amount and wait reports."""
+    ticket = ["doc_id", "site_id", "Date", "TxnNum", "tranType"]
+    return headers(read_transactions(spark, data_dir)).select(*ticket, "CashierName", "WaitTime", "Total")
+
+
 def item_lines_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item line with its ticket's date, number and type: the base of the product reports."""
     ticket = ["doc_id", "line_no", "site_id", "Date", "TxnNum", "tranType"]

@@ -76,6 +76,11 @@ DEMAND_HISTORY = StructType([*_struct(row_id=LongType(), site_id=StringType()),
 DEMAND_SHEETS = _struct(sheet_id=LongType(), site_id=StringType(), csv_text=StringType())
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """The schema, parsed if it is given as text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def narrowed(schema: DataType, paths: Iterable[str]) -> DataType:
     """The part of a nested schema that the dotted paths reach; lists are passed through."""
     paths = list(paths)

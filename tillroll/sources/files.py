@@ -25,6 +25,11 @@ class Folder:
         """Whether anything in the folder matches the glob pattern."""
         return bool(self._files.globStatus(self._child(pattern)))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of the folder a name that is not taken yet."""
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"{name} in {self._path} could not be renamed to {new_name}.")
+
     def read_note(self, name: str) -> dict:
         """The content of a JSON note; empty if there is no such note."""
         if not self._files.exists(self._child(name)):

@@ -2,20 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.dates import calendar_day, monday_of
 from tillroll.runtime import session_defaults, small_table
-from tillroll.sources.files import Folder
+from tillroll.schema import as_struct
 
 UNDATED = "undated"
 
 # Creating a file costs more than filling a small one, so even little data should use every core.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-# Starting a job to list folders pays off only for many of them.
-_LIST_FEW_FOLDERS_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
+# A task that feeds few folders keeps a file open for each instead of sorting its rows.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def day_folder(day: Column) -> Column:
@@ -49,15 +50,17 @@ def write_folders(
     folders: Mapping[str, Column],
     mode: str = "errorifexists",
     file_format: str = "parquet",
+    shuffle: bool = True,
 ) -> None:
     """Write rows into nested folders, as few files per small folder and many per large one.
 
     Besides Spark's save modes there is 'replace_folders', which overwrites just the folders that get rows.
+    Turn `shuffle` off if each task holds rows for only a few folders anyway.
     """
-    with session_defaults(rows.sparkSession, _SPREAD_SMALL_WRITES):
+    addressed = rows.withColumns(dict(folders))
+    with session_defaults(rows.sparkSession, _SPREAD_SMALL_WRITES if shuffle else _WRITE_UNSORTED):
         (
-            rows.withColumns(dict(folders))
-            .hint("rebalance", *folders)
+            (addressed.hint("rebalance", *folders) if shuffle else addressed)
             .write.partitionBy(*folders)
             .mode("overwrite" if mode == "replace_folders" else mode)
             .option("partitionOverwriteMode", "dynamic" if mode == "replace_folders" else "static")
@@ -66,17 +69,34 @@ def write_folders(
 
 
 def read_folders(
-    spark: SparkSession, path: str, pattern: str, schema: StructType | str, file_format: str = "parquet"
+    spark: SparkSession, path: str, patterns: Sequence[str], schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
-    """The rows in the folders that match a glob pattern; none if there is no such folder."""
-    return read_paths(spark, [f"{path}/{pattern}"] if Folder(spark, path).holds(pattern) else [], schema, file_format)
-
+    """The rows in the folders that match glob patterns such as 'table=*/site=*'.
 
-def read_paths(
-    spark: SparkSession, paths: Sequence[str], schema: StructType | str, file_format: str = "parquet"
+    A folder level becomes a column, by which Spark prunes, if the schema names it.
+    """
+    schema = as_struct(schema)
+    if not patterns:
+        return small_table(spark, [], schema)
+    levels = [level.partition("=")[0] for level in patterns[0].split("/")]
+    unnamed = [StructField(level, StringType()) for level in levels if level not in schema.names]
+    # Starting a job to list folders pays off only for many of them, and with many for each task.
+    listing = {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+    }
+    paths = [f"{path}/{pattern}" for pattern in patterns]
+    with session_defaults(spark, listing):
+        return spark.read.load(paths, file_format, StructType([*schema, *unnamed]), basePath=path).select(schema.names)
+
+
+def read_if_any(
+    spark: SparkSession, path: str, pattern: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
-    """The rows in all files below the paths. Folder names add no columns: every value is in the files."""
-    if not paths:
+    """Like `read_folders`, but no rows if nothing matches: Spark makes a folder only when it has rows for it."""
+    try:
+        return read_folders(spark, path, [pattern], schema, file_format)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return small_table(spark, [], schema)
-    with session_defaults(spark, _LIST_FEW_FOLDERS_DIRECTLY):
-        return spark.read.load(list(paths), file_format, schema, recursiveFileLookup=True)

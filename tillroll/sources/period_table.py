@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import join_groups
+from tillroll.schema import as_struct
 from tillroll.sources.files import Folder
-from tillroll.sources.partitions import read_paths, write_folders
+from tillroll.sources.partitions import read_folders, write_folders
 
 Mark = int | str | None
 
@@ -27,7 +28,7 @@ class PeriodTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], period: Column):
         self.spark, self.path, self.keys, self.period = spark, path, list(keys), period
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_struct(schema)
         note = Folder(spark, path).read_note(_NOTE)
         self.exists = bool(note)
         self.mark: Mark = note.get("mark")
@@ -36,50 +37,61 @@ class PeriodTable:
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given periods, or of all."""
         wanted = self._copies.keys() if periods is None else self._copies.keys() & set(periods)
-        paths = [f"{self.path}/period={period}/copy={self._copies[period]}" for period in sorted(wanted)]
-        return read_paths(self.spark, paths, self.schema)
+        folders = [f"period={period}/copy={self._copies[period]}" for period in sorted(wanted)]
+        return read_folders(self.spark, self.path, folders, self.schema)
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods into which the rows fall; the calendar bounds their number."""
         return rows.agg(F.collect_set(self.period)).first()[0]
 
     def create(self, rows: DataFrame, mark: Mark = None) -> None:
-        """Fill a new table. Until this has succeeded the table does not exist, and it can be tried again."""
+        """Fill a new table. Until this has succeeded the table does not exist, and it can be tried again.
+
+        Rows that come roughly in the order of their periods are written where they lie, without a shuffle.
+        """
         if self.exists:
             raise FileExistsError(f"There is a table in {self.path} already.")
-        periods = self.periods_of(rows)
-        self._commit(rows, periods, periods, mark)
+        files = rows.select(self.period.alias("period"), F.spark_partition_id().alias("task")).distinct()
+        periods, n_tasks, n_files = files.agg(F.collect_set("period"), F.count_distinct("task"), F.count("*")).first()
+        self._commit(rows, periods, periods, mark, shuffle=n_files > 2 * (len(periods) + n_tasks))
 
-    def upsert(self, changes: DataFrame, replacing: Sequence[str] | None = None) -> None:
+    def upsert(self, changes: DataFrame, replacing: Sequence[str] | None = None, few: bool = False) -> None:
         """Insert the changes in place of the stored rows that share their keys, or the `replacing` columns.
 
-        The changes are read more than once, so pass cached or stored rows.
+        Set `few` only after checking that the changes' keys fit in a broadcast; stored rows are then rewritten
+        without a shuffle. The changes are read more than once, so pass cached or stored rows.
         """
         if touched := self.periods_of(changes):
-            match = list(replacing or self.keys)
-            unchanged = join_groups(self.read(touched), changes.select(*match), match, "left_anti")
-            self._commit(unchanged.unionByName(changes.select(*unchanged.columns)), touched, touched, self.mark)
+            replaced = changes.select(*(replacing or self.keys))
+            if few:
+                replaced, changes = F.broadcast(replaced), changes.repartition(self.period)
+            unchanged = join_groups(self.read(touched), replaced, replaced.columns, "left_anti")
+            rows = unchanged.unionByName(changes.select(*unchanged.columns))
+            self._commit(rows, touched, touched, self.mark, shuffle=not few)
 
     def accumulate(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: Mark, shrinks: bool = False
-    ) -> None:
-        """Fold the changes into the stored rows exactly once: a mark that was reached already is skipped.
+    ) -> list[str]:
+        """Fold the changes into the stored rows exactly once, and return the periods into which they fall.
 
-        `combine` gets stored and new rows together and returns one row per key. Set `shrinks` if it can
-        also leave keys out. The changes are read more than once, so pass cached or stored rows.
+        A mark that was reached already is skipped. `combine` gets stored and new rows together and returns one
+        row per key; set `shrinks` if it can also leave keys out. The changes are read more than once, so pass
+        cached or stored rows.
         """
         # Reading the changes even when they are skipped lets a stream's stateful steps commit on a replay.
         touched = self.periods_of(changes)
         if touched and (self.mark is None or mark > self.mark):
             rows = combine(self.read(touched).unionByName(changes, allowMissingColumns=True))
             self._commit(rows, touched, self.periods_of(rows) if shrinks else touched, mark)
+        return touched
 
-    def _commit(self, rows: DataFrame, touched: list[str], filled: list[str], mark: Mark) -> None:
+    def _commit(self, rows: DataFrame, touched: list[str], filled: list[str], mark: Mark, shuffle: bool = True) -> None:
         """Make the rows, which fall into the `filled` periods, the whole content of the `touched` ones."""
         spare = {period: 1 - self._copies.get(period, 1) for period in filled}
-        copy = self.period.isin([period for period in spare if spare[period]]).cast("int")
-        folders = {"period": self.period, "copy": copy}
-        write_folders(rows.select(*self.schema.names), self.path, folders, "replace_folders")
+        copy = F.col("period").isin([period for period in spare if spare[period]]).cast("int")
+        addressed = rows.select(*self.schema.names, self.period.alias("period"))
+        folders = {"period": F.col("period"), "copy": copy}
+        write_folders(addressed, self.path, folders, "replace_folders", shuffle=shuffle)
 
         copies = {period: self._copies[period] for period in self._copies.keys() - set(touched)} | spare
         Folder(self.spark, self.path).write_note(_NOTE, {"mark": mark, "copies": copies})

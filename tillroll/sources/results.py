@@ -1,6 +1,6 @@
 """Where reports are kept: one database per site, named <site>ResultsDB, with one collection per report."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.runtime import cached
 from tillroll.sources.files import Folder
-from tillroll.sources.partitions import read_folders, site_folder, write_folders
+from tillroll.sources.partitions import read_if_any, site_folder, write_folders
 
 RESULTS_DB_SUFFIX = "ResultsDB"
 
@@ -29,6 +29,9 @@ class ResultsStore(Protocol):
     def read(self, collection: str, schema: str) -> DataFrame:
         """The rows of the collection at every site that has it."""
 
+    def read_together(self, collections: Sequence[str], schema: str) -> DataFrame:
+        """The rows of several collections, each naming its `collection`. Fields that it lacks are null."""
+
 
 @dataclass(frozen=True)
 class FolderStore:
@@ -48,16 +51,18 @@ class FolderStore:
         if not Folder(self.spark, self.root).holds(_pattern(collections)):
             self._write(_as_documents(collections), "replace_folders")
             return
-        stored = _as_documents({name: self.read(name, "site_id string") for name in collections})
-        address = ["site_id", "collection"]
+        stored = self.read_together(list(collections), "site_id string").distinct()
         with cached(_as_documents(collections)) as documents:
             # Spark replaces only folders that it writes to, so one that is left without rows gets a blank line.
-            emptied = stored.select(address).distinct().subtract(documents.select(address))
+            emptied = stored.subtract(documents.select(stored.columns).distinct())
             blanks = emptied.join(sites, "site_id", "left_semi").withColumn("document", F.lit(""))
             self._write(documents.unionByName(blanks), "replace_folders")
 
     def read(self, collection: str, schema: str) -> DataFrame:
-        return read_folders(self.spark, self.root, _pattern([collection]), schema, "json")
+        return read_if_any(self.spark, self.root, _pattern([collection]), schema, "json")
+
+    def read_together(self, collections: Sequence[str], schema: str) -> DataFrame:
+        return read_if_any(self.spark, self.root, _pattern(collections), f"{schema}, collection string", "json")
 
     def _write(self, documents: DataFrame, mode: str) -> None:
         addressed = documents.select(_results_db().alias("results_db"), "collection", "document")
@@ -98,6 +103,10 @@ class DatabaseStore:
     def read(self, collection: str, schema: str) -> DataFrame:
         return self.spark.read.format(self.connector).schema(schema).options(**self._address(collection)).load()
 
+    def read_together(self, collections: Sequence[str], schema: str) -> DataFrame:
+        parts = [self.read(name, schema).withColumn("collection", F.lit(name)) for name in collections]
+        return reduce(DataFrame.union, parts)
+
     def _write(self, collections: Collections, mode: str) -> None:
         for name, rows in collections.items():
             own = rows.where(F.col("site_id") == self.site)

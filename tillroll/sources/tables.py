@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.schema import DEMAND_HISTORY, DEMAND_SHEETS, DOCUMENTS, RAW_FEED, REVISIONS
+from tillroll.schema import DEMAND_HISTORY, DEMAND_SHEETS, DOCUMENTS, OBSERVATION, RAW_FEED, REVISIONS
 
 
 def _read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
@@ -38,13 +38,10 @@ def read_demand_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_table(spark, data_dir, "demand_sheets", DEMAND_SHEETS)
 
 
-def read_sheet_files(spark: SparkSession, path: str, site: str | None = None) -> DataFrame:
-    """CSV files on disk, in the shape of `read_demand_sheets`. A sheet's id is the hash of its path."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("sheet_id"),
-        F.lit(site).cast("string").alias("site_id"),
-        F.col("value").alias("csv_text"),
-    )
+def read_observation_files(spark: SparkSession, path: str) -> DataFrame:
+    """Observations from CSV files of any size that share a header. Columns are found by name; junk is null."""
+    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
+    return text.select(*(name if name == "Day" else F.col(name).try_cast("double") for name in OBSERVATION.names))
 
 
 def read_documents(

@@ -1,4 +1,8 @@
-"""Daily reports that follow the stream of documents. Every document counts, however late it comes."""
+"""Daily reports that follow the stream of documents.
+
+Every document counts, however late it comes, so no watermark could ever free state held in Spark. These jobs
+hold none: their sums live in the stored tables, to which each batch is added exactly once.
+"""
 
 from functools import reduce
 
@@ -6,71 +10,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.functions.amounts import mean
-from tillroll.operators.lines import LineTables, headers, payment_lines
+from tillroll.operators.lines import LineTables
 from tillroll.operators.ranking import first_places
 from tillroll.plans import summaries
 from tillroll.plans.catalog import PAYMENT_REPORTS, PRODUCT, Report
-from tillroll.plans.options import ReportOptions
+from tillroll.plans.options import CORRECTED, ESTABLISHED
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import cached, in_parallel
 from tillroll.sources.partitions import business_day_folder, business_week_folder
 from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_transactions
 from tillroll.streaming.job import StreamJob, documents_with
+from tillroll.upkeep.refresh import add_up_days, contributions, daily_table
 
 
 class DailyTotals(StreamJob):
-    """Count, mean amount and mean wait per site day.
-
-    Spark's state holds one row per site day. Each batch upserts the rows that changed with their new
-    absolute values, so a batch that is run twice does no harm.
-    """
+    """Count, mean amount and mean wait per site day."""
 
     input_schema = documents_with("date_text", "tranType", "Total", "WaitTime")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = (
-            headers(stream)
-            .groupBy(*SITE_DAY)
-            .agg(
-                F.count("tranType").alias("TxnCount"),
-                mean("Total").alias("AvgAmount"),
-                mean("WaitTime").alias("AvgWaitTime"),
-                F.max("loaded_at").alias("last_loaded"),
-            )
-        )
-        return {"totals": totals.writeStream.outputMode("update").foreachBatch(self._store)}
+        return {"totals": contributions(stream).writeStream.foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
-        return self._table().read()
+        return self._table().read().select(*SITE_DAY, "TxnCount", "AvgAmount", "AvgWaitTime", "last_loaded")
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            self._table().upsert(changed)
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(add_up_days(batch)) as changes:
+            self._table().accumulate(changes, add_up_days, batch_id)
 
     def _table(self) -> PeriodTable:
-        schema = (
-            "site_id string, Date string, TxnCount bigint, AvgAmount double, AvgWaitTime double, "
-            "last_loaded timestamp_ntz"
-        )
-        return PeriodTable(self.spark, f"{self.target}/dailyTotals", schema, SITE_DAY, business_week_folder())
+        return daily_table(self.spark, f"{self.target}/dailyTotals")
 
 
 class PaymentReports(StreamJob):
-    """The payment method, card brand and entry method collections, fed by one aggregation of the stream."""
+    """The payment method, card brand and entry method collections, fed by one aggregation of each batch."""
 
     input_schema = documents_with("date_text", "MopName", "CardType", "EntryMethod")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        labels = [F.col(report.by[0]).alias(report.collection) for report in PAYMENT_REPORTS]
-        counts = (
-            payment_lines(stream)
-            .unpivot(list(SITE_DAY), labels, "collection", "label")
-            .groupBy("collection", *SITE_DAY, "label")
-            .agg(F.count("*").alias("Count"))
-        )
-        return {"counts": counts.writeStream.outputMode("update").foreachBatch(self._store)}
+        return {"counts": stream.writeStream.foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
         collections = [
@@ -81,13 +60,12 @@ class PaymentReports(StreamJob):
         ]
         return reduce(DataFrame.unionByName, collections)
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
+    def _store(self, documents: DataFrame, batch_id: int) -> None:
         def store(report: Report) -> None:
-            own = changed.where(F.col("collection") == report.collection)
-            self._table(report).upsert(own.withColumnRenamed("label", report.by[0]))
+            self._table(report).accumulate(counts, report.from_summary, batch_id)
 
-        with cached(changed):
-            changed.count()
+        labels = [report.by[0] for report in PAYMENT_REPORTS]
+        with cached(summaries.payment_counts(LineTables.of(documents), labels, ESTABLISHED)) as counts:
             in_parallel(self.spark, store, PAYMENT_REPORTS)
 
     def _table(self, report: Report) -> PeriodTable:
@@ -112,11 +90,13 @@ class TopProducts(StreamJob):
 
     def _store(self, documents: DataFrame, batch_id: int) -> None:
         sums = self._sums()
-        sold = summaries.product_quantities(LineTables.of(documents), PRODUCT, ReportOptions(corrected_rankings=True))
-        with cached(sold):
-            sums.accumulate(sold, lambda parts: parts.groupBy(sums.keys).agg(F.sum("Count").alias("Count")), batch_id)
-            site_days = sold.select(*SITE_DAY).distinct()
-            touched = sums.read(sums.periods_of(sold)).join(site_days, list(SITE_DAY), "left_semi")
+
+        def add_up(parts: DataFrame) -> DataFrame:
+            return parts.groupBy(sums.keys).agg(F.sum("Count").alias("Count"))
+
+        with cached(summaries.product_quantities(LineTables.of(documents), PRODUCT, CORRECTED)) as sold:
+            days = sums.accumulate(sold, add_up, batch_id)
+            touched = sums.read(days).join(sold.select(*SITE_DAY).distinct(), list(SITE_DAY), "left_semi")
             with cached(first_places(touched, SITE_DAY, [F.desc_nulls_last("Count"), *PRODUCT])) as leaders:
                 self._ranking().upsert(leaders, replacing=SITE_DAY)
 

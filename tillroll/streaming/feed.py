@@ -12,7 +12,7 @@ from tillroll.plans.options import ESTABLISHED
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import cached
 from tillroll.schema import RAW_FEED
-from tillroll.sources.partitions import business_week_folder, read_folders, write_folders
+from tillroll.sources.partitions import business_week_folder, read_if_any, write_folders
 from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_raw_feed
 from tillroll.streaming.job import LARGE_STATE, StreamJob, documents_with
@@ -43,7 +43,7 @@ class FuelFromFeed(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The messages that held no ticket, once each, with their status and body."""
-        return read_folders(self.spark, f"{self.target}/quarantine", "batch=*", _QUARANTINE)
+        return read_if_any(self.spark, f"{self.target}/quarantine", "batch=*", _QUARANTINE)
 
     def _store(self, messages: DataFrame, batch_id: int) -> None:
         with cached(messages):

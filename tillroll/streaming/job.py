@@ -2,10 +2,9 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from itertools import pairwise
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,6 +13,7 @@ from tillroll.operators.lines import source_paths
 from tillroll.runtime import scratch_folder, session_defaults
 from tillroll.schema import DOCUMENTS, REVISIONS, narrowed
 from tillroll.sources.files import Folder
+from tillroll.sources.partitions import write_folders
 
 # For state that grows with the tickets: kept on the executors' disks, and checkpointed by its changes.
 LARGE_STATE = {
@@ -21,6 +21,7 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -62,6 +63,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as it is stored now."""
 
+    def settle(self) -> None:
+        """After a stop, store any part of the result that only Spark's state holds. Most jobs have none."""
+
     def checkpoint(self, name: str) -> str:
         return f"{self.target}/checkpoints/{name}"
 
@@ -75,34 +79,42 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Take in whatever the stream holds that is new, then stop."""
-        queries = self.start(stream, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        self._drain(stream)
+        self.settle()
 
     def replay(self, table: DataFrame, deliveries: int = 3) -> DataFrame:
         """Backfill a new job from a stored table, and return its result.
 
-        The table is streamed in order of arrival, in deliveries of about equal size. The job stops after each
-        and resumes from its checkpoint for the next, so it never sees part of a delivery.
+        One pass without a shuffle cuts the table by time of arrival into deliveries of about equal size. The job
+        stops after each and resumes from its checkpoint for the next, so it never sees part of a delivery.
         """
+        if Folder(self.spark, self.target).holds("checkpoints"):
+            raise FileExistsError(f"The job in {self.target} has run before; a backfill could count rows twice.")
         inbox = scratch_folder(self.spark, "inbox")
-        for delivery in split_by_time(table, self.arrival_time, deliveries):
-            delivery.write.mode("append").parquet(inbox)
-            self.catch_up(self.spark.readStream.schema(table.schema).parquet(inbox))
-        Folder(self.spark, inbox).remove()
+        write_folders(table, inbox, {"waiting": time_span(table, self.arrival_time, deliveries)}, shuffle=False)
+
+        folder = Folder(self.spark, inbox)
+        stream = self.spark.readStream.schema(table.schema).parquet(f"{inbox}/delivered-*")
+        for number in range(deliveries):
+            if folder.holds(f"waiting={number}"):
+                folder.rename(f"waiting={number}", f"delivered-{number}")
+                self._drain(stream)
+        self.settle()
+        folder.remove()
         return self.read()
 
+    def _drain(self, stream: DataFrame) -> None:
+        queries = self.start(stream, availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
 
-def split_by_time(table: DataFrame, time: str, parts: int) -> list[DataFrame]:
-    """Consecutive spans of a timestamp column without nulls, each with about the same number of rows."""
-    shares = [part / parts for part in range(1, parts)]
-    cuts = table.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()[0] if shares else None
-    spans = []
-    for start, end in pairwise([None, *(cuts or []), None]):
-        span = table if start is None else table.where(F.col(time) > F.lit(start).cast("timestamp_ntz"))
-        spans.append(span if end is None else span.where(F.col(time) <= F.lit(end).cast("timestamp_ntz")))
-    return spans
+def time_span(table: DataFrame, time: str, spans: int) -> Column:
+    """The number, from 0, of the span that a row's timestamp lies in; each span has about as many rows."""
+    shares = [span / spans for span in range(1, spans + 1)]
+    ends = table.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()[0] or []
+    return sum(((F.col(time) > F.lit(end).cast("timestamp_ntz")).cast("int") for end in ends[:-1]), F.lit(0))

@@ -3,14 +3,18 @@
 Both expect documents in the order of their loading, and use only those that came within a day.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.amounts import to_cents
 from tillroll.functions.dates import instant, utc_clock
 from tillroll.operators.lines import customer, headers, tickets
-from tillroll.runtime import cached
+from tillroll.operators.timing import with_time
+from tillroll.runtime import cached, small_table
+from tillroll.sources.files import Folder
 from tillroll.sources.partitions import week_folder
 from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_transactions
@@ -26,9 +30,10 @@ _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # Merging within each task first keeps a house account's tickets from all meeting in one.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-
-def _with_time(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("time", instant(F.col("date_text")))
+_VISITS = (
+    "site_id string, CustCardNumber string, first_time timestamp_ntz, last_time timestamp_ntz, "
+    "n_docs bigint, Spend double"
+)
 
 
 def _is_late() -> Column:
@@ -41,7 +46,7 @@ def on_time(rows: DataFrame, *columns: str) -> DataFrame:
     A till whose clock runs ahead would push the watermark into the future, and every other site's tickets
     would be dropped. So tickets dated after their own loading are counted but bypass the watermark.
     """
-    punctual = _with_time(rows).where(~_is_late())
+    punctual = with_time(rows).where(~_is_late())
     is_ahead = utc_clock(F.col("time")) > F.col("loaded_at")
     plausible = punctual.where(~is_ahead).select("time", *columns).withWatermark("time", _WATERMARK_DELAY)
     return plausible.union(punctual.where(is_ahead).select("time", *columns))
@@ -65,11 +70,12 @@ class WaitWindows(StreamJob):
             .withColumn("window_start", utc_clock(F.col("window.start")))
             .drop("window")
         )
-        reason = F.when(F.isnull("time"), "no_usable_time").when(_is_late(), "late")
+        reason = F.when(F.isnull("time"), "no_usable_time").otherwise("late")
         set_aside = (
-            _with_time(headers(stream))
+            headers(stream)
+            .withColumn("time", instant(F.col("date_text")))
+            .where(F.coalesce(_is_late(), F.lit(True)))
             .select("doc_id", "site_id", "loaded_at", "date_text", "WaitTime", reason.alias("reason"))
-            .where("reason IS NOT NULL")
         )
         return {
             "windows": windows.writeStream.outputMode("update").foreachBatch(self._store),
@@ -97,7 +103,7 @@ class CardVisits(StreamJob):
     """Visits: a customer's tickets at one site, each at most half an hour after the one before.
 
     A visit is appended to `closedVisits` once no ticket can extend it. Until then it lives in Spark's state,
-    from which `catch_up` copies it to `openVisits`, so after catching up the two tables hold every visit.
+    from which it is copied to `openVisits` when the job has caught up; the two tables then hold every visit.
     """
 
     input_schema = documents_with("date_text", "Total", "MopName", "CustCardNumber")
@@ -118,14 +124,24 @@ class CardVisits(StreamJob):
         closed = _as_visits(sessions).writeStream.format("parquet").option("path", f"{self.target}/closedVisits")
         return {"visits": closed}
 
-    def catch_up(self, stream: DataFrame) -> None:
-        super().catch_up(stream)
-        state = self.spark.read.format("statestore").load(self.checkpoint("visits"))
-        _as_visits(state.select("value.*")).write.mode("overwrite").parquet(f"{self.target}/openVisits")
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        # A running job goes on to close the visits that were copied, which would then be stored twice.
+        if Folder(self.spark, self.target).holds("openVisits"):
+            self._store_open(small_table(self.spark, [], _VISITS))
+        return super().start(stream, **trigger)
+
+    def settle(self) -> None:
+        checkpoint = self.checkpoint("visits")
+        if Folder(self.spark, checkpoint).holds("commits/[0-9]*"):
+            self._store_open(_as_visits(self.spark.read.format("statestore").load(checkpoint).select("value.*")))
 
     def read(self) -> DataFrame:
-        still_open = self.spark.read.parquet(f"{self.target}/openVisits")
-        return self.spark.read.schema(still_open.schema).parquet(f"{self.target}/closedVisits").union(still_open)
+        stored = filter(Folder(self.spark, self.target).holds, ("closedVisits", "openVisits"))
+        tables = (self.spark.read.schema(_VISITS).parquet(f"{self.target}/{name}") for name in stored)
+        return reduce(DataFrame.union, tables, small_table(self.spark, [], _VISITS))
+
+    def _store_open(self, visits: DataFrame) -> None:
+        visits.write.mode("overwrite").parquet(f"{self.target}/openVisits")
 
 
 def _as_visits(sessions: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def quality_rules() -> dict[str, Column]:
 def audit_documents(documents: DataFrame, findings_path: str) -> DataFrame:
     """Store one finding per document and broken rule; return per site and rule how many documents failed."""
     rules = quality_rules()
-    broken = F.array_compact(F.array(*(F.when(condition, name) for name, condition in rules.items())))
-    findings = tickets(documents).select("doc_id", "site_id", F.explode(broken).alias("rule"))
+    checked = tickets(documents).withColumns(rules).unpivot(["doc_id", "site_id"], list(rules), "rule", "is_broken")
+    findings = checked.where("is_broken").drop("is_broken")
     findings.write.parquet(findings_path)
 
     stored = documents.sparkSession.read.schema(findings.schema).parquet(findings_path)

@@ -11,52 +11,63 @@ from tillroll.sources.partitions import business_week_folder
 from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_transactions
 
+_SUMS = ("TxnCount", "amount_sum", "amount_count", "wait_sum", "wait_count")
 _DAILY = (
-    "site_id string, Date string, TxnCount bigint, AvgAmount double, amount_sum double, amount_count bigint, "
+    "site_id string, Date string, TxnCount bigint, AvgAmount double, AvgWaitTime double, "
+    "amount_sum double, amount_count bigint, wait_sum double, wait_count bigint, "
     "first_loaded timestamp_ntz, last_loaded timestamp_ntz"
 )
 
 
 def daily_table(spark: SparkSession, path: str) -> PeriodTable:
-    """The stored daily figures. The table's mark is the latest `loaded_at` that it has taken in."""
+    """Stored daily figures. Rows keep the sums and counts behind their averages, so they can be added to."""
     return PeriodTable(spark, path, _DAILY, SITE_DAY, business_week_folder())
 
 
+def contributions(documents: DataFrame) -> DataFrame:
+    """What each document adds to its site day."""
+    return headers(documents).selectExpr(
+        *SITE_DAY,
+        "bigint(tranType IS NOT NULL) AS TxnCount",
+        "Total AS amount_sum",
+        "bigint(Total IS NOT NULL) AS amount_count",
+        "WaitTime AS wait_sum",
+        "bigint(WaitTime IS NOT NULL) AS wait_count",
+        "loaded_at AS first_loaded",
+        "loaded_at AS last_loaded",
+    )
+
+
+def add_up_days(parts: DataFrame) -> DataFrame:
+    """Rows of the daily table, from any mix of contributions and such rows."""
+    days = parts.groupBy(*SITE_DAY).agg(
+        *(F.sum(name).alias(name) for name in _SUMS),
+        F.min("first_loaded").alias("first_loaded"),
+        F.max("last_loaded").alias("last_loaded"),
+    )
+    return days.withColumns(
+        {
+            "AvgAmount": mean_of(F.col("amount_sum"), F.col("amount_count")),
+            "AvgWaitTime": mean_of(F.col("wait_sum"), F.col("wait_count")),
+        }
+    )
+
+
 def refresh_daily(documents: DataFrame, table: PeriodTable, loaded_before: str | None = None) -> None:
     """Add the documents loaded since the last refresh to the site days they belong to, however old those are.
 
-    Rows keep the sum and count behind their average, so earlier documents are never read again. While the
-    source is still being loaded, pass as `loaded_before` a time up to which it is known to be complete.
+    The table's mark is the latest `loaded_at` that it has taken in. While the source is still being loaded,
+    pass as `loaded_before` a time up to which it is known to be complete.
     """
     loaded_at = F.col("loaded_at")
     if table.mark is not None:
         documents = documents.where(loaded_at > F.lit(table.mark).cast("timestamp_ntz"))
     if loaded_before is not None:
         documents = documents.where(loaded_at < F.lit(loaded_before).cast("timestamp_ntz"))
-    contributions = headers(documents).selectExpr(
-        *SITE_DAY,
-        "bigint(tranType IS NOT NULL) AS TxnCount",
-        "Total AS amount_sum",
-        "bigint(Total IS NOT NULL) AS amount_count",
-        "loaded_at AS first_loaded",
-        "loaded_at AS last_loaded",
-    )
-    with cached(_add_up(contributions)) as changes:
+    with cached(add_up_days(contributions(documents))) as changes:
         newest = changes.agg(F.max("last_loaded").cast("string")).first()[0]
         if newest is not None:
-            table.accumulate(changes, _add_up, mark=newest)
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    return (
-        parts.groupBy(*SITE_DAY)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("TxnCount", "amount_sum", "amount_count")),
-            F.min("first_loaded").alias("first_loaded"),
-            F.max("last_loaded").alias("last_loaded"),
-        )
-        .withColumn("AvgAmount", mean_of(F.col("amount_sum"), F.col("amount_count")))
-    )
+            table.accumulate(changes, add_up_days, mark=newest)
 
 
 def late_documents_refresh(

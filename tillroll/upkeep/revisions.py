@@ -12,6 +12,9 @@ from tillroll.sources.partitions import day_folder
 from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_revisions, read_transactions
 
+# Up to this many changed documents, their 8-byte ids are broadcast and no stored document is shuffled.
+BROADCAST_IDS = 2_000_000
+
 _REVISION = [REVISIONS[name] for name in ("revised_at", "revision_id", "is_deleted")]
 _STORED = StructType([*DOCUMENTS, *_REVISION]).add("is_inserted", "boolean")
 
@@ -52,17 +55,18 @@ class DocumentTable:
         """Start the table from unrevised documents."""
         self._table.create(unrevised(documents).withColumn("is_inserted", F.lit(False)))
 
-    def merge(self, revisions: DataFrame) -> None:
+    def merge(self, revisions: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> None:
         """Apply each document's newest revision if it is newer than the stored version. Safe to repeat."""
         stored = self._table.read().select("doc_id", "loaded_at", "is_inserted", version().alias("stored"))
-        changes = (
+        changes = materialize(
             latest_versions(revisions)
             .join(stored, "doc_id", "left")
             .where(F.isnull("stored") | (version() > F.col("stored")))
             .withColumn("loaded_at", F.coalesce("loaded_at", "revised_at"))
             .fillna({"is_inserted": True})
+            .drop("stored")
         )
-        self._table.upsert(materialize(changes.drop("stored")))
+        self._table.upsert(changes, few=changes.count() <= broadcast_ids)
 
     def read(self) -> DataFrame:
         """The documents that are not deleted, each with the revision that made it, if any."""

@@ -1,6 +1,6 @@
 """Store the documents as four flat tables by business day, for sources that are slow to scan repeatedly."""
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tillroll.functions.amounts import to_cents
 from tillroll.operators.lines import FLATTENERS, ITEM_FIELDS, PAYMENT_FIELDS, LineTables
 from tillroll.runtime import in_parallel, scratch_folder, small_table
 from tillroll.schema import DOCUMENTS
-from tillroll.sources.partitions import business_day_folder, read_folders, write_folders
+from tillroll.sources.partitions import business_day_folder, read_if_any, write_folders
 from tillroll.sources.tables import read_transactions
 
 _TICKET_COLUMNS = ["doc_id", "site_id", "Date", "TxnNum", "tranType"]
@@ -38,12 +38,18 @@ def stage_lines(documents: DataFrame, target: str) -> LineTables:
     return staged_lines(documents.sparkSession, target)
 
 
-def staged_lines(spark: SparkSession, target: str) -> LineTables:
-    """The tables that `stage_lines` wrote. Any report can be run on them in place of the documents."""
+def staged_lines(spark: SparkSession, target: str, days: str = "*") -> LineTables:
+    """The tables that `stage_lines` wrote. Any report can be run on them in place of the documents.
+
+    `days` is a glob pattern such as '2024-03-*'; the folders of other days are not even listed.
+    """
     no_documents = small_table(spark, [], DOCUMENTS)
-    return LineTables(
-        spark, lambda name: read_folders(spark, f"{target}/{name}", "day=*", _flat(no_documents, name).schema)
-    )
+
+    @cache
+    def table(name: str) -> DataFrame:
+        return read_if_any(spark, f"{target}/{name}", f"day={days}", _flat(no_documents, name).schema)
+
+    return LineTables(spark, table)
 
 
 def control_totals(lines: LineTables) -> DataFrame:
