@@ -105,7 +105,7 @@ MESSAGES = 2 * [
 
 _HEADER = "QtySold,Discount,TotCustCount,Day,IndoorCustCount"
 _SHEET_LINES = [
-    "﻿" + _HEADER,
+    "\N{BOM}" + _HEADER,
     '"1","2.5","3","Mon, ""early""","4"',
     "1,2,3, Monday ,4",
     "1,2,3,Mo\rday,4",

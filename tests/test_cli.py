@@ -5,13 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.builders import document, frame, item, ticket
+from tests.support.builders import LOADED, document, frame, item, ticket
 from tests.support.compare import assert_same_rows
 from tillroll import cli
+from tillroll.ingest.raw_feed import load_feed
 from tillroll.jobs import JOBS
 from tillroll.plans.catalog import REPORTS
+from tillroll.schema import RAW_FEED
 from tillroll.sources.results import FolderStore
+from tillroll.sources.tables import read_observation_files
 from tillroll.streaming.daily import DailyTotals
+from tillroll.upkeep.revisions import DocumentTable
+from tillroll.upkeep.staging import stage_lines
 
 DAY = "2024-03-01"
 
@@ -59,10 +64,55 @@ def test_documents_without_a_site_are_refused(export, target):
         cli.main(["reports", *export, "--target", target])
 
 
+def test_an_export_may_hold_lone_elements_and_quoted_numbers(spark, tmp_path, target):
+    export = tmp_path / "export.json"
+    export.write_text('{"loaded_at": "2024-03-01T12:05:00", "trans": {"trLines": {"trLine": {"trlQty": "2.5"}}}}\n\n')
+    source = ["--source", str(export), "--format", "json", "--site", "site1"]
+
+    cli.main(["sql", "SELECT site_id, loaded_at, Qty FROM itemlines", *source, "--output", target])
+
+    assert_same_rows(spark.read.parquet(target), [("site1", LOADED, 2.5)])
+
+
+def test_an_export_that_was_cut_off_is_refused(tmp_path):
+    # Made up, and cut off on purpose.
+    export = tmp_path / "export.json"
+    export.write_text('{"trans": {"type": "sale"}}\n{"trans": {"ty')
+
+    with pytest.raises(Exception, match="not valid JSON in .*export.json"):
+        cli.main(["sql", "SELECT * FROM transactions", "--source", str(export), "--format", "json", "--site", "site1"])
+
+
+@pytest.mark.parametrize("own_format", ["feed", "merged", "staged"])
+def test_reports_from_the_tables_of_other_jobs(spark, tmp_path, target, own_format):
+    source, documents = str(tmp_path / "source"), frame(spark, [document()])
+    message = {"msg_id": 1, "site_id": "east", "received_at": LOADED, "body": json.dumps({"trans": ticket()})}
+    writers = {
+        "feed": lambda: load_feed(frame(spark, [message], RAW_FEED), source),
+        "merged": lambda: DocumentTable(spark, source).create(documents),
+        "staged": lambda: stage_lines(documents, source),
+    }
+    command = ["reports", "--source", source, "--format", own_format, "--target", target, "--only", "dailySalesCount"]
+
+    with pytest.raises(SystemExit, match="has written"):
+        cli.main(command)
+    writers[own_format]()
+    cli.main(command)
+
+    assert_same_rows(_stored(spark, target, "dailySalesCount"), [("east", DAY, 1)])
+
+
+def test_observation_files_are_read_by_column_name(spark, tmp_path):
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_text("Day,Note,IndoorCustCount,TotCustCount,Discount,QtySold\nMonday,rain,3,N/A,5,1.25\n")
+
+    assert_same_rows(read_observation_files(spark, str(sheet)), [(1.25, 5.0, None, "Monday", 3.0)])
+
+
 def test_predict_from_a_spreadsheet_file(spark, tmp_path, target):
     lines = [f"{3 * n + 2 * (n % 5)},{n % 5},{n},{('Monday', 'Sunday')[n % 2]},{n % 7}" for n in range(200)]
     sheet = tmp_path / "sheet.csv"
-    sheet.write_bytes("\r\n".join(["﻿QtySold,Discount,TotCustCount,Day,IndoorCustCount", *lines]).encode())
+    sheet.write_bytes("\r\n".join(["\N{BOM}QtySold,Discount,TotCustCount,Day,IndoorCustCount", *lines]).encode())
 
     cli.main(["predict", str(sheet), target])
 

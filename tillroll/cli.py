@@ -8,6 +8,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.ingest.raw_feed import as_documents, loaded_feed
 from tillroll.jobs import JOB_GROUPS, JOBS, STREAMS
 from tillroll.models.observations import DEFAULT_SEED, complete
 from tillroll.models.quantity import predict_hold_out
@@ -19,13 +20,18 @@ from tillroll.reports.resume import RunLog, resume_reports
 from tillroll.reports.run import PREVIEW_ROWS, WRITE_MODES, run_reports, show_preview
 from tillroll.reports.views import VIEWS, register_views
 from tillroll.runtime import build_session, materialize
+from tillroll.sources.documents import of_site, read_documents
+from tillroll.sources.files import Folder
 from tillroll.sources.results import DatabaseStore, FolderStore
-from tillroll.sources.tables import read_documents, read_observation_files
+from tillroll.sources.tables import read_observation_files
 from tillroll.streaming.revised import RevisedTotals
+from tillroll.upkeep.revisions import DocumentTable
 from tillroll.upkeep.staging import staged_lines
 
+# Formats for the tables that other jobs write, with the name of that job.
+_OWN_FORMATS = {"feed": "raw_feed_load", "merged": "revisions_merge", "staged": "line_tables_staging"}
 # From these formats each report reads just its own columns. Any other source is copied once instead.
-_COLUMNAR_FORMATS = ("parquet", "orc")
+_COLUMNAR_FORMATS = ("parquet", "orc", *_OWN_FORMATS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,8 +45,6 @@ def _store_reports(arguments: argparse.Namespace) -> None:
         raise SystemExit("--connector writes to the database of one site; name it with --site.")
     if not arguments.target and (arguments.resume or not arguments.connector):
         raise SystemExit("--target must name a folder for the results, or for the log of --resume.")
-    if arguments.staged and (arguments.date or arguments.site):
-        raise SystemExit("--date and --site work on documents; name them with --source instead of --staged.")
 
     spark = build_session(arguments.master)
     if arguments.connector:
@@ -60,13 +64,26 @@ def _store_reports(arguments: argparse.Namespace) -> None:
         run_reports(_open_lines(spark, arguments), store, reports, options, arguments.mode, arguments.preview)
 
 
+def _own_folder(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    if not arguments.source or not Folder(spark, arguments.source).holds("*"):
+        raise SystemExit(f"--source must name a folder that {_OWN_FORMATS[arguments.format]} has written.")
+    return arguments.source
+
+
 def _open_documents(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    match arguments.format:
+        case "feed":
+            return of_site(as_documents(loaded_feed(spark, _own_folder(spark, arguments))), arguments.site)
+        case "merged":
+            return of_site(DocumentTable(spark, _own_folder(spark, arguments)).read(), arguments.site)
+        case "staged":
+            raise SystemExit("Staged tables hold no documents; they serve report runs for all sites and dates.")
     return read_documents(spark, arguments.source, arguments.format, dict(arguments.option), arguments.site)
 
 
 def _open_lines(spark: SparkSession, arguments: argparse.Namespace) -> LineTables:
-    if arguments.staged:
-        return staged_lines(spark, arguments.staged)
+    if arguments.format == "staged" and not arguments.site:
+        return staged_lines(spark, _own_folder(spark, arguments))
     documents = _open_documents(spark, arguments)
     if arguments.format not in _COLUMNAR_FORMATS:
         documents = materialize(documents)
@@ -165,7 +182,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", help="path of the documents; not needed for a database")
-    parser.add_argument("--format", default="parquet", help="Spark format or connector of the documents")
+    own = ", ".join(f"'{name}' for the target of {job}" for name, job in _OWN_FORMATS.items())
+    parser.add_argument("--format", default="parquet", help=f"a Spark format or connector, or {own}")
     _add_pairs(parser, "--option", "option of the source")
     parser.add_argument("--site", help="only this site; documents that name no site belong to it")
 
@@ -178,7 +196,6 @@ def _add_output(parser: argparse.ArgumentParser) -> None:
 def _describe_reports(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_store_reports)
     _add_source(parser)
-    parser.add_argument("--staged", help="read the tables that line_tables_staging wrote here, not documents")
     parser.add_argument("--target", help="folder of the results")
     parser.add_argument("--connector", help="store in <site>ResultsDB through this connector, such as mongodb")
     _add_pairs(parser, "--connector-option", "option of the connector")

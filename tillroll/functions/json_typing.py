@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     VariantType,
 )
 
@@ -38,6 +39,11 @@ def is_valid_json(parsed: Column, text: Column) -> Column:
     return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
 
+def outlined_value(parsed: Column, target: DataType) -> Column:
+    """The value behind a result of `parse_enclosed`, ready for `conform`."""
+    return F.variant_get(parsed, "$[0]", "variant").try_cast(outline(target))
+
+
 def outline(target: DataType) -> DataType:
     """The target's nested structs with every list and scalar left as VARIANT."""
     if isinstance(target, StructType):
@@ -55,6 +61,8 @@ def checked_scalar(value: Column, target: DataType) -> Column:
             return F.regexp_extract(text, _WHOLE_DECIMAL, 1).try_cast(target)
         case DoubleType():
             return F.when(~kind.isin("STRING", "BOOLEAN") | text.rlike(PLAIN_DECIMAL), value.try_cast(target))
+        case TimestampNTZType():
+            return F.when(kind == "STRING", text.try_cast(target))
     raise TypeError(f"JSON cannot be typed as {target.simpleString()}")
 
 

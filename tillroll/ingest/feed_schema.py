@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
-from tillroll.functions.json_typing import JSON_SETTINGS, conform, is_valid_json, outline, parse_enclosed
+from tillroll.functions.json_typing import JSON_SETTINGS, conform, is_valid_json, outlined_value, parse_enclosed
 from tillroll.ingest.raw_feed import distinct_messages
 from tillroll.operators.json_shapes import Notation, count_shapes
 from tillroll.runtime import scratch_folder, session_defaults
@@ -90,7 +90,7 @@ def load_with_inferred_schema(feed: DataFrame, target: str) -> DataFrame:
     """
     spark, schema = feed.sparkSession, infer_schema(feed)
     body, parsed = F.col("body"), F.col("parsed")
-    outlined = F.when(is_valid_json(parsed, body), F.variant_get(parsed, "$[0]", "variant").try_cast(outline(schema)))
+    outlined = F.when(is_valid_json(parsed, body), outlined_value(parsed, schema))
     with session_defaults(spark, JSON_SETTINGS):
         stored = (
             distinct_messages(feed)

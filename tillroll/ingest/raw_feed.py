@@ -8,12 +8,14 @@ from tillroll.functions.amounts import list_sum
 from tillroll.functions.json_typing import JSON_SETTINGS, conform, is_valid_json, outline, parse_enclosed
 from tillroll.operators.lines import discount_amounts, item_count, list_of, payment_count, tickets
 from tillroll.runtime import scratch_folder, session_defaults
-from tillroll.schema import TICKET
+from tillroll.schema import RAW_FEED, TICKET
 from tillroll.sources.partitions import read_if_any, site_folder, write_folders
 from tillroll.sources.tables import read_raw_feed
 
 LOADED = "loaded"
 
+_STORED = StructType([*RAW_FEED]).add("status", "string").add("trans", TICKET)
+
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Each message once. Deliveries of one `msg_id` are identical, so any of them will do."""
@@ -52,7 +54,12 @@ def load_feed(feed: DataFrame, target: str, mode: str = "errorifexists") -> Data
         typed = type_messages(distinct_messages(feed))
         table = F.when(F.col("status") == LOADED, "documents").otherwise("quarantine")
         write_folders(typed, target, {"table": table, "site": site_folder()}, mode)
-    return read_if_any(spark, target, "table=*/site=*", typed.schema)
+    return loaded_feed(spark, target)
+
+
+def loaded_feed(spark: SparkSession, target: str) -> DataFrame:
+    """The documents and the quarantined messages that `load_feed` stored."""
+    return read_if_any(spark, target, "table=*/site=*", _STORED)
 
 
 def as_documents(typed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.functions.json_typing import JSON_SETTINGS
 from tillroll.schema import as_struct
 from tillroll.sources.files import Folder
 
@@ -26,6 +27,7 @@ def build_session(master: str | None = None) -> SparkSession:
         SparkSession.builder.appName("tillroll")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=JSON_SETTINGS)
     )
     return (builder.master(master) if master else builder).getOrCreate()
 

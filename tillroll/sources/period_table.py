@@ -47,13 +47,14 @@ class PeriodTable:
     def create(self, rows: DataFrame, mark: Mark = None) -> None:
         """Fill a new table. Until this has succeeded the table does not exist, and it can be tried again.
 
-        Rows that come roughly in the order of their periods are written where they lie, without a shuffle.
+        Rows are written where they lie, unless that would make many small files or leave cores idle.
         """
         if self.exists:
             raise FileExistsError(f"There is a table in {self.path} already.")
         files = rows.select(self.period.alias("period"), F.spark_partition_id().alias("task")).distinct()
         periods, n_tasks, n_files = files.agg(F.collect_set("period"), F.count_distinct("task"), F.count("*")).first()
-        self._commit(rows, periods, periods, mark, shuffle=n_files > 2 * (len(periods) + n_tasks))
+        is_scattered = n_files > 2 * (len(periods) + n_tasks)
+        self._commit(rows, periods, periods, mark, is_scattered or n_tasks < self.spark.sparkContext.defaultParallelism)
 
     def upsert(self, changes: DataFrame, replacing: Sequence[str] | None = None, few: bool = False) -> None:
         """Insert the changes in place of the stored rows that share their keys, or the `replacing` columns.

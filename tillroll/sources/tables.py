@@ -1,6 +1,4 @@
-"""Readers for the five input tables in a data folder, and for documents in any other Spark source."""
-
-from collections.abc import Mapping
+"""Readers for the five input tables in a data folder, and for observations in CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,23 +40,3 @@ def read_observation_files(spark: SparkSession, path: str) -> DataFrame:
     """Observations from CSV files of any size that share a header. Columns are found by name; junk is null."""
     text = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
     return text.select(*(name if name == "Day" else F.col(name).try_cast("double") for name in OBSERVATION.names))
-
-
-def read_documents(
-    spark: SparkSession,
-    path: str | None = None,
-    source_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
-    site: str | None = None,
-) -> DataFrame:
-    """Documents from any Spark source, such as Parquet, JSON or a database connector, with their schema.
-
-    With `site`, only that site's documents are returned. Documents that name no site are taken to be its
-    own: a store that keeps one collection per site does not repeat the site in each document.
-    """
-    documents = spark.read.format(source_format).options(**(options or {})).schema(DOCUMENTS).load(path)
-    if site is None:
-        unnamed = F.raise_error("A document has no site_id; say which site the source belongs to.")
-        return documents.withColumn("site_id", F.coalesce("site_id", unnamed))
-    own = F.col("site_id").isNull() | (F.col("site_id") == site)
-    return documents.where(own).withColumn("site_id", F.lit(site))

@@ -12,7 +12,7 @@ from tillroll.plans.options import ESTABLISHED
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import cached
 from tillroll.schema import RAW_FEED
-from tillroll.sources.partitions import business_week_folder, read_if_any, write_folders
+from tillroll.sources.partitions import business_week_folder, read_if_any
 from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_raw_feed
 from tillroll.streaming.job import LARGE_STATE, StreamJob, documents_with
@@ -48,7 +48,7 @@ class FuelFromFeed(StreamJob):
     def _store(self, messages: DataFrame, batch_id: int) -> None:
         with cached(messages):
             unusable = messages.where(F.col("status") != LOADED).drop("trans")
-            write_folders(unusable, f"{self.target}/quarantine", {"batch": F.lit(batch_id)}, "replace_folders")
+            unusable.write.mode("overwrite").parquet(f"{self.target}/quarantine/batch={batch_id}")
             with cached(_REPORT.summary(LineTables.of(as_documents(messages)), _REPORT.by, ESTABLISHED)) as sold:
                 self._table().accumulate(sold, _add_up, batch_id)
 
