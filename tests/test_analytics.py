@@ -4,9 +4,10 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support.builders import document, frame, item, pay
+from tests.support.builders import document, frame, fuel, item, pay
 from tests.support.compare import assert_same_rows
 from tillroll.analytics import baskets, losses, products, shelves
+from tillroll.analytics.fuel import program_effect
 from tillroll.upkeep.spellings import unusual_spellings
 
 
@@ -23,6 +24,21 @@ def test_a_product_on_a_class_boundary_falls_into_the_lower_class(spark):
     assert_same_rows(classes, enumerate("AABBC", start=1))
 
 
+def test_the_chain_has_a_total_even_if_nothing_was_sold(spark):
+    voided = frame(spark, [document(kind="void", items=[item("A")])])
+
+    assert_same_rows(products.sales_rollup(voided), [(0, None, None, None, 0, 0, None, None)])
+
+
+def test_a_fill_counts_once_per_program_however_many_discounts_it_has(spark):
+    many = [None, (None, 9.0), *((f"program {n % 2_000}", 0.25) for n in range(10_000))]
+    fills = [fuel("UNL", 2.0, 6.0, many), fuel("UNL", 5.0, 15.0, [None, (None, 1.0)]), fuel("UNL", 7.0, 21.0)]
+
+    programs = program_effect(frame(spark, [document(items=fills)]))
+
+    assert_same_rows(programs.select("n_fills", "Volume", "DiscAmount", "other_avg_fill"), 2_000 * [(1, 2, 1.25, 6)])
+
+
 def test_item_sets_grow_as_long_as_enough_baskets_hold_them(spark):
     contents = 5 * ["ABCA"] + 4 * ["DE"] + ["D", ""]
     sales = [document(items=[item(upc) for upc in basket]) for basket in contents]
@@ -49,7 +65,12 @@ def test_a_refund_reaches_back_exactly_thirty_days(spark):
 
 
 def test_site_hops_compare_instants_rather_than_local_clocks(spark):
-    uses = [("east", "12:00:00-05:00"), ("west", "09:15:00-08:00"), ("west", "09:16:00-08:00"), ("east", "12:31:01-05:00")]
+    uses = [
+        ("east", "12:00:00-05:00"),
+        ("west", "09:15:00-08:00"),
+        ("west", "09:16:00-08:00"),
+        ("east", "12:31:01-05:00"),
+    ]
     sales = [
         document(f"2024-03-01T{time}", site=site, doc_id=doc_id, pays=[pay("DEBIT", "card")])
         for doc_id, (site, time) in enumerate(uses)
@@ -83,7 +104,11 @@ def test_a_price_period_ignores_an_override_and_ends_with_a_new_price(spark):
 
     assert_same_rows(
         periods,
-        [(2.0, None, _march(1), _march(2), 4), (2.5, 2.0, _march(9), _march(9), 1), (2.0, 2.5, _march(10), _march(10), 1)],
+        [
+            (2.0, None, _march(1), _march(2), 4),
+            (2.5, 2.0, _march(9), _march(9), 1),
+            (2.0, 2.5, _march(10), _march(10), 1),
+        ],
     )
 
 

@@ -104,7 +104,10 @@ def test_the_profile_counts_every_path_and_type(spark, data_dir, messages):
 
     assert_same_rows(
         raw_feed_schema_profile(spark, data_dir),
-        [(*shape, n_values[shape], len(times), min(times), real_types[shape[0]] > 1) for shape, times in received.items()],
+        [
+            (*shape, n_values[shape], len(times), min(times), real_types[shape[0]] > 1)
+            for shape, times in received.items()
+        ],
     )
 
 

@@ -61,7 +61,7 @@ def known(history) -> pd.DataFrame:
 def test_training_set(spark, data_dir, known):
     rows = observations.demand_training_set(spark, data_dir)
 
-    expected = [(row.row_id, row.Day, row.QtySold, [getattr(row, name) for name in FEATURES]) for row in known.itertuples()]
+    expected = zip(known.row_id, known.Day, known.QtySold, known[COLUMNS].to_numpy(float).tolist())
     assert sorted(map(tuple, rows.select("row_id", "Day", "label", "features").collect())) == sorted(expected)
     assert _is_about_a_tenth(rows.toPandas().held_out)
 
@@ -99,7 +99,8 @@ def test_scoring_with_the_saved_model(spark, data_dir, history, known):
         elif row.Day not in day_numbers:
             outcome = ("unseen_day", None)
         else:
-            outcome = ("scored", weights @ [1, row.Discount, row.TotCustCount, day_numbers[row.Day], row.IndoorCustCount])
+            features = [row.Discount, row.TotCustCount, day_numbers[row.Day], row.IndoorCustCount]
+            outcome = ("scored", weights @ [1, *features])
         expected.append((row.row_id, row.site_id, *outcome))
 
     assert_same_rows(quantity.quantity_model_scoring(spark, data_dir), expected, tolerance=1e-7)

@@ -42,7 +42,8 @@ def test_an_upsert_matches_null_keys_and_rewrites_only_its_periods(table, rows,
     for n in (10, 20, 30):
         table().upsert(rows(("a", None, n), ("b", FIRST, n)))
 
-    assert_same_rows(table().read(), [("a", FIRST, 1), ("b", FIRST, 30), ("a", SECOND, 2), ("a", None, 30), ("a", "", 4)])
+    expected = [("a", FIRST, 1), ("b", FIRST, 30), ("a", SECOND, 2), ("a", None, 30), ("a", "", 4)]
+    assert_same_rows(table().read(), expected)
     assert set(Path(target, f"period={SECOND}").rglob("*.parquet")) == files_of_second
 
 
@@ -75,6 +76,18 @@ def test_a_change_that_stops_after_writing_its_files_has_not_happened(table, row
     assert_same_rows(table().read(), [("a", FIRST, 11), *START[1:]])
 
 
+@pytest.mark.parametrize("day_no", ["id DIV 100", "id % 16"], ids=["in order", "scattered"])
+def test_a_new_table_has_few_files_whatever_the_order_of_its_rows(spark, target, day_no):
+    date = f"string(date_add('{FIRST}', int({day_no}))) AS Date"
+    start = spark.range(1_600, numPartitions=16).selectExpr("string(id) AS site_id", date, "id AS n")
+    table = PeriodTable(spark, target, SCHEMA, ["site_id", "Date"], business_day_folder())
+
+    table.create(start)
+
+    assert_same_rows(table.read(), start)
+    assert len(list(Path(target).rglob("*.parquet"))) == 16
+
+
 def test_a_table_is_not_created_twice(table, rows):
     with pytest.raises(FileExistsError):
         table().create(rows(*START))

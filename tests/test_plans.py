@@ -6,12 +6,13 @@ from functools import reduce
 import pytest
 from pyspark.sql import DataFrame
 
-from tillroll.analytics import losses, products, shelves
+from tillroll.analytics import customers, fuel, losses, products, shelves, sites
 from tillroll.operators.lines import LineTables
 from tillroll.plans.batch import build_reports
 from tillroll.plans.catalog import DAILY_RANKINGS, PAYMENT_REPORTS, REPORTS
 from tillroll.reports import corrected
 from tillroll.sources.tables import read_transactions
+from tillroll.upkeep.audit import broken_rules
 from tillroll.upkeep.resends import drop_resends
 
 
@@ -60,8 +61,22 @@ def test_a_report_reads_only_its_own_fields_once(documents, plan_of, collection,
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("analysis", [broken_rules, customers.weekly_retention, losses.unexplained_totals])
+def test_working_on_a_tickets_lists_does_not_read_the_whole_ticket(documents, plan_of, analysis):
+    (fields,) = _fields_read(plan_of(analysis(documents)))
+
+    assert not fields & {"trlUPC", "trlDesc", "trpcEntryMeth"}
+
+
+@pytest.mark.parametrize("analysis", [customers.weekly_retention, products.streaks_at_the_top, sites.revenue_trend])
+def test_a_date_is_read_once(documents, plan_of, analysis):
+    assert plan_of(analysis(documents)).count("RLIKE") == 1
+
+
 def test_rankings_are_cut_to_their_places_before_the_shuffle(documents, plan_of):
-    for ranking in (REPORTS["recurringCustomerCount"].build(LineTables.of(documents)), corrected.rank_products(documents)):
+    cards = REPORTS["recurringCustomerCount"].build(LineTables.of(documents))
+
+    for ranking in (cards, corrected.rank_products(documents)):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(ranking))
 
 
@@ -72,7 +87,9 @@ def test_reports_of_one_family_share_a_scan(documents, plan_of, family):
     assert len(_fields_read(plan_of(together))) == 1
 
 
-@pytest.mark.parametrize("analysis", [products.sales_rollup, shelves.stockouts, shelves.build_catalog, losses.entry_mix])
+@pytest.mark.parametrize(
+    "analysis", [products.sales_rollup, shelves.stockouts, shelves.build_catalog, losses.entry_mix, fuel.price_trend]
+)
 def test_an_analysis_with_several_levels_scans_once(documents, plan_of, analysis):
     assert len(_fields_read(plan_of(analysis(documents)))) == 1
 

@@ -114,7 +114,8 @@ def test_the_export_files_hold_each_site_in_display_order(spark, target):
 
     export_wait_report(small_table(spark, rows, REPORTS["averageWaitTimeByCashier"].schema), target)
 
-    exported = [json.loads(line) for file in sorted(_files(f"{target}/site=b")) for line in file.read_text().splitlines()]
+    files = sorted(_files(f"{target}/site=b"))
+    exported = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert [row["row_no"] for row in exported] == list(range(1, 121))
     assert [(row["CashierName"], row["Date"]) for row in exported] == [
         (name, f"day {day:02}") for name in ("Ann", "", None) for day in reversed(range(40))

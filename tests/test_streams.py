@@ -9,7 +9,7 @@ from tests.support.builders import document, frame, item, pay, revision, revisio
 from tests.support.compare import assert_same_rows
 from tillroll.schema import RAW_FEED
 from tillroll.sources.period_table import PeriodTable
-from tillroll.streaming.daily import DailyTotals, TopProducts
+from tillroll.streaming.daily import DailyTotals, PaymentReports, TopProducts
 from tillroll.streaming.feed import FuelFromFeed
 from tillroll.streaming.revised import RevisedTotals
 from tillroll.streaming.ticket_time import CardVisits, WaitWindows
@@ -66,6 +66,32 @@ def test_daily_totals_survive_a_repeated_batch(spark, deliver, deliver_with_cras
     assert_same_rows(job.read(), [("east", DAY, 2, 3.0, 10.0, _minutes(60_000))])
 
 
+@pytest.mark.parametrize("deliveries", [1, 4])
+def test_a_backfill_counts_every_row_once_and_is_not_repeated(spark, target, deliveries):
+    table = frame(spark, [_sold(0, minute) for minute in (1, 1, 1, 1, 1, 2, 3)])
+
+    totals = DailyTotals(spark, target).replay(table, deliveries)
+
+    assert_same_rows(totals.select("TxnCount"), [(7,)])
+    with pytest.raises(FileExistsError):
+        DailyTotals(spark, target).replay(table)
+
+
+def test_payment_reports_agree_after_a_stop_between_their_writes(spark, deliver, monkeypatch):
+    commit = PeriodTable._commit
+
+    def commit_all_but_one(table, *arguments, **keywords):
+        if table.path.endswith("salesByCardType"):
+            raise OSError("lost between two tables")
+        commit(table, *arguments, **keywords)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost between"):
+        patch.setattr(PeriodTable, "_commit", commit_all_but_one)
+        deliver(PaymentReports, frame(spark, [document(pays=[pay("DEBIT", "card"), pay("Change")])]))
+
+    assert_same_rows(deliver(PaymentReports).read().select("label", "Count"), [("DEBIT", 1), ("VISA", 1), ("chip", 1)])
+
+
 def test_a_product_that_drops_out_of_the_top_returns_with_its_whole_sum(spark, deliver, deliver_with_crash):
     leaders = [item(f"leader {n}", 5.0) for n in range(10)]
     job = deliver(TopProducts, frame(spark, [document(items=[*leaders, item("slow", 4.0)])]))
@@ -132,3 +158,18 @@ def test_a_late_ticket_joins_two_visits_and_open_visits_are_shown(spark, deliver
     visits = [(0, 60, 3), (90 + 1 / 60, 90 + 1 / 60, 1), (day + 30, day + 30, 1), (3 * day, 3 * day + 5, 2)]
     assert_same_rows(job.read(), [("east", "card", _minutes(first), _minutes(last), n, n) for first, last, n in visits])
     assert spark.read.parquet(f"{job.target}/closedVisits").count() == 3
+
+
+def test_a_running_job_does_not_show_a_visit_as_both_open_and_closed(spark, tmp_path, deliver):
+    def paid(minute):
+        return frame(spark, [_sold(minute, minute, pays=[pay("DEBIT", "card")])])
+
+    job, inbox = deliver(CardVisits, paid(0)), str(tmp_path / "inbox")
+
+    (query,) = job.start(spark.readStream.schema(job.input_schema).parquet(inbox), processingTime="0 seconds")
+    for minute in (5_000, 5_001):
+        paid(minute).write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+    query.stop()
+
+    assert_same_rows(job.read().select("first_time", "n_docs"), [(NOON, 1)])

@@ -3,6 +3,8 @@
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from tests.support.builders import document, frame, fuel, item, pay, revision, revisions_frame, ticket
 from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import DOCUMENTS as ODD_DOCUMENTS
@@ -12,7 +14,7 @@ from tillroll.upkeep.audit import audit_documents
 from tillroll.upkeep.refresh import daily_table, refresh_daily
 from tillroll.upkeep.resends import drop_resends
 from tillroll.upkeep.revisions import DocumentTable
-from tillroll.upkeep.staging import stage_lines
+from tillroll.upkeep.staging import stage_lines, staged_lines
 
 EARLY, LATER, LATEST = (datetime(2024, 3, day) for day in (2, 20, 21))
 
@@ -37,15 +39,16 @@ def test_a_refresh_adds_only_new_documents_and_only_where_they_belong(spark, tar
     assert _files(target) == files_after_refresh
 
 
-def test_merging_keeps_whole_tickets_and_is_safe_to_repeat_in_any_order(spark, target):
+@pytest.mark.parametrize("broadcast_ids", [0, 10], ids=["shuffled", "in place"])
+def test_merging_keeps_whole_tickets_and_is_safe_to_repeat_in_any_order(spark, target, broadcast_ids):
     table = DocumentTable(spark, target)
     table.create(frame(spark, [document(doc_id=doc_id) for doc_id in (1, 2, 3)]))
     replacement = ticket(items=[item("A"), None, fuel("UNL", 2.0, 6.0)], pays=[pay("CASH")], total=7.0)
     newer = revisions_frame(spark, [revision(1, LATEST, replacement), revision(2, LATEST, None)])
     older = revisions_frame(spark, [revision(doc_id, LATER, ticket(total=5.0)) for doc_id in (1, 2, 4)])
 
-    table.merge(newer)
-    table.merge(older)
+    table.merge(newer, broadcast_ids)
+    table.merge(older, broadcast_ids)
     files = _files(target)
     DocumentTable(spark, target).merge(newer.union(older))
 
@@ -82,3 +85,11 @@ def test_staged_tables_replace_earlier_ones_and_give_the_same_reports(spark, tar
 
     for report in REPORTS.values():
         assert_same_rows(report.build(staged), report.build(LineTables.of(documents)))
+
+
+def test_staged_tables_can_be_opened_for_some_days(spark, target):
+    stage_lines(frame(spark, [document(day) for day in ("2024-02-29", "2024-03-01", "2024-03-32")]), target)
+
+    march = staged_lines(spark, target, days="2024-03-*")
+
+    assert_same_rows(REPORTS["dailySalesCount"].build(march), [("east", "2024-03-01", 1)])

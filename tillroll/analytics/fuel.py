@@ -59,17 +59,12 @@ def shop_conversion(documents: DataFrame) -> DataFrame:
 def program_effect(documents: DataFrame) -> DataFrame:
     """Per site and loyalty program: fills, volume and cost per unit, beside the mean fill of non-members."""
     fills = item_lines(documents).where(is_sale() & is_fuel(F.col("line_type")) & (F.col("Volume") > 0))
-    entries = fills.select(
-        "site_id",
-        "Volume",
-        F.col("discounts.programID").alias("programs"),
-        F.posexplode_outer("discounts").alias("at", "discount"),
-    )
-    program = F.col("discount.programID")
-    # A fill counts at the first mention of each program; without any program it counts once, under null.
-    counts_fill = F.when(program.isNotNull(), F.array_position("programs", program) == F.col("at") + 1).otherwise(
-        F.array_max("programs").isNull() & (F.coalesce("at", F.lit(0)) == 0)
+    entries = fills.select("site_id", "Volume", F.sort_array("discounts", asc=False).alias("discounts")).select(
+        "*", F.posexplode_outer("discounts").alias("at", "discount")
     )
+    program, previous = F.col("discount.programID"), F.get("discounts", F.col("at") - 1)["programID"]
+    # A fill counts at the first mention of each program. Nulls sort last, so it counts under null only if it has none.
+    counts_fill = (F.coalesce("at", F.lit(0)) == 0) | (program != previous)
     programs = entries.groupBy("site_id", program.alias("LoyaltyProgram")).agg(
         F.count_if(counts_fill).alias("n_fills"),
         F.sum(F.when(counts_fill, F.col("Volume"))).alias("Volume"),

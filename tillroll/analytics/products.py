@@ -59,11 +59,13 @@ def sales_rollup(documents: DataFrame) -> DataFrame:
         F.sum("Qty").alias("Qty"),
         F.sum("LineTot").alias("Amount"),
     )
-    subtotals = finest.rollup(*levels).agg(
+    # A row of zeros gives the chain its total even if nothing was sold.
+    zeros = documents.sparkSession.sql("SELECT 0 AS n_lines, 0 AS site_docs")
+    subtotals = finest.unionByName(zeros, allowMissingColumns=True).rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         *(F.sum(name).alias(name) for name in finest.columns if name not in levels),
     )
-    return subtotals.select(
+    return subtotals.where("n_lines > 0 OR depth = 0").select(
         "depth",
         *levels,
         "n_lines",

@@ -13,10 +13,12 @@ from tillroll.schema import as_struct
 
 UNDATED = "undated"
 
-# Creating a file costs more than filling a small one, so even little data should use every core.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-# A task that feeds few folders keeps a file open for each instead of sorting its rows.
-_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_FOLDER_WRITES = {
+    # Creating a file costs more than filling a small one, so even little data should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    # A task that feeds few folders keeps a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def day_folder(day: Column) -> Column:
@@ -58,7 +60,7 @@ def write_folders(
     Turn `shuffle` off if each task holds rows for only a few folders anyway.
     """
     addressed = rows.withColumns(dict(folders))
-    with session_defaults(rows.sparkSession, _SPREAD_SMALL_WRITES if shuffle else _WRITE_UNSORTED):
+    with session_defaults(rows.sparkSession, _FOLDER_WRITES):
         (
             (addressed.hint("rebalance", *folders) if shuffle else addressed)
             .write.partitionBy(*folders)

@@ -28,11 +28,16 @@ def quality_rules() -> dict[str, Column]:
     }
 
 
-def audit_documents(documents: DataFrame, findings_path: str) -> DataFrame:
-    """Store one finding per document and broken rule; return per site and rule how many documents failed."""
+def broken_rules(documents: DataFrame) -> DataFrame:
+    """One row per document and `rule` that it breaks."""
     rules = quality_rules()
     checked = tickets(documents).withColumns(rules).unpivot(["doc_id", "site_id"], list(rules), "rule", "is_broken")
-    findings = checked.where("is_broken").drop("is_broken")
+    return checked.where("is_broken").drop("is_broken")
+
+
+def audit_documents(documents: DataFrame, findings_path: str) -> DataFrame:
+    """Store one finding per document and broken rule; return per site and rule how many documents failed."""
+    findings = broken_rules(documents)
     findings.write.parquet(findings_path)
 
     stored = documents.sparkSession.read.schema(findings.schema).parquet(findings_path)
@@ -40,7 +45,7 @@ def audit_documents(documents: DataFrame, findings_path: str) -> DataFrame:
     return (
         documents.groupBy("site_id")
         .agg(F.count("*").alias("n_docs"))
-        .select("site_id", F.explode(F.lit(list(rules))).alias("rule"), "n_docs")
+        .select("site_id", F.explode(F.lit(list(quality_rules()))).alias("rule"), "n_docs")
         .join(failed, ["site_id", "rule"], "left")
         .fillna({"n_failed": 0})
     )
