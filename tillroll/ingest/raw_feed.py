@@ -1,6 +1,6 @@
 """Turn the sites' JSON messages into typed transaction documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,8 +14,6 @@ from tillroll.sources.tables import read_raw_feed
 
 LOADED = "loaded"
 
-_STORED = StructType([*RAW_FEED]).add("status", "string").add("trans", TICKET)
-
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Each message once. Deliveries of one `msg_id` are identical, so any of them will do."""
@@ -44,6 +42,16 @@ def type_messages(feed: DataFrame, ticket_schema: StructType = TICKET) -> DataFr
     )
 
 
+def typed_schema(ticket_schema: StructType = TICKET) -> StructType:
+    """The columns that `type_messages` returns."""
+    return StructType([*RAW_FEED]).add("status", "string").add("trans", ticket_schema)
+
+
+def destination() -> Column:
+    """The table in which a typed message belongs."""
+    return F.when(F.col("status") == LOADED, "documents").otherwise("quarantine")
+
+
 def load_feed(feed: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
     """Store each message once, by site, in `table=documents` or `table=quarantine`, and return both tables.
 
@@ -52,14 +60,13 @@ def load_feed(feed: DataFrame, target: str, mode: str = "errorifexists") -> Data
     spark = feed.sparkSession
     with session_defaults(spark, JSON_SETTINGS):
         typed = type_messages(distinct_messages(feed))
-        table = F.when(F.col("status") == LOADED, "documents").otherwise("quarantine")
-        write_folders(typed, target, {"table": table, "site": site_folder()}, mode)
+        write_folders(typed, target, {"table": destination(), "site": site_folder()}, mode)
     return loaded_feed(spark, target)
 
 
 def loaded_feed(spark: SparkSession, target: str) -> DataFrame:
     """The documents and the quarantined messages that `load_feed` stored."""
-    return read_if_any(spark, target, "table=*/site=*", _STORED)
+    return read_if_any(spark, target, "table=*/site=*", typed_schema())
 
 
 def as_documents(typed: DataFrame) -> DataFrame:

@@ -18,27 +18,26 @@ def latest_event(
     order within periods as long as the horizon; each period starts with the last event of the one before.
     A busy key thus puts at most `horizon` + 1 rows into one window.
     """
-    # Packed, the keys get a shuffle of their own, which leaves Spark free to split a skewed semi-join.
-    key = F.struct(*keys).alias("key")
     period = F.floor(F.col(time) / horizon)
     places = F.array(
         F.struct(period.alias("period"), F.col(time).alias("slot")),
         F.struct((period + 1).alias("period"), F.lit(None).alias("slot")),
     )
-    offered = events.join(probes.select(*keys).distinct(), list(keys), "left_semi").select(
-        key, F.inline(places), F.struct(F.col(time).alias("time"), F.col(event_id).alias("id")).alias("event")
+    winners = events.groupBy(*keys, time).agg(F.max(event_id).alias("id"))
+    offered = winners.join(probes.select(*keys).distinct(), list(keys), "left_semi").select(
+        *keys, F.inline(places), F.struct(F.col(time).alias("time"), "id").alias("event")
     )
-    asked = probes.select(key, period.alias("period"), F.col(time).alias("slot"), F.lit(True).alias("asked"))
+    asked = probes.select(*keys, period.alias("period"), F.col(time).alias("slot"), F.lit(True).alias("asked"))
     slots = (
         offered.unionByName(asked, allowMissingColumns=True)
-        .groupBy("key", "period", "slot")
+        .groupBy(*keys, "period", "slot")
         .agg(F.max("event").alias("event"), F.bool_or("asked").alias("asked"))
     )
-    so_far = Window.partitionBy("key", "period").orderBy(F.asc_nulls_first("slot"))
+    so_far = Window.partitionBy(*keys, "period").orderBy(F.asc_nulls_first("slot"))
     answers = (
         slots.withColumn("match", F.last("event", ignorenulls=True).over(so_far))
         .where(F.col("asked") & (F.col("slot") - F.col("match.time") <= horizon))
-        .select("key.*", F.col("slot").alias(time), "match")
+        .select(*keys, F.col("slot").alias(time), "match")
     )
     return probes.join(answers, [*keys, time], "left")
 

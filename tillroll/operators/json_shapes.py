@@ -6,9 +6,10 @@ on only a small tally per Arrow batch, which Spark adds up.
 
 import json
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -65,45 +66,55 @@ def count_shapes(messages: DataFrame, notation: Notation) -> DataFrame:
     )
 
 
+class _Place:
+    """What was found at one path: the message of each value by type, and the places below, None for elements."""
+
+    def __init__(self):
+        self.messages: dict[type, list[int]] = defaultdict(list)
+        self.below: dict[str | None, _Place] = defaultdict(_Place)
+
+    def add(self, root: dict, message_no: int) -> None:
+        pending = [(self, root.items())]
+        for parent, members in pending:
+            for name, value in members:
+                place, kind = parent.below[name], type(value)
+                place.messages[kind].append(message_no)
+                if kind is dict:
+                    pending.append((place, value.items()))
+                elif kind is list:
+                    pending.append((place, zip(repeat(None), value)))
+
+    def paths(self, notation: Notation) -> list[tuple[str, "_Place"]]:
+        found = list(self.below.items())
+        for path, place in found:
+            for name, below in place.below.items():
+                found.append((path + (notation.element if name is None else notation.member + name), below))
+        return found
+
+
 def _tally(messages: pa.RecordBatch, notation: Notation) -> list[dict]:
     decoder = json.JSONDecoder(parse_int=_bigint_or_float if notation.integers else float, parse_constant=_refuse)
-    n_values, n_messages, first_received = Counter(), Counter(), {}
-    for message in messages.sort_by([("received_at", "descending")]).to_pylist():
+    oldest_first, top = messages.sort_by("received_at"), _Place()
+    for message_no, body in enumerate(oldest_first["body"].to_pylist()):
         try:
-            root = decoder.decode(message["body"])
+            root = decoder.decode(body)
         except (ValueError, RecursionError):
             continue
-        shape = _shape(root, notation) if isinstance(root, dict) else []
-        seen = dict.fromkeys(shape, message["received_at"])
-        n_values.update(shape)
-        n_messages.update(seen.keys())
-        first_received.update(seen)
+        if isinstance(root, dict):
+            top.add(root, message_no)
     return [
         {
             "path": path.encode(errors="replace").decode(),
             "json_type": _TYPE_NAMES[kind],
-            "n_values": count,
-            "n_messages": n_messages[path, kind],
-            "first_received": first_received[path, kind],
+            "n_values": len(message_nos),
+            "n_messages": len(set(message_nos)),
+            "first_received": oldest_first["received_at"][message_nos[0]].as_py(),
         }
-        for (path, kind), count in n_values.items()
+        for path, place in top.paths(notation)
+        for kind, message_nos in place.messages.items()
     ]
 
 
-def _shape(root: dict, notation: Notation) -> list[tuple[str, type]]:
-    found, pending = [], list(root.items())
-    while pending:
-        path, value = pending.pop()
-        kind = type(value)
-        found.append((path, kind))
-        if kind is dict:
-            prefix = path + notation.member
-            pending += [(prefix + name, child) for name, child in value.items()]
-        elif kind is list:
-            pending += [(path + notation.element, child) for child in value]
-    return found
-
-
 def _bigint_or_float(digits: str) -> int | float:
     return int(digits) if len(digits) <= 20 and int(digits).bit_length() < 64 else float(digits)
 

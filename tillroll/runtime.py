@@ -20,6 +20,9 @@ from tillroll.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 4
 
+# Without this, even a tiny cached aggregate keeps one partition, and later one task, per shuffle partition.
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(master: str | None = None) -> SparkSession:
     """A session for the command line; cluster sizes and folders come from the usual Spark configuration."""
@@ -85,7 +88,8 @@ def shared(aggregate: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in memory or on disk for the length of a block; their lineage stays intact."""
-    rows.persist()
+    with session_defaults(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

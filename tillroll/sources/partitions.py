@@ -1,6 +1,6 @@
 """Writing and reading tables that are divided into folders."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +46,11 @@ def site_folder() -> Column:
     return F.url_encode("site_id")
 
 
+def any_of(names: Iterable[str]) -> str:
+    """A glob pattern that matches each of the plain names."""
+    return "{" + ",".join(names) + "}"
+
+
 def write_folders(
     rows: DataFrame,
     path: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.runtime import cached
 from tillroll.sources.files import Folder
-from tillroll.sources.partitions import read_if_any, site_folder, write_folders
+from tillroll.sources.partitions import any_of, read_if_any, site_folder, write_folders
 
 RESULTS_DB_SUFFIX = "ResultsDB"
 
@@ -75,7 +75,7 @@ def _results_db() -> Column:
 
 
 def _pattern(collections: Iterable[str]) -> str:
-    return f"results_db=*/collection={{{','.join(collections)}}}"
+    return f"results_db=*/collection={any_of(collections)}"
 
 
 def _as_documents(collections: Collections) -> DataFrame:

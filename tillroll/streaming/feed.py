@@ -5,52 +5,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.json_typing import JSON_SETTINGS
-from tillroll.ingest.raw_feed import LOADED, as_documents, type_messages
+from tillroll.ingest.raw_feed import as_documents, destination, distinct_messages, type_messages, typed_schema
 from tillroll.operators.lines import LineTables
 from tillroll.plans.catalog import REPORTS
 from tillroll.plans.options import ESTABLISHED
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import cached
 from tillroll.schema import RAW_FEED
-from tillroll.sources.partitions import business_week_folder, read_if_any
+from tillroll.sources.partitions import any_of, business_week_folder, read_if_any, week_folder, write_folders
 from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_raw_feed
-from tillroll.streaming.job import LARGE_STATE, StreamJob, documents_with
+from tillroll.streaming.job import StreamJob, documents_with
 
 _REPORT = REPORTS["salesByFuelProduct"]
 _KEYS = [*SITE_DAY, *_REPORT.by]
 _FUEL_TICKET = documents_with("date_text", "line_type", "LineTot", "FuelProductDesc", "Volume")["trans"].dataType
-_QUARANTINE = "msg_id bigint, site_id string, received_at timestamp_ntz, status string, body string"
+_MESSAGES = typed_schema(_FUEL_TICKET).add("batch", "long")
 
 
 class FuelFromFeed(StreamJob):
     """Fuel amount and volume per site day and product, with unusable messages set aside.
 
-    A copy of a message may come at any time, so the ids of all messages stay in Spark's state. Messages are
-    typed before that step: the shuffle then carries a few fields instead of whole bodies.
+    A copy of a message may come at any time, but it carries the time of the first receipt. Messages are
+    therefore kept by that week, and a batch is checked against just the weeks it names. Unlike deduplication in
+    Spark's state, this needs no state that grows forever, and it thins out a flood of copies before the shuffle.
     """
 
     input_schema = RAW_FEED
     arrival_time = "received_at"
-    settings = LARGE_STATE | JSON_SETTINGS
+    settings = JSON_SETTINGS
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        first_deliveries = type_messages(stream, _FUEL_TICKET).dropDuplicates(["msg_id"])
-        return {"messages": first_deliveries.writeStream.foreachBatch(self._store)}
+        return {"messages": stream.writeStream.foreachBatch(self._store)}
 
     def read(self) -> DataFrame:
         return _REPORT.from_summary(self._table().read())
 
     def quarantine(self) -> DataFrame:
         """The messages that held no ticket, once each, with their status and body."""
-        return read_if_any(self.spark, f"{self.target}/quarantine", "batch=*", _QUARANTINE)
-
-    def _store(self, messages: DataFrame, batch_id: int) -> None:
-        with cached(messages):
-            unusable = messages.where(F.col("status") != LOADED).drop("trans")
-            unusable.write.mode("overwrite").parquet(f"{self.target}/quarantine/batch={batch_id}")
-            with cached(_REPORT.summary(LineTables.of(as_documents(messages)), _REPORT.by, ESTABLISHED)) as sold:
-                self._table().accumulate(sold, _add_up, batch_id)
+        return self._messages(table="quarantine").drop("trans")
+
+    def _store(self, delivered: DataFrame, batch_id: int) -> None:
+        week = week_folder(F.col("received_at"))
+        weeks = any_of(delivered.agg(F.collect_set(week)).first()[0])
+        # Reading only earlier batches gives a batch that is run again the same view as the first time.
+        known = self._messages(weeks).where(F.col("batch") < batch_id)
+        new = type_messages(distinct_messages(delivered).join(known, "msg_id", "left_anti"), _FUEL_TICKET)
+        folders = {"week": week, "batch": F.lit(batch_id), "table": destination()}
+        write_folders(new, f"{self.target}/messages", folders, "replace_folders")
+
+        documents = as_documents(self._messages(weeks, batch_id, "documents"))
+        with cached(_REPORT.summary(LineTables.of(documents), _REPORT.by, ESTABLISHED)) as sold:
+            self._table().accumulate(sold, _add_up, batch_id)
+
+    def _messages(self, week: str = "*", batch: int | str = "*", table: str = "*") -> DataFrame:
+        return read_if_any(self.spark, f"{self.target}/messages", f"week={week}/batch={batch}/table={table}", _MESSAGES)
 
     def _table(self) -> PeriodTable:
         path = f"{self.target}/{_REPORT.collection}"

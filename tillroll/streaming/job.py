@@ -15,15 +15,6 @@ from tillroll.schema import DOCUMENTS, REVISIONS, narrowed
 from tillroll.sources.files import Folder
 from tillroll.sources.partitions import write_folders
 
-# For state that grows with the tickets: kept on the executors' disks, and checkpointed by its changes.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def documents_with(*columns: str) -> StructType:
     """The document schema cut down to the site, the load time and the given flat columns."""

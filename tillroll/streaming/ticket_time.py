@@ -18,7 +18,7 @@ from tillroll.sources.files import Folder
 from tillroll.sources.partitions import week_folder
 from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_transactions
-from tillroll.streaming.job import LARGE_STATE, StreamJob, documents_with
+from tillroll.streaming.job import StreamJob, documents_with
 
 ALLOWED_DELAY = "24 hours"
 # Spark drops a row that lies right on the watermark and closes a session right at its gap. Both limits
@@ -29,6 +29,14 @@ _VISIT_GAP = "30 minutes 1 millisecond"
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # Merging within each task first keeps a house account's tickets from all meeting in one.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# A day of open visits grows with the tickets: it is kept on the executors' disks, and checkpointed by its changes.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _VISITS = (
     "site_id string, CustCardNumber string, first_time timestamp_ntz, last_time timestamp_ntz, "
@@ -107,7 +115,7 @@ class CardVisits(StreamJob):
     """
 
     input_schema = documents_with("date_text", "Total", "MopName", "CustCardNumber")
-    settings = LARGE_STATE | _NO_EMPTY_BATCHES | _MERGE_SESSIONS_EARLY
+    settings = _LARGE_STATE | _NO_EMPTY_BATCHES | _MERGE_SESSIONS_EARLY
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         by_card = tickets(stream).withColumn("CustCardNumber", customer()).where("CustCardNumber IS NOT NULL")

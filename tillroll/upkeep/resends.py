@@ -7,28 +7,37 @@ from tillroll.operators.lines import HEADER_FIELDS, tickets
 from tillroll.runtime import materialize, scratch_folder
 from tillroll.sources.tables import read_transactions
 
+# The copies of one ticket are spread over 2**bits join keys.
+_SALT_BITS = 14
+
 
 def drop_resends(documents: DataFrame) -> DataFrame:
     """The latest copy of each ticket, with `n_copies`, `first_loaded` and whether the copies `differs`.
 
     Copies agree in site, date text and ticket number; a document without date or number stands alone.
 
-    A narrow first pass finds the few tickets that may have copies. Only their documents are grouped and
-    compared in full, with partial aggregates, so even a ticket sent endlessly is not gathered in one task.
+    A narrow first pass finds the few tickets that may have copies. Only their documents are picked out, by a
+    salted join, and compared in full, by partial aggregates; even a ticket sent endlessly meets in no one task.
     """
     date_text, number = (F.col(HEADER_FIELDS[name]) for name in ("date_text", "TxnNum"))
     ticket = ["site_id", date_text, number, F.when(date_text.isNull() | number.isNull(), F.col("doc_id"))]
-    keyed = documents.select("doc_id", "site_id", "loaded_at", "trans", F.xxhash64(*ticket).alias("ticket_hash"))
-    repeated = materialize(keyed.groupBy("ticket_hash").count().where("count > 1").select("ticket_hash"))
+    keys = {"ticket_hash": F.xxhash64(*ticket), "salt": F.shiftright(F.hash("doc_id"), 32 - _SALT_BITS)}
+    keyed = documents.select("doc_id", "site_id", "loaded_at", "trans").withColumns(keys)
+    repeated = materialize(
+        keyed.groupBy("ticket_hash")
+        .agg(F.count("*").alias("n"), F.collect_set("salt").alias("salts"))
+        .where("n > 1")
+        .select("ticket_hash", F.explode("salts").alias("salt"))
+    )
 
     # Both joins take the same columns, so if the repeats are too many to broadcast they share one shuffle.
-    singles = keyed.join(repeated, "ticket_hash", "left_anti").selectExpr(
+    singles = keyed.join(repeated, list(keys), "left_anti").selectExpr(
         "doc_id", "site_id", "loaded_at", "trans", "1L AS n_copies", "loaded_at AS first_loaded", "false AS differs"
     )
     # Wrapped in a struct, a null ticket takes part in the comparison instead of being skipped.
     content = F.struct("trans")
     merged = (
-        keyed.join(repeated, "ticket_hash", "left_semi")
+        keyed.join(repeated, list(keys), "left_semi")
         .groupBy(*ticket)
         .agg(
             F.max(F.struct("loaded_at", "doc_id", "trans")).alias("latest"),
