@@ -1,5 +1,6 @@
 """Scratch space and session settings."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -33,3 +34,15 @@ def test_defaults_yield_to_the_sessions_own_settings_and_are_taken_back(spark):
         assert (spark.conf.get(chosen), spark.conf.get(unchosen)) == (before, "true")
 
     assert (spark.conf.get(chosen), spark.conf.get(unchosen)) == (before, "false")
+
+
+def test_a_default_holds_until_the_last_of_two_overlapping_blocks_ends(spark):
+    key = "spark.sql.variant.allowDuplicateKeys"
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(session_defaults(spark, {key: "true"}))
+
+    first.close()
+    assert spark.conf.get(key) == "true"
+    second.close()
+    assert spark.conf.get(key) == "false"

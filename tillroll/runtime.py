@@ -2,7 +2,9 @@
 
 import functools
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +25,9 @@ CONCURRENT_JOBS = 4
 # Without this, even a tiny cached aggregate keeps one partition, and later one task, per shuffle partition.
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def build_session(master: str | None = None) -> SparkSession:
     """A session for the command line; cluster sizes and folders come from the usual Spark configuration."""
@@ -37,15 +42,24 @@ def build_session(master: str | None = None) -> SparkSession:
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the session has chosen itself."""
-    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unchosen:
-        spark.conf.set(key, settings[key])
+    """Apply settings for the length of a block, except those that the session has chosen itself.
+
+    Blocks in several threads may overlap; a setting is taken back when the last one that needs it ends.
+    """
+    with _defaults_lock:
+        unchosen = [key for key in settings if _default_users[spark, key] or spark.conf.get(key, None) is None]
+        for key in unchosen:
+            spark.conf.set(key, settings[key])
+            _default_users[spark, key] += 1
     try:
         yield
     finally:
-        for key in unchosen:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in unchosen:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
 
 
 @functools.cache
