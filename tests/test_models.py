@@ -66,6 +66,17 @@ def test_training_set(spark, data_dir, known):
     assert _is_about_a_tenth(rows.toPandas().held_out)
 
 
+@pytest.mark.parametrize("common_labels", [0, 1, 10])
+def test_day_numbers_do_not_depend_on_how_many_are_broadcast(spark, common_labels):
+    def labelled(*labels):
+        return small_table(spark, [(label,) for label in labels], "Day string")
+
+    days = observations.day_numbering(labelled("Sunday", "Sunday", "monday", "Monday"))
+    rows = observations.with_day_numbers(labelled("Sunday", "Monday", "monday", "never", None), days, common_labels)
+
+    assert_same_rows(rows, [("Sunday", 0), ("Monday", 1), ("monday", 2), ("never", None), (None, None)])
+
+
 def test_a_row_keeps_its_side_of_the_split_for_one_seed(spark):
     def held_out(rows, seed):
         return {row.id for row in rows.where(observations.is_held_out(["id"], seed)).collect()}

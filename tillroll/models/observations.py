@@ -19,6 +19,7 @@ from tillroll.sources.tables import read_demand_history, read_transactions
 LABEL = "QtySold"
 FEATURES = ("Discount", "TotCustCount", "DayVal", "IndoorCustCount")
 DEFAULT_SEED = 0
+COMMON_LABELS = 10_000
 
 # Text comes back from the CSV files exactly as it was written, even if empty or padded.
 _CSV_OPTIONS = {
@@ -45,10 +46,24 @@ def day_numbering(observations: DataFrame) -> DataFrame:
     return numbered.selectExpr("Day", "double(running_labels - 1) AS DayVal")
 
 
+def with_day_numbers(observations: DataFrame, days: DataFrame, common_labels: int = COMMON_LABELS) -> DataFrame:
+    """Add each observation's `DayVal` from a numbering, null if its label is not in it.
+
+    A few labels hold nearly all rows, so a fixed number of the commonest is broadcast. Only the rows with
+    rarer labels, if there are any, are shuffled.
+    """
+    is_common = F.col("DayVal") < common_labels
+    looked_up, rare = observations.join(F.broadcast(days.where(is_common)), "Day", "left"), days.where(~is_common)
+    if rare.isEmpty():
+        return looked_up
+    is_open = F.isnull("DayVal") & F.col("Day").isNotNull()
+    return looked_up.where(~is_open).unionByName(looked_up.where(is_open).drop("DayVal").join(rare, "Day", "left"))
+
+
 def numbered(observations: DataFrame) -> DataFrame:
     """The complete observations with their `DayVal`."""
     usable = complete(observations)
-    return usable.join(day_numbering(usable), "Day")
+    return with_day_numbers(usable, day_numbering(usable))
 
 
 def is_held_out(identity: Sequence[str], seed: int) -> Column:

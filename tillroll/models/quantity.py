@@ -19,6 +19,7 @@ from tillroll.models.observations import (
     day_numbering,
     is_held_out,
     label_and_features,
+    with_day_numbers,
 )
 from tillroll.operators.least_squares import linear_combination
 from tillroll.runtime import scratch_folder
@@ -41,7 +42,7 @@ class QuantityModel:
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         # Dependent features make Spark solve the normal equations iteratively; the limits keep that exact.
         regression = LinearRegression(labelCol=LABEL, solver="normal", tol=0.0, maxIter=1_000)
-        return cls(days, Pipeline(stages=[assembler, regression]).fit(observations.join(days, "Day")))
+        return cls(days, Pipeline(stages=[assembler, regression]).fit(with_day_numbers(observations, days)))
 
     def save(self, path: str) -> None:
         self.days.write.parquet(f"{path}/days")
@@ -55,7 +56,7 @@ class QuantityModel:
 
     def predict(self, observations: DataFrame) -> DataFrame:
         """Add `DayVal` and `prediction`; the latter is null if a feature is missing or the day is unknown."""
-        return observations.join(self.days, "Day", "left").withColumn("prediction", self._prediction())
+        return with_day_numbers(observations, self.days).withColumn("prediction", self._prediction())
 
     def _prediction(self) -> Column:
         # As plain arithmetic the model passes nulls through, where a feature vector would refuse the row.

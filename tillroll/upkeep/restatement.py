@@ -43,7 +43,8 @@ def restatements(documents: DataFrame, revisions: DataFrame) -> DataFrame:
     columns = ["doc_id", "loaded_at", *SITE_DAY, "date_text", "TxnNum", "tranType", "Total"]
     stored = headers(documents).select(*columns)
     winners = latest_versions(headers(revisions)).withColumn("loaded_at", F.col("revised_at"))
-    merged = stored.join(revisions, "doc_id", "left_anti").union(winners.where("NOT is_deleted").select(*columns))
+    unrevised = stored.join(revisions.select("doc_id").distinct(), "doc_id", "left_anti")
+    merged = unrevised.union(winners.where("NOT is_deleted").select(*columns))
 
     lone_id = F.when(F.isnull("date_text") | F.isnull("TxnNum"), F.col("doc_id"))
     ticket = ["site_id", "date_text", "TxnNum", "lone_id"]
