@@ -1,13 +1,15 @@
 """Several reports planned together, so that each summary is computed once."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.operators.lines import LineTables
 from tillroll.plans.catalog import Report
 from tillroll.plans.options import ESTABLISHED, ReportOptions
-from tillroll.runtime import shared
+from tillroll.runtime import in_parallel, materialize, shared
 
 
 def families(reports: Sequence[Report]) -> list[list[Report]]:
@@ -30,3 +32,21 @@ def build_reports(
             summary = shared(summary)
         built |= {report.collection: report.from_summary(summary, options) for report in family}
     return built
+
+
+def compute_reports(
+    lines: LineTables, reports: Sequence[Report], options: ReportOptions = ESTABLISHED
+) -> dict[str, DataFrame]:
+    """Like `build_reports`, but the rows are computed now, a query per family, and kept in the shared folder.
+
+    Spark plans a query anew after each stage, so small queries side by side finish sooner than one large one.
+    """
+
+    def compute(family: list[Report]) -> dict[str, DataFrame]:
+        built = build_reports(lines, family, options)
+        named = [rows.withColumn("collection", F.lit(name)) for name, rows in built.items()]
+        kept = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named))
+        return {name: kept.where(F.col("collection") == name).select(rows.columns) for name, rows in built.items()}
+
+    computed = in_parallel(lines.spark, compute, families(reports))
+    return {name: rows for family in computed for name, rows in family.items()}

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import LineTables
-from tillroll.plans.batch import build_reports
+from tillroll.plans.batch import compute_reports
 from tillroll.plans.catalog import ALL_REPORTS, REPORTS, Report
 from tillroll.plans.options import ESTABLISHED, ReportOptions
-from tillroll.runtime import cached, in_parallel, materialize, scratch_folder
+from tillroll.runtime import cached, in_parallel, scratch_folder
 from tillroll.sources.results import RESULTS_DB_SUFFIX, Collections, FolderStore, ResultsStore
 from tillroll.sources.tables import read_transactions
 
@@ -23,14 +23,11 @@ def sites_of(lines: LineTables) -> DataFrame:
     return lines.table("headers").select("site_id").distinct()
 
 
-def save_reports(store: ResultsStore, collections: Collections, sites: DataFrame, mode: str) -> None:
-    """'append' keeps what earlier runs stored; 'overwrite' replaces it for the sites of this run."""
+def _save(store: ResultsStore, collections: Collections, sites: DataFrame, mode: str) -> None:
     if mode == "append":
         store.append(collections)
-    elif mode == "overwrite":
-        store.overwrite(collections, sites)
     else:
-        raise ValueError(f"The write mode must be one of {WRITE_MODES}, not {mode!r}.")
+        store.overwrite(collections, sites)
 
 
 def show_preview(title: str, rows: DataFrame) -> None:
@@ -48,13 +45,17 @@ def run_reports(
     mode: str = "append",
     preview: bool = False,
 ) -> None:
-    """Compute the reports for every site in the lines and store them."""
-    collections = build_reports(lines, reports, options)
+    """Compute the reports for every site in the lines, and store them once all have succeeded.
+
+    The mode 'append' keeps what earlier runs stored; 'overwrite' replaces it for the sites of this run.
+    """
+    if mode not in WRITE_MODES:
+        raise ValueError(f"The write mode must be one of {WRITE_MODES}, not {mode!r}.")
+    collections = compute_reports(lines, reports, options)
     if preview:
-        collections = {name: materialize(rows) for name, rows in collections.items()}
         for report in reports:
             show_preview(report.collection, collections[report.collection].orderBy(F.desc(report.display_order)))
-    save_reports(store, collections, sites_of(lines), mode)
+    _save(store, collections, sites_of(lines), mode)
 
 
 def stored_figures(store: ResultsStore, sites: DataFrame, reports: Sequence[Report] = ALL_REPORTS) -> DataFrame:
@@ -98,7 +99,7 @@ def report_rerun_modes(spark: SparkSession, data_dir: str, target: str | None =
     def store_twice(mode: str) -> DataFrame:
         store = FolderStore(spark, f"{target}/{mode}")
         for _ in range(2):
-            save_reports(store, {report.collection: rows}, sites_of(lines), mode)
+            _save(store, {report.collection: rows}, sites_of(lines), mode)
         return store.read(report.collection, report.schema).withColumn("write_mode", F.lit(mode))
 
     with cached(report.build(lines)) as rows:
