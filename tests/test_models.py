@@ -285,3 +285,13 @@ def test_the_forecast_does_not_see_the_week_it_forecasts(spark, data_dir):
     )
 
     assert_same_rows(with_future, without)
+
+
+def test_a_flood_of_resent_tickets_does_not_become_a_forecast(spark):
+    steady = [document(f"2024-03-{day:02}", items=[item("A", 5.0)]) for day in range(1, 32)]
+    flood = document("2024-02-20", items=[item("A", 1e6), item("B", 1e6, dept=("2", "Rare"))])
+
+    week = forecast.forecast_week(frame(spark, [*steady, flood]), date(2024, 4, 1)).toPandas()
+
+    assert week[week.DeptNum == "1"].forecast.mean() == pytest.approx(5, rel=0.3)
+    assert (week[week.DeptNum == "2"].forecast == 0).all()

@@ -7,7 +7,7 @@ weeks in which older days count less; how fast they fade is learned by forecasti
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import sum_or_zero
@@ -21,6 +21,8 @@ WEEK = 7
 BASELINE_DAYS = 4 * WEEK
 HISTORY_DAYS = 9 * WEEK
 HALF_LIVES = (14, 28, 56, 112)
+# Beyond this multiple of a series' median selling day lies a bulk order or a flood of resent tickets, not demand.
+SPIKE_FACTOR = 10
 
 _SERIES = ["site_id", "DeptNum"]
 
@@ -38,12 +40,21 @@ def daily_quantities(documents: DataFrame, first_day: date) -> DataFrame:
     )
 
 
+def with_demand(daily: DataFrame) -> DataFrame:
+    """Add `demand`, the quantity to learn from: without spikes, and 0 for a series that sold on only one day."""
+    quantity, series = F.col("quantity"), Window.partitionBy(*_SERIES)
+    past = F.when((F.col("offset") < 0) & (quantity > 0) & (quantity < float("inf")), quantity)
+    median = F.when(F.count(past).over(series) > 1, F.percentile_approx(past, 0.5).over(series))
+    limit = F.coalesce(SPIKE_FACTOR * median, F.lit(0.0))
+    return daily.withColumn("demand", F.greatest(-limit, F.least(quantity, limit)))
+
+
 class ChainCalendar:
     """The past days on which the chain traded, and how busy each weekday is compared with the mean day."""
 
     def __init__(self, daily: DataFrame):
         history = daily.where(F.col("offset").between(-HISTORY_DAYS, -1))
-        totals = dict(history.groupBy("offset").agg(F.sum(_known_quantity())).collect())
+        totals = dict(history.groupBy("offset").agg(F.sum("demand")).collect())
         self.days = sorted(totals)
         weekdays = np.array(self.days, dtype=int) % WEEK
         sold = np.array([max(totals[offset], 0.0) for offset in self.days])
@@ -59,18 +70,13 @@ class ChainCalendar:
         """Aggregate: a series' quantity on a mean day, judged from the days before the given offset."""
         exposure = sum(2 ** (day / half_life) * self.factors[day % WEEK] for day in self.days if day < before)
         offset = F.col("offset")
-        faded = F.when(offset.between(-HISTORY_DAYS, before - 1), F.pow(2.0, offset / half_life) * _known_quantity())
+        faded = F.when(offset.between(-HISTORY_DAYS, before - 1), F.pow(2.0, offset / half_life) * F.col("demand"))
         return F.greatest(F.try_divide(F.sum(faded), F.lit(float(exposure))), F.lit(0.0))
 
 
-def _known_quantity() -> Column:
-    """The day's quantity, with 0 in place of NaN and infinity, which would spread to every forecast."""
-    return F.when(F.abs("quantity") < float("inf"), F.col("quantity")).otherwise(0.0)
-
-
 def best_half_life(daily: DataFrame, calendar: ChainCalendar) -> int:
     """The half-life with the least squared error on the last known week, all candidates tried in one pass."""
-    last_week = sum_or_zero(F.when(F.col("offset").between(-WEEK, -1), calendar.factor() * _known_quantity()))
+    last_week = sum_or_zero(F.when(F.col("offset").between(-WEEK, -1), calendar.factor() * F.col("demand")))
     squared_factors = float(np.sum(calendar.factors**2))
     # The squared error expands to these terms plus the squared actuals, which are the same for all candidates.
     errors = {}
@@ -86,7 +92,7 @@ def forecast_week(documents: DataFrame, first_day: date) -> DataFrame:
 
     The forecast learns only from days before `first_day`.
     """
-    daily = materialize(daily_quantities(documents, first_day))
+    daily = materialize(with_demand(daily_quantities(documents, first_day)))
     calendar = ChainCalendar(daily)
     offset = F.col("offset")
 
