@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.builders import LOADED, document, frame, item, ticket
+from tests.support.builders import LOADED, document, frame, item, revision, ticket
 from tests.support.compare import assert_same_rows
 from tillroll import cli
 from tillroll.ingest.raw_feed import load_feed
@@ -15,6 +15,7 @@ from tillroll.schema import RAW_FEED
 from tillroll.sources.results import FolderStore
 from tillroll.sources.tables import read_observation_files
 from tillroll.streaming.daily import DailyTotals
+from tillroll.streaming.revised import RevisedTotals
 from tillroll.upkeep.revisions import DocumentTable
 from tillroll.upkeep.staging import stage_lines
 
@@ -130,6 +131,19 @@ def test_stream_catches_up_with_a_folder(spark, tmp_path, target):
     assert_same_rows(DailyTotals(spark, target).read().select("Date", "TxnCount"), [(DAY, 2)])
 
 
+def test_a_json_stream_of_revisions_is_typed_like_an_export(spark, tmp_path, target):
+    stored = [{"doc_id": doc_id, "site_id": "east", "trans": ticket()} for doc_id in (1, 2)]
+    changes = [revision(1, LOADED.isoformat(), ticket(total="2.50")), revision(2, LOADED.isoformat(), None)]
+    for name, records in {"documents": stored, "inbox": changes}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "lines.json").write_text("\n".join(map(json.dumps, records)))
+    inputs = ["--format", "json", "--documents", str(tmp_path / "documents")]
+
+    cli.main(["stream", "revised-totals", str(tmp_path / "inbox"), target, *inputs])
+
+    assert_same_rows(RevisedTotals(spark, target).read(), [("east", DAY, 1, 1, 2.5)])
+
+
 def test_run_passes_settings_and_writes_the_result(spark, data_dir, target):
     cli.main(["run", "demand_training_set", data_dir, "--set", "seed=3", "--output", target])
 

@@ -20,7 +20,7 @@ from tillroll.reports.resume import RunLog, resume_reports
 from tillroll.reports.run import PREVIEW_ROWS, WRITE_MODES, run_reports, show_preview
 from tillroll.reports.views import VIEWS, register_views
 from tillroll.runtime import build_session, materialize
-from tillroll.sources.documents import of_site, read_documents
+from tillroll.sources.documents import load_typed, of_site, read_documents
 from tillroll.sources.files import Folder
 from tillroll.sources.results import DatabaseStore, FolderStore
 from tillroll.sources.tables import read_observation_files
@@ -56,6 +56,8 @@ def _store_reports(arguments: argparse.Namespace) -> None:
 
     if arguments.date:
         daily = [report for report in reports if "Date" in report.scope]
+        if not daily:
+            raise SystemExit("--date applies only to reports that have a row per business date.")
         rebuild_date(_open_documents(spark, arguments), store, arguments.date, daily, options, arguments.site)
     elif arguments.resume:
         log = RunLog(spark, arguments.target, arguments.resume)
@@ -118,7 +120,8 @@ def _follow_stream(arguments: argparse.Namespace) -> None:
             raise SystemExit("--documents must name the documents that the revisions apply to.")
         job.open_books(read_documents(spark, arguments.documents, arguments.format))
 
-    stream = spark.readStream.load(arguments.source, arguments.format, job.input_schema, **dict(arguments.option))
+    reader = spark.readStream.options(**dict(arguments.option))
+    stream = load_typed(reader, arguments.source, arguments.format, job.input_schema)
     if arguments.every:
         job.start(stream, processingTime=arguments.every)
         spark.streams.awaitAnyTermination()

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -61,6 +62,8 @@ def checked_scalar(value: Column, target: DataType) -> Column:
             return F.regexp_extract(text, _WHOLE_DECIMAL, 1).try_cast(target)
         case DoubleType():
             return F.when(~kind.isin("STRING", "BOOLEAN") | text.rlike(PLAIN_DECIMAL), value.try_cast(target))
+        case BooleanType():
+            return F.when(kind == "BOOLEAN", value.try_cast(target))
         case TimestampNTZType():
             return F.when(kind == "STRING", text.try_cast(target))
     raise TypeError(f"JSON cannot be typed as {target.simpleString()}")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import salt_of
+
 
 def latest_event(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_id: str, horizon: int
@@ -16,7 +18,8 @@ def latest_event(
 
     Probes and events are never paired up. Both collapse to one row per key and time, and are walked in time
     order within periods as long as the horizon; each period starts with the last event of the one before.
-    A busy key thus puts at most `horizon` + 1 rows into one window.
+    A busy key thus puts at most `horizon` + 1 rows into one window, and its probes fetch their
+    answers through a salted join.
     """
     period = F.floor(F.col(time) / horizon)
     places = F.array(
@@ -27,19 +30,20 @@ def latest_event(
     offered = winners.join(probes.select(*keys).distinct(), list(keys), "left_semi").select(
         *keys, F.inline(places), F.struct(F.col(time).alias("time"), "id").alias("event")
     )
-    asked = probes.select(*keys, period.alias("period"), F.col(time).alias("slot"), F.lit(True).alias("asked"))
+    salted = probes.withColumn("salt", salt_of(*probes.columns))
+    asked = salted.select(*keys, period.alias("period"), F.col(time).alias("slot"), "salt")
     slots = (
         offered.unionByName(asked, allowMissingColumns=True)
         .groupBy(*keys, "period", "slot")
-        .agg(F.max("event").alias("event"), F.bool_or("asked").alias("asked"))
+        .agg(F.max("event").alias("event"), F.collect_set("salt").alias("salts"))
     )
     so_far = Window.partitionBy(*keys, "period").orderBy(F.asc_nulls_first("slot"))
     answers = (
         slots.withColumn("match", F.last("event", ignorenulls=True).over(so_far))
-        .where(F.col("asked") & (F.col("slot") - F.col("match.time") <= horizon))
-        .select(*keys, F.col("slot").alias(time), "match")
+        .where(F.col("slot") - F.col("match.time") <= horizon)
+        .select(*keys, F.col("slot").alias(time), F.explode("salts").alias("salt"), "match")
     )
-    return probes.join(answers, [*keys, time], "left")
+    return salted.join(answers, [*keys, time, "salt"], "left").drop("salt")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, tie: str, horizon: int) -> DataFrame:

@@ -1,10 +1,17 @@
-"""Joins on grouping keys, in which null is a value like any other."""
+"""Joins on grouping keys, in which null is a value like any other, and salt for keys with many rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SALT_BITS = 14
+
+
+def salt_of(*identity: str) -> Column:
+    """An extra join key that spreads a hot key's rows over some thousand values, the same way in every retry."""
+    return F.shiftright(F.hash(*identity), 32 - _SALT_BITS)
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, null matching null. The key columns are those of the left side."""

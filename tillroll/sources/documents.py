@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tillroll.functions.json_typing import conform, is_valid_json, outlined_value, parse_enclosed
 from tillroll.schema import DOCUMENTS
@@ -16,11 +18,17 @@ def read_documents(
     options: Mapping[str, str] | None = None,
     site: str | None = None,
 ) -> DataFrame:
-    """The documents under their declared schema, of one site or of all. 'json' means one document per line."""
-    reader = spark.read.options(**(options or {}))
+    """The documents under their declared schema, of one site or of all."""
+    return of_site(load_typed(spark.read.options(**(options or {})), path, source_format, DOCUMENTS), site)
+
+
+def load_typed(
+    reader: DataFrameReader | DataStreamReader, path: str | None, source_format: str, schema: StructType
+) -> DataFrame:
+    """A batch or a stream under a declared schema. 'json' means one document per line; a broken line is an error."""
     if source_format == "json":
-        return of_site(_typed_lines(reader.text(path)), site)
-    return of_site(reader.load(path, source_format, DOCUMENTS), site)
+        return _typed_lines(reader.text(path), schema)
+    return reader.load(path, source_format, schema)
 
 
 def of_site(documents: DataFrame, site: str | None) -> DataFrame:
@@ -36,14 +44,14 @@ def of_site(documents: DataFrame, site: str | None) -> DataFrame:
     return documents.where(own).withColumn("site_id", F.lit(site))
 
 
-def _typed_lines(lines: DataFrame) -> DataFrame:
+def _typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Spark's JSON reader would silently lose quoted numbers, and lists that are written as their only element."""
     line, parsed = F.col("value"), F.col("parsed")
     broken = F.raise_error(F.concat(F.lit("A line is not valid JSON in "), "file"))
-    outlined = F.when(is_valid_json(parsed, line), outlined_value(parsed, DOCUMENTS)).otherwise(broken)
+    outlined = F.when(is_valid_json(parsed, line), outlined_value(parsed, schema)).otherwise(broken)
     return (
         lines.where(F.trim(line) != "")
         .select(line, parse_enclosed(line).alias("parsed"), F.col("_metadata.file_path").alias("file"))
         .select(outlined.alias("document"))
-        .select(F.inline(F.array(conform(F.col("document"), DOCUMENTS))))
+        .select(F.inline(F.array(conform(F.col("document"), schema))))
     )

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import salt_of
 from tillroll.operators.lines import HEADER_FIELDS, tickets
 from tillroll.runtime import materialize, scratch_folder
 from tillroll.sources.tables import read_transactions
 
-# The copies of one ticket are spread over 2**bits join keys.
-_SALT_BITS = 14
-
 
 def drop_resends(documents: DataFrame) -> DataFrame:
     """The latest copy of each ticket, with `n_copies`, `first_loaded` and whether the copies `differs`.
@@ -21,7 +19,7 @@ def drop_resends(documents: DataFrame) -> DataFrame:
     """
     date_text, number = (F.col(HEADER_FIELDS[name]) for name in ("date_text", "TxnNum"))
     ticket = ["site_id", date_text, number, F.when(date_text.isNull() | number.isNull(), F.col("doc_id"))]
-    keys = {"ticket_hash": F.xxhash64(*ticket), "salt": F.shiftright(F.hash("doc_id"), 32 - _SALT_BITS)}
+    keys = {"ticket_hash": F.xxhash64(*ticket), "salt": salt_of("doc_id")}
     keyed = documents.select("doc_id", "site_id", "loaded_at", "trans").withColumns(keys)
     repeated = materialize(
         keyed.groupBy("ticket_hash")
