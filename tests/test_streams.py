@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut up, and wherever they are stopped."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.builders import document, frame, item, pay, revision, revisions_frame, ticket
 from tests.support.compare import assert_same_rows
 from tillroll.schema import RAW_FEED
-from tillroll.sources.period_table import PeriodTable
+from tillroll.sources.change_table import ChangeTable
 from tillroll.streaming.daily import DailyTotals, PaymentReports, TopProducts
 from tillroll.streaming.feed import FuelFromFeed
 from tillroll.streaming.revised import RevisedTotals
@@ -26,6 +27,13 @@ def _sold(minute: float, loaded_at_minute: float, **fields) -> dict:
     return document(f"{_minutes(minute).isoformat()}Z", loaded=_minutes(loaded_at_minute), **fields)
 
 
+def _spoil(files) -> None:
+    """Overwrite files of the test's own target with made-up junk, so that reading them fails."""
+    assert (files := list(files))
+    for file in files:
+        file.write_bytes(b"junk" * 10)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path, target):
     """Adds rows, if any, to an inbox and lets a new instance of a job catch up with it."""
@@ -43,7 +51,7 @@ def deliver(spark, tmp_path, target):
 @pytest.fixture
 def deliver_with_crash(deliver, monkeypatch):
     """Like `deliver`, but the job dies right after storing the batch, so that Spark runs the batch again."""
-    commit = PeriodTable._commit
+    commit = ChangeTable._commit
 
     def commit_and_die(*arguments, **keywords):
         commit(*arguments, **keywords)
@@ -51,7 +59,7 @@ def deliver_with_crash(deliver, monkeypatch):
 
     def deliver_with_crash(job_type, rows):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
-            patch.setattr(PeriodTable, "_commit", commit_and_die)
+            patch.setattr(ChangeTable, "_commit", commit_and_die)
             deliver(job_type, rows)
         return deliver(job_type)
 
@@ -78,7 +86,7 @@ def test_a_backfill_counts_every_row_once_and_is_not_repeated(spark, target, del
 
 
 def test_payment_reports_agree_after_a_stop_between_their_writes(spark, deliver, monkeypatch):
-    commit = PeriodTable._commit
+    commit = ChangeTable._commit
 
     def commit_all_but_one(table, *arguments, **keywords):
         if table.path.endswith("salesByCardType"):
@@ -86,7 +94,7 @@ def test_payment_reports_agree_after_a_stop_between_their_writes(spark, deliver,
         commit(table, *arguments, **keywords)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost between"):
-        patch.setattr(PeriodTable, "_commit", commit_all_but_one)
+        patch.setattr(ChangeTable, "_commit", commit_all_but_one)
         deliver(PaymentReports, frame(spark, [document(pays=[pay("DEBIT", "card"), pay("Change")])]))
 
     assert_same_rows(deliver(PaymentReports).read().select("label", "Count"), [("DEBIT", 1), ("VISA", 1), ("chip", 1)])
@@ -130,6 +138,48 @@ def test_revisions_hold_by_their_time_and_not_their_arrival(spark, target, deliv
     assert_same_rows(job.read(), [("east", "2024-05-05", 1, 1, 7.0), ("east", DAY, 2, 1, 0.3)])
 
 
+def test_a_late_ticket_writes_only_its_own_site_day(spark, target, deliver):
+    deliver(TopProducts, frame(spark, [document(site=site, items=[item("A"), item("B")]) for site in ("east", "west")]))
+    before = set(Path(target).rglob("*.parquet"))
+
+    job = deliver(TopProducts, frame(spark, [document(items=[item("B")])]))
+
+    written = spark.read.schema("site_id string").parquet(*map(str, set(Path(target).rglob("*.parquet")) - before))
+    assert_same_rows(written, 3 * [("east",)])
+    assert_same_rows(job.read().where("place = 1").select("site_id", "UPCNum"), [("east", "B"), ("west", "A")])
+
+
+def test_a_batch_of_messages_reads_only_the_ids_of_its_own_day(spark, target, deliver):
+    def messages(*days):
+        rows = [{"msg_id": day, "site_id": "east", "received_at": NOON + timedelta(day), "body": "{}"} for day in days]
+        return frame(spark, rows, RAW_FEED)
+
+    deliver(FuelFromFeed, messages(*range(5)))
+    _spoil(sorted(Path(target, "counted").rglob("*.parquet"))[1:])
+
+    assert deliver(FuelFromFeed, messages(0)).quarantine().count() == 5
+
+
+def test_a_batch_of_revisions_reads_only_the_blocks_that_it_names(spark, target, deliver):
+    stored = frame(spark, [document(doc_id=doc_id) for doc_id in range(50)])
+    RevisedTotals(spark, target).open_books(stored, block_documents=10)
+    _spoil(Path(target, "ledger").glob("*/part=[123]/*.parquet"))
+
+    job = deliver(RevisedTotals, revisions_frame(spark, [revision(doc_id, NOON, None) for doc_id in (0, 49)]))
+
+    assert_same_rows(job.read(), [("east", DAY, 48, 48, 48.0)])
+
+
+def test_enormous_totals_are_counted_and_taken_back_exactly(spark, target, deliver):
+    job = RevisedTotals(spark, target)
+    job.open_books(frame(spark, [document(doc_id=at, total=total) for at, total in enumerate([2.0, 1e20, 1e300])]))
+
+    deliver(RevisedTotals, revisions_frame(spark, [revision(2, NOON, None)]))
+    assert job.read().first().Takings == 1e20
+    deliver(RevisedTotals, revisions_frame(spark, [revision(1, NOON, None)]))
+    assert job.read().first().Takings == 2.0
+
+
 def test_windows_take_tickets_up_to_a_day_late_despite_a_clock_that_runs_ahead(spark, deliver):
     day = 24 * 60
     deliver(WaitWindows, frame(spark, [_sold(0, 1), _sold(day, day, site="west"), _sold(9 * day, day, site="west")]))

@@ -25,6 +25,10 @@ class Folder:
         """Whether anything in the folder matches the glob pattern."""
         return bool(self._files.globStatus(self._child(pattern)))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match the glob pattern."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or ()]
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry of the folder a name that is not taken yet."""
         if not self._files.rename(self._child(name), self._child(new_name)):

@@ -1,17 +1,19 @@
 """Writing and reading tables that are divided into folders."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import quote_plus
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.functions.dates import calendar_day, monday_of
+from tillroll.functions.dates import calendar_day
 from tillroll.runtime import session_defaults, small_table
 from tillroll.schema import as_struct
 
 UNDATED = "undated"
+DAY_SLOTS = 1024
 
 # Creating a file costs more than filling a small one, so even little data should use every core.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
@@ -22,9 +24,9 @@ def day_folder(day: Column) -> Column:
     return F.coalesce(day.cast("date").cast("string"), F.lit(UNDATED))
 
 
-def week_folder(day: Column) -> Column:
-    """The folder of the day's Monday, for tables that hold too little for a file per day."""
-    return day_folder(monday_of(day.cast("date")))
+def day_slot(day: Column) -> Column:
+    """A folder number that a day shares only with days years apart, so that stray dates cannot add ever more."""
+    return F.coalesce(F.pmod(F.unix_date(day.cast("date")), F.lit(DAY_SLOTS)), F.lit(DAY_SLOTS))
 
 
 def business_day_folder() -> Column:
@@ -32,16 +34,18 @@ def business_day_folder() -> Column:
     return day_folder(calendar_day(F.col("Date")))
 
 
-def business_week_folder() -> Column:
-    """The folder of the week of a row's `Date`."""
-    return week_folder(calendar_day(F.col("Date")))
-
-
 def site_folder() -> Column:
     """The row's site in a spelling that is safe in a path on every file system."""
     return F.url_encode("site_id")
 
 
+def site_pattern(site: str | None) -> str:
+    """A glob pattern for the `site_folder` of a site, as Spark spells it in a path, or for that of any site."""
+    if site is None:
+        return "*"
+    return quote_plus(site, safe="*").replace("~", "%7E").replace("%", "%25").replace("*", "%2A")
+
+
 def any_of(names: Iterable[str]) -> str:
     """A glob pattern that matches each of the plain names."""
     return "{" + ",".join(names) + "}"
@@ -54,17 +58,21 @@ def write_folders(
     mode: str = "errorifexists",
     file_format: str = "parquet",
     shuffle: bool = True,
+    order: Sequence[str] = (),
 ) -> None:
     """Write rows into nested folders, as few files per small folder and many per large one.
 
     Besides Spark's save modes there is 'replace_folders', which overwrites just the folders that get rows.
-    Turn `shuffle` off if each task holds rows for only a few folders anyway.
+    Turn `shuffle` off if each task holds rows for only a few folders anyway. Each file is sorted by `order`.
     """
     addressed = rows.withColumns(dict(folders))
+    if shuffle:
+        addressed = addressed.hint("rebalance", *folders)
+    if order:
+        addressed = addressed.sortWithinPartitions(*folders, *order)
     with session_defaults(rows.sparkSession, _SPREAD_SMALL_WRITES):
         (
-            (addressed.hint("rebalance", *folders) if shuffle else addressed)
-            .write.partitionBy(*folders)
+            addressed.write.partitionBy(*folders)
             .mode("overwrite" if mode == "replace_folders" else mode)
             .option("partitionOverwriteMode", "dynamic" if mode == "replace_folders" else "static")
             .save(path, file_format)

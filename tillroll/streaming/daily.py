@@ -1,7 +1,7 @@
 """Daily reports that follow the stream of documents.
 
 Every document counts, however late it comes, so no watermark could ever free state held in Spark. These jobs
-hold none: their sums live in the stored tables, to which each batch is added exactly once.
+hold none: their sums live in the stored tables, to which each batch appends its own sums exactly once.
 """
 
 from functools import reduce
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillroll.functions.dates import calendar_day
 from tillroll.operators.lines import LineTables
 from tillroll.operators.ranking import first_places
 from tillroll.plans import summaries
@@ -17,8 +18,8 @@ from tillroll.plans.catalog import PAYMENT_REPORTS, PRODUCT, Report
 from tillroll.plans.options import CORRECTED, ESTABLISHED
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import cached, in_parallel
-from tillroll.sources.partitions import business_day_folder, business_week_folder
-from tillroll.sources.period_table import PeriodTable
+from tillroll.sources.change_table import ChangeTable, latest_by
+from tillroll.sources.partitions import day_slot
 from tillroll.sources.tables import read_transactions
 from tillroll.streaming.job import StreamJob, documents_with
 from tillroll.upkeep.refresh import add_up_days, contributions, daily_table
@@ -36,10 +37,9 @@ class DailyTotals(StreamJob):
         return self._table().read().select(*SITE_DAY, "TxnCount", "AvgAmount", "AvgWaitTime", "last_loaded")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(add_up_days(batch)) as changes:
-            self._table().accumulate(changes, add_up_days, batch_id)
+        self._table().append(add_up_days(batch), batch_id).tidy()
 
-    def _table(self) -> PeriodTable:
+    def _table(self) -> ChangeTable:
         return daily_table(self.spark, f"{self.target}/dailyTotals")
 
 
@@ -62,22 +62,21 @@ class PaymentReports(StreamJob):
 
     def _store(self, documents: DataFrame, batch_id: int) -> None:
         def store(report: Report) -> None:
-            self._table(report).accumulate(counts, report.from_summary, batch_id)
+            self._table(report).append(report.from_summary(counts), batch_id).tidy()
 
         labels = [report.by[0] for report in PAYMENT_REPORTS]
         with cached(summaries.payment_counts(LineTables.of(documents), labels, ESTABLISHED)) as counts:
             in_parallel(self.spark, store, PAYMENT_REPORTS)
 
-    def _table(self, report: Report) -> PeriodTable:
-        path = f"{self.target}/{report.collection}"
-        return PeriodTable(self.spark, path, report.schema, [*SITE_DAY, *report.by], business_week_folder())
+    def _table(self, report: Report) -> ChangeTable:
+        return ChangeTable(self.spark, f"{self.target}/{report.collection}", report.schema, report.from_summary)
 
 
 class TopProducts(StreamJob):
     """Each site day's ten best selling products, without refunds and voids.
 
-    A late ticket can lift any product, so the sums of all products are kept, in a table by day. A batch
-    adds to them exactly once and then ranks anew only the site days that it touched.
+    A late ticket can lift any product, so the sums of all products are kept, in a table by day. A batch appends
+    its own sums exactly once, and then adds up and ranks anew only the site days that it touched.
     """
 
     input_schema = documents_with("date_text", "tranType", "line_type", "UPCNum", "UPCDesc", "Qty")
@@ -89,26 +88,25 @@ class TopProducts(StreamJob):
         return self._ranking().read()
 
     def _store(self, documents: DataFrame, batch_id: int) -> None:
-        sums = self._sums()
-
-        def add_up(parts: DataFrame) -> DataFrame:
-            return parts.groupBy(sums.keys).agg(F.sum("Count").alias("Count"))
-
         with cached(summaries.product_quantities(LineTables.of(documents), PRODUCT, CORRECTED)) as sold:
-            days = sums.accumulate(sold, add_up, batch_id)
-            touched = sums.read(days).join(sold.select(*SITE_DAY).distinct(), list(SITE_DAY), "left_semi")
-            with cached(first_places(touched, SITE_DAY, [F.desc_nulls_last("Count"), *PRODUCT])) as leaders:
-                self._ranking().upsert(leaders, replacing=SITE_DAY)
+            sums = self._sums().append(sold, batch_id)
+            touched = sums.changes(near=sold).join(sold.select(*SITE_DAY).distinct(), list(SITE_DAY), "left_semi")
+            leaders = first_places(_add_up_products(touched), SITE_DAY, [F.desc_nulls_last("Count"), *PRODUCT])
+            self._ranking().append(leaders, batch_id).tidy()
+        sums.tidy()
 
-    def _sums(self) -> PeriodTable:
+    def _sums(self) -> ChangeTable:
         schema = "site_id string, Date string, UPCNum string, UPCDesc string, Count double"
-        keys = [*SITE_DAY, *PRODUCT]
-        return PeriodTable(self.spark, f"{self.target}/productSums", schema, keys, business_day_folder())
+        day = day_slot(calendar_day(F.col("Date")))
+        return ChangeTable(self.spark, f"{self.target}/productSums", schema, _add_up_products, day)
 
-    def _ranking(self) -> PeriodTable:
+    def _ranking(self) -> ChangeTable:
         schema = "site_id string, Date string, place int, UPCNum string, UPCDesc string, Count double"
-        keys = [*SITE_DAY, "place"]
-        return PeriodTable(self.spark, f"{self.target}/topProducts", schema, keys, business_week_folder())
+        return ChangeTable(self.spark, f"{self.target}/topProducts", schema, latest_by(*SITE_DAY))
+
+
+def _add_up_products(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SITE_DAY, *PRODUCT).agg(F.sum("Count").alias("Count"))
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -5,30 +5,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.json_typing import JSON_SETTINGS
-from tillroll.ingest.raw_feed import as_documents, destination, distinct_messages, type_messages, typed_schema
+from tillroll.ingest.raw_feed import LOADED, as_documents, distinct_messages, type_messages
 from tillroll.operators.lines import LineTables
 from tillroll.plans.catalog import REPORTS
 from tillroll.plans.options import ESTABLISHED
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import cached
 from tillroll.schema import RAW_FEED
-from tillroll.sources.partitions import any_of, business_week_folder, read_if_any, week_folder, write_folders
-from tillroll.sources.period_table import PeriodTable
+from tillroll.sources.change_table import ChangeTable
+from tillroll.sources.partitions import day_slot
 from tillroll.sources.tables import read_raw_feed
 from tillroll.streaming.job import StreamJob, documents_with
 
 _REPORT = REPORTS["salesByFuelProduct"]
 _KEYS = [*SITE_DAY, *_REPORT.by]
 _FUEL_TICKET = documents_with("date_text", "line_type", "LineTot", "FuelProductDesc", "Volume")["trans"].dataType
-_MESSAGES = typed_schema(_FUEL_TICKET).add("batch", "long")
+_QUARANTINE = "msg_id bigint, site_id string, received_at timestamp_ntz, body string, status string"
 
 
 class FuelFromFeed(StreamJob):
     """Fuel amount and volume per site day and product, with unusable messages set aside.
 
-    A copy of a message may come at any time, but it carries the time of the first receipt. Messages are
-    therefore kept by that week, and a batch is checked against just the weeks it names. Unlike deduplication in
-    Spark's state, this needs no state that grows forever, and it thins out a flood of copies before the shuffle.
+    A copy of a message may come at any time, but it carries the time of the first receipt. The ids of counted
+    messages are therefore kept by day, sorted by that time, and a batch looks only at the times it names. Unlike
+    deduplication in Spark's state, this needs no state that grows forever, and it thins out a flood of copies before
+    the shuffle.
     """
 
     input_schema = RAW_FEED
@@ -43,27 +44,30 @@ class FuelFromFeed(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The messages that held no ticket, once each, with their status and body."""
-        return self._messages(table="quarantine").drop("trans")
+        return self._quarantine().read()
 
     def _store(self, delivered: DataFrame, batch_id: int) -> None:
-        week = week_folder(F.col("received_at"))
-        weeks = any_of(delivered.agg(F.collect_set(week)).first()[0])
-        # Reading only earlier batches gives a batch that is run again the same view as the first time.
-        known = self._messages(weeks).where(F.col("batch") < batch_id)
-        new = type_messages(distinct_messages(delivered).join(known, "msg_id", "left_anti"), _FUEL_TICKET)
-        folders = {"week": week, "batch": F.lit(batch_id), "table": destination()}
-        write_folders(new, f"{self.target}/messages", folders, "replace_folders")
-
-        documents = as_documents(self._messages(weeks, batch_id, "documents"))
-        with cached(_REPORT.summary(LineTables.of(documents), _REPORT.by, ESTABLISHED)) as sold:
-            self._table().accumulate(sold, _add_up, batch_id)
-
-    def _messages(self, week: str = "*", batch: int | str = "*", table: str = "*") -> DataFrame:
-        return read_if_any(self.spark, f"{self.target}/messages", f"week={week}/batch={batch}/table={table}", _MESSAGES)
-
-    def _table(self) -> PeriodTable:
-        path = f"{self.target}/{_REPORT.collection}"
-        return PeriodTable(self.spark, path, _REPORT.schema, _KEYS, business_week_folder())
+        counted = self._counted()
+        with cached(distinct_messages(delivered)) as messages:
+            span = messages.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
+            in_span = F.col("received_at").between(*(F.lit(time).cast("timestamp_ntz") for time in span))
+            known = counted.changes(near=messages).where(in_span).join(messages.select("msg_id"), "msg_id", "left_semi")
+            with cached(type_messages(messages.join(known, "msg_id", "left_anti"), _FUEL_TICKET)) as new:
+                sold = _REPORT.summary(LineTables.of(as_documents(new)), _REPORT.by, ESTABLISHED)
+                self._table().append(sold, batch_id).tidy()
+                self._quarantine().append(new.where(F.col("status") != LOADED), batch_id).tidy()
+                # The ids go last, so a batch that is run again after a failure finds the same messages new.
+                counted.append(new, batch_id).tidy()
+
+    def _counted(self) -> ChangeTable:
+        schema, day = "msg_id bigint, received_at timestamp_ntz", day_slot(F.col("received_at"))
+        return ChangeTable(self.spark, f"{self.target}/counted", schema, part=day, order=["received_at"])
+
+    def _quarantine(self) -> ChangeTable:
+        return ChangeTable(self.spark, f"{self.target}/quarantine", _QUARANTINE)
+
+    def _table(self) -> ChangeTable:
+        return ChangeTable(self.spark, f"{self.target}/{_REPORT.collection}", _REPORT.schema, _add_up)
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

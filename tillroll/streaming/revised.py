@@ -4,73 +4,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.functions.amounts import to_cents
+from tillroll.functions.amounts import sum_or_zero, to_cents
 from tillroll.operators.lines import headers
 from tillroll.plans.summaries import SITE_DAY
-from tillroll.runtime import cached
-from tillroll.sources.partitions import business_week_folder
-from tillroll.sources.period_table import PeriodTable
+from tillroll.runtime import cached, materialize
+from tillroll.sources.change_table import ChangeTable
+from tillroll.sources.files import Folder
 from tillroll.sources.tables import read_revisions, read_transactions
 from tillroll.streaming.job import StreamJob, revisions_with
 from tillroll.upkeep.revisions import latest_versions, unrevised, version
 
+BLOCK_DOCUMENTS = 10_000_000
+
 _OPENING_BATCH = -1
+_BLOCK_FOLDERS = 1 << 17
+_LAYOUT_NOTE = "_ledger.json"
 _FIGURES = ("n_docs", "TxnCount", "takings")
-_TOTALS = "site_id string, Date string, n_docs bigint, TxnCount bigint, takings decimal(38, 8)"
+_TOTALS = "site_id string, Date string, outsized double, n_docs bigint, TxnCount bigint, takings decimal(38, 8)"
 _LEDGER = (
     "doc_id bigint, revised_at timestamp_ntz, revision_id bigint, site_id string, Date string, "
-    "n_docs bigint, TxnCount bigint, takings double, batch bigint"
+    "n_docs bigint, TxnCount bigint, takings double"
 )
 
 
 class RevisedTotals(StreamJob):
     """Documents, typed tickets and takings per site day, following a stream of revisions.
 
-    A narrow ledger records what each version of a document adds to its site day. When a newer version
-    comes, the old entry is taken back and the new one added, so only the touched days are rewritten.
-    Takings are added up as decimals, in which taking back leaves no residue.
+    A narrow ledger, in sorted blocks of `doc_id`, records what each version of a document adds to its site day. A
+    batch reads the blocks that it names, takes the old entries back and appends the difference to the totals.
+
+    Takings are added up as decimals, in which taking back leaves no residue. A total too large for a decimal is
+    kept as a row of its own, `outsized`, with the number of documents that have it.
     """
 
     input_schema = revisions_with("date_text", "tranType", "Total")
     arrival_time = "revised_at"
 
-    def open_books(self, documents: DataFrame) -> None:
-        """Count the documents that exist before the first revision. Does nothing if that has been done."""
-        totals = self._totals()
-        if not totals.exists:
-            self._record(_entries(unrevised(documents)), _OPENING_BATCH)
-            with cached(_add_up(_signed(self._ledger(before=0), 1))) as opening:
-                totals.create(opening, mark=_OPENING_BATCH)
+    def open_books(self, documents: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> None:
+        """Count the documents that exist before the first revision. Does nothing if that has been done.
+
+        A block spans as many ids as hold about `block_documents` of these documents.
+        """
+        if self._totals().exists:
+            return
+        entries = materialize(_entries(unrevised(documents)))
+        count, middle = entries.agg(F.count("*"), F.percentile_approx("doc_id", [0.25, 0.75])).first()
+        spacing = max(2 * (middle[1] - middle[0]) // count, 1) if count else 1
+        Folder(self.spark, self.target).write_note(_LAYOUT_NOTE, {"block_ids": min(spacing * block_documents, 2**62)})
+        self._ledger().replace(entries, _OPENING_BATCH)
+        self._totals().replace(_add_up(_signed(entries, 1)), _OPENING_BATCH)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"revisions": _entries(stream).writeStream.foreachBatch(self._apply)}
 
     def read(self) -> DataFrame:
-        takings = to_cents("takings").cast("double").alias("Takings")
-        return self._totals().read().select(*SITE_DAY, "n_docs", "TxnCount", takings)
+        takings = to_cents(F.sum("takings")).cast("double") + sum_or_zero(F.col("outsized") * F.col("n_docs"))
+        counts = (F.sum(name).alias(name) for name in ("n_docs", "TxnCount"))
+        return self._totals().read().groupBy(*SITE_DAY).agg(*counts, takings.alias("Takings"))
 
     def _apply(self, entries: DataFrame, batch_id: int) -> None:
+        ledger = self._ledger()
         with cached(latest_versions(entries)) as offered:
             lowest, highest = offered.agg(F.min("doc_id"), F.max("doc_id")).first()
-            # Reading only earlier batches gives a batch that is run again the same view as the first time.
-            ledger = self._ledger(before=batch_id).where(F.col("doc_id").between(lowest, highest))
-            counted = latest_versions(ledger.join(offered, "doc_id", "left_semi")).select(
+            nearby = ledger.changes(near=offered).where(F.col("doc_id").between(lowest, highest))
+            counted = latest_versions(nearby.join(offered, "doc_id", "left_semi")).select(
                 "doc_id", version().alias("counted_version"), F.struct(*SITE_DAY, *_FIGURES).alias("counted")
             )
             is_newer = F.isnull("counted_version") | (version() > F.col("counted_version"))
             with cached(offered.join(counted, "doc_id", "left").where(is_newer)) as accepted:
-                self._record(accepted.select(*entries.columns), batch_id)
                 taken_back = _signed(accepted.where("counted IS NOT NULL").select("counted.*"), -1)
-                self._totals().accumulate(_signed(accepted, 1).union(taken_back), _add_up, batch_id, shrinks=True)
-
-    def _record(self, entries: DataFrame, batch_id: int) -> None:
-        entries.write.mode("overwrite").parquet(f"{self.target}/ledger/batch={batch_id}")
+                self._totals().append(_add_up(_signed(accepted, 1).union(taken_back)), batch_id).tidy()
+                # The ledger goes last, so a batch that is run again after a failure accepts the same revisions.
+                ledger.append(accepted, batch_id).tidy()
 
-    def _ledger(self, before: int) -> DataFrame:
-        return self.spark.read.schema(_LEDGER).parquet(f"{self.target}/ledger").where(F.col("batch") < before)
+    def _ledger(self) -> ChangeTable:
+        block_ids = Folder(self.spark, self.target).read_note(_LAYOUT_NOTE).get("block_ids", BLOCK_DOCUMENTS)
+        block = F.expr(f"pmod(doc_id DIV {block_ids}, {_BLOCK_FOLDERS})")
+        return ChangeTable(self.spark, f"{self.target}/ledger", _LEDGER, latest_versions, block, ["doc_id"])
 
-    def _totals(self) -> PeriodTable:
-        return PeriodTable(self.spark, f"{self.target}/dailyTotals", _TOTALS, SITE_DAY, business_week_folder())
+    def _totals(self) -> ChangeTable:
+        return ChangeTable(self.spark, f"{self.target}/dailyTotals", _TOTALS, _add_up)
 
 
 def _entries(versions: DataFrame) -> DataFrame:
@@ -87,16 +100,18 @@ def _entries(versions: DataFrame) -> DataFrame:
 
 
 def _signed(entries: DataFrame, sign: int) -> DataFrame:
-    return entries.selectExpr(
+    return entries.withColumn("exact", F.col("takings").try_cast("decimal(28, 8)")).selectExpr(
         *SITE_DAY,
+        "CASE WHEN exact IS NULL THEN takings END AS outsized",
         f"{sign} * n_docs AS n_docs",
         f"{sign} * TxnCount AS TxnCount",
-        f"coalesce(try_cast({sign} * takings AS decimal(28, 8)), 0) AS takings",
+        f"{sign} * coalesce(exact, 0) AS takings",
     )
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*SITE_DAY).agg(*(F.sum(name).alias(name) for name in _FIGURES)).where("n_docs > 0")
+    sums = parts.groupBy(*SITE_DAY, "outsized").agg(*(F.sum(name).alias(name) for name in _FIGURES))
+    return sums.where(" OR ".join(f"{name} != 0" for name in _FIGURES))
 
 
 def stream_revised_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

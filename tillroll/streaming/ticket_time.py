@@ -13,10 +13,9 @@ from tillroll.functions.amounts import to_cents
 from tillroll.functions.dates import instant, utc_clock
 from tillroll.operators.lines import customer, headers, tickets
 from tillroll.operators.timing import with_time
-from tillroll.runtime import cached, small_table
+from tillroll.runtime import small_table
+from tillroll.sources.change_table import ChangeTable, latest_by
 from tillroll.sources.files import Folder
-from tillroll.sources.partitions import week_folder
-from tillroll.sources.period_table import PeriodTable
 from tillroll.sources.tables import read_transactions
 from tillroll.streaming.job import StreamJob, documents_with
 
@@ -98,13 +97,12 @@ class WaitWindows(StreamJob):
         return self.spark.read.parquet(f"{self.target}/setAside")
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            self._table().upsert(changed)
+        # Without a mark a repeated batch is written again, which does no harm and lets Spark commit its state.
+        self._table().append(changed).tidy()
 
-    def _table(self) -> PeriodTable:
+    def _table(self) -> ChangeTable:
         schema = "site_id string, window_start timestamp_ntz, n_docs bigint, avg_wait double, max_wait double"
-        keys = ["site_id", "window_start"]
-        return PeriodTable(self.spark, f"{self.target}/waitWindows", schema, keys, week_folder(F.col("window_start")))
+        return ChangeTable(self.spark, f"{self.target}/waitWindows", schema, latest_by("site_id", "window_start"))
 
 
 class CardVisits(StreamJob):

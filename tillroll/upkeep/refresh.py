@@ -7,8 +7,7 @@ from tillroll.functions.amounts import mean_of
 from tillroll.operators.lines import headers
 from tillroll.plans.summaries import SITE_DAY
 from tillroll.runtime import cached, scratch_folder
-from tillroll.sources.partitions import business_week_folder
-from tillroll.sources.period_table import PeriodTable
+from tillroll.sources.change_table import ChangeTable
 from tillroll.sources.tables import read_transactions
 
 _SUMS = ("TxnCount", "amount_sum", "amount_count", "wait_sum", "wait_count")
@@ -19,9 +18,9 @@ _DAILY = (
 )
 
 
-def daily_table(spark: SparkSession, path: str) -> PeriodTable:
+def daily_table(spark: SparkSession, path: str) -> ChangeTable:
     """Stored daily figures. Rows keep the sums and counts behind their averages, so they can be added to."""
-    return PeriodTable(spark, path, _DAILY, SITE_DAY, business_week_folder())
+    return ChangeTable(spark, path, _DAILY, add_up_days)
 
 
 def contributions(documents: DataFrame) -> DataFrame:
@@ -53,11 +52,11 @@ def add_up_days(parts: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily(documents: DataFrame, table: PeriodTable, loaded_before: str | None = None) -> None:
+def refresh_daily(documents: DataFrame, table: ChangeTable, loaded_before: str | None = None) -> None:
     """Add the documents loaded since the last refresh to the site days they belong to, however old those are.
 
-    The table's mark is the latest `loaded_at` that it has taken in. While the source is still being loaded,
-    pass as `loaded_before` a time up to which it is known to be complete.
+    One row is written for each such site day. The table's mark is the latest `loaded_at` that it has taken in. While
+    the source is still being loaded, pass as `loaded_before` a time up to which it is known to be complete.
     """
     loaded_at = F.col("loaded_at")
     if table.mark is not None:
@@ -67,7 +66,7 @@ def refresh_daily(documents: DataFrame, table: PeriodTable, loaded_before: str |
     with cached(add_up_days(contributions(documents))) as changes:
         newest = changes.agg(F.max("last_loaded").cast("string")).first()[0]
         if newest is not None:
-            table.accumulate(changes, add_up_days, mark=newest)
+            table.append(changes, mark=newest).tidy()
 
 
 def late_documents_refresh(

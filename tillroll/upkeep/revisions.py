@@ -6,13 +6,12 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.lines import item_count, tickets
 from tillroll.operators.ranking import first_places
-from tillroll.runtime import materialize, scratch_folder
+from tillroll.runtime import cached, scratch_folder
 from tillroll.schema import DOCUMENTS, REVISIONS
-from tillroll.sources.partitions import day_folder
-from tillroll.sources.period_table import PeriodTable
+from tillroll.sources.change_table import ChangeTable
 from tillroll.sources.tables import read_revisions, read_transactions
 
-# Up to this many changed documents, their 8-byte ids are broadcast and no stored document is shuffled.
+# Up to this many pending revisions, their ids and versions are broadcast and a reader shuffles no stored document.
 BROADCAST_IDS = 2_000_000
 
 _REVISION = [REVISIONS[name] for name in ("revised_at", "revision_id", "is_deleted")]
@@ -37,40 +36,69 @@ def unrevised(documents: DataFrame) -> DataFrame:
     )
 
 
+def ids_to_join(stored: DataFrame) -> DataFrame:
+    """The `doc_id` column of stored rows, to be broadcast if they are few, so that documents need not be shuffled."""
+    ids = stored.select("doc_id")
+    return F.broadcast(ids) if stored.count() <= BROADCAST_IDS else ids
+
+
 class DocumentTable:
-    """The current version of every document, stored by the day on which it was first loaded.
+    """The current version of every document: a base, and beside it the revisions that have been merged since.
 
-    That day never changes, so a merge rewrites only the days of the documents it revises. A deleted
-    document leaves a marker behind, which keeps an older save that arrives late from bringing it back.
+    A merge neither reads nor rewrites the base. Readers resolve the two, and `compact` folds them into a new base.
+    A deleted document leaves a marker behind, which keeps an older save that arrives late from bringing it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = PeriodTable(spark, path, _STORED, ["doc_id"], day_folder(F.col("loaded_at")))
+    def __init__(self, spark: SparkSession, path: str, broadcast_ids: int = BROADCAST_IDS):
+        # Opened in this order, a reader that races with a compaction sees a revision twice rather than never.
+        self._pending = ChangeTable(spark, f"{path}/revisions", REVISIONS, latest_versions)
+        self._base = ChangeTable(spark, f"{path}/base", _STORED)
+        self._broadcast_ids = broadcast_ids
 
     @property
     def exists(self) -> bool:
-        return self._table.exists
+        return self._base.exists
 
     def create(self, documents: DataFrame) -> None:
         """Start the table from unrevised documents."""
-        self._table.create(unrevised(documents).withColumn("is_inserted", F.lit(False)))
-
-    def merge(self, revisions: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> None:
-        """Apply each document's newest revision if it is newer than the stored version. Safe to repeat."""
-        stored = self._table.read().select("doc_id", "loaded_at", "is_inserted", version().alias("stored"))
-        changes = materialize(
-            latest_versions(revisions)
-            .join(stored, "doc_id", "left")
-            .where(F.isnull("stored") | (version() > F.col("stored")))
-            .withColumn("loaded_at", F.coalesce("loaded_at", "revised_at"))
-            .fillna({"is_inserted": True})
-            .drop("stored")
-        )
-        self._table.upsert(changes, few=changes.count() <= broadcast_ids)
+        if self.exists:
+            raise FileExistsError(f"There is a table in {self._base.path} already.")
+        self._base.replace(unrevised(documents).withColumn("is_inserted", F.lit(False)))
+
+    def merge(self, revisions: DataFrame) -> None:
+        """Store each document's newest revision, unless one as new is pending. Safe to repeat."""
+        pending = self._pending.changes().select(F.col("doc_id").alias("known_id"), version().alias("known"))
+        outdated = (F.col("doc_id") == F.col("known_id")) & (version() <= F.col("known"))
+        with cached(latest_versions(revisions).join(pending, outdated, "left_anti")) as winners:
+            if winners.count():
+                self._pending.append(winners).tidy()
 
     def read(self) -> DataFrame:
         """The documents that are not deleted, each with the revision that made it, if any."""
-        return self._table.read().where("NOT is_deleted").drop("is_deleted")
+        return self._resolved().where("NOT is_deleted").drop("is_deleted")
+
+    def compact(self) -> None:
+        """Rewrite the base with all pending revisions. Worth its cost once these are too many to broadcast."""
+        self._base.replace(self._resolved())
+        self._pending.replace(self._pending.changes().limit(0))
+
+    def _resolved(self) -> DataFrame:
+        base, pending = self._base.read(), self._pending.changes()
+        n_pending = pending.count()
+        if not n_pending:
+            return base
+        offered = self._pending.read().select("doc_id", version().alias("offered"))
+        compared = base.join(F.broadcast(offered) if n_pending <= self._broadcast_ids else offered, "doc_id", "left")
+        met = compared.where("offered IS NOT NULL")
+        revised = (
+            self._pending.read()
+            .join(met.select("doc_id", "loaded_at", "is_inserted", version().alias("held")), "doc_id", "left")
+            .where(F.isnull("held") | (version() > F.col("held")))
+            .withColumn("loaded_at", F.coalesce("loaded_at", "revised_at"))
+            .fillna({"is_inserted": True})
+        )
+        unchanged = compared.where(F.isnull("offered") | (F.col("offered") <= version()))
+        return unchanged.drop("offered").unionByName(revised.drop("held"))
 
 
 def revisions_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
