@@ -19,6 +19,7 @@ from tillroll.runtime import SHARED_FOLDER_SETTING
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -35,6 +36,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/.")
     folder = tmp_path_factory.mktemp("tables")
     for name, odd_rows in BY_TABLE.items():
         sample = pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))

@@ -40,7 +40,8 @@ def _typed(value: object, kind: DataType) -> object:
         elements = [value] if isinstance(value, dict) else value
         return [_typed(element, kind.elementType) for element in elements] if isinstance(elements, list) else None
     if not isinstance(kind, DoubleType | LongType):
-        return str(value) if type(value) in (str, int) else None
+        whole = type(value) is int or (type(value) is float and value.is_integer())
+        return str(int(value)) if whole else value if isinstance(value, str) else None
     if isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value):
         value = float(value) if "." in value else int(value)
     if type(value) not in (int, float):
@@ -50,10 +51,10 @@ def _typed(value: object, kind: DataType) -> object:
     return int(value) if value == int(value) and abs(value) < 2**63 else None
 
 
-def values_below(value: object, path: str = "") -> Iterator[tuple[str, str]]:
+def values_below(value: object, path: str | None = None) -> Iterator[tuple[str, str]]:
     """The path and JSON type of everything inside a value."""
     if isinstance(value, dict):
-        children = [(f"{path}.{name}" if path else name, child) for name, child in value.items()]
+        children = [(name if path is None else f"{path}.{name}", child) for name, child in value.items()]
     else:
         children = [(f"{path}[]", child) for child in value] if isinstance(value, list) else []
     for child_path, child in children:

@@ -97,9 +97,15 @@ _BODIES = [
     '{"trans": {"trValue": {"trTotWTax": "12,50"}, "trLines": {"trLine": "none"}, "trPaylines": {"trPayline": {}}}}',
     '{"trans": {"trLines": {"trLine": [null, 5, [], {"trlQty": "-2.5", "trloPPGDisc": {"PPGTotDisc": "0.5"}}]}}}',
     '{"trans": {"trLines": {"trLine": {"type": "postFuel", "trlLineTot": "-8", "trlFuel": {"fuelVolume": "N/A"}}}}}',
+    '{"trans": {"type": 1e3, "trHeader": {"date": 12.0, "cashier": {"value": -25e20}, "trTickNum": {"trSeq": 1e10}}}}',
+    '{"trans": {"type": %s, "trValue": {"trTotWTax": 0.%s}}}' % ("7" * 40, "25" * 600),
+    '{"trans": {"type": "sale", "%s": 1, "serial": %s}}' % ("n" * 60_000, "9" * 1_200),
+    '{"trans": {"type": "sale", "nest": %s}}' % ('{"in": ' * 20 + "[1.5, 2]" + "}" * 20),
+    '{"trans": {"type": "sale", "note": "%s"' % ("cut " * 20_000),
+    '{"a.b": 1, "a": {"b": 2}, "c[]": 3, "c": [4], "": {"": null}, "_rest": {"_rest": 0.30000000000000004}}',
 ]
 MESSAGES = 2 * [
-    {"msg_id": -1 - at, "site_id": ODD_SITE, "received_at": datetime(2024, 3, 1 + at), "body": body}
+    {"msg_id": -1 - at, "site_id": ODD_SITE, "received_at": datetime(2024, 3, 1 + at % 31), "body": body}
     for at, body in enumerate(_BODIES)
 ]
 

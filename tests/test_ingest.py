@@ -6,13 +6,22 @@ from datetime import datetime
 
 import pyarrow.dataset as ds
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
-from tests.support.json_by_hand import parse, status_and_ticket, values_below
-from tillroll.ingest.feed_schema import load_with_inferred_schema, raw_feed_inferred_load, raw_feed_schema_profile
-from tillroll.ingest.raw_feed import raw_feed_load
+from tests.support.json_by_hand import BAD_JSON, parse, status_and_ticket, values_below
+from tillroll.functions.outsized_json import load
+from tillroll.ingest.feed_schema import (
+    load_with_inferred_schema,
+    profile_fields,
+    raw_feed_inferred_load,
+    raw_feed_schema_profile,
+)
+from tillroll.ingest.raw_feed import load_feed, raw_feed_load
 from tillroll.ingest.sheets import load_sheets
+from tillroll.ingest.undeclared import TRAFFIC_BY_LANE, register_undeclared
 from tillroll.schema import DEMAND_SHEETS, RAW_FEED
 from tillroll.streaming.feed import FuelFromFeed, stream_raw_fuel_sales
 
@@ -22,6 +31,12 @@ def messages(duck):
     return duck.sql("SELECT DISTINCT * FROM pos_raw_feed").to_arrow_table().to_pylist()
 
 
+def _feed(spark, bodies):
+    """Messages with the given bodies, which are made up, and some of them broken on purpose."""
+    envelope = {"site_id": "east", "received_at": datetime(2024, 3, 1)}
+    return frame(spark, [{"msg_id": at, "body": body, **envelope} for at, body in enumerate(bodies)], RAW_FEED)
+
+
 def _at(value, path):
     for name in path.split("."):
         value = value and value[name]
@@ -111,38 +126,106 @@ def test_the_profile_counts_every_path_and_type(spark, data_dir, messages):
     )
 
 
-def test_the_inferred_load_keeps_each_message_with_its_ticket(spark, data_dir, messages, capsys):
+def test_ordinary_messages_are_profiled_without_python(spark, monkeypatch):
+    feed = _feed(spark, ['{"a.b": 1, "a": {"b": 2}}', "cut {"])
+    monkeypatch.setattr(type(feed), "mapInArrow", None)
+
+    profile = profile_fields(feed).select("path", "json_type", "n_values", "n_messages")
+
+    assert_same_rows(profile, [("a", "object", 1, 1), ("a.b", "number", 2, 1)])
+
+
+def test_messages_beyond_the_limits_of_the_parser_are_loaded_and_profiled(spark, target):
+    extras = ["[" * 1_100 + "]" * 1_100, f'"{"x" * 21_000_000}"']
+    feed = _feed(spark, ['{"trans": {"type": "sale", "extra": %s}}' % extra for extra in extras])
+
+    assert_same_rows(load_feed(feed, target).select("status", "trans.type"), 2 * [("loaded", "sale")])
+    profile = {(row.path, row.json_type): row.n_messages for row in profile_fields(feed).collect()}
+    assert profile["trans.type", "string"] == 2
+    assert profile["trans.extra" + "[]" * 1_099, "array"] == 1
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*'[]{},:" \n-', '"a"', '"\\n"', '"a":', "1", "0", "1.5", "null", "NaN"]), max_size=9))
+def test_the_reader_for_outsized_messages_agrees_with_the_standard_one(parts):
+    try:
+        value = load("".join(parts))
+    except ValueError:
+        value = BAD_JSON
+    expected = parse("".join(parts))
+
+    assert (value is BAD_JSON) == (expected is BAD_JSON)
+    assert value is BAD_JSON or json.loads(json.dumps(value, default=float)) == expected
+
+
+def _recovers(stored, sent) -> bool:
+    """Whether two JSON values are the same, but for lone objects that have become lists of one."""
+    if isinstance(stored, list) and isinstance(sent, dict | list):
+        elements = [sent] if isinstance(sent, dict) else sent
+        return len(stored) == len(elements) and all(map(_recovers, stored, elements))
+    if isinstance(stored, dict) and isinstance(sent, dict):
+        return stored.keys() == sent.keys() and all(_recovers(stored[name], sent[name]) for name in sent)
+    return stored == sent and isinstance(stored, bool) == isinstance(sent, bool)
+
+
+def test_the_inferred_load_keeps_every_value_of_every_message(spark, data_dir, messages, capsys):
     documents = dict(raw_feed_inferred_load(spark, data_dir).select("msg_id", "document").collect())
 
     assert "trLine: array" in capsys.readouterr().out
     assert documents.keys() == {message["msg_id"] for message in messages}
     for message in messages:
-        if date := _at(status_and_ticket(message["body"])[1], "trHeader.date"):
-            assert json.loads(documents[message["msg_id"]])["trans"]["trHeader"]["date"] == date
+        assert _recovers(parse(documents[message["msg_id"]]), parse(message["body"])), message["body"]
+
 
+def test_what_is_too_rare_for_a_field_of_its_own_is_not_lost(spark, target):
+    many_names = json.dumps({f"key{number}": number for number in range(1_100)})
+    bodies = [*200 * ['{"line": {"n": 1}}'], '{"line": [{"n": 2}, {"n": 3}]}', *2 * [many_names], '{"z": [1, "a"]}']
 
-def test_inference_prefers_structure_and_keeps_unknown_fields(spark, target):
+    stored = load_with_inferred_schema(_feed(spark, bodies), target).select("msg_id", "json").collect()
+
+    assert [json.loads(text) for _, text in sorted(stored)] == list(map(json.loads, bodies))
+
+
+def test_inference_prefers_the_commonest_shape_and_keeps_unknown_fields(spark, target):
     bodies = [
         '{"trans": {"lines": [{"n": 1}, {"n": 2.5}], "id": 7, "odd name.`": true, "code": 1}}',
-        '{"trans": {"lines": {"n": 3, "note": "lone"}, "code": "A"}}',
+        '{"trans": {"lines": {"n": 3, "note": "lone"}, "code": "A", "id": 8, "ID": 9}}',
         '{"trans": "pending"}',
         "cut off {",
     ]
-    feed = [
-        {"msg_id": at, "site_id": "east", "received_at": datetime(2024, 3, 1), "body": body}
-        for at, body in enumerate(bodies)
-    ]
 
-    stored = load_with_inferred_schema(frame(spark, feed, RAW_FEED), target).orderBy("msg_id").toArrow()
+    stored = load_with_inferred_schema(_feed(spark, bodies), target).select("body", "document.*")
+
+    fields = ["trans.lines.n", "trans.lines.note", "trans.id", "trans.`odd name.```", "to_json(trans.code)"]
+    assert_same_rows(
+        stored.selectExpr(*fields, "to_json(trans._rest)", "to_json(_rest)", "body"),
+        [
+            ([1.0, 2.5], [None, None], 7, True, "1", "{}", "{}", None),
+            ([3.0], ["lone"], 8, None, '"A"', '{"ID":9}', "{}", None),
+            (*6 * [None], '{"trans":"pending"}', None),
+            (*7 * [None], "cut off {"),
+        ],
+    )
+
+
+def test_a_feed_without_any_object_is_loaded_too(spark, target):
+    assert_same_rows(load_with_inferred_schema(_feed(spark, ["[1]", None]), target).select("json"), [("[1]",), (None,)])
 
-    first_lines = [{"n": 1.0, "note": None}, {"n": 2.5, "note": None}]
-    assert stored["document"].to_pylist() == [
-        {"trans": {"code": "1", "id": 7, "lines": first_lines, "odd name.`": True}},
-        {"trans": {"code": "A", "id": None, "lines": [{"n": 3.0, "note": "lone"}], "odd name.`": None}},
-        {"trans": None},
-        None,
+
+def test_sql_reaches_fields_that_nobody_declared(spark, capsys):
+    headers = [
+        {"register": {"lane": 2, "selfService": True}, "duration": "10.5"},
+        {"register": {"lane": "2", "selfService": "TRUE"}, "duration": 20},
+        {"register": {"lane": 2.5, "selfService": 1}, "duration": "1e3"},
+        {"register": "none", "duration": True},
     ]
-    assert stored["body"].to_pylist() == bodies
+    tickets = [*({"trHeader": header, "receiptNote": None} for header in headers), {"receiptNote": [], "once": 7}, "no"]
+
+    register_undeclared(_feed(spark, [json.dumps({"trans": ticket}) for ticket in tickets]), preview=True)
+
+    assert "|-- once: long" in capsys.readouterr().out
+    assert_same_rows(spark.sql(TRAFFIC_BY_LANE), [("east", 2, True, 2, 0, 15.25), ("east", None, None, 3, 1, None)])
+    assert spark.sql("SELECT sum(trans:once::int) FROM sourceDocuments").first()[0] == 7
 
 
 def test_sheet_lines_are_stored_typed_or_quarantined_as_written(spark, target):

@@ -1,7 +1,5 @@
 """Strict parsing and lenient typing of JSON, built on Spark's VARIANT type so that it runs in the JVM."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,11 +16,12 @@ from pyspark.sql.types import (
 )
 
 # Must be in force while a parse runs: an object that repeats a name is valid, and the last value counts.
-JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Parsed values are stored whole, since names that differ only in case cannot become Parquet columns.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.variant.writeShredding.enabled": "false"}
 
 PLAIN_INTEGER = r"^-?\d+\z"
 PLAIN_DECIMAL = r"^-?\d+(?:\.\d+)?\z"
-_WHOLE_DECIMAL = r"^(-?\d+)(?:\.0+)?\z"
+_WHOLE_PART = r"^-?\d+(?=(?:\.0+)?\z)"
 
 
 def parse_enclosed(text: Column) -> Column:
@@ -40,6 +39,15 @@ def is_valid_json(parsed: Column, text: Column) -> Column:
     return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
 
+def parse_strictly(text: Column) -> Column:
+    """The text as a VARIANT, or null if it is not exactly one JSON value."""
+
+    def value(parsed: Column) -> Column:
+        return F.when(is_valid_json(parsed, text), F.variant_get(parsed, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(parse_enclosed(text)), value), 0)
+
+
 def outlined_value(parsed: Column, target: DataType) -> Column:
     """The value behind a result of `parse_enclosed`, ready for `conform`."""
     return F.variant_get(parsed, "$[0]", "variant").try_cast(outline(target))
@@ -55,11 +63,14 @@ def outline(target: DataType) -> DataType:
 def checked_scalar(value: Column, target: DataType) -> Column:
     """A scalar that must suit its field: numbers may be quoted as plain decimals, and text a whole number."""
     kind, text = F.schema_of_variant(value), value.try_cast("string")
+    # A number with an exponent is parsed as a double, whose text need not be its digits.
+    written_out = F.when(value.try_cast("double") % 1 == 0, F.format_string("%.0f", value.try_cast("double")))
+    digits = F.when(kind == "DOUBLE", written_out).otherwise(F.regexp_substr(text, F.lit(_WHOLE_PART)))
     match target:
         case StringType():
-            return F.when((kind == "STRING") | text.rlike(PLAIN_INTEGER), text)
+            return F.when(kind == "STRING", text).otherwise(digits)
         case LongType():
-            return F.regexp_extract(text, _WHOLE_DECIMAL, 1).try_cast(target)
+            return digits.try_cast(target)
         case DoubleType():
             return F.when(~kind.isin("STRING", "BOOLEAN") | text.rlike(PLAIN_DECIMAL), value.try_cast(target))
         case BooleanType():
@@ -69,20 +80,18 @@ def checked_scalar(value: Column, target: DataType) -> Column:
     raise TypeError(f"JSON cannot be typed as {target.simpleString()}")
 
 
-def conform(
-    value: Column, target: DataType, scalar: Callable[[Column, DataType], Column] = checked_scalar
-) -> Column:
+def conform(value: Column, target: DataType) -> Column:
     """Give a value of type `outline(target)` the target type. A lone object stands for a list of one.
 
     A misfit becomes null and spoils nothing else.
     """
     if isinstance(target, StructType):
-        fields = [conform(value[field.name], field.dataType, scalar).alias(field.name) for field in target]
+        fields = [conform(value[field.name], field.dataType).alias(field.name) for field in target]
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(target, ArrayType):
         element = target.elementType
-        return F.transform(_as_list(value, element), lambda item: conform(item, element, scalar))
-    return scalar(value, target)
+        return F.transform(_as_list(value, element), lambda item: conform(item, element))
+    return checked_scalar(value, target)
 
 
 def _as_list(value: Column, element: DataType) -> Column:

@@ -1,4 +1,4 @@
-"""Find out what the sites really send, without assuming a schema."""
+"""Find out what the sites really send, and load or query it, without assuming a schema."""
 
 import re
 from collections import Counter, defaultdict
@@ -6,22 +6,27 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from tillroll.functions.json_typing import JSON_SETTINGS, conform, is_valid_json, outlined_value, parse_enclosed
+from tillroll.functions.json_layout import REST, as_json, laid_out
+from tillroll.functions.json_typing import JSON_SETTINGS, parse_strictly
+from tillroll.functions.outsized_json import is_outsized, tamed
 from tillroll.ingest.raw_feed import distinct_messages
-from tillroll.operators.json_shapes import Notation, count_shapes
-from tillroll.runtime import scratch_folder, session_defaults
+from tillroll.operators.json_shapes import BUILT_IN_LEVELS, Notation, count_shapes
+from tillroll.runtime import materialize, scratch_folder, session_defaults
 from tillroll.sources.tables import read_raw_feed
 
-MAX_INFERRED_PATHS = 1_000
-MAX_INFERRED_DEPTH = 16
-# Where lists are rarer than this beside objects, they are strays rather than the field's true shape.
-MIN_LIST_SHARE = 0.01
-
 # Control characters mark the steps of a path, because field names can hold dots and brackets.
 _STEPS = Notation(member="\x1f", element="\x1e", integers=True)
 _STEP = re.compile("\x1e|\x1f[^\x1e\x1f]*")
+_SCALAR_TYPES = {
+    ("string",): "string",
+    ("boolean",): "boolean",
+    ("integer",): "bigint",
+    ("number",): "double",
+    ("integer", "number"): "double",
+}
+_ENVELOPE = ("msg_id", "site_id", "received_at")
 
 
 class Sighting(NamedTuple):
@@ -34,73 +39,83 @@ class Sighting(NamedTuple):
 
 def profile_fields(feed: DataFrame) -> DataFrame:
     """Every field path in the messages with each JSON type it takes: how often, and since when."""
+    messages = distinct_messages(feed).withColumn("unparsed", F.when(is_outsized(F.col("body")), F.col("body")))
+    with session_defaults(feed.sparkSession, JSON_SETTINGS):
+        value = F.when(F.isnull("unparsed"), parse_strictly(F.col("body")))
+        shapes = count_shapes(messages.select("received_at", "unparsed", value.alias("value")), Notation())
     real_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("path"))
-    return count_shapes(distinct_messages(feed), Notation()).withColumn("conflicting", real_types > 1)
+    return shapes.withColumn("conflicting", real_types > 1)
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Parse each `body` once and keep the result: `value`, a VARIANT that is null for what is not valid JSON.
+
+    The `body` stays only where the value is no object, or may lack something that was too large for Spark.
+    """
+    body = F.col("body")
+    incomplete = F.col("value").try_cast("map<string, variant>").isNull() | is_outsized(body)
+    with session_defaults(messages.sparkSession, JSON_SETTINGS):
+        parsed = messages.withColumn("value", tamed(body)).withColumn("value", parse_strictly(F.col("value")))
+        return materialize(parsed.withColumn("body", F.when(incomplete, body)))
 
 
-def infer_schema(feed: DataFrame, max_paths: int = MAX_INFERRED_PATHS) -> DataType:
-    """The schema of the bodies, from all of them rather than a sample.
+def infer_schema(parsed: DataFrame, columns: int = 300) -> StructType:
+    """A schema for the objects in `value`, from all of them rather than a sample.
 
-    Spark's own inference turns a field into text as soon as one message disagrees, so a single
-    {"trans": "pending"} would flatten every ticket. Here structure wins instead: an object over a scalar,
-    and a list, unless it is a stray, over a lone object. Scalars of mixed types are text. Only the commonest
-    `max_paths` paths become fields, in case a sender uses data as field names.
+    Spark's own inference turns a field into text as soon as one message disagrees, so a single {"trans": "pending"}
+    would flatten every ticket. Here each field takes its commonest shape, and scalars of mixed types are VARIANT.
+    The commonest `columns` paths become fields, in case a sender uses data as names. These choices decide only
+    whether a value is stored in a field or in the `_rest` beside it.
     """
-    commonest = count_shapes(distinct_messages(feed), _STEPS).orderBy(F.desc("n_messages"), "path").take(max_paths)
-    sightings = [Sighting(_STEP.findall(_STEPS.member + row.path), row.json_type, row.n_values) for row in commonest]
-    return _type_of(sightings, depth=0)
+    messages = parsed.selectExpr("value", "string(NULL) AS unparsed", "CAST(NULL AS timestamp_ntz) AS received_at")
+    shallow = count_shapes(messages, _STEPS).where(F.regexp_count("path", F.lit("[\x1e\x1f]")) < BUILT_IN_LEVELS)
+    commonest = shallow.orderBy(F.desc("n_messages"), "path").take(columns)
+    return _struct_of([Sighting(_STEP.findall(_STEPS.member + path), kind, n) for path, kind, n, *_ in commonest])
 
 
-def _type_of(sightings: list[Sighting], depth: int) -> DataType:
+def _type_of(sightings: list[Sighting]) -> DataType:
     """The type of a value from the JSON types seen at it (no steps) and below it."""
-    own, below = Counter(), defaultdict(list)
+    own = Counter()
+    for steps, json_type, n_values in sightings:
+        if not steps and json_type != "null":
+            own[json_type] += n_values
+    lists, objects = own.pop("array", 0), own.pop("object", 0)
+    if own.total() > lists + objects or not lists + objects:
+        return DataType.fromDDL(_SCALAR_TYPES.get(tuple(sorted(own)), "variant"))
+    if objects > lists:
+        return _struct_of(sightings)
+    elements = [each._replace(steps=each.steps[1:]) for each in sightings if each.steps[:1] == [_STEPS.element]]
+    in_lone_objects = [each for each in sightings if each.steps[:1] not in ([], [_STEPS.element])]
+    return ArrayType(_type_of([*elements, Sighting([], "object", objects), *in_lone_objects]))
+
+
+def _struct_of(sightings: list[Sighting]) -> StructType:
+    below = defaultdict(list)
     for sighting in sightings:
-        if sighting.steps:
-            below[sighting.steps[0]].append(sighting._replace(steps=sighting.steps[1:]))
-        elif sighting.json_type != "null":
-            own[sighting.json_type] += sighting.n_values
-    elements = below.pop(_STEPS.element, [])
-
-    if not (below or elements) or depth == MAX_INFERRED_DEPTH:
-        return _scalar_type(set(own))
-    if not below or own["array"] > MIN_LIST_SHARE * own["object"]:
-        lone_objects = [sighting for sighting in sightings if sighting.steps[:1] not in ([], [_STEPS.element])]
-        return ArrayType(_type_of(elements + lone_objects, depth + 1))
-
+        if sighting.steps and sighting.steps[0] != _STEPS.element:
+            below[sighting.steps[0].removeprefix(_STEPS.member)].append(sighting._replace(steps=sighting.steps[1:]))
     # Spark does not tell names apart by case, so the commonest spelling gets the field.
-    spellings = {step.lower(): step for step in reversed(below)}
+    spellings = {name.lower(): name for name in reversed(below) if name.lower() not in ("", REST)}
     struct = StructType()
-    for step in sorted(spellings.values()):
-        struct.add(step.removeprefix(_STEPS.member), _type_of(below[step], depth + 1))
+    for name in sorted(spellings.values()):
+        struct.add(name, _type_of(below[name]))
     return struct
 
 
-def _scalar_type(json_types: set[str]) -> DataType:
-    if json_types == {"boolean"}:
-        return BooleanType()
-    if json_types and json_types <= {"integer", "number"}:
-        return DoubleType() if "number" in json_types else LongType()
-    return StringType()
-
-
 def load_with_inferred_schema(feed: DataFrame, target: str) -> DataFrame:
     """Store each message once, as a `document` under the inferred schema, and return that table.
 
-    The `body` is stored beside it, so whatever does not fit the schema, or is no JSON at all, is not lost.
+    `is_json` tells whether the body was valid. The `body` is stored only where the document cannot stand for it. The
+    returned table also has `json`, the text of every valid message as it is put together again from what is stored.
     """
-    spark, schema = feed.sparkSession, infer_schema(feed)
-    body, parsed = F.col("body"), F.col("parsed")
-    outlined = F.when(is_valid_json(parsed, body), outlined_value(parsed, schema))
+    spark, parsed = feed.sparkSession, parse_messages(distinct_messages(feed))
+    schema = infer_schema(parsed)
+    document = laid_out(F.col("value"), schema).alias("document")
+    stored = parsed.select(*_ENVELOPE, F.isnotnull("value").alias("is_json"), document, "body")
     with session_defaults(spark, JSON_SETTINGS):
-        stored = (
-            distinct_messages(feed)
-            .withColumn("parsed", parse_enclosed(body))
-            .withColumn("document", outlined)
-            .withColumn("document", conform(F.col("document"), schema, lambda value, kind: value.try_cast(kind)))
-            .drop("parsed")
-        )
         stored.write.parquet(target)
-    return spark.read.schema(stored.schema).parquet(target)
+    text = F.when(F.col("is_json"), F.coalesce("body", as_json(F.col("document"), schema)))
+    return spark.read.schema(stored.schema).parquet(target).withColumn("json", text)
 
 
 def raw_feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +126,5 @@ def raw_feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_feed_inferred_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the feed under a schema inferred from it, print that schema, and return each stored document as JSON."""
     stored = load_with_inferred_schema(read_raw_feed(spark, data_dir), target or scratch_folder(spark, "inferred"))
-    stored.printSchema()
-    has_fields = isinstance(stored.schema["document"].dataType, StructType)
-    document = F.to_json("document") if has_fields else F.col("document")
-    return stored.select("msg_id", "site_id", "received_at", document.alias("document"))
+    stored.drop("json").printSchema()
+    return stored.select(*_ENVELOPE, F.col("json").alias("document"))

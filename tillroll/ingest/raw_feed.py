@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.amounts import list_sum
 from tillroll.functions.json_typing import JSON_SETTINGS, conform, is_valid_json, outline, parse_enclosed
+from tillroll.functions.outsized_json import tamed
 from tillroll.operators.lines import discount_amounts, item_count, list_of, payment_count, tickets
 from tillroll.runtime import scratch_folder, session_defaults
 from tillroll.schema import RAW_FEED, TICKET
@@ -26,11 +27,13 @@ def type_messages(feed: DataFrame, ticket_schema: StructType = TICKET) -> DataFr
     The status is 'loaded', 'bad_json', or 'no_trans' for valid JSON without a ticket object. Works on
     batches and streams, and must be run under `JSON_SETTINGS`.
     """
-    body, parsed, ticket = F.col("body"), F.col("parsed"), F.col("ticket")
-    outlined = feed.withColumn("parsed", parse_enclosed(body)).withColumn(
-        "ticket", F.try_variant_get(parsed, "$[0].trans", outline(ticket_schema).simpleString())
+    body, text, parsed, ticket = map(F.col, ("body", "text", "parsed", "ticket"))
+    outlined = (
+        feed.withColumn("text", tamed(body))
+        .withColumn("parsed", parse_enclosed(text))
+        .withColumn("ticket", F.try_variant_get(parsed, "$[0].trans", outline(ticket_schema).simpleString()))
     )
-    status = F.when(~is_valid_json(parsed, body), "bad_json").when(ticket.isNull(), "no_trans").otherwise(LOADED)
+    status = F.when(~is_valid_json(parsed, text), "bad_json").when(ticket.isNull(), "no_trans").otherwise(LOADED)
     is_loaded = F.col("status") == LOADED
     return outlined.withColumn("status", status).select(
         "msg_id",

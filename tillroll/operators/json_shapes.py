@@ -1,36 +1,30 @@
-"""Count the paths and types that occur in JSON texts.
+"""Count the paths and types that occur in JSON messages.
 
-Built-in functions cannot walk to an unknown depth in one pass, so tasks do the walk in Python. They hand
-on only a small tally per Arrow batch, which Spark adds up.
+A message is opened level by level with built-in functions, inside its own row, so that only counts are shuffled.
+The rare message that is too deep or too large for that is handed to Python instead; the counts are the same.
 """
 
-import json
 import sys
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from decimal import Decimal
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-# The walk travels with its tasks, so executors do not need the package installed.
+from tillroll.functions.outsized_json import load, values_below
+from tillroll.runtime import materialize
+
+# The walk of unusual messages travels with its tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TALLY = "path string, json_type string, n_values bigint, n_messages bigint, first_received timestamp_ntz"
-_TYPE_NAMES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "integer",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+BUILT_IN_LEVELS = 12
+
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", Decimal: "number", bool: "boolean", type(None): "null"}
 
 
 @dataclass(frozen=True)
@@ -43,81 +37,95 @@ class Notation:
 
 
 def count_shapes(messages: DataFrame, notation: Notation) -> DataFrame:
-    """Per `path` and `json_type` below the root of each `body`: values, messages, and the first `received_at`.
+    """Per `path` and `json_type` below the root of each message: values, messages, and the first `received_at`.
 
-    Bodies that are no JSON objects are passed over.
+    A message is its parsed `value`, or its text in `unparsed` if that is not null. Only objects are counted.
     """
-    schema = StructType.fromDDL(_TALLY)
-    arrow_schema = to_arrow_schema(schema)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(_tally(batch, notation), arrow_schema) for batch in batches)
-
-    return (
-        messages.where("body IS NOT NULL")
-        .select("received_at", "body")
-        .mapInArrow(tally, schema)
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("n_values").alias("n_values"),
-            F.sum("n_messages").alias("n_messages"),
-            F.min("first_received").alias("first_received"),
+    root = F.struct(F.lit("").alias("path"), _members(F.col("value")), F.lit(None).cast("array<variant>").alias("items"))
+    opened = messages.select("*", F.array(root).alias("level_0"))
+    levels = [f"level_{depth + 1}" for depth in range(BUILT_IN_LEVELS)]
+    for level in levels:
+        opened = opened.select("*", _next_level(F.col(opened.columns[-1]), notation).alias(level))
+
+    # A shape is a type and a path in one text. It is listed once per value and once more per message.
+    unusual = F.coalesce("unparsed", F.when(F.size(levels[-1]) > 0, F.to_json("value")))
+    shapes = F.transform(F.concat(*levels), lambda node: F.concat_ws(" ", node["type"], node["path"]))
+    listed = opened.select("received_at", unusual.alias("unusual"), shapes.alias("shapes")).selectExpr(
+        "received_at",
+        "unusual",
+        "size(shapes) AS n_shapes",
+        "posexplode_outer(CASE WHEN unusual IS NULL THEN concat(shapes, array_distinct(shapes)) END) AS (at, shape)",
+    )
+    is_value = F.expr("(at < n_shapes) IS TRUE")
+    counted = materialize(
+        listed.groupBy("shape", "unusual").agg(
+            F.count_if(is_value).alias("n_values"),
+            F.count_if(~is_value).alias("n_messages"),
+            F.min("received_at").alias("first_received"),
         )
     )
+    tallies, left_over = counted.where("shape IS NOT NULL").drop("unusual"), counted.where("unusual IS NOT NULL")
+    if not left_over.isEmpty():
+        tallies = tallies.union(left_over.mapInArrow(lambda batches: _walk(batches, notation), tallies.schema))
+    path = F.substr("shape", F.instr("shape", " ") + 1 + len(notation.member))
+    return tallies.groupBy(path.alias("path"), F.substring_index("shape", " ", 1).alias("json_type")).agg(
+        F.sum("n_values").alias("n_values"),
+        F.sum("n_messages").alias("n_messages"),
+        F.min("first_received").alias("first_received"),
+    )
+
 
+def _members(value: Column) -> Column:
+    return value.try_cast("map<string, variant>").alias("members")
+
+
+def _next_level(nodes: Column, notation: Notation) -> Column:
+    """The members and elements of the nodes, each with its path and type, and opened in turn."""
+
+    def children(node: Column) -> Column:
+        def child(step: Column, value: Column) -> Column:
+            items = value.try_cast("array<variant>").alias("items")
+            return F.struct(F.concat(node["path"], step).alias("path"), value.alias("value"), _members(value), items)
+
+        entries, member = F.map_entries(node["members"]), F.lit(notation.member)
+        return F.coalesce(
+            F.transform(entries, lambda entry: child(F.concat(member, entry["key"]), entry["value"])),
+            F.transform(node["items"], lambda item: child(F.lit(notation.element), item)),
+            F.array(),
+        )
 
-class _Place:
-    """What was found at one path: the message of each value by type, and the places below, None for elements."""
-
-    def __init__(self):
-        self.messages: dict[type, list[int]] = defaultdict(list)
-        self.below: dict[str | None, _Place] = defaultdict(_Place)
-
-    def add(self, root: dict, message_no: int) -> None:
-        pending = [(self, root.items())]
-        for parent, members in pending:
-            for name, value in members:
-                place, kind = parent.below[name], type(value)
-                place.messages[kind].append(message_no)
-                if kind is dict:
-                    pending.append((place, value.items()))
-                elif kind is list:
-                    pending.append((place, zip(repeat(None), value)))
-
-    def paths(self, notation: Notation) -> list[tuple[str, "_Place"]]:
-        found = list(self.below.items())
-        for path, place in found:
-            for name, below in place.below.items():
-                found.append((path + (notation.element if name is None else notation.member + name), below))
-        return found
-
-
-def _tally(messages: pa.RecordBatch, notation: Notation) -> list[dict]:
-    decoder = json.JSONDecoder(parse_int=_bigint_or_float if notation.integers else float, parse_constant=_refuse)
-    oldest_first, top = messages.sort_by("received_at"), _Place()
-    for message_no, body in enumerate(oldest_first["body"].to_pylist()):
-        try:
-            root = decoder.decode(body)
-        except (ValueError, RecursionError):
-            continue
-        if isinstance(root, dict):
-            top.add(root, message_no)
-    return [
-        {
-            "path": path.encode(errors="replace").decode(),
-            "json_type": _TYPE_NAMES[kind],
-            "n_values": len(message_nos),
-            "n_messages": len(set(message_nos)),
-            "first_received": oldest_first["received_at"][message_nos[0]].as_py(),
-        }
-        for path, place in top.paths(notation)
-        for kind, message_nos in place.messages.items()
-    ]
-
-
-def _bigint_or_float(digits: str) -> int | float:
-    return int(digits) if len(digits) <= 20 and int(digits).bit_length() < 64 else float(digits)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+    def typed(node: Column) -> Column:
+        scalars = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+        scalars |= {"BIGINT": "integer"} if notation.integers else {}
+        names = F.map_from_arrays(F.lit(list(scalars)), F.lit(list(scalars.values())))
+        scalar = F.coalesce(F.try_element_at(names, F.schema_of_variant(node["value"])), F.lit("number"))
+        kind = F.when(node["members"].isNotNull(), "object").when(node["items"].isNotNull(), "array").otherwise(scalar)
+        return F.struct(*(node[name].alias(name) for name in ("path", "members", "items")), kind.alias("type"))
+
+    return F.transform(F.flatten(F.transform(nodes, children)), typed)
+
+
+def _walk(batches: Iterator[pa.RecordBatch], notation: Notation) -> Iterator[pa.RecordBatch]:
+    for message in (message for batch in batches for message in batch.to_struct_array()):
+        copies, shapes = message["n_messages"].as_py(), iter(_shapes(message["unusual"].as_py(), notation).items())
+        while some := dict(islice(shapes, 256)):
+            yield pa.record_batch(
+                {
+                    "shape": [shape.encode(errors="replace").decode() for shape in some],
+                    "n_values": [count * copies for count in some.values()],
+                    **{name: pa.repeat(message[name], len(some)) for name in ("n_messages", "first_received")},
+                }
+            )
+
+
+def _shapes(body: str, notation: Notation) -> Counter[str]:
+    def type_name(value: object) -> str:
+        is_integer = isinstance(value, Decimal) and value.as_tuple().exponent == 0 and value.copy_abs() < 2**63
+        return "integer" if is_integer and notation.integers else _TYPE_NAMES[type(value)]
+
+    try:
+        root = load(body)
+    except ValueError:
+        return Counter()
+    values = values_below(root, notation.member, notation.element) if isinstance(root, dict) else ()
+    return Counter(f"{type_name(value)} {path}" for path, value in values)
