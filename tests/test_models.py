@@ -1,7 +1,7 @@
 """The models against numpy, and on held-out days."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -287,6 +287,14 @@ def test_the_forecast_does_not_see_the_week_it_forecasts(spark, data_dir):
     assert_same_rows(with_future, without)
 
 
+def test_history_of_any_age_moves_the_forecast(spark):
+    long_ago = [document(str(date(2024, 1, 20) - timedelta(back)), items=[item("A", 5.0)]) for back in range(140)]
+
+    week = forecast.forecast_week(frame(spark, long_ago), date(2024, 4, 1))
+
+    assert_same_rows(week.select("baseline", "forecast"), 7 * [(0.0, 5.0)])
+
+
 def test_a_flood_of_resent_tickets_does_not_become_a_forecast(spark):
     steady = [document(f"2024-03-{day:02}", items=[item("A", 5.0)]) for day in range(1, 32)]
     flood = document("2024-02-20", items=[item("A", 1e6), item("B", 1e6, dept=("2", "Rare"))])

@@ -1,9 +1,10 @@
 """A week's forecast of daily quantities per site and department.
 
-A forecast is the series' level times the chain's factor for the weekday. The level is a mean of the past
-weeks in which older days count less; how fast they fade is learned by forecasting the last known week.
+A forecast is the series' level times the chain's factor for the weekday. The level is a mean of all past
+days in which older ones count less; how fast they fade is learned by forecasting the last known week.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -19,10 +20,7 @@ from tillroll.sources.tables import read_transactions
 
 WEEK = 7
 BASELINE_DAYS = 4 * WEEK
-HISTORY_DAYS = 9 * WEEK
 HALF_LIVES = (14, 28, 56, 112)
-# Beyond this multiple of a series' median selling day lies a bulk order or a flood of resent tickets, not demand.
-SPIKE_FACTOR = 10
 
 _SERIES = ["site_id", "DeptNum"]
 
@@ -40,60 +38,82 @@ def daily_quantities(documents: DataFrame, first_day: date) -> DataFrame:
     )
 
 
-def with_demand(daily: DataFrame) -> DataFrame:
-    """Add `demand`, the quantity to learn from: without spikes, and 0 for a series that sold on only one day."""
+def with_demand(daily: DataFrame, spike_factor: float, least_selling_days: int) -> DataFrame:
+    """Add `demand`, the quantity to learn from.
+
+    Beyond `spike_factor` times a series' median selling day lies a bulk order or a flood of resent tickets. A series
+    with fewer than `least_selling_days` cannot be told from such a spike, and has no demand.
+    """
     quantity, series = F.col("quantity"), Window.partitionBy(*_SERIES)
     past = F.when((F.col("offset") < 0) & (quantity > 0) & (quantity < float("inf")), quantity)
-    median = F.when(F.count(past).over(series) > 1, F.percentile_approx(past, 0.5).over(series))
-    limit = F.coalesce(SPIKE_FACTOR * median, F.lit(0.0))
+    median = F.when(F.count(past).over(series) >= least_selling_days, F.percentile_approx(past, 0.5).over(series))
+    limit = F.coalesce(spike_factor * median, F.lit(0.0))
     return daily.withColumn("demand", F.greatest(-limit, F.least(quantity, limit)))
 
 
+def _fade(half_life: int) -> Column:
+    return F.pow(2.0, F.col("offset") / half_life)
+
+
 class ChainCalendar:
-    """The past days on which the chain traded, and how busy each weekday is compared with the mean day."""
-
-    def __init__(self, daily: DataFrame):
-        history = daily.where(F.col("offset").between(-HISTORY_DAYS, -1))
-        totals = dict(history.groupBy("offset").agg(F.sum("demand")).collect())
-        self.days = sorted(totals)
-        weekdays = np.array(self.days, dtype=int) % WEEK
-        sold = np.array([max(totals[offset], 0.0) for offset in self.days])
-        relative = sold / sold.mean() if sold.any() else np.ones_like(sold)
+    """How often the chain has traded on each weekday, and how busy that weekday is compared with the mean day.
+
+    All past days count. They are summed up by weekday and by whether they lie in the last week: 14 rows at most.
+    """
+
+    def __init__(self, daily: DataFrame, half_lives: Sequence[int]):
+        days = daily.where("offset < 0").groupBy("offset").agg(F.greatest(F.sum("demand"), F.lit(0.0)).alias("sold"))
+        weekday, recent = F.pmod("offset", F.lit(WEEK)), (F.col("offset") >= -WEEK).cast("int")
+        sums = [F.sum(F.col("sold") * _fade(max(half_lives))), *(F.sum(_fade(half_life)) for half_life in half_lives)]
+        table = np.zeros((len(sums), 2, WEEK))
+        for day, is_recent, *values in days.groupBy(weekday, recent).agg(*sums).collect():
+            table[:, is_recent, day] = values
+        self._traded = dict(zip(half_lives, table[1:]))
+
+        sold, traded = table[0].sum(axis=0), self._traded[max(half_lives)].sum(axis=0)
+        relative = sold * traded.sum() / sold.sum() if sold.any() else traded
         # Half a day at the mean is added to each weekday, which tempers factors that rest on few days.
-        self.factors = (np.bincount(weekdays, relative, WEEK) + 0.5) / (np.bincount(weekdays, None, WEEK) + 0.5)
+        self.factors = (relative + 0.5) / (traded + 0.5)
 
     def factor(self) -> Column:
         """The factor of the row's `offset`."""
         return F.lit(self.factors)[F.pmod("offset", F.lit(WEEK))]
 
-    def level(self, half_life: int, before: int) -> Column:
-        """Aggregate: a series' quantity on a mean day, judged from the days before the given offset."""
-        exposure = sum(2 ** (day / half_life) * self.factors[day % WEEK] for day in self.days if day < before)
-        offset = F.col("offset")
-        faded = F.when(offset.between(-HISTORY_DAYS, before - 1), F.pow(2.0, offset / half_life) * F.col("demand"))
+    def level(self, half_life: int, with_last_week: bool) -> Column:
+        """Aggregate: a series' quantity on a mean day, judged from all past days or those before the last week."""
+        earlier, last_week = self._traded[half_life]
+        exposure = (earlier + last_week * with_last_week) @ self.factors
+        faded = F.when(F.col("offset") < (0 if with_last_week else -WEEK), _fade(half_life) * F.col("demand"))
         return F.greatest(F.try_divide(F.sum(faded), F.lit(float(exposure))), F.lit(0.0))
 
 
-def best_half_life(daily: DataFrame, calendar: ChainCalendar) -> int:
+def best_half_life(daily: DataFrame, calendar: ChainCalendar, half_lives: Sequence[int]) -> int:
     """The half-life with the least squared error on the last known week, all candidates tried in one pass."""
     last_week = sum_or_zero(F.when(F.col("offset").between(-WEEK, -1), calendar.factor() * F.col("demand")))
     squared_factors = float(np.sum(calendar.factors**2))
     # The squared error expands to these terms plus the squared actuals, which are the same for all candidates.
     errors = {}
-    for half_life in HALF_LIVES:
-        level = calendar.level(half_life, before=-WEEK)
+    for half_life in half_lives:
+        level = calendar.level(half_life, with_last_week=False)
         errors[f"error_{half_life}"] = level * (level * squared_factors - 2 * last_week)
     by_series = daily.where("offset < 0").groupBy(*_SERIES).agg(*(error.alias(name) for name, error in errors.items()))
-    return HALF_LIVES[np.argmin(by_series.agg(*map(sum_or_zero, errors)).first())]
+    return half_lives[np.argmin(by_series.agg(*map(sum_or_zero, errors)).first())]
 
 
-def forecast_week(documents: DataFrame, first_day: date) -> DataFrame:
+def forecast_week(
+    documents: DataFrame,
+    first_day: date,
+    half_lives: Sequence[int] = HALF_LIVES,
+    spike_factor: float = 10,
+    least_selling_days: int = 2,
+) -> DataFrame:
     """Per series and day of the week from `first_day`: what was sold, the 28-day mean, and the forecast.
 
-    The forecast learns only from days before `first_day`.
+    The forecast learns from all days before `first_day` and from no others. It chooses among `half_lives`, in days;
+    the other settings are those of `with_demand`.
     """
-    daily = materialize(with_demand(daily_quantities(documents, first_day)))
-    calendar = ChainCalendar(daily)
+    daily = materialize(with_demand(daily_quantities(documents, first_day), spike_factor, least_selling_days))
+    calendar = ChainCalendar(daily, half_lives)
     offset = F.col("offset")
 
     def sold_between(first: int, last: int) -> Column:
@@ -103,7 +123,7 @@ def forecast_week(documents: DataFrame, first_day: date) -> DataFrame:
         F.min("offset").alias("first_offset"),
         F.array(*(sold_between(day, day) for day in range(WEEK))).alias("week"),
         (sold_between(-BASELINE_DAYS, -1) / BASELINE_DAYS).alias("baseline"),
-        calendar.level(best_half_life(daily, calendar), before=0).alias("level"),
+        calendar.level(best_half_life(daily, calendar, half_lives), with_last_week=True).alias("level"),
     )
     return (
         series.where("first_offset < 0")
