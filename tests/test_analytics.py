@@ -81,6 +81,15 @@ def test_site_hops_compare_instants_rather_than_local_clocks(spark):
     assert_same_rows(hops, [(1, 0, 900)])
 
 
+def test_house_blank_and_masked_accounts_raise_no_site_hops(spark):
+    sites = {"house": "abcdef", "": "ab", "XXXXXXXXXXXX": "ab", "****1234": "ab", "copied": "ab"}
+    sales = [document(site=site, pays=[pay("DEBIT", account)]) for account in sites for site in sites[account]]
+
+    findings = losses.site_hops(frame(spark, sales)).select("finding", "site_id", "previous_site_id")
+
+    assert_same_rows(findings, [("shared_account", "a", None), ("site_hop", "b", "a")])
+
+
 @pytest.mark.parametrize(("total", "expected"), [(8.0, [(-1.0,)]), (9.0, []), (10.35, []), (11.35, [(1.0,)])])
 def test_a_total_may_hold_tax_but_nothing_else(spark, total, expected):
     sale = document(items=[item("A", total=6.0), item("B", total=4.0, discounts=[("club", 1.0)])], total=total)
@@ -90,14 +99,15 @@ def test_a_total_may_hold_tax_but_nothing_else(spark, total, expected):
 
 def test_the_catalog_joins_codes_that_lost_their_zeros(spark):
     sale = document(items=[item("007", desc="Cola"), item("007", desc="Cola"), item("7", desc="COLA"), item("70")])
+    blank = document(items=[item(code) for code in ("", " ", "000")])
 
-    catalog = shelves.build_catalog(frame(spark, [sale])).select("UPCNum", "UPCDesc", "n_codes", "n_lines")
+    catalog = shelves.build_catalog(frame(spark, [sale, blank])).select("UPCNum", "UPCDesc", "n_codes", "n_lines")
 
     assert_same_rows(catalog, [("007", "Cola", 2, 3), ("70", "d70", 1, 1)])
 
 
-def test_a_price_period_ignores_an_override_and_ends_with_a_new_price(spark):
-    prices = {1: [2.0], 2: [2.0, 2.0, 0.5], 9: [2.5], 10: [2.0]}
+def test_a_price_period_ignores_lone_and_tied_overrides_and_ends_with_a_new_price(spark):
+    prices = {1: [2.0], 2: [2.0, 2.0, 0.5], 3: [0.5], 4: [2.0], 5: [1.0, 2.0], 8: [2.5], 9: [2.5], 10: [2.0, 2.0]}
     sales = [document(_march(day), items=[item("A", 2.0, 2 * price) for price in prices[day]]) for day in prices]
 
     periods = shelves.price_periods(frame(spark, sales)).drop("site_id", "UPCNum")
@@ -105,9 +115,9 @@ def test_a_price_period_ignores_an_override_and_ends_with_a_new_price(spark):
     assert_same_rows(
         periods,
         [
-            (2.0, None, _march(1), _march(2), 4),
-            (2.5, 2.0, _march(9), _march(9), 1),
-            (2.0, 2.5, _march(10), _march(10), 1),
+            (2.0, None, _march(1), _march(5), 8),
+            (2.5, 2.0, _march(8), _march(9), 2),
+            (2.0, 2.5, _march(10), _march(10), 2),
         ],
     )
 

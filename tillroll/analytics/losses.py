@@ -16,6 +16,8 @@ from tillroll.sources.tables import read_transactions
 
 RETURN_PERIOD_DAYS = 30
 TRAVEL_MINUTES = 15
+# An account that is blank, or has digits blanked out.
+NO_CARD = r"\A\s*\z|[Xx*]{4}"
 # A total may lie between the net of its lines and that net with the highest tax, give or take some cents.
 HIGHEST_TAX_FACTOR = 1.15
 ROUNDING_ALLOWANCE = 0.05
@@ -87,28 +89,44 @@ def match_refunds(documents: DataFrame, period_days: int = RETURN_PERIOD_DAYS) -
     )
 
 
-def site_hops(documents: DataFrame, minutes: int = TRAVEL_MINUTES) -> DataFrame:
-    """The sales whose card last paid at another site, at most some minutes before. Accounts are masked.
+def site_hops(
+    documents: DataFrame, minutes: int = TRAVEL_MINUTES, shared_sites: int = 5, shared_share: float = 0.25
+) -> DataFrame:
+    """The sales whose card last paid at another site at most some minutes before, as the `finding` 'site_hop'.
 
-    A card's sales at one site in one second, such as resent tickets, count as one under their lowest `doc_id`.
+    Blank and blanked-out accounts name no card and are left out. An account that is used at `shared_sites` or more,
+    and at the share `shared_share` of all sites, is a house or fleet account on many cards. It is listed once, as
+    'shared_account', with its first sale. A card's sales at one site in one second, such as resent tickets, count
+    as one under their lowest `doc_id`. Accounts are masked.
     """
-    uses = (
+    uses = materialize(
         with_time(card_sales(documents))
         .groupBy("CustCardNumber", "site_id", F.unix_seconds("time").alias("second"))
         .agg(F.min("doc_id").alias("doc_id"))
+    ).where(~F.col("CustCardNumber").rlike(NO_CARD))
+    least_sites = max(shared_sites, shared_share * uses.select("site_id").distinct().count())
+    shared_accounts = materialize(
+        uses.groupBy("CustCardNumber")
+        .agg(F.count_distinct("site_id").alias("n_sites"), F.min(F.struct("second", "doc_id", "site_id")).alias("first"))
+        .where(F.col("n_sites") >= least_sites)
     )
-    return (
-        with_previous(materialize(uses), ["CustCardNumber"], "second", "doc_id", minutes * 60)
+    cards = uses.join(shared_accounts, "CustCardNumber", "left_anti")
+    customer_hash = masked_account("CustCardNumber").alias("customer_hash")
+    hops = (
+        with_previous(cards, ["CustCardNumber"], "second", "doc_id", minutes * 60)
         .where("previous.site_id != site_id")
         .select(
+            F.lit("site_hop").alias("finding"),
             "doc_id",
             "site_id",
-            masked_account("CustCardNumber").alias("customer_hash"),
+            customer_hash,
             F.col("previous.doc_id").alias("previous_doc_id"),
             F.col("previous.site_id").alias("previous_site_id"),
             (F.col("second") - F.col("previous.second")).alias("seconds_since"),
         )
     )
+    once = [F.lit("shared_account").alias("finding"), "first.doc_id", "first.site_id", customer_hash]
+    return hops.unionByName(shared_accounts.select(*once), allowMissingColumns=True)
 
 
 def unexplained_totals(documents: DataFrame, tax_factor: float = HIGHEST_TAX_FACTOR) -> DataFrame:

@@ -18,6 +18,11 @@ _ATTRIBUTES = ("UPCNum", "UPCDesc", "DeptNum", "CategoryNum")
 _SHELF = ["site_id", "UPCNum"]
 
 
+def _product_key() -> Column:
+    """The code without leading zeros and surrounding spaces. A code of which nothing is left names no product."""
+    return F.ltrim(F.trim("UPCNum"), F.lit("0"))
+
+
 def build_catalog(documents: DataFrame) -> DataFrame:
     """One row per product, with the code, description, department and category that most of its lines carry.
 
@@ -26,10 +31,10 @@ def build_catalog(documents: DataFrame) -> DataFrame:
     day = calendar_day(F.col("Date"))
     seen = (
         item_lines(documents)
-        .where("UPCNum IS NOT NULL")
+        .where(_product_key() != "")
         .groupBy(*_ATTRIBUTES, "site_id")
         .agg(F.count("*").alias("n"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
-        .withColumn("product_key", F.ltrim(F.trim("UPCNum"), F.lit("0")))
+        .withColumn("product_key", _product_key())
     )
     votes = (
         seen.unpivot(["product_key", "n", "first_day", "last_day"], [*_ATTRIBUTES, "site_id"], "attribute", "value")
@@ -49,13 +54,16 @@ def build_catalog(documents: DataFrame) -> DataFrame:
 
 def _daily_lines(sold: DataFrame, *by: Column) -> DataFrame:
     """Per shelf and real `day`, the number `n` of lines on which something was sold."""
-    return with_day(sold.where("Qty > 0").groupBy(*_SHELF, "Date", *by).agg(F.count("*").alias("n"))).drop("Date")
+    products = sold.where((F.col("Qty") > 0) & (_product_key() != ""))
+    return with_day(products.groupBy(*_SHELF, "Date", *by).agg(F.count("*").alias("n"))).drop("Date")
 
 
 def price_periods(documents: DataFrame) -> DataFrame:
     """Per site and product, each run of selling days at one price, with the price before it.
 
-    A day's price is the unit price that most of its lines were rung up at, so one override changes nothing.
+    One override changes nothing. A price takes effect on a day when more lines have it than any other, and either
+    these are several or it leads on the next selling day too. On other days the price in force stays. Days before
+    the first such price count towards it, and a shelf that never has one gets the highest of its leading prices.
     """
     cents = F.rint(F.col("LineTot") / F.col("Qty") * 100)
     rung_up = _daily_lines(sold_products(documents).where("LineTot > 0"), cents.alias("cents"))
@@ -63,10 +71,19 @@ def price_periods(documents: DataFrame) -> DataFrame:
     daily = (
         rung_up.repartition(*_SHELF)
         .groupBy(*_SHELF, "day")
-        .agg((commonest("cents", "n") / 100).alias("unit_price"), F.sum("n").alias("n"))
+        .agg(commonest("cents", "n").alias("lowest"), F.max(F.struct("n", "cents")).alias("top"), F.sum("n").alias("n"))
     )
     calendar = Window.partitionBy(*_SHELF).orderBy("day")
-    changes = daily.withColumn("before", F.lag("unit_price").over(calendar))
+    all_days = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leader = F.when(F.col("lowest") == F.col("top.cents"), F.col("lowest"))
+    confirmed = F.when((F.col("top.n") > 1) | (leader == F.lead(leader).over(calendar)), leader)
+    in_force = F.coalesce(
+        F.last("confirmed", ignorenulls=True).over(calendar),
+        F.first("confirmed", ignorenulls=True).over(all_days),
+        F.max("top.cents").over(all_days),
+    )
+    priced = daily.withColumn("confirmed", confirmed).withColumn("unit_price", in_force / 100)
+    changes = priced.withColumn("before", F.lag("unit_price").over(calendar))
     return (
         changes.withColumn("run", F.count_if(F.col("unit_price") != F.col("before")).over(calendar))
         .groupBy(*_SHELF, "run", "unit_price")

@@ -25,6 +25,11 @@ def _site_and_chain() -> Column:
     return F.explode(F.array("site_id", F.lit(None)))
 
 
+def _lot() -> Column:
+    """Sketches of a busy key come from every input task; grouped by this, they are merged in lots before they meet."""
+    return F.shiftright(F.spark_partition_id(), 10)
+
+
 def distinct_customers(documents: DataFrame, days: int = 28) -> DataFrame:
     """Estimated card accounts per day and over the trailing days, for each site and the chain."""
     day = calendar_day(F.col("Date"))
@@ -33,7 +38,8 @@ def distinct_customers(documents: DataFrame, days: int = 28) -> DataFrame:
     daily = (
         payment_lines(documents)
         .where(F.col("CustCardNumber").isNotNull() & day.isNotNull())
-        .groupBy(*SITE_DAY)
+        .withColumn("lot", _lot())
+        .groupBy(*SITE_DAY, "lot")
         .agg(sketch.alias("sketch"))
         .withColumn("site_id", _site_and_chain())
         .groupBy(*SITE_DAY)
@@ -51,10 +57,8 @@ def wait_and_amount_percentiles(documents: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of waits and ticket totals, for each site and the chain."""
     measures = [F.col("WaitTime").alias("wait"), F.col("Total").alias("amount")]
     values = headers(documents).unpivot(["site_id"], measures, "measure", "value").where("value IS NOT NULL")
-    # Sketches of a busy site come from every input task; they are merged in lots before they meet.
-    lot = F.shiftright(F.spark_partition_id(), 10)
     merged = (
-        values.withColumn("lot", lot)
+        values.withColumn("lot", _lot())
         .groupBy("site_id", "measure", "lot")
         .agg(F.count("*").alias("n_values"), F.kll_sketch_agg_double("value", KLL_SIZE).alias("sketch"))
         .withColumn("site_id", _site_and_chain())
@@ -73,7 +77,8 @@ def often_scanned(documents: DataFrame, min_share: float = 0.0045) -> DataFrame:
     daily = (
         sold_products(documents)
         .where(calendar_day(F.col("Date")).isNotNull())
-        .groupBy("Date")
+        .withColumn("lot", _lot())
+        .groupBy("Date", "lot")
         .agg(F.count("*").alias("n_lines"), F.expr(f"approx_top_k_accumulate(UPCNum, {TRACKED_PRODUCTS}) AS sketch"))
     )
     monthly = daily.groupBy(F.substring("Date", 1, 7).alias("sale_month")).agg(

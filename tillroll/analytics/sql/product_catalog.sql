@@ -1,5 +1,5 @@
 WITH keyed AS (
-    SELECT *, ltrim(trim(UPCNum, ' '), '0') AS product_key FROM item_rows WHERE UPCNum IS NOT NULL
+    SELECT *, ltrim(trim(UPCNum, ' '), '0') AS product_key FROM item_rows WHERE product_key <> ''
 ),
 voted AS (
     SELECT
