@@ -11,9 +11,11 @@ from tillroll.operators.lines import LineTables
 from tillroll.plans.batch import build_reports
 from tillroll.plans.catalog import DAILY_RANKINGS, PAYMENT_REPORTS, REPORTS
 from tillroll.reports import corrected
-from tillroll.sources.tables import read_transactions
+from tillroll.reports.views import register_views
+from tillroll.sources.tables import read_revisions, read_transactions
 from tillroll.upkeep.audit import broken_rules
 from tillroll.upkeep.resends import drop_resends
+from tillroll.upkeep.revisions import DocumentTable
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +82,30 @@ def test_rankings_are_cut_to_their_places_before_the_shuffle(documents, plan_of)
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(ranking))
 
 
-@pytest.mark.parametrize("family", [DAILY_RANKINGS[:2], PAYMENT_REPORTS], ids=["rankings", "payments"])
+def test_nested_columns_of_the_views_are_read_only_when_asked_for(spark, documents, plan_of):
+    register_views(documents)
+
+    flat = spark.sql("SELECT UPCNum, sum(Qty) FROM itemlines GROUP BY UPCNum")
+    nested = spark.sql("SELECT Cat.number AS category, sum(Qty) FROM nonRefundSales GROUP BY category")
+
+    assert _fields_read(plan_of(flat)) == [{"type", "trlUPC", "trlQty"}]
+    assert _fields_read(plan_of(nested))[0] <= {"type", "number", "value", "trlQty"}
+
+
+def test_reading_merged_documents_shuffles_no_unchanged_ticket(spark, data_dir, documents, plan_of, target):
+    table = DocumentTable(spark, target)
+    table.create(documents)
+    table.merge(read_revisions(spark, data_dir))
+
+    down_to_the_base = plan_of(table.read()).partition("FileScan")
+
+    assert "/base/" in down_to_the_base[2].partition("\n")[0]
+    assert "Exchange" not in down_to_the_base[0]
+
+
+@pytest.mark.parametrize(
+    "family", [DAILY_RANKINGS[:2], DAILY_RANKINGS[2:], PAYMENT_REPORTS], ids=["products", "classes", "payments"]
+)
 def test_reports_of_one_family_share_a_scan(documents, plan_of, family):
     together = reduce(DataFrame.union, build_reports(LineTables.of(documents), family).values())
 

@@ -11,7 +11,7 @@ from tests.support.builders import document, frame, fuel, item, pay
 from tests.support.compare import assert_same_rows
 from tillroll.operators.lines import LineTables
 from tillroll.plans.catalog import REPORTS
-from tillroll.reports.exports import export_wait_report
+from tillroll.reports.exports import combine_site_reports, export_wait_report
 from tillroll.reports.rebuild import rebuild_date
 from tillroll.reports.resume import ReportFailed, RunLog, resume_reports, run_outcome
 from tillroll.reports.run import run_reports
@@ -65,7 +65,7 @@ def test_rebuilding_a_date_leaves_other_dates_and_sites_alone(spark, target):
     sites_and_days = [("east", DAY), ("east", NEXT_DAY), ("gone", DAY), ("west", NEXT_DAY)]
     before = [document(day, site=site, items=[item("old")]) for site, day in sites_and_days]
     run_reports(_lines(spark, *before), store, [TOP])
-    west_files = _files(f"{target}/results_db=westResultsDB")
+    earlier_files = _files(target)
     after = frame(spark, [document(day, items=[item("new")]) for day in (DAY, NEXT_DAY)])
 
     for _ in range(2):
@@ -73,14 +73,46 @@ def test_rebuilding_a_date_leaves_other_dates_and_sites_alone(spark, target):
 
     expected = [("east", DAY, "new"), ("east", NEXT_DAY, "old"), ("west", NEXT_DAY, "old")]
     assert_same_rows(_stored(store, TOP).select("site_id", "Date", "UPCNum"), expected)
-    assert _files(f"{target}/results_db=westResultsDB") == west_files
+    assert earlier_files < _files(target)
+    assert [json.loads(file.read_text())["UPCNum"] for file in _files(target) - earlier_files] == ["new"]
+
+
+@pytest.mark.parametrize("day", [DAY, "03/01/2024"])
+def test_a_rebuilt_date_takes_later_appends_overwrites_and_rebuilds(spark, target, day):
+    store, lines = FolderStore(spark, target), _lines(spark, document(day))
+    run_reports(lines, store, [COUNT])
+    rebuild_date(frame(spark, [document(day), document(day)]), store, day, [COUNT])
+
+    run_reports(lines, store, [COUNT])
+    assert_same_rows(_stored(store, COUNT), [("east", day, 2), ("east", day, 1)])
+    run_reports(_lines(spark, document(None), document(day, site="west")), store, [COUNT], mode="overwrite")
+    assert_same_rows(_stored(store, COUNT), [("east", None, 1), ("west", day, 1)])
+    rebuild_date(frame(spark, []), store, day, [COUNT])
+    assert_same_rows(_stored(store, COUNT), [("east", None, 1)])
+
+
+def test_the_store_of_one_site_opens_only_its_files(spark, target):
+    site = "Süd *~/1"
+    run_reports(_lines(spark, document(site=site), document()), FolderStore(spark, target), [COUNT])
+
+    stored = _stored(FolderStore(spark, target, site), COUNT)
+
+    assert len(stored.inputFiles()) == 1
+    assert_same_rows(stored, [(site, DAY, 1)])
+
+
+def test_combining_twice_doubles_nothing(spark, tmp_path, target):
+    frame(spark, [document(items=[fuel("UNL", 2.0, 6.0)])]).write.parquet(f"{tmp_path}/pos_transactions.parquet")
+
+    for _ in range(2):
+        assert_same_rows(combine_site_reports(spark, str(tmp_path), target), [("east", DAY, "UNL", 6, 2, 1, 2, 1)])
 
 
 def test_rebuilding_for_one_site_keeps_the_date_at_the_others(spark, target):
     store = FolderStore(spark, target)
     run_reports(_lines(spark, document(site="east"), document(site="west")), store, [COUNT])
 
-    rebuild_date(frame(spark, [document(), document()]), store, DAY, [COUNT], site="east")
+    rebuild_date(frame(spark, [document(), document()]), FolderStore(spark, target, "east"), DAY, [COUNT])
 
     assert_same_rows(_stored(store, COUNT), [("east", DAY, 2), ("west", DAY, 1)])
 
@@ -163,3 +195,7 @@ def test_a_connector_gets_the_sites_database_and_only_its_rows(spark, tmp_path):
 
     assert [file.name for file in tmp_path.iterdir()] == ["eastResultsDB.dailySalesCount"]
     assert_same_rows(_stored(store, COUNT), 2 * [("east", DAY, 1)])
+
+    for day in (NEXT_DAY, DAY):
+        rebuild_date(frame(spark, [document(day)]), store, day, [COUNT])
+    assert_same_rows(_stored(store, COUNT), [("east", DAY, 1), ("east", NEXT_DAY, 1)])

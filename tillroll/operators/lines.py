@@ -1,7 +1,7 @@
 """Flatten nested ticket documents into header, item, payment and loyalty lines.
 
 Each function returns every column that the documents' schema has a field for. Select what you need, and
-the scan reads only that.
+the scan reads only that. With `nested`, lines also have their structs and their whole list element.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -50,6 +50,9 @@ PAYMENT_FIELDS = {
     "CustCardNumber": f"{_PAYMENTS}.trpCardInfo.trpcAccount",
 }
 FIELD_PATHS = HEADER_FIELDS | ITEM_FIELDS | PAYMENT_FIELDS
+# Whole structs, which SQL views offer beside the flat columns.
+NESTED_ITEM_FIELDS = {"Dept": f"{_ITEMS}.trlDept", "Cat": f"{_ITEMS}.trlCat", "trLines": _ITEMS}
+NESTED_PAYMENT_FIELDS = {"trPaylines": _PAYMENTS}
 # These columns only tell whether their struct is there, even if all its fields are null.
 _PRESENCE_FLAGS = ("has_dept", "has_cat")
 
@@ -67,17 +70,18 @@ def tickets(documents: DataFrame) -> DataFrame:
     return _headers_with(documents, ITEM_FIELDS | PAYMENT_FIELDS)
 
 
-def item_lines(documents: DataFrame) -> DataFrame:
+def item_lines(documents: DataFrame, nested: bool = False) -> DataFrame:
     """One row per element of a ticket's item list, null elements included, numbered by `line_no`."""
-    return _explode_fields(documents, ITEM_FIELDS, "line_no")
+    return _explode_fields(documents, ITEM_FIELDS | (NESTED_ITEM_FIELDS if nested else {}), "line_no")
 
 
-def payment_lines(documents: DataFrame) -> DataFrame:
+def payment_lines(documents: DataFrame, nested: bool = False) -> DataFrame:
     """One row per payment, without change handed back; `pay_no` is its position in the whole list."""
-    return _explode_fields(documents, PAYMENT_FIELDS, "pay_no").where(is_payment(F.col("MopName")))
+    fields = PAYMENT_FIELDS | (NESTED_PAYMENT_FIELDS if nested else {})
+    return _explode_fields(documents, fields, "pay_no").where(is_payment(F.col("MopName")))
 
 
-def loyalty_lines(documents: DataFrame) -> DataFrame:
+def loyalty_lines(documents: DataFrame, nested: bool = False) -> DataFrame:
     """One row per loyalty discount of an item line, numbered by `disc_no`, with the fuel it was given on."""
     fields = {name: ITEM_FIELDS[name] for name in ("discounts", "FuelProductDesc", "Volume")}
     lines = _explode_fields(documents, fields, "line_no")
@@ -86,6 +90,7 @@ def loyalty_lines(documents: DataFrame) -> DataFrame:
         "position + 1 AS disc_no",
         "discount.programID AS LoyaltyProgram",
         "discount.PPGTotDisc AS DiscAmount",
+        *(["discount AS trLoyLines"] if nested else []),
     )
 
 

@@ -68,6 +68,14 @@ def _worst(counts: DataFrame, by: Sequence[str], options: ReportOptions) -> Data
     return first_places(counts, SITE_DAY, [rising, *by], options.places)
 
 
+def _of_categories(rank: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    return lambda summary, by, options: rank(summaries.category_quantities(summary, by, options), by, options)
+
+
+def _of_departments(rank: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    return lambda summary, by, options: rank(summaries.department_lines(summary, by, options), by, options)
+
+
 def _with_takings(fuel: DataFrame, by: Sequence[str], options: ReportOptions) -> DataFrame:
     return fuel.where("Amount > 0")
 
@@ -100,10 +108,10 @@ REPORTS = {
     for report in (
         Report("salesByUpcTop", PRODUCT, _QUANTITY, summaries.product_quantities, _best),
         Report("salesByUpcBottom", PRODUCT, _QUANTITY, summaries.product_quantities, _worst),
-        Report("salesByCategoryTop", CATEGORY, _QUANTITY, summaries.category_quantities, _best),
-        Report("salesByCategoryBottom", CATEGORY, _QUANTITY, summaries.category_quantities, _worst),
-        Report("salesByDepartmentTop", DEPARTMENT, _LINES, summaries.department_lines, _best),
-        Report("salesByDepartmentBottom", DEPARTMENT, _LINES, summaries.department_lines, _worst),
+        Report("salesByCategoryTop", CATEGORY, _QUANTITY, summaries.classified_lines, _of_categories(_best)),
+        Report("salesByCategoryBottom", CATEGORY, _QUANTITY, summaries.classified_lines, _of_categories(_worst)),
+        Report("salesByDepartmentTop", DEPARTMENT, _LINES, summaries.classified_lines, _of_departments(_best)),
+        Report("salesByDepartmentBottom", DEPARTMENT, _LINES, summaries.classified_lines, _of_departments(_worst)),
         Report(
             "salesByFuelProduct",
             ("FuelProductDesc",),
@@ -150,5 +158,5 @@ REPORTS = {
 }
 
 ALL_REPORTS = tuple(REPORTS.values())
-DAILY_RANKINGS = tuple(report for report in ALL_REPORTS if report.finish in (_best, _worst))
+DAILY_RANKINGS = tuple(report for report in ALL_REPORTS if report.by in (PRODUCT, CATEGORY, DEPARTMENT))
 PAYMENT_REPORTS = tuple(report for report in ALL_REPORTS if report.summary is summaries.payment_counts)

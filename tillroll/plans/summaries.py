@@ -18,23 +18,35 @@ SITE_DAY = ("site_id", "Date")
 
 def product_quantities(lines: LineTables, by: Sequence[str], options: ReportOptions) -> DataFrame:
     """Quantity per site, day and product, of the lines that have a product code."""
-    return _quantities(_ranked_lines(lines, options).where("UPCNum IS NOT NULL"), by, options)
+    coded = _ranked_lines(lines, options).where("UPCNum IS NOT NULL")
+    return coded.groupBy(*SITE_DAY, *by, *_line_quantity(options)).agg(F.sum("Qty").alias("Count"))
 
 
-def category_quantities(lines: LineTables, by: Sequence[str], options: ReportOptions) -> DataFrame:
-    """Quantity per site, day and category, of the lines that have a category."""
-    return _quantities(_ranked_lines(lines, options).where("has_cat"), by, options)
+def classified_lines(lines: LineTables, by: Sequence[str], options: ReportOptions) -> DataFrame:
+    """Item lines and their quantity per site and day, by category, by department, or by both for one pass."""
+    for_categories = ["has_cat", *_line_quantity(options)] if "CategoryNum" in by else []
+    for_departments = ["has_dept"] if "DeptNum" in by else []
+    groups = _ranked_lines(lines, options).groupBy(*SITE_DAY, *by, *for_categories, *for_departments)
+    return groups.agg(F.count("*").alias("n_lines"), F.sum("Qty").alias("quantity"))
 
 
-def department_lines(lines: LineTables, by: Sequence[str], options: ReportOptions) -> DataFrame:
-    """Item lines (`Count`) and quantity per site, day and department.
+def category_quantities(classified: DataFrame, by: Sequence[str], options: ReportOptions) -> DataFrame:
+    """From `classified_lines`: quantity per site, day and category, of the lines that have a category."""
+    groups = classified.where("has_cat").groupBy(*SITE_DAY, *by, "has_cat", *_line_quantity(options))
+    return groups.agg(F.sum("quantity").alias("Count")).drop("has_cat")
+
+
+def department_lines(classified: DataFrame, by: Sequence[str], options: ReportOptions) -> DataFrame:
+    """From `classified_lines`: item lines (`Count`) and quantity per site, day and department.
 
     Unless corrected, lines without a department show up as a nameless one with a count of 0.
     """
-    ranked = _ranked_lines(lines, options)
     if options.corrected_rankings:
-        ranked = ranked.where("has_dept")
-    return ranked.groupBy(*SITE_DAY, *by).agg(F.count_if("has_dept").alias("Count"), F.sum("Qty").alias("Qty"))
+        classified = classified.where("has_dept")
+    counted = F.when(F.col("has_dept"), F.col("n_lines")).otherwise(0)
+    # A site day has few departments, so one shuffle by site day serves this sum and the ranking after it.
+    groups = classified.repartition(*SITE_DAY).groupBy(*SITE_DAY, *by)
+    return groups.agg(F.sum(counted).alias("Count"), F.sum("quantity").alias("Qty"))
 
 
 def fuel_sales(lines: LineTables, by: Sequence[str], options: ReportOptions) -> DataFrame:
@@ -80,7 +92,6 @@ def _ranked_lines(lines: LineTables, options: ReportOptions) -> DataFrame:
     return lines.table("item_lines").where(counted & F.col("Date").isNotNull())
 
 
-def _quantities(ranked: DataFrame, by: Sequence[str], options: ReportOptions) -> DataFrame:
+def _line_quantity(options: ReportOptions) -> list[str]:
     # The established rankings keep lines of different quantity apart, so one item can fill several places.
-    line_quantity = [] if options.corrected_rankings else ["Qty"]
-    return ranked.groupBy(*SITE_DAY, *by, *line_quantity).agg(F.sum("Qty").alias("Count"))
+    return [] if options.corrected_rankings else ["Qty"]

@@ -27,14 +27,16 @@ def rank_products(documents: DataFrame, places: int = DEFAULT_PLACES) -> DataFra
 
 def rank_categories(documents: DataFrame, places: int = DEFAULT_PLACES) -> DataFrame:
     """Each site day's best and worst categories by net quantity sold."""
-    quantities = summaries.category_quantities(LineTables.of(documents), CATEGORY, CORRECTED)
+    classified = summaries.classified_lines(LineTables.of(documents), CATEGORY, CORRECTED)
+    quantities = summaries.category_quantities(classified, CATEGORY, CORRECTED)
     ranked = both_ends(quantities, SITE_DAY, "Count", CATEGORY, places)
     return ranked.select(*SITE_DAY, "side", "place", *CATEGORY, "Count")
 
 
 def rank_departments(documents: DataFrame, places: int = DEFAULT_PLACES) -> DataFrame:
     """Each site day's best and worst departments, once by item lines and once by quantity."""
-    measured = summaries.department_lines(LineTables.of(documents), DEPARTMENT, CORRECTED).unpivot(
+    classified = summaries.classified_lines(LineTables.of(documents), DEPARTMENT, CORRECTED)
+    measured = summaries.department_lines(classified, DEPARTMENT, CORRECTED).unpivot(
         [*SITE_DAY, *DEPARTMENT], [F.col("Count").alias("lines"), F.col("Qty").alias("qty")], "measure", "Count"
     )
     ranked = both_ends(measured, [*SITE_DAY, "measure"], "Count", DEPARTMENT, places)

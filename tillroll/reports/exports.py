@@ -7,9 +7,10 @@ from tillroll.operators.joins import join_groups
 from tillroll.operators.lines import LineTables
 from tillroll.operators.running import running_totals
 from tillroll.plans.catalog import REPORTS
-from tillroll.reports.stored import sales_by_fuel_product
+from tillroll.reports.run import sites_of
 from tillroll.runtime import scratch_folder
 from tillroll.sources.partitions import read_if_any, site_folder
+from tillroll.sources.results import FolderStore
 from tillroll.sources.tables import read_transactions
 
 
@@ -24,10 +25,15 @@ def with_chain_shares(fuel_report: DataFrame) -> DataFrame:
 
 
 def combine_site_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store each site's fuel report, then stack all of them into one chain table with each site's share."""
-    target = target or scratch_folder(spark, "chain-fuel")
-    combined = with_chain_shares(sales_by_fuel_product(spark, data_dir, f"{target}/sites"))
-    combined.write.parquet(f"{target}/chain")
+    """Store each site's fuel report, then stack all of them into one chain table with each site's share.
+
+    Both steps replace what an earlier run stored.
+    """
+    target, report = target or scratch_folder(spark, "chain-fuel"), REPORTS["salesByFuelProduct"]
+    lines, store = LineTables.of(read_transactions(spark, data_dir)), FolderStore(spark, f"{target}/sites")
+    store.overwrite({report.collection: report.build(lines)}, sites_of(lines))
+    combined = with_chain_shares(store.read(report.collection, report.schema))
+    combined.write.parquet(f"{target}/chain", mode="overwrite")
     return spark.read.schema(combined.schema).parquet(f"{target}/chain")
 
 

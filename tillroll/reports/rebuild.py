@@ -10,8 +10,7 @@ from tillroll.plans.batch import build_reports
 from tillroll.plans.catalog import CATEGORY, DAILY_RANKINGS, DEPARTMENT, PRODUCT, Report
 from tillroll.plans.options import ESTABLISHED, ReportOptions
 from tillroll.plans.summaries import SITE_DAY
-from tillroll.reports.run import sites_of
-from tillroll.runtime import materialize, scratch_folder
+from tillroll.runtime import scratch_folder
 from tillroll.sources.results import FolderStore, ResultsStore
 from tillroll.sources.tables import read_transactions
 
@@ -22,30 +21,12 @@ def rebuild_date(
     business_date: str,
     reports: Sequence[Report] = DAILY_RANKINGS,
     options: ReportOptions = ESTABLISHED,
-    site: str | None = None,
 ) -> None:
-    """Replace the date's rows in daily reports by those that the documents now give, at one site or at all.
-
-    Rows of other dates stay, and sites without documents or stored rows of the date are not written at all.
-    """
+    """Replace the date's rows in daily reports by those that the documents now give, at the store's sites."""
     date_text = F.col(HEADER_FIELDS["date_text"])
     # Parquet can test the prefix against its statistics and skip the row groups of other days.
     of_date = documents.where(date_text.startswith(business_date) & (date_text.substr(1, 10) == business_date))
-    lines = LineTables.of(materialize(of_date))
-    collections, sites = build_reports(lines, reports, options), sites_of(lines)
-
-    on_date = F.col("Date").eqNullSafe(business_date)
-    for report in reports:
-        stored = store.read(report.collection, report.schema)
-        if not stored.isEmpty():
-            # A store may clear a collection before it writes, so the rows that stay are copied out first.
-            stored = materialize(stored)
-            sites = sites.union(stored.where(on_date).select("site_id"))
-            collections[report.collection] = collections[report.collection].unionByName(stored.where(~on_date))
-    if site is not None:
-        sites = sites.where(F.col("site_id") == site)
-    sites = materialize(sites.distinct())
-    store.overwrite({name: rows.join(sites, "site_id", "left_semi") for name, rows in collections.items()}, sites)
+    store.replace_date(build_reports(LineTables.of(of_date), reports, options), business_date)
 
 
 def business_date_rebuild(
@@ -57,8 +38,8 @@ def business_date_rebuild(
 
     numbers, descriptions = zip(PRODUCT, CATEGORY, DEPARTMENT)
     texts = ", ".join(f"{name} string" for name in (*SITE_DAY, *numbers, *descriptions))
-    rankings = store.read_together([report.collection for report in DAILY_RANKINGS], f"{texts}, Count double")
-    return rankings.where(F.col("Date") == business_date).select(
+    collections = [report.collection for report in DAILY_RANKINGS]
+    return store.read_replaced(collections, f"{texts}, Count double", business_date).select(
         "collection",
         *SITE_DAY,
         F.coalesce(*numbers).alias("item_num"),

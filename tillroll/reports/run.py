@@ -23,6 +23,11 @@ def sites_of(lines: LineTables) -> DataFrame:
     return lines.table("headers").select("site_id").distinct()
 
 
+def at_site(rows: DataFrame, site: str | None) -> DataFrame:
+    """The rows of the site, or all if it is None."""
+    return rows if site is None else rows.where(F.col("site_id") == site)
+
+
 def _save(store: ResultsStore, collections: Collections, sites: DataFrame, mode: str) -> None:
     if mode == "append":
         store.append(collections)
@@ -44,8 +49,8 @@ def run_reports(
     options: ReportOptions = ESTABLISHED,
     mode: str = "append",
     preview: bool = False,
-) -> None:
-    """Compute the reports for every site in the lines, and store them once all have succeeded.
+) -> Collections:
+    """Compute the reports for every site in the lines, store them once all have succeeded, and return them.
 
     The mode 'append' keeps what earlier runs stored; 'overwrite' replaces it for the sites of this run.
     """
@@ -56,6 +61,7 @@ def run_reports(
         for report in reports:
             show_preview(report.collection, collections[report.collection].orderBy(F.desc(report.display_order)))
     _save(store, collections, sites_of(lines), mode)
+    return collections
 
 
 def stored_figures(store: ResultsStore, sites: DataFrame, reports: Sequence[Report] = ALL_REPORTS) -> DataFrame:
@@ -79,15 +85,13 @@ def site_reports_run(
     spark: SparkSession, data_dir: str, target: str | None = None, site: str | None = None, preview: bool = False
 ) -> DataFrame:
     """Append all fifteen reports to the results of one site, or of all, and return the store's control totals."""
-    documents = read_transactions(spark, data_dir)
-    if site is not None:
-        documents = documents.where(F.col("site_id") == site)
+    documents = at_site(read_transactions(spark, data_dir), site)
     if preview:
         show_preview("documents", documents)
-    lines = LineTables.of(documents)
-    store = FolderStore(spark, target or scratch_folder(spark, "results"))
-    run_reports(lines, store, preview=preview)
-    return stored_figures(store, sites_of(lines))
+    store = FolderStore(spark, target or scratch_folder(spark, "results"), site)
+    collections = run_reports(LineTables.of(documents), store, preview=preview)
+    # Every document leaves a row in the daily count, which spares a scan for the sites.
+    return stored_figures(store, collections["dailySalesCount"].select("site_id").distinct())
 
 
 def report_rerun_modes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

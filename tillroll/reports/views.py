@@ -1,5 +1,7 @@
 """The flat lines behind the reports, for people who want to look at them or query them in SQL."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,18 +27,42 @@ FROM ticket_departments
 GROUP BY site_id, DeptNum, MopName
 """
 
+TOTALS_BY_NESTED_LABEL = """
+SELECT
+    'itemlines' AS view_name, site_id, Dept.number AS label,
+    count(*) AS n_rows, count(Dept) AS n_structs, round(sum(trLines.trlLineTot), 2) AS measure_sum
+FROM itemlines
+GROUP BY site_id, label
+UNION ALL
+SELECT 'nonRefundSales', site_id, Cat.number AS label, count(*), count(Cat), round(sum(Qty), 2)
+FROM nonRefundSales
+GROUP BY site_id, label
+UNION ALL
+SELECT
+    'paymentlines', site_id, trPaylines.trpCardInfo.trpcCCName.value AS label,
+    count(*), count(trPaylines.trpCardInfo), NULL
+FROM paymentlines
+GROUP BY site_id, label
+UNION ALL
+SELECT
+    'loyaltyItemlines', site_id, trLoyLines.programID AS label,
+    count(*), count(trLoyLines), round(sum(trLoyLines.PPGTotDisc), 2)
+FROM loyaltyItemlines
+GROUP BY site_id, label
+"""
+
 
-def non_refund_sales(documents: DataFrame) -> DataFrame:
+def non_refund_sales(documents: DataFrame, nested: bool = False) -> DataFrame:
     """The item lines of all typed tickets. Refunds and voids are among them; `strict_keep` is false for those."""
-    return item_lines(documents).where("tranType IS NOT NULL").withColumn("strict_keep", is_sale())
+    return item_lines(documents, nested).where("tranType IS NOT NULL").withColumn("strict_keep", is_sale())
 
 
 VIEWS = {
     "transactions": headers,
-    "itemlines": item_lines,
-    "nonRefundSales": non_refund_sales,
-    "paymentlines": payment_lines,
-    "loyaltyItemlines": loyalty_lines,
+    "itemlines": partial(item_lines, nested=True),
+    "nonRefundSales": partial(non_refund_sales, nested=True),
+    "paymentlines": partial(payment_lines, nested=True),
+    "loyaltyItemlines": partial(loyalty_lines, nested=True),
 }
 
 
@@ -96,3 +122,9 @@ def sql_views_department_payments(spark: SparkSession, data_dir: str) -> DataFra
     """Register the SQL views and answer a question across them: department takings by method of payment."""
     register_views(read_transactions(spark, data_dir))
     return spark.sql(DEPARTMENT_TAKINGS_BY_PAYMENT)
+
+
+def sql_views_nested_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the SQL views and total each by a field of its nested columns, such as Cat.number."""
+    register_views(read_transactions(spark, data_dir))
+    return spark.sql(TOTALS_BY_NESTED_LABEL)

@@ -1,5 +1,6 @@
 """Where reports are kept: one database per site, named <site>ResultsDB, with one collection per report."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -8,14 +9,18 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.runtime import cached
+from tillroll.runtime import cached, materialize
+from tillroll.schema import as_struct
 from tillroll.sources.files import Folder
-from tillroll.sources.partitions import any_of, read_if_any, site_folder, write_folders
+from tillroll.sources.partitions import any_of, read_if_any, site_folder, site_pattern, write_folders
 
 RESULTS_DB_SUFFIX = "ResultsDB"
 
 Collections = Mapping[str, DataFrame]
 
+_REBUILT_NOTE = "_rebuilt.json"
+_PLAIN_DATE = "[0-9-]+"
+
 
 class ResultsStore(Protocol):
     """A home for report rows, given by collection name. Each row names its site in `site_id`."""
@@ -26,6 +31,9 @@ class ResultsStore(Protocol):
     def overwrite(self, collections: Collections, sites: DataFrame) -> None:
         """Make the rows the whole content of these collections at these sites; all else stays as it is."""
 
+    def replace_date(self, collections: Collections, date: str) -> None:
+        """Make the rows all that these collections hold for the business date; other dates stay as they are."""
+
     def read(self, collection: str, schema: str) -> DataFrame:
         """The rows of the collection at every site that has it."""
 
@@ -38,50 +46,100 @@ class FolderStore:
     """Results as JSON documents, one per line, in `<root>/results_db=<site>ResultsDB/collection=<name>/`.
 
     Documents need no common schema, so one distributed write serves all sites and all collections at once.
-    As with any folder that Spark appends to, two appends must not overlap in time.
+    As with any folder that Spark appends to, two writes must not overlap in time.
+
+    A business date that has been replaced lives in `collection=<name>@<date>/` from then on, and a note in the root
+    says so. Rows that the main folder still holds for it are void: reads skip them, and an overwrite drops them.
+    So replacing a date costs only that date, while ordinary runs need no folder per date.
+
+    With `site`, reads and replaced dates concern only that site.
     """
 
     spark: SparkSession
     root: str
+    site: str | None = None
 
     def append(self, collections: Collections) -> None:
-        self._write(_as_documents(collections), "append")
+        self._write(_as_documents(collections, self._rebuilt()), "append")
 
     def overwrite(self, collections: Collections, sites: DataFrame) -> None:
-        if not Folder(self.spark, self.root).holds(_pattern(collections)):
-            self._write(_as_documents(collections), "replace_folders")
-            return
-        stored = self.read_together(list(collections), "site_id string").distinct()
-        with cached(_as_documents(collections)) as documents:
-            # Spark replaces only folders that it writes to, so one that is left without rows gets a blank line.
-            emptied = stored.subtract(documents.select(stored.columns).distinct())
-            blanks = emptied.join(sites, "site_id", "left_semi").withColumn("document", F.lit(""))
-            self._write(documents.unionByName(blanks), "replace_folders")
+        self._replace(_as_documents(collections, self._rebuilt()), _all_folders(collections), sites)
+
+    def replace_date(self, collections: Collections, date: str) -> None:
+        rebuilt = self._rebuilt() | {f"{name}@{_date_name(date)}/{self.site or ''}" for name in collections}
+        self._replace(_as_documents(collections, rebuilt), [f"{name}@{_date_name(date)}" for name in collections])
+        Folder(self.spark, self.root).write_note(_REBUILT_NOTE, {"dates": sorted(rebuilt)})
 
     def read(self, collection: str, schema: str) -> DataFrame:
-        return read_if_any(self.spark, self.root, _pattern([collection]), schema, "json")
+        return self.read_together([collection], schema).drop("collection")
 
     def read_together(self, collections: Sequence[str], schema: str) -> DataFrame:
-        return read_if_any(self.spark, self.root, _pattern(collections), f"{schema}, collection string", "json")
+        if not (rebuilt := self._rebuilt()):
+            return self._stored(collections, schema)
+        names = as_struct(schema).names
+        address = [f"{name} string" for name in ("site_id", "Date") if name not in names]
+        collection = F.substring_index("collection", "@", 1)
+        stored = self._stored(_all_folders(collections), ", ".join([schema, *address]))
+        current = stored.where(F.col("collection") == _folder_of(collection, rebuilt))
+        return current.select(*names, collection.alias("collection"))
+
+    def read_replaced(self, collections: Sequence[str], schema: str, date: str) -> DataFrame:
+        """Like `read_together`, for a date that has been replaced; no other date's files are opened."""
+        stored = self._stored([f"{name}@{_date_name(date)}" for name in collections], schema)
+        return stored.withColumn("collection", F.substring_index("collection", "@", 1))
+
+    def _rebuilt(self) -> set[str]:
+        """Entries `<collection>@<date>/<site>`, without a site where the date was replaced for all."""
+        return set(Folder(self.spark, self.root).read_note(_REBUILT_NOTE).get("dates", ()))
+
+    def _pattern(self, folders: Iterable[str]) -> str:
+        return f"results_db={site_pattern(self.site)}{RESULTS_DB_SUFFIX}/collection={any_of(folders)}"
+
+    def _stored(self, folders: Iterable[str], schema: str) -> DataFrame:
+        return read_if_any(self.spark, self.root, self._pattern(folders), f"{schema}, collection string", "json")
+
+    def _replace(self, documents: DataFrame, folders: Sequence[str], sites: DataFrame | None = None) -> None:
+        if not Folder(self.spark, self.root).holds(self._pattern(folders)):
+            self._write(documents, "replace_folders")
+            return
+        stored = self._stored(folders, "site_id string").distinct()
+        with cached(documents):
+            # Spark replaces only folders that it writes to, so one that is left without rows gets a blank line.
+            emptied = stored.subtract(documents.select(stored.columns).distinct())
+            if sites is not None:
+                emptied = emptied.join(sites, "site_id", "left_semi")
+            self._write(documents.unionByName(emptied.withColumn("document", F.lit(""))), "replace_folders")
 
     def _write(self, documents: DataFrame, mode: str) -> None:
-        addressed = documents.select(_results_db().alias("results_db"), "collection", "document")
+        results_db = F.concat(site_folder(), F.lit(RESULTS_DB_SUFFIX)).alias("results_db")
         folders = {name: F.col(name) for name in ("results_db", "collection")}
-        write_folders(addressed, self.root, folders, mode, "text")
+        write_folders(documents.select(results_db, "collection", "document"), self.root, folders, mode, "text")
+
 
+def _all_folders(collections: Iterable[str]) -> list[str]:
+    return [name + dates for name in collections for dates in ("", "@*")]
 
-def _results_db() -> Column:
-    return F.concat(site_folder(), F.lit(RESULTS_DB_SUFFIX))
 
+def _date_name(date: str) -> str:
+    return date if re.fullmatch(_PLAIN_DATE, date) else f"x{date.encode().hex().upper()}"
 
-def _pattern(collections: Iterable[str]) -> str:
-    return f"results_db=*/collection={any_of(collections)}"
 
+def _folder_of(collection: Column, rebuilt: set[str]) -> Column:
+    """The folder in which a row with `site_id` and `Date` belongs."""
+    date = F.col("Date")
+    name = F.when(date.rlike(rf"\A{_PLAIN_DATE}\z"), date).otherwise(F.concat(F.lit("x"), F.hex(date)))
+    own = F.concat(collection, F.lit("@"), name)
+    everywhere = F.concat(own, F.lit("/"))
+    return F.when(everywhere.isin(rebuilt) | F.concat(everywhere, "site_id").isin(rebuilt), own).otherwise(collection)
 
-def _as_documents(collections: Collections) -> DataFrame:
-    document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("document")
-    parts = [rows.select("site_id", F.lit(name).alias("collection"), document) for name, rows in collections.items()]
-    return reduce(DataFrame.union, parts)
+
+def _as_documents(collections: Collections, rebuilt: set[str]) -> DataFrame:
+    def documents(name: str, rows: DataFrame) -> DataFrame:
+        folder = _folder_of(F.lit(name), rebuilt) if rebuilt and "Date" in rows.columns else F.lit(name)
+        document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        return rows.select("site_id", folder.alias("collection"), document.alias("document"))
+
+    return reduce(DataFrame.union, (documents(name, rows) for name, rows in collections.items()))
 
 
 @dataclass(frozen=True)
@@ -100,6 +158,12 @@ class DatabaseStore:
         if not sites.where(F.col("site_id") == self.site).isEmpty():
             self._write(collections, "overwrite")
 
+    def replace_date(self, collections: Collections, date: str) -> None:
+        # A connector can only clear a whole collection, so the rows that stay are copied out first.
+        for name, rows in collections.items():
+            others = self.read(name, rows.schema.toDDL()).where(~F.col("Date").eqNullSafe(date))
+            self._write({name: materialize(others.unionByName(rows))}, "overwrite")
+
     def read(self, collection: str, schema: str) -> DataFrame:
         return self.spark.read.format(self.connector).schema(schema).options(**self._address(collection)).load()
 
