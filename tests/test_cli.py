@@ -75,6 +75,15 @@ def test_an_export_may_hold_lone_elements_and_quoted_numbers(spark, tmp_path, ta
     assert_same_rows(spark.read.parquet(target), [("site1", LOADED, 2.5)])
 
 
+def test_sql_over_an_export_without_a_declared_schema(spark, export, target, capsys):
+    query = "SELECT document:_id['$oid']::string AS id, trans:type::string AS type FROM sourceDocuments"
+
+    cli.main(["sql", query, *export, "--undeclared", "--preview", "--output", target])
+
+    assert "|-- $oid: string" in capsys.readouterr().out
+    assert_same_rows(spark.read.parquet(target), [("0", "sale"), ("0", "void")])
+
+
 def test_an_export_that_was_cut_off_is_refused(tmp_path):
     # Made up, and cut off on purpose.
     export = tmp_path / "export.json"

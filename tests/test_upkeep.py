@@ -1,5 +1,6 @@
 """Jobs that maintain stored tables: what they write, and that repeating them does no harm."""
 
+import hashlib
 from datetime import datetime
 from pathlib import Path
 
@@ -11,8 +12,11 @@ from tests.support.odd_rows import DOCUMENTS as ODD_DOCUMENTS
 from tillroll.operators.lines import LineTables, headers
 from tillroll.plans.catalog import REPORTS
 from tillroll.upkeep.audit import audit_documents
+from tillroll.upkeep.history import version_history
+from tillroll.upkeep.masking import mask_documents
 from tillroll.upkeep.refresh import daily_table, refresh_daily
 from tillroll.upkeep.resends import drop_resends
+from tillroll.upkeep.restatement import load_delays, restatements
 from tillroll.upkeep.revisions import DocumentTable
 from tillroll.upkeep.staging import stage_lines, staged_lines
 
@@ -24,9 +28,9 @@ def _files(folder) -> set[Path]:
 
 
 def test_a_refresh_adds_only_new_documents_and_only_where_they_belong(spark, target):
-    first_load = [document("2024-02-01", loaded=EARLY), document(loaded=EARLY, total=2.0)]
+    first_load = [document("2024-02-01", loaded=EARLY), document(loaded=EARLY, total=2.0), document(site="west")]
     refresh_daily(frame(spark, first_load), daily_table(spark, target))
-    files_of_february = _files(f"{target}/period=2024-01-29")
+    first_files = _files(target)
     everything = frame(spark, [*first_load, document(loaded=LATER, total=6.0), document(None, loaded=LATER)])
 
     refresh_daily(everything, daily_table(spark, target))
@@ -34,21 +38,23 @@ def test_a_refresh_adds_only_new_documents_and_only_where_they_belong(spark, tar
     refresh_daily(everything, daily_table(spark, target))
 
     stored = daily_table(spark, target).read().select("Date", "TxnCount", "AvgAmount")
-    assert_same_rows(stored, [("2024-02-01", 1, 1.0), ("2024-03-01", 2, 4.0), (None, 1, 1.0)])
-    assert files_of_february and _files(f"{target}/period=2024-01-29") == files_of_february
+    assert_same_rows(stored, [("2024-02-01", 1, 1.0), ("2024-03-01", 2, 4.0), ("2024-03-01", 1, 1.0), (None, 1, 1.0)])
+    written = spark.read.parquet(*map(str, files_after_refresh - first_files)).select("site_id", "Date")
+    assert_same_rows(written, [("east", "2024-03-01"), ("east", None)])
+    assert first_files < files_after_refresh
     assert _files(target) == files_after_refresh
 
 
 @pytest.mark.parametrize("broadcast_ids", [0, 10], ids=["shuffled", "in place"])
 def test_merging_keeps_whole_tickets_and_is_safe_to_repeat_in_any_order(spark, target, broadcast_ids):
-    table = DocumentTable(spark, target)
+    table = DocumentTable(spark, target, broadcast_ids)
     table.create(frame(spark, [document(doc_id=doc_id) for doc_id in (1, 2, 3)]))
     replacement = ticket(items=[item("A"), None, fuel("UNL", 2.0, 6.0)], pays=[pay("CASH")], total=7.0)
     newer = revisions_frame(spark, [revision(1, LATEST, replacement), revision(2, LATEST, None)])
     older = revisions_frame(spark, [revision(doc_id, LATER, ticket(total=5.0)) for doc_id in (1, 2, 4)])
 
-    table.merge(newer, broadcast_ids)
-    table.merge(older, broadcast_ids)
+    table.merge(newer)
+    table.merge(older)
     files = _files(target)
     DocumentTable(spark, target).merge(newer.union(older))
 
@@ -57,6 +63,73 @@ def test_merging_keeps_whole_tickets_and_is_safe_to_repeat_in_any_order(spark, t
     assert table.read().where("doc_id = 1").first().trans == newer.first().trans
 
 
+def test_a_merge_leaves_the_base_alone_and_compaction_changes_no_document(spark, target):
+    table = DocumentTable(spark, target)
+    table.create(frame(spark, [document(doc_id=doc_id) for doc_id in (1, 2, 3)]))
+    base = _files(target)
+
+    table.merge(revisions_frame(spark, [revision(2, LATEST, None), revision(4, LATEST, ticket(total=9.0))]))
+    assert_same_rows(spark.read.parquet(*map(str, _files(target) - base)).select("doc_id"), [(2,), (4,)])
+
+    merged = table.read()
+    table.compact()
+    table.merge(revisions_frame(spark, [revision(doc_id, LATER, ticket(total=5.0)) for doc_id in (2, 4)]))
+    assert_same_rows(DocumentTable(spark, target).read(), merged)
+    with pytest.raises(FileExistsError):
+        table.create(frame(spark, []))
+
+
+def test_the_history_names_what_each_version_did(spark):
+    saves = [ticket(), ticket(total=2.0), None, None, ticket(total=2.0)]
+    changes = [revision(1, LATER, trans, revision_id=number) for number, trans in enumerate(saves)]
+    unknown = [revision(3, EARLY, None), revision(3, LATER, ticket()), revision(3, LATEST, None)]
+    documents = frame(spark, [document(doc_id=1, loaded=LATEST), document(doc_id=2)])
+
+    history = version_history(documents, revisions_frame(spark, [*changes, *changes, *unknown]))
+
+    assert_same_rows(
+        history.select("doc_id", "version_no", "change", "valid_to", "is_current"),
+        [
+            *((1, at, change, LATER, False) for at, change in enumerate(["created", "resaved", "edited"], 1)),
+            *((1, at, "deleted", LATER, False) for at in (4, 5)),
+            (1, 6, "restored", None, True),
+            (2, 1, "created", None, True),
+            *[(3, 1, "deleted", LATER, False), (3, 2, "created", LATEST, False), (3, 3, "deleted", None, False)],
+        ],
+    )
+
+
+def test_masking_changes_only_names_and_accounts(spark):
+    def documents(name, account):
+        pays = [pay("Change", account), pay("DEBIT", ""), pay("CASH"), None]
+        odd = [{"doc_id": 2, "site_id": "east", "loaded_at": EARLY, "trans": trans} for trans in (None, {})]
+        blank = document(doc_id=3, cashier="", pays=[])
+        return frame(spark, [document(doc_id=1, cashier=name, pays=pays), blank, *odd])
+
+    # The secret is made up for the test.
+    masks = (hashlib.sha256(f"hush{text}".encode()).hexdigest() for text in ("René", "card"))
+
+    assert_same_rows(mask_documents(documents("René", "card"), "hush"), documents(*masks))
+
+
+def test_delays_are_measured_from_the_instant_of_the_sale(spark):
+    sold = ["2024-03-01T18:00:00-05:00", "2024-03-01T22:59:59Z", "2024-02-01T00:00:00Z", "2024-03-02T00:00:01Z", ""]
+
+    delays = load_delays(frame(spark, [document(date, loaded=EARLY) for date in sold]))
+
+    assert_same_rows(delays, [("east", 5, 1, 1, 0.5, 0.75, 0.75)])
+
+
+def test_only_days_that_revisions_or_resends_change_are_restated(spark):
+    resent = [document("2024-03-01", seq=7, total=5.0), document("2024-03-01", seq=7, total=6.0, loaded=LATER)]
+    documents = frame(spark, [*resent, document("2024-03-02", doc_id=1, total=3.0), document("2024-03-04")])
+
+    restated = restatements(documents, revisions_frame(spark, [revision(1, LATER, ticket("2024-03-03", total=4.0))]))
+
+    expected = [("2024-03-01", 2, 1, 11.0, 6.0), ("2024-03-02", 1, 0, 3.0, 0.0), ("2024-03-03", 0, 1, 0.0, 4.0)]
+    assert_same_rows(restated.drop("site_id"), expected)
+
+
 def test_copies_differ_by_list_order_and_by_nulls(spark):
     a, b = item("A"), item("B")
     copies = {1: ([a, b], [a, b]), 2: ([a, b], [b, a]), 3: (None, []), 4: ([None, a], [a, None]), None: ([a], [a])}

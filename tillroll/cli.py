@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.ingest.raw_feed import as_documents, loaded_feed
+from tillroll.ingest.undeclared import VIEW, register_source
 from tillroll.jobs import JOB_GROUPS, JOBS, STREAMS
 from tillroll.models.observations import DEFAULT_SEED, complete
 from tillroll.models.quantity import predict_hold_out
@@ -50,7 +51,7 @@ def _store_reports(arguments: argparse.Namespace) -> None:
     if arguments.connector:
         store = DatabaseStore(spark, arguments.site, arguments.connector, dict(arguments.connector_option))
     else:
-        store = FolderStore(spark, arguments.target)
+        store = FolderStore(spark, arguments.target, arguments.site)
     reports = [REPORTS[name] for name in arguments.only or REPORTS]
     options = ReportOptions(**{option.name: getattr(arguments, option.name) for option in fields(ReportOptions)})
 
@@ -58,7 +59,7 @@ def _store_reports(arguments: argparse.Namespace) -> None:
         daily = [report for report in reports if "Date" in report.scope]
         if not daily:
             raise SystemExit("--date applies only to reports that have a row per business date.")
-        rebuild_date(_open_documents(spark, arguments), store, arguments.date, daily, options, arguments.site)
+        rebuild_date(_open_documents(spark, arguments), store, arguments.date, daily, options)
     elif arguments.resume:
         log = RunLog(spark, arguments.target, arguments.resume)
         resume_reports(_open_lines(spark, arguments), store, log, reports, options)
@@ -96,7 +97,10 @@ def _open_lines(spark: SparkSession, arguments: argparse.Namespace) -> LineTable
 
 def _answer_sql(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    register_views(_open_documents(spark, arguments))
+    if arguments.undeclared:
+        register_source(spark, arguments.source, arguments.format, dict(arguments.option), arguments.preview)
+    else:
+        register_views(_open_documents(spark, arguments))
     _hand_over(spark.sql(arguments.query), arguments)
 
 
@@ -220,6 +224,8 @@ def _describe_reports(parser: argparse.ArgumentParser) -> None:
 def _describe_sql(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_answer_sql)
     parser.add_argument("query", help=f"Spark SQL over the views {', '.join(VIEWS)}")
+    parser.add_argument("--undeclared", action="store_true", help=f"offer every field of the source instead, as {VIEW}")
+    parser.add_argument("--preview", action="store_true", help="with --undeclared: print the source's own schema")
     _add_source(parser)
     _add_output(parser)
 

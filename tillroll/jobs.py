@@ -5,17 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillroll.analytics import baskets, customers, fuel, losses, products, shelves, sites, sketches
-from tillroll.ingest import feed_schema, raw_feed, sheets
+from tillroll.ingest import feed_schema, raw_feed, sheets, undeclared
 from tillroll.models import assessment, forecast, observations, quantity, robust, segments, waits
-from tillroll.reports import corrected, exports, rebuild, run, stored, views
+from tillroll.reports import corrected, exports, programs, rebuild, run, stored, views
 from tillroll.streaming import daily, feed, revised, ticket_time
 from tillroll.streaming.job import StreamJob
-from tillroll.upkeep import audit, refresh, resends, restatement, revisions, spellings, staging
+from tillroll.upkeep import audit, history, masking, refresh, resends, restatement, revisions, spellings, staging
 
 Job = Callable[..., DataFrame]
 
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Site reports": (
+        programs.site_analysis_run,
+        programs.current_reports_run,
         run.site_reports_run,
         stored.sales_by_upc_top,
         stored.sales_by_upc_bottom,
@@ -38,6 +40,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         rebuild.business_date_rebuild,
         exports.combine_site_reports,
         exports.wait_report_sorted_export,
+        masking.masked_documents_export,
     ),
     "Corrected reports": (
         corrected.corrected_upc_ranking,
@@ -55,11 +58,13 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         views.loyalty_lines_view,
         views.distinct_business_dates,
         views.sql_views_department_payments,
+        views.sql_views_nested_columns,
     ),
     "Loading": (
         raw_feed.raw_feed_load,
         feed_schema.raw_feed_inferred_load,
         feed_schema.raw_feed_schema_profile,
+        undeclared.sql_undeclared_fields,
         sheets.demand_sheets_load,
     ),
     "Upkeep": (
@@ -69,6 +74,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         restatement.restated_daily_totals,
         resends.resent_tickets_dedup,
         revisions.revisions_merge,
+        history.document_version_history,
         refresh.late_documents_refresh,
         staging.line_tables_staging,
     ),

@@ -66,12 +66,20 @@ class QuantityModel:
         return linear_combination(fitted.intercept, dict(zip(FEATURES, fitted.coefficients)))
 
 
-def predict_hold_out(observations: DataFrame, identity: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+def predict_hold_out(
+    observations: DataFrame, identity: Sequence[str], seed: int = DEFAULT_SEED, carried: Sequence[str] = ()
+) -> DataFrame:
     """Train on nine tenths of complete observations and predict the other tenth, drawn by the `identity` columns."""
     split = observations.withColumn("held_out", is_held_out(identity, seed))
     model = QuantityModel.train(split.where("NOT held_out"), day_numbering(split))
     prediction = F.when(F.col("held_out"), F.col("prediction")).alias("prediction")
-    return model.predict(split).select(*identity, *label_and_features(), "held_out", prediction)
+    return model.predict(split).select(*identity, *carried, *label_and_features(), "held_out", prediction)
+
+
+def predict_from_sheets(sheets: DataFrame, target: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Load CSV sheets into the target, and apply `predict_hold_out` to the lines that are accepted."""
+    accepted = load_sheets(sheets, target).where(F.col("status") == ACCEPTED)
+    return predict_hold_out(accepted, ["sheet_id", "line_no"], seed, carried=["site_id"])
 
 
 def score_unknown(observations: DataFrame, model: QuantityModel) -> DataFrame:
@@ -85,8 +93,8 @@ def quantity_regression_run(
     spark: SparkSession, data_dir: str, target: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The whole learning job: read the sheets, number the weekdays, split 90/10, fit, and predict the tenth."""
-    lines = load_sheets(read_demand_sheets(spark, data_dir), target or scratch_folder(spark, "sheets"))
-    return predict_hold_out(lines.where(F.col("status") == ACCEPTED), ["sheet_id", "line_no"], seed)
+    sheets = read_demand_sheets(spark, data_dir)
+    return predict_from_sheets(sheets, target or scratch_folder(spark, "sheets"), seed).drop("site_id")
 
 
 def quantity_model_scoring(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

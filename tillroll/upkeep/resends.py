@@ -1,5 +1,7 @@
 """Remove tickets that a site sent more than once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,20 @@ from tillroll.runtime import materialize, scratch_folder
 from tillroll.sources.tables import read_transactions
 
 
-def drop_resends(documents: DataFrame) -> DataFrame:
+def drop_resends(documents: DataFrame, recency: Sequence[str] = ("loaded_at", "doc_id")) -> DataFrame:
     """The latest copy of each ticket, with `n_copies`, `first_loaded` and whether the copies `differs`.
 
     Copies agree in site, date text and ticket number; a document without date or number stands alone.
+    The latest is the greatest by the `recency` columns, which include the two usual ones and are all kept.
 
     A narrow first pass finds the few tickets that may have copies. Only their documents are picked out, by a
     salted join, and compared in full, by partial aggregates; even a ticket sent endlessly meets in no one task.
     """
     date_text, number = (F.col(HEADER_FIELDS[name]) for name in ("date_text", "TxnNum"))
-    ticket = ["site_id", date_text, number, F.when(date_text.isNull() | number.isNull(), F.col("doc_id"))]
+    ticket = ["site_id", date_text, number, F.when(date_text.isNull() | number.isNull(), F.struct(*recency))]
     keys = {"ticket_hash": F.xxhash64(*ticket), "salt": salt_of("doc_id")}
-    keyed = documents.select("doc_id", "site_id", "loaded_at", "trans").withColumns(keys)
+    columns = list(dict.fromkeys(["doc_id", "site_id", *recency, "trans"]))
+    keyed = documents.select(columns).withColumns(keys)
     repeated = materialize(
         keyed.groupBy("ticket_hash")
         .agg(F.count("*").alias("n"), F.collect_set("salt").alias("salts"))
@@ -30,7 +34,7 @@ def drop_resends(documents: DataFrame) -> DataFrame:
 
     # Both joins take the same columns, so if the repeats are too many to broadcast they share one shuffle.
     singles = keyed.join(repeated, list(keys), "left_anti").selectExpr(
-        "doc_id", "site_id", "loaded_at", "trans", "1L AS n_copies", "loaded_at AS first_loaded", "false AS differs"
+        *columns, "1L AS n_copies", "loaded_at AS first_loaded", "false AS differs"
     )
     # Wrapped in a struct, a null ticket takes part in the comparison instead of being skipped.
     content = F.struct("trans")
@@ -38,7 +42,7 @@ def drop_resends(documents: DataFrame) -> DataFrame:
         keyed.join(repeated, list(keys), "left_semi")
         .groupBy(*ticket)
         .agg(
-            F.max(F.struct("loaded_at", "doc_id", "trans")).alias("latest"),
+            F.max(F.struct(*recency, "trans")).alias("latest"),
             F.count("*").alias("n_copies"),
             F.min("loaded_at").alias("first_loaded"),
             (F.min(content) != F.max(content)).alias("differs"),
