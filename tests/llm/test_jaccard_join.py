@@ -37,7 +37,8 @@ def edited(text: str, seed: int, changes: int) -> str:
     return " ".join(words)
 
 
-def test_groups_chains_and_odd_texts_in_many_small_blocks(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_groups_chains_and_odd_texts_in_many_small_blocks(spark, count_links):
     line, long = prose(1, 400).split(), prose(2, 30_000)
     texts = [
         *(edited(prose(3, 120), seed, seed % 6) for seed in range(150)),
@@ -50,7 +51,9 @@ def test_groups_chains_and_odd_texts_in_many_small_blocks(spark):
     random.Random(0).shuffle(texts)
     rows = [(number * 2**33 - 5, text) for number, text in enumerate(texts)]
 
-    assert_same_rows(jaccard_components(documents(spark, rows), block_load=4000, hot_holders=20), by_all_pairs(rows))
+    result = jaccard_components(documents(spark, rows), count_links=count_links, block_load=4000, hot_holders=20)
+
+    assert_same_rows(result, [row[: 3 + count_links] for row in by_all_pairs(rows)])
 
 
 def test_dense_overlaps_at_another_threshold(spark):

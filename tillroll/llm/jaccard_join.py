@@ -8,6 +8,7 @@
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -33,20 +34,28 @@ _VISITING_BLOCKS = 4
 
 
 def jaccard_components(
-    docs: DataFrame, words: int = 5, threshold: float = 0.75, block_load: int = 1 << 18, hot_holders: int = 1_000
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.75,
+    count_links: bool = True,
+    block_load: int = 1 << 18,
+    hot_holders: int = 1_000,
 ) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (the smallest doc_id it can reach by links) and n_links.
 
     A document's set is the distinct runs of `words` words in its text, with A-Z in lower case; a shorter text is one
     shingle. Two documents link if intersection / union >= threshold. Shingles are compared by 56-bit hashes.
 
+    Counting every link takes work that grows with the square of a group's distinct near copies, spread over many
+    tasks. Without `count_links` there is no n_links, and sets already known to be connected are not compared.
+
     A null text or one without words has the empty set and no link. Rows that share a doc_id are one document with
     the greatest of their texts. A row without doc_id has its size, no link and a null component. Other columns are
     ignored. `block_load` and `hot_holders` shape the tasks and never the result.
     """
     if words < 1 or not 0.001 <= threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must lie between 0.001 and 1.")
-    ratio = Fraction(threshold).limit_denominator(1000)
+    join = _TreeJoin(Fraction(threshold).limit_denominator(1000), block_load)
     docs = one_per_id(docs.select("doc_id", "text"), "doc_id", "text")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     census = store(_take_census(texts, words))
@@ -56,24 +65,24 @@ def jaccard_components(
     shared = F.col("remaining")[0]
     # Two sets can be equal only if neither has a shingle to itself.
     identity = F.struct("anchor", F.xxhash64("tokens", F.when(shared < F.col("size"), F.col("doc_id"))).alias("hash"))
-    sets = store(sets.where(_at_least(shared, ratio)).withColumn("identity", identity))
+    sets = store(sets.where(_at_least(shared, join.ratio)).withColumn("identity", identity))
     distinct = sets.groupBy("identity", "size", "tokens", "remaining").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies")
     )
     blocks = store(_sort_into_blocks(distinct, block_load))
-    forest = store(_walk_trees(blocks, _plan_visits(blocks, ratio, block_load), ratio))
+    forest = join.all_links(blocks) if count_links else join.connecting_links(blocks, hot_holders)
 
-    roots = smallest_reachable(forest.where("parent < node").select("node", "parent")).toDF("id", "root")
     degrees = forest.groupBy(F.col("node").alias("id")).agg(F.sum("links").alias("links"))
     outcomes = (
-        blocks.join(roots, "id", "left")
+        blocks.join(_roots(forest), "id", "left")
         .join(degrees, "id", "left")
         .selectExpr("identity", "coalesce(root, id) AS root", "coalesce(links, 0) + copies - 1 AS links")
     )
     linked = sets.select("doc_id", "identity").join(store(outcomes), "identity")
-    return sizes.join(linked, "doc_id", "left").selectExpr(
+    result = sizes.join(linked, "doc_id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -81,10 +90,14 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     One of the rows that share a doc_id stays. Rows without doc_id and texts without words all stay.
     """
-    later = jaccard_components(docs, **options).where("doc_id > component_id").select("doc_id")
+    later = jaccard_components(docs, count_links=False, **options).where("doc_id > component_id").select("doc_id")
     return one_per_id(docs, "doc_id", "text").join(store(later), "doc_id", "left_anti")
 
 
+def _roots(forest: DataFrame) -> DataFrame:
+    return smallest_reachable(forest.where("parent < node").select("node", "parent")).toDF("id", "root")
+
+
 def _at_least(shingles: Column, share: Fraction) -> Column:
     return shingles * share.denominator >= F.col("size") * share.numerator
 
@@ -213,51 +226,83 @@ def _sort_into_blocks(sets: DataFrame, block_load: int) -> DataFrame:
     return sets.mapInArrow(cut, f"{sets.schema.toDDL()}, block long")
 
 
-def _plan_visits(blocks: DataFrame, ratio: Fraction, block_load: int) -> DataFrame:
-    """Which sets (`ids`) visit which block, in lots of bounded load.
+@dataclass(frozen=True)
+class _TreeJoin:
+    """Sends sets to the blocks in which they may have partners. Results are forests (node, parent, links).
 
     The first token that two linked sets share is followed, in both, by at least their whole overlap. So it lies
     early in the greater set and earlier still in the smaller. Tokens are matched between blocks, not between sets.
     """
 
-    def early(share: Fraction) -> Column:
+    ratio: Fraction
+    block_load: int
+
+    def all_links(self, blocks: DataFrame) -> DataFrame:
+        return self._walk(blocks, self._callers(blocks).join(self._entrances(blocks), "token"))
+
+    def connecting_links(self, blocks: DataFrame, large: int) -> DataFrame:
+        """The most typical set of each large group goes first. Those it reaches, its circle, need not meet again."""
+        typicality = F.struct(F.col("remaining")[0] / F.col("size"), F.col("tokens")[0], "id")
+        groups = blocks.groupBy("identity.anchor").agg(F.max(typicality)["id"].alias("id"), F.count("*").alias("sets"))
+        leaders = store(blocks.join(groups.where(F.col("sets") >= large), "id", "left_semi"))
+        if leaders.count() == 0:
+            return self.all_links(blocks)
+        doors = blocks.select("block", self._early(self.ratio)).distinct()
+        led = self._walk(blocks, self._callers(leaders).join(doors, "token"), each_pair_once=False)
+
+        circle = F.coalesce(F.col("root").cast("string"), F.lit("")).alias("circle")
+        circled = store(blocks.join(_roots(led), "id", "left").select(*blocks.columns, circle))
+        callers, entrances = self._callers(circled, "circle"), self._entrances(circled, F.col("circle").alias("hosts"))
+        strangers = (
+            callers.select("token", "circle")
+            .distinct()
+            .join(entrances.select("token", "hosts").distinct(), "token")
+            .where("circle != hosts OR circle = ''")
+        )
+        meetings = callers.join(strangers, ["token", "circle"]).join(entrances, ["token", "hosts"])
+        return led.union(self._walk(blocks, meetings))
+
+    def _early(self, share: Fraction) -> Column:
         return F.explode(F.filter("tokens", lambda _, at: _at_least(F.col("remaining")[at], share))).alias("token")
 
-    entrances = blocks.select("block", early(2 * ratio / (1 + ratio))).distinct()
-    callers = (
-        blocks.select(F.col("block").alias("home"), F.struct("id", "load").alias("set"), early(ratio))
-        .groupBy("token", "home")
-        .agg(F.collect_list("set").alias("sets"))
-    )
-    visits = (
-        callers.join(entrances, "token")
-        .groupBy("block", "home")
-        .agg(F.flatten(F.collect_set("sets")).alias("sets"))
-        .select("block", "home", F.array_distinct("sets.id").alias("ids"), F.array_max("sets.load").alias("heaviest"))
-    )
-    load = F.least(F.size("ids") * F.col("heaviest").cast("long"), block_load + F.col("heaviest"))
-    before = F.sum(load).over(Window.partitionBy("block").orderBy("home")) - load
-    return store(visits.select("block", F.floor(before / (_VISITING_BLOCKS * block_load)).alias("lot"), "ids"))
+    def _entrances(self, sets: DataFrame, *by: Column) -> DataFrame:
+        return sets.select("block", *by, self._early(2 * self.ratio / (1 + self.ratio))).distinct()
+
+    def _callers(self, sets: DataFrame, *by: str) -> DataFrame:
+        calls = sets.select(F.col("block").alias("home"), *by, "id", "load", self._early(self.ratio))
+        return calls.groupBy("token", "home", *by).agg(F.collect_list("id").alias("ids"), F.max("load").alias("load"))
+
+    def _walk(self, blocks: DataFrame, meetings: DataFrame, each_pair_once: bool = True) -> DataFrame:
+        """Let the callers walk the trees of the blocks they meet, in lots of bounded load."""
+        visits = meetings.groupBy("block", "home").agg(
+            F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"), F.max("load").cast("long").alias("heaviest")
+        )
+        load = F.least(F.size("ids") * F.col("heaviest"), self.block_load + F.col("heaviest"))
+        before = F.sum(load).over(Window.partitionBy("block").orderBy("home")) - load
+        visits = store(visits.select("block", F.floor(before / _VISITING_BLOCKS / self.block_load).alias("lot"), "ids"))
+
+        columns = ["id", "size", "copies", "tokens", "remaining"]
+        residents = blocks.select("block", *columns).join(visits.select("block", "lot").distinct(), "block")
+        # Fresh aliases let Spark tell the two sides of the cogroup apart.
+        visitors = visits.selectExpr("block AS host", "lot AS turn", "explode(ids) AS id").join(
+            blocks.select(*(F.col(name).alias(name) for name in columns)), "id"
+        )
+        ratio, tasks = self.ratio, residents.groupBy("block", "lot").cogroup(visitors.groupBy("host", "turn"))
+
+        def walk(members: pa.Table, probes: pa.Table) -> pa.Table:
+            return _spanning_forest(members, probes, PrefixTree(members, ratio, each_pair_once))
+
+        return store(tasks.applyInArrow(walk, "node long, parent long, links long"))
 
 
-def _walk_trees(blocks: DataFrame, visits: DataFrame, ratio: Fraction) -> DataFrame:
+def _spanning_forest(members: pa.Table, probes: pa.Table, tree: PrefixTree) -> pa.Table:
     """For each set that a task links: the smallest set it reaches there, and how many documents it links with."""
-    columns = ["id", "size", "copies", "tokens", "remaining"]
-    residents = blocks.select("block", *columns).join(visits.select("block", "lot").distinct(), "block")
-    visitors = visits.select(F.col("block").alias("host"), F.col("lot").alias("turn"), F.explode("ids").alias("id"))
-    # Fresh aliases let Spark tell the two sides of the cogroup apart.
-    visitors = visitors.join(blocks.select(*(F.col(name).alias(name) for name in columns)), "id")
-
-    def walk(members: pa.Table, probes: pa.Table) -> pa.Table:
-        ids, copies = (np.concatenate([members[name], probes[name]]) for name in ("id", "copies"))
-        ids, first, nodes = np.unique(ids, return_index=True, return_inverse=True)
-        copies, labels, links = copies[first], np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for member, probe in PrefixTree(members, ratio).links(probes):
-            left, right = nodes[member], nodes[len(members) + probe]
-            connect(labels, left, right)
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-        return pa.table({"node": ids, "parent": ids[labels], "links": links}).filter(links > 0)
-
-    tasks = residents.groupBy("block", "lot").cogroup(visitors.groupBy("host", "turn"))
-    return tasks.applyInArrow(walk, "node long, parent long, links long")
+    ids, copies = (np.concatenate([members[name], probes[name]]) for name in ("id", "copies"))
+    ids, first, nodes = np.unique(ids, return_index=True, return_inverse=True)
+    copies, labels, links = copies[first], np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    for member, probe in tree.links(probes):
+        left, right = nodes[member], nodes[len(members) + probe]
+        connect(labels, left, right)
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+    return pa.table({"node": ids, "parent": ids[labels], "links": links}).filter(links > 0)

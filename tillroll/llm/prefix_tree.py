@@ -41,10 +41,11 @@ class PrefixTree:
     """Sets that begin with the same tokens share a path, so their overlap with a probe is counted once for all.
 
     With the threshold p/q, sets of sizes a and b link if (p + q) * overlap >= p * (a + b).
+    With `each_pair_once`, a probe links only with members that are less than it, by size and then by id.
     """
 
-    def __init__(self, rows: pa.Table, threshold: Fraction):
-        self._sets = OrderedSets(rows)
+    def __init__(self, rows: pa.Table, threshold: Fraction, each_pair_once: bool):
+        self._sets, self._any_order = OrderedSets(rows), not each_pair_once
         self._per_size, self._per_overlap = threshold.numerator, threshold.numerator + threshold.denominator
         self._alphabet, self._letters = np.unique(self._sets.tokens, return_inverse=True)
         self._root = _Node(slice(0))
@@ -67,7 +68,7 @@ class PrefixTree:
             yield node.children[-1], branch, depth + length
 
     def links(self, probes: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Row numbers (member, probe) of the linked pairs in which the probe is the greater by size and then id."""
+        """Row numbers (member, probe) of the linked pairs."""
         step = int(np.clip(_MEMBERSHIP_CELLS // len(self._alphabet), 1, _MOST_PROBES))
         for first in range(0, len(probes), step):
             if found := dict(self._traverse(OrderedSets(probes.slice(first, step)))):
@@ -93,14 +94,14 @@ class PrefixTree:
             hopeful = self._per_overlap * overlap + node.slack >= self._per_size * probes.sizes[live]
             live, overlap, sizes = live[hopeful], overlap[hopeful], probes.sizes[live[hopeful]]
             ahead = ends[live] - passed[places.searchsorted(live * width + edge[-1], "right")]
-            hopeful = (sizes >= node.smallest) & self._linked(overlap + ahead, sizes + node.smallest)
+            hopeful = (self._any_order | (sizes >= node.smallest)) & self._linked(overlap + ahead, sizes + node.smallest)
             if not hopeful.any():
                 continue
             live, overlap, sizes = live[hopeful], overlap[hopeful], sizes[hopeful]
             for member in node.ending:
                 size = sets.sizes[member]
                 greater = (sizes > size) | ((sizes == size) & (probes.ids[live] > sets.ids[member]))
-                yield member, live[greater & self._linked(overlap, sizes + size)]
+                yield member, live[(self._any_order | greater) & self._linked(overlap, sizes + size)]
             pending.extend((child, live, overlap) for child in node.children)
 
     def _linked(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
