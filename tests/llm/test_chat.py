@@ -38,7 +38,8 @@ def test_deltas_edits_regenerations_and_redeliveries_fold_in_any_order(spark):
 
     folded = fold_events(with_clashes(small_table(spark, log, EVENTS))).select("conv_id", "turn", "role", "text")
 
-    assert_same_rows(folded, [(1, 0, "user", "Hello"), (1, 1, "assistant", "Hi there"), (None, None, "tool", "orphaned")])
+    expected = [(1, 0, "user", "Hello"), (1, 1, "assistant", "Hi there"), (None, None, "tool", "orphaned")]
+    assert_same_rows(folded, expected)
 
 
 def test_the_template_and_its_loss_mask(spark):

@@ -76,4 +76,5 @@ def test_training_raises_the_likelihood_of_held_out_text(spark):
     before, after = (LanguageModel.fit(training, passes=passes) for passes in (0, 1))
 
     assert np.exp(after.log_weights).sum() + math.exp(after.log_end) == pytest.approx(1)
-    assert sum(row[-1] for row in rows_of(after.score(held_out))) > sum(row[-1] for row in rows_of(before.score(held_out)))
+    untrained, trained = (sum(row[-1] for row in rows_of(model.score(held_out))) for model in (before, after))
+    assert trained > untrained

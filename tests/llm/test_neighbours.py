@@ -13,7 +13,8 @@ from tillroll.runtime import small_table
 
 
 def vectors_of(spark, rows):
-    return usable_vectors(with_clashes(small_table(spark, list(rows), "vec_id long, embedding array<float>").coalesce(2)))
+    table = small_table(spark, list(rows), "vec_id long, embedding array<float>")
+    return usable_vectors(with_clashes(table.coalesce(2)))
 
 
 def test_recall_exact_scores_and_ties_in_a_large_group_of_copies(spark):

@@ -22,7 +22,7 @@ def unigram_model(tmp_path) -> str:
     def field(tag: bytes, content: bytes) -> bytes:
         return tag + bytes([len(content)]) + content
 
-    encoded = (field(b"\n", piece.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for piece, score, kind in entries)
+    encoded = (field(b"\n", text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in entries)
     path = tmp_path / "unigram.model"
     path.write_bytes(b"".join(field(b"\n", entry) for entry in encoded))
     return str(path)

@@ -102,3 +102,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), with_ids=False)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        near_duplicate_components,
+        nearest_embeddings,
+        toxicity_scores,
+        formatted_conversations,
+        document_likelihoods,
+        piece_encodings,
+        secret_findings,
+        quality_verdicts,
+        repeated_passages,
+        packed_pieces,
+    )
+}
