@@ -105,9 +105,10 @@ def site_hops(
         .agg(F.min("doc_id").alias("doc_id"))
     ).where(~F.col("CustCardNumber").rlike(NO_CARD))
     least_sites = max(shared_sites, shared_share * uses.select("site_id").distinct().count())
+    first_sale = F.min(F.struct("second", "doc_id", "site_id")).alias("first")
     shared_accounts = materialize(
         uses.groupBy("CustCardNumber")
-        .agg(F.count_distinct("site_id").alias("n_sites"), F.min(F.struct("second", "doc_id", "site_id")).alias("first"))
+        .agg(F.count_distinct("site_id").alias("n_sites"), first_sale)
         .where(F.col("n_sites") >= least_sites)
     )
     cards = uses.join(shared_accounts, "CustCardNumber", "left_anti")

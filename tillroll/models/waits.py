@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.least_squares import moments_of
+from tillroll.operators.least_squares import moments_by, pooled_moments
 from tillroll.operators.lines import item_count, payment_count, tickets
+from tillroll.runtime import materialize
 from tillroll.sources.tables import read_transactions
 
 _TICKET_SIZE = ["n_items", "n_payments"]
@@ -17,10 +18,15 @@ def adjusted_waits(documents: DataFrame) -> DataFrame:
         .where("CashierName IS NOT NULL AND WaitTime >= 0")
         .withColumns({"n_items": item_count(), "n_payments": payment_count()})
     )
-    moments = moments_of(served, [*_TICKET_SIZE, "WaitTime"])
+    variables = [*_TICKET_SIZE, "WaitTime"]
+    by_cashier = materialize(moments_by(served, ["site_id", "CashierName"], variables))
+    moments = pooled_moments(by_cashier, variables)
+    # The fit is linear, so its mean over a cashier's tickets is its value for their mean ticket.
     expected = moments.fit(_TICKET_SIZE, "WaitTime").prediction() if moments else F.lit(0.0)
-    cashiers = served.groupBy("site_id", "CashierName").agg(
-        F.count("*").alias("n_docs"), F.avg("WaitTime").alias("avg_wait"), F.avg(expected).alias("expected_wait")
+    cashiers = (
+        by_cashier.withColumns({name: F.col("means")[at] for at, name in enumerate(variables)})
+        .withColumn("expected_wait", expected)
+        .selectExpr("site_id", "CashierName", "n AS n_docs", "WaitTime AS avg_wait", "expected_wait")
     )
     return cashiers.withColumn("wait_ratio", F.expr("CASE WHEN expected_wait > 0 THEN avg_wait / expected_wait END"))
 

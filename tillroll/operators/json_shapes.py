@@ -41,7 +41,8 @@ def count_shapes(messages: DataFrame, notation: Notation) -> DataFrame:
 
     A message is its parsed `value`, or its text in `unparsed` if that is not null. Only objects are counted.
     """
-    root = F.struct(F.lit("").alias("path"), _members(F.col("value")), F.lit(None).cast("array<variant>").alias("items"))
+    no_items = F.lit(None).cast("array<variant>").alias("items")
+    root = F.struct(F.lit("").alias("path"), _members(F.col("value")), no_items)
     opened = messages.select("*", F.array(root).alias("level_0"))
     levels = [f"level_{depth + 1}" for depth in range(BUILT_IN_LEVELS)]
     for level in levels:

@@ -142,6 +142,18 @@ def moments_of(rows: DataFrame, variables: Sequence[str]) -> Moments | None:
     return Moments.from_row(variables, row) if row else None
 
 
+def pooled_moments(groups: DataFrame, variables: Sequence[str]) -> Moments | None:
+    """The moments of all rows, from the stored result of `moments_by`; None if there are no groups."""
+    n, places = F.col("n"), range(len(variables))
+    total, *means = groups.agg(F.sum(n), *(F.sum(n * F.col("means")[at]) / F.sum(n) for at in places)).first()
+    if not total:
+        return None
+    shifts = [F.col("means")[at] - means[at] for at in places]
+    between = [first * second for at, first in enumerate(shifts) for second in shifts[at:]]
+    sums = [F.sum(n * (F.col("covariances")[at] + product)) / total for at, product in enumerate(between)]
+    return Moments.from_row(variables, {"n": total, "means": means, "covariances": groups.agg(*sums).first()})
+
+
 def fit_by(rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
     """One fit per group, solved in the executors: `n` and the fields of `Fit`, `weights` as a struct."""
     variables = [*features, label]
