@@ -127,12 +127,14 @@ def test_the_profile_counts_every_path_and_type(spark, data_dir, messages):
 
 
 def test_ordinary_messages_are_profiled_without_python(spark, monkeypatch):
-    feed = _feed(spark, ['{"a.b": 1, "a": {"b": 2}}', "cut {"])
+    long_ticket = json.dumps({"lines": 3_000 * [{"dept": {"name": "[{"}}]})
+    feed = _feed(spark, ['{"a.b": 1, "a": {"b": 2}}', "cut {", long_ticket])
     monkeypatch.setattr(type(feed), "mapInArrow", None)
 
     profile = profile_fields(feed).select("path", "json_type", "n_values", "n_messages")
 
-    assert_same_rows(profile, [("a", "object", 1, 1), ("a.b", "number", 2, 1)])
+    assert_same_rows(profile.where("path LIKE 'a%'"), [("a", "object", 1, 1), ("a.b", "number", 2, 1)])
+    assert_same_rows(profile.where("json_type = 'string'"), [("lines[].dept.name", "string", 3_000, 1)])
 
 
 def test_messages_beyond_the_limits_of_the_parser_are_loaded_and_profiled(spark, target):

@@ -19,19 +19,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What Spark's parser and its VARIANT type surely take without loss.
 _DEPTH = 200
-_NAME_LENGTH = 50_000
+_NAME_LENGTH = 20_000
 _TEXT_LENGTH = 4_000_000
 _DIGITS = 38
 
-_SCALAR = r'"(?:[^"\\]++|\\.)*+"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null'
-_TOKEN = re.compile(rf"{_SCALAR}|[^ \t\r\n]")
+_ORDINARY_DEPTH = 8
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_TOKEN = re.compile(rf"{_STRING}|{_NUMBER}|true|false|null|[^ \t\r\n]")
 
 
 def is_outsized(text: Column) -> Column:
     """True for every text that may exceed one of the limits, and for a few that do not."""
+    # Only brackets are left, and then the innermost pairs go level by level: a long but shallow ticket vanishes.
+    brackets = F.regexp_replace(text, rf'{_STRING}|[^"\[\]{{}}]++', "")
+    for _ in range(_ORDINARY_DEPTH):
+        brackets = F.regexp_replace(brackets, r"\[\]|\{\}", "")
     size = F.octet_length(text)
     openings = size - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
-    return F.coalesce((size > _NAME_LENGTH) | (openings > _DEPTH) | text.rlike(rf"\d{{{_DIGITS}}}"), F.lit(False))
+    too_deep = (openings > _DEPTH) & (F.length(brackets) > _DEPTH)
+    long_name = (size > _NAME_LENGTH) & text.rlike(rf'(?<!\\)"(?:[^"\\]|\\.){{{_NAME_LENGTH},}}+"\s*:')
+    return F.coalesce((size > _TEXT_LENGTH) | too_deep | long_name | text.rlike(rf"\d{{{_DIGITS}}}"), F.lit(False))
 
 
 def tamed(text: Column) -> Column:
