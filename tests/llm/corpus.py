@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "Two  Words ",
     "  two words",
     "a\x00b \x00 a\x00b\x00 \x1c\x85",
-    "ÉCOLE école école   no break   wide",
-    "漢字だけの文章 🙂🙂 𝔘𝔫𝔦 ⷠ",
+    "ÉCOLE école e\u0301cole \u00a0 no\u00a0break \u2003 wide",
+    "漢字だけの文章 🙂🙂 𝔘𝔫𝔦 \u2de0",
     "it's   spaced \n\n  out   <|endoftext|> </s> ",
 ]
 

@@ -28,7 +28,7 @@ def test_the_tree_finds_the_tightest_sequence():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_are_the_tokenizers_ids_and_fill_sequences_without_gaps(spark, name):
     draw = random.Random(1)
-    jumbles = ["".join(draw.choices([*" \n\t'sa1.é  　д漢\x1c", "  "], k=30)) for _ in range(300)]
+    jumbles = ["".join(draw.choices([*" \n\t'sa1.é\u00a0\u2003\u3000д漢\x1c", "  "], k=30)) for _ in range(300)]
     texts = [*ODD_TEXTS, *jumbles, *sample_texts(200), prose(1, 50_000), " a" * 1023, " a" * 1024, " a" * 2047]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True

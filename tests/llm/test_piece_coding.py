@@ -56,6 +56,6 @@ def test_a_unigram_model_gets_its_most_probable_segmentation(spark, unigram_mode
 def test_odd_ids_the_marker_itself_and_an_empty_table(spark):
     ids = small_table(spark, [(1, None), (2, [1, 2]), (3, [None, 99_999]), (4, [258])], "doc_id long, ids array<int>")
 
-    assert_same_rows(decode_documents(ids), [(1, ""), (2, ""), (3, "⁇  ⁇ "), (4, "�")])
+    assert_same_rows(decode_documents(ids), [(1, ""), (2, ""), (3, "⁇  ⁇ "), (4, "\ufffd")])
     assert not encode_documents(documents(spark, [(1, "a▁b")])).first().lossless
     assert rows_of(decode_documents(encode_documents(documents(spark, [])))) == []

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.llm.arrays import from_binaries, ranges, run_offsets
+from tillroll.llm.arrays import from_binaries, row_sums, run_offsets
 
 # No UTF-8 text holds this byte, so no piece reaches from one word into the next.
 _SEPARATOR = b"\xff"
@@ -45,8 +45,7 @@ class Lattice:
 
     def __init__(self, trie: PieceTrie, words: pa.BinaryArray):
         data, bounds = from_binaries(pc.binary_join_element_wise(b" ", words, _SEPARATOR, b""))
-        self._size, self._vocabulary = len(data), trie.size
-        self._firsts, self._lasts = bounds[:-1], bounds[1:] - 1
+        self._bounds, self._vocabulary = bounds, trie.size
 
         edges, starts, nodes = [], np.arange(len(data)), np.zeros(len(data), np.int32)
         while len(starts):
@@ -58,32 +57,34 @@ class Lattice:
             edges.append((starts[whole], starts[whole] + length, trie.piece_at[nodes[whole]]))
         starts, ends, pieces = map(np.concatenate, zip(*edges))
 
-        # Edges that end equally far into their words are independent of each other and make one step.
-        lengths = np.diff(bounds)
-        depths = ranges(0, lengths).astype(np.min_scalar_type(lengths.max()))[ends]
-        order = np.argsort(depths, kind="stable")
-        self._starts, self._ends, self._pieces = starts[order], ends[order], pieces[order]
-        self._steps = run_offsets(depths[order])
+        # Every path passes a joint, a node that no edge spans, so the stretches between joints are scored apart, each
+        # starting from node 0. Edges that end equally far into their stretches are independent and make one step.
+        places, farthest = np.arange(len(data)), np.zeros(len(data) + 1, np.int64)
+        np.maximum.at(farthest, starts + 1, ends)
+        self._joints = np.maximum.accumulate(farthest)[:-1] <= places
+        depths = ends - np.maximum.accumulate(places * self._joints)[starts]
+        order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+        self._starts, self._ends, self._pieces = (starts * ~self._joints[starts])[order], ends[order], pieces[order]
+        self._steps = run_offsets(depths[order]).tolist()
 
     def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
         """For each word, the natural logarithm of the summed probabilities of all its segmentations."""
-        return self._forward(log_weights[self._pieces])[self._lasts]
+        return row_sums(np.where(self._joints, self._forward(log_weights[self._pieces]), 0), self._bounds)
 
     def expected_counts(self, log_weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, with every segmentation counted by its share of its word's probability."""
         weights = log_weights[self._pieces]
         forward = self._forward(weights)
         uses = np.exp(forward[self._starts] + weights - forward[self._ends])
-        passing = np.zeros(self._size)
-        passing[self._lasts] = word_counts
+        passing = np.where(self._joints, np.repeat(word_counts, np.diff(self._bounds)), 0.0)
         for end, first in pairwise(self._steps[::-1]):
             uses[first:end] *= passing[self._ends[first:end]]
             passing[self._starts[first:end]] += uses[first:end]
         return np.bincount(self._pieces, uses, self._vocabulary)
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
-        forward = np.full(self._size, -np.inf)
-        forward[self._firsts] = 0
+        forward = np.full(len(self._joints), -np.inf)
+        forward[self._bounds[:-1]] = 0
         for first, end in pairwise(self._steps):
             np.logaddexp.at(forward, self._ends[first:end], forward[self._starts[first:end]] + weights[first:end])
         return forward

@@ -94,7 +94,8 @@ class PrefixTree:
             hopeful = self._per_overlap * overlap + node.slack >= self._per_size * probes.sizes[live]
             live, overlap, sizes = live[hopeful], overlap[hopeful], probes.sizes[live[hopeful]]
             ahead = ends[live] - passed[places.searchsorted(live * width + edge[-1], "right")]
-            hopeful = (self._any_order | (sizes >= node.smallest)) & self._linked(overlap + ahead, sizes + node.smallest)
+            hopeful = self._linked(overlap + ahead, sizes + node.smallest)
+            hopeful &= self._any_order | (sizes >= node.smallest)
             if not hopeful.any():
                 continue
             live, overlap, sizes = live[hopeful], overlap[hopeful], sizes[hopeful]
