@@ -4,13 +4,19 @@ A Spark row costs more than a hash and an id do. So a task sends its records for
 a binary per field. The number of buckets grows with the data, so that one bucket always fits in a task's memory.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.arrays import from_binaries, mixed, run_offsets, to_binaries
 
 BUCKET_RECORDS = 1_000_000
+# A task holds back this many bytes of packets, to unite those that go to the same place.
+_HELD_BYTES = 24 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def bucket_count(spark: SparkSession, records: int, per_bucket: int = BUCKET_RECORDS) -> int:
@@ -33,6 +39,37 @@ def scatter(buckets: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[order[offsets[:-1]]].astype(np.int64), **packed})
 
 
+def send(rows: DataFrame, to_packets: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Turn rows into packets. Those that agree in all but their binaries are joined, so many buckets stay cheap."""
+
+    def fuller(batches: Batches) -> Batches:
+        held, size = [], 0
+        for packets in to_packets(batches):
+            held.append(packets)
+            size += packets.nbytes
+            if size >= _HELD_BYTES:
+                yield _joined(pa.Table.from_batches(held))
+                held, size = [], 0
+        if held:
+            yield _joined(pa.Table.from_batches(held))
+
+    return rows.mapInArrow(fuller, schema)
+
+
+def _joined(packets: pa.Table) -> pa.RecordBatch:
+    address = {field.name: packets[field.name].to_numpy() for field in packets.schema if field.type != pa.binary()}
+    order = np.lexsort(list(address.values()))
+    runs = run_offsets(*(column[order] for column in address.values()))
+
+    def column(name: str) -> np.ndarray | pa.Array:
+        if name in address:
+            return address[name][order[runs[:-1]]]
+        data, offsets = from_binaries(packets[name].take(order))
+        return to_binaries(data, offsets[runs])
+
+    return pa.record_batch({name: column(name) for name in packets.column_names})
+
+
 def gather(packets: pa.Table | pa.RecordBatch, **types: np.typing.DTypeLike) -> list[np.ndarray]:
     """The named fields of all records in the packets."""
     return [from_binaries(packets[name])[0].view(kind) for name, kind in types.items()]

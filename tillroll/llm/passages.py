@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import from_binaries, mixed, offsets_of, owners_of, positions_in, run_offsets, to_binaries
 from tillroll.llm.frames import hottest, one_per_id, save, store, workspace
-from tillroll.llm.packets import bucket_count, bucket_of, gather, packet_schema, scatter
+from tillroll.llm.packets import bucket_count, bucket_of, gather, packet_schema, scatter, send
 from tillroll.llm.suffix_arrays import SuffixArrays
 from tillroll.llm.suffix_index import SuffixIndex, span_packets, spans_per_document, tally_heads, whole_texts
 from tillroll.llm.texts import chunks
@@ -111,7 +111,7 @@ def _suspect_spans(texts: DataFrame, window: int, tallies: DataFrame, hot_uses:
         rows = order[shared[owners_of(groups)] | (prints[order] == _KNOWN_TO_RECUR)]
         return pa.table(span_packets((ids[rows], starts[rows], starts[rows] + window + extras[rows]), buckets))
 
-    packets = texts.mapInArrow(post, packet_schema(*fields))
+    packets = send(texts, post, packet_schema(*fields))
     return spans_per_document(packets.groupBy("bucket").applyInArrow(compare, packet_schema("records")))
 
 

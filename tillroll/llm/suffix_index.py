@@ -18,10 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import merge_spans, mixed, positions_in, row_sums, run_offsets, run_starts
-from tillroll.llm.arrays import to_binaries, to_lists, to_structs
+from tillroll.llm.arrays import (
+    merge_spans,
+    mixed,
+    positions_in,
+    row_sums,
+    run_offsets,
+    run_starts,
+    to_binaries,
+    to_lists,
+    to_structs,
+)
 from tillroll.llm.frames import hottest, save
-from tillroll.llm.packets import bucket_count, bucket_of, gather, packet_schema, scatter
+from tillroll.llm.packets import bucket_count, bucket_of, gather, packet_schema, scatter, send
 from tillroll.llm.suffix_arrays import Spans, SuffixArrays
 from tillroll.sources.files import Folder
 
@@ -64,10 +73,18 @@ def _surroundings(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
     return mixed(hashes[first]).view(np.int64) ^ hashes[last]
 
 
+def _united(spans: Spans) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays(merge_spans(*spans), _SPAN))
+
+
+def _fields(records: np.ndarray) -> Spans:
+    return records["doc_id"], records["start"], records["end"]
+
+
 def span_packets(spans: Spans, buckets: int) -> pa.RecordBatch:
     """Spans on their way to the buckets of their documents."""
-    records = np.rec.fromarrays(merge_spans(*spans), _SPAN)
-    return scatter(bucket_of(records["doc_id"], buckets), records=np.asarray(records))
+    records = _united(spans)
+    return scatter(bucket_of(records["doc_id"], buckets), records=records)
 
 
 def spans_per_document(packets: DataFrame) -> DataFrame:
@@ -76,8 +93,7 @@ def spans_per_document(packets: DataFrame) -> DataFrame:
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         united = np.zeros(0, _SPAN)
         for batch in batches:
-            records = np.concatenate([united, *gather(batch, records=_SPAN)])
-            united = np.asarray(np.rec.fromarrays(merge_spans(*(records[name] for name in _SPAN.names)), _SPAN))
+            united = _united(_fields(np.concatenate([united, *gather(batch, records=_SPAN)])))
         offsets = run_offsets(united["doc_id"])
         spans = to_lists(to_structs(start=united["start"].copy(), end=united["end"].copy()), offsets)
         yield pa.record_batch({"doc_id": united["doc_id"][offsets[:-1]], "spans": spans})
@@ -160,13 +176,26 @@ class SuffixIndex:
             note = self._note | {"last_doc_id": last, "levels": [*larger, (size, name)]}
             Folder(self._spark, self._path).write_note(_NOTE, note)
             self._note = note
-        return spans_per_document(scanned.where(F.col("level") == _MATCHES))
+        return spans_per_document(_to_documents(scanned.where(F.col("level") == _MATCHES), shards))
 
 
 def _at_level(packets: pa.RecordBatch, level: int) -> pa.RecordBatch:
     return packets.append_column("level", pa.array(np.full(len(packets), level)))
 
 
+def _match_packet(spans: Spans, shards: int) -> pa.RecordBatch:
+    """Matches as a single packet, which any shard may carry. They are dealt to their documents only at the end."""
+    records = _united(spans)
+    return _at_level(scatter(bucket_of(records["doc_id"][:1], shards).repeat(len(records)), records=records), _MATCHES)
+
+
+def _to_documents(matches: DataFrame, buckets: int) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (span_packets(_fields(*gather(batch, records=_SPAN)), buckets) for batch in batches)
+
+    return send(matches, deal, packet_schema("records"))
+
+
 def _sorted_runs(excerpts: DataFrame, arrays: SuffixArrays, shards: int, crowded: list[int]) -> DataFrame:
     """The suffix array of each chunk, cut into shards. What a chunk repeats within itself is a match already."""
     crowded_heads = excerpts.sparkSession.sparkContext.broadcast(np.array(crowded, np.int64))
@@ -179,12 +208,12 @@ def _sorted_runs(excerpts: DataFrame, arrays: SuffixArrays, shards: int, crowded
             entries = arrays.entries(data, anchors)
             order = arrays.order(entries)
             repeats = arrays.repeats(entries.take(order))
-            yield _at_level(span_packets(arrays.spans(entries.take(order[repeats])), shards), _MATCHES)
+            yield _match_packet(arrays.spans(entries.take(order[repeats])), shards)
             array, keys = entries.take(order[~repeats]), keys[order[~repeats]]
             kept = arrays.fold_periods(array)
             yield _at_level(scatter(bucket_of(keys[kept], shards), records=array.take(kept)), _NEW)
 
-    return excerpts.mapInArrow(build, _PACKETS)
+    return send(excerpts, build, _PACKETS)
 
 
 def _merge_scan(packets: DataFrame, arrays: SuffixArrays, shards: int, first_id: int, size: int | None) -> DataFrame:
@@ -193,7 +222,7 @@ def _merge_scan(packets: DataFrame, arrays: SuffixArrays, shards: int, first_id:
     def matches(found: list[Spans]) -> pa.RecordBatch:
         doc_ids, starts, ends = map(np.concatenate, zip(*found))
         new = doc_ids >= first_id
-        return _at_level(span_packets((doc_ids[new], starts[new], ends[new]), shards), _MATCHES)
+        return _match_packet((doc_ids[new], starts[new], ends[new]), shards)
 
     def scan(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = defaultdict(lambda: np.zeros(0, arrays.entry))
