@@ -17,8 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import GOLDEN, mixed, offsets_of, owners_of, positions_in, ranges, row_sums
-from tillroll.llm.arrays import run_offsets, run_starts, to_lists, to_structs
+from tillroll.llm.arrays import (
+    GOLDEN,
+    mixed,
+    offsets_of,
+    owners_of,
+    positions_in,
+    ranges,
+    row_sums,
+    run_offsets,
+    run_starts,
+    to_lists,
+    to_structs,
+)
 from tillroll.llm.components import connect, smallest_reachable
 from tillroll.llm.frames import hottest, one_per_id, store
 from tillroll.llm.packets import bucket_count, bucket_of, gather, packet_schema, scatter
