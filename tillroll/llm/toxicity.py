@@ -16,8 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import from_lists, mixed, offsets_of, owners_of, positions_in, ranges, row_sums
-from tillroll.llm.arrays import run_starts, to_lists, to_structs
+from tillroll.llm.arrays import (
+    from_lists,
+    mixed,
+    offsets_of,
+    owners_of,
+    positions_in,
+    ranges,
+    row_sums,
+    run_starts,
+    to_lists,
+    to_structs,
+)
 from tillroll.llm.frames import bounded_sample, save, workspace
 from tillroll.llm.texts import MEGABYTE, Words, byte_class, chunks, octets, text_function
 
