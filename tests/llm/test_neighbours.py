@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import sample_dir, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
+from tillroll.llm import neighbours
 from tillroll.llm.neighbours import VectorIndex, adaptive_scan, usable_vectors
 from tillroll.runtime import small_table
 
@@ -17,7 +18,9 @@ def vectors_of(spark, rows):
     return usable_vectors(with_clashes(table.coalesce(2)))
 
 
-def test_recall_exact_scores_and_ties_in_a_large_group_of_copies(spark):
+def test_recall_exact_scores_and_ties_in_a_large_group_of_copies(spark, monkeypatch):
+    for name, small in {"_SEGMENT_VALUES": 64 * 40, "_LANE_SEGMENTS": 2, "_QUERY_BLOCK_VALUES": 64 * 60}.items():
+        monkeypatch.setattr(neighbours, name, small)
     points = np.array(pq.read_table(f"{sample_dir()}/embeddings.parquet")["embedding"].to_pylist())
     points = np.vstack([points, np.tile(points[0], (250, 1))])
     vectors = vectors_of(spark, enumerate(points.tolist()))

@@ -22,7 +22,8 @@ from tillroll.llm.frames import bounded_sample, one_per_id, store
 
 _SEGMENT_VALUES = 1 << 17
 _BLOCK_COLUMNS = 16
-_BLOCK_QUERIES = 512
+_LANE_SEGMENTS = 32
+_QUERY_BLOCK_VALUES = 1 << 19
 _CALIBRATION_QUERIES = 200
 _CELLS = 1 << 21
 
@@ -41,9 +42,13 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored segments of the lists, the rotation with the lists' centroids, and how many lists a query probes."""
+    """Stored segments of the lists, the rotation with the lists' centroids, and how many lists a query probes.
+
+    A long list is divided into `lanes` of a few segments, which different tasks scan.
+    """
 
     segments: DataFrame
+    lanes: DataFrame
     geometry: Broadcast
     dimension: int
     lists: int
@@ -66,7 +71,9 @@ class VectorIndex:
         centroids = _fit_centroids(points, max(1, min(math.isqrt(total), len(points) // 8)))
         rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimension, dimension)))[0]
         geometry = vectors.sparkSession.sparkContext.broadcast((rotation, centroids))
-        index = cls(store(_segments(vectors, geometry)), geometry, dimension, len(centroids), len(centroids))
+        segments = store(_segments(vectors, geometry))
+        lanes = store(segments.select("list", "lane").distinct())
+        index = cls(segments, lanes, geometry, dimension, len(centroids), len(centroids))
         if len(centroids) == 1:
             return index
 
@@ -84,7 +91,7 @@ class VectorIndex:
         lists are tested. A query that has found fewer than k goes on to all lists.
         """
         queries = store(queries.where(F.size("vector") == self.dimension))
-        blocks, first = _block_count(queries), -(-self.probes // 16)
+        blocks, first = self._block_count(queries), -(-self.probes // 16)
         opening = self._scan(queries.withColumn("radius", F.lit(math.inf)), 0, F.lit(first), k, confidence, blocks)
         opening = store(_nearest(opening, k))
         radii = opening.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS radius")
@@ -96,28 +103,30 @@ class VectorIndex:
     def search_exactly(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Like `search`, but by brute force; `probe` tells how many lists lie nearer than a neighbour's own."""
         queries = queries.where(F.size("vector") == self.dimension).withColumn("radius", F.lit(math.inf))
-        return _nearest(self._scan(queries, 0, F.lit(self.lists), k, 0.0, _block_count(queries)), k)
+        return _nearest(self._scan(queries, 0, F.lit(self.lists), k, 0.0, self._block_count(queries)), k)
 
     def _scan(self, queries: DataFrame, skip: int, probes: Column, k: int, confidence: float, blocks: int) -> DataFrame:
+        """Each block of queries visits the lanes of its lists, whose segments stream past it."""
         geometry = self.geometry
         visits = (
             queries.select("*", F.posexplode(_nearest_lists(geometry, probes)).alias("probe", "list"))
             .where(F.col("probe") >= skip)
-            .groupBy("list", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+            .join(self.lanes, "list")
+            .groupBy("list", "lane", F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"))
             .agg(F.collect_list(F.struct("vec_id", "vector", "radius", "probe")).alias("queries"))
         )
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for tile in batch.to_struct_array():
-                    yield _scan_tile(tile, geometry.value[0], k, confidence)
+            for tile in (tile for batch in batches for tile in batch.to_struct_array()):
+                for rows in _slices(np.arange(len(tile["queries"])), 2 * len(tile["ids"])):
+                    yield _scan_segment(tile, tile["queries"].values.take(rows), geometry.value[0], k, confidence)
 
-        tiles = self.segments.join(visits, "list").repartition(F.col("ids")[0], "block")
+        copies = self.segments.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        tiles = copies.join(visits, ["list", "lane", "block"])
         return tiles.mapInArrow(scan, "query_id long, vec_id long, score double, probe int")
 
-
-def _block_count(queries: DataFrame) -> int:
-    return max(1, -(-queries.count() // _BLOCK_QUERIES))
+    def _block_count(self, queries: DataFrame) -> int:
+        return max(1, -(-queries.count() * self.dimension // _QUERY_BLOCK_VALUES))
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
@@ -162,20 +171,25 @@ def _nearest_lists(geometry: Broadcast, count: Column) -> Column:
 
 
 def _segments(vectors: DataFrame, geometry: Broadcast) -> DataFrame:
-    """Rows of list, ids, the blocks of rotated columns and the original vectors. Ranges split an overfull list."""
+    """Rows of list, lane, ids, blocks of rotated columns and original vectors. Ranges split an overfull list."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rotation = geometry.value[0]
         size = int(np.clip(_SEGMENT_VALUES // len(rotation), 1, 2048))
+        lane = packed = 0
         for batch in batches:
             offsets = run_offsets(batch["list"].to_numpy(), np.arange(len(batch)) // size)
             for first, length in zip(offsets, np.diff(offsets)):
                 rows = batch.slice(first, length)
+                if packed % _LANE_SEGMENTS == 0:
+                    lane = rows["vec_id"][0].as_py()
+                packed += 1
                 points = _matrix(rows["vector"], len(rotation))
                 blocks = np.hsplit(points @ rotation, range(_BLOCK_COLUMNS, len(rotation), _BLOCK_COLUMNS))
                 yield pa.record_batch(
                     {
                         "list": rows["list"][:1],
+                        "lane": [lane],
                         "ids": [rows["vec_id"].to_numpy()],
                         "blocks": [[block.tobytes() for block in blocks]],
                         "originals": [points.tobytes()],
@@ -184,7 +198,7 @@ def _segments(vectors: DataFrame, geometry: Broadcast) -> DataFrame:
 
     listed = vectors.withColumn("list", _nearest_lists(geometry, F.lit(1))[0])
     listed = listed.repartitionByRange("list", "vec_id").sortWithinPartitions("list", "vec_id")
-    return listed.mapInArrow(pack, "list int, ids array<long>, blocks array<binary>, originals binary")
+    return listed.mapInArrow(pack, "list int, lane long, ids array<long>, blocks array<binary>, originals binary")
 
 
 def adaptive_scan(
@@ -210,12 +224,14 @@ def adaptive_scan(
     return partial
 
 
-def _scan_tile(tile: pa.StructScalar, rotation: np.ndarray, k: int, confidence: float) -> pa.RecordBatch:
-    """For each query of a block, the at most k nearest in a segment that lie within its radius."""
-    query_ids, vectors, radii, probes = tile["queries"].values.flatten()
-    ids, points = tile["ids"].values.to_numpy(), _matrix(vectors, len(rotation))
-    blocks = [np.frombuffer(block.as_py()).reshape(len(ids), -1) for block in tile["blocks"].values]
-    originals = np.frombuffer(tile["originals"].as_py()).reshape(len(ids), -1)
+def _scan_segment(
+    segment: pa.StructScalar, queries: pa.StructArray, rotation: np.ndarray, k: int, confidence: float
+) -> pa.RecordBatch:
+    """For each query, the at most k nearest in a segment that lie within its radius."""
+    query_ids, vectors, radii, probes = queries.flatten()
+    ids, points = segment["ids"].values.to_numpy(), _matrix(vectors, len(rotation))
+    blocks = [np.frombuffer(block.as_py()).reshape(len(ids), -1) for block in segment["blocks"].values]
+    originals = np.frombuffer(segment["originals"].as_py()).reshape(len(ids), -1)
 
     # The leeway exceeds all rounding errors, so that only exact distances decide ties.
     leeway = 1e-9 * np.square(points).sum(axis=1)
