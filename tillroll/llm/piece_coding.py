@@ -12,6 +12,7 @@ after such a neighbour and is impossible after any other. The same search then g
 import functools
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -106,6 +107,7 @@ class PieceCoder:
         self._surfaces = pa.array(model.surfaces, pa.binary())
         self._prefixes = {piece[:end] for piece in model.ids for end in range(1, len(piece) + 1)}
         self._unknown_score = min(model.scores.values()) - 10
+        self._stages = functools.lru_cache(1 << 16)(self._merge_stages)
         self._gain = functools.lru_cache(1 << 18)(self._merge_gain) if model.by_merges else self._unigram_gain
         self._memo = WordMemo(self._encode_words)
 
@@ -155,6 +157,8 @@ class PieceCoder:
                         score, before, _ = stack[start]
                         if (score := score + gain(before, piece)) > best:
                             best, last = score, piece
+                        if score == 0:  # Gains are never positive, so nothing beats this.
+                            break
                 stack.append((best, last, earliest))
             previous = word
             yield self._backtrack(stack)
@@ -176,10 +180,28 @@ class PieceCoder:
         return self._model.scores.get(piece, self._unknown_score)
 
     def _merge_gain(self, before: str, piece: str) -> float:
-        parts, scores = [*before, *piece], self._model.scores
-        while ranks := [scores.get(left + right, -math.inf) for left, right in zip(parts, parts[1:])]:
-            if (best := max(ranks)) == -math.inf:
-                break
+        """Replay the merges of both pieces in order of rank; they are neighbours if none across them comes first."""
+        left, right = iter(self._stages(before)), iter(self._stages(piece))
+        (_, last, left_rank), (first, _, right_rank) = next(left), next(right)
+        while True:
+            across = self._model.scores.get(last + first, -math.inf) if before else -math.inf
+            if across > left_rank and across >= right_rank:
+                return -math.inf
+            if right_rank > left_rank:
+                first, _, right_rank = next(right)
+            elif left_rank > -math.inf:
+                _, last, left_rank = next(left)
+            else:
+                return 0.0 if first == piece else -math.inf
+
+    def _merge_stages(self, piece: str) -> list[tuple[str, str, float]]:
+        """How a piece forms from its characters: each stage's first part, last part, and the rank of its next merge."""
+        parts, stages = list(piece) or [""], []
+        while True:
+            ranks = [self._model.scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
+            best = max(ranks, default=-math.inf)
+            stages.append((parts[0], parts[-1], best))
+            if best == -math.inf:
+                return stages
             at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return 0.0 if parts[-1] == piece else -math.inf
