@@ -12,6 +12,7 @@ from tests.llm.corpus import sample_dir, words_of
 from tests.llm.test_passages import by_all_windows
 from tests.support.compare import assert_same_rows, rows_of
 from tillroll.definitions import definition
+from tillroll.llm import __main__ as command_line
 from tillroll.llm import queries
 
 
@@ -55,6 +56,15 @@ def test_nearest_embeddings(spark):
     assert len(truth.intersection(found)) >= 0.9 * len(truth)
 
 
+def test_the_command_line_writes_a_jobs_result(spark, texts, target, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    monkeypatch.setattr("sys.argv", ["tillroll.llm", "quality_verdicts", sample_dir(), target])
+
+    command_line.main()
+
+    assert_same_rows(spark.read.parquet(target).select("doc_id"), [(doc_id,) for doc_id in texts])
+
+
 def test_likelihoods_learn_only_from_the_training_folds(spark, texts):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in texts}
     train_tokens = sum(len(words_of(text)) + 1 for doc_id, text in texts.items() if not held_out[doc_id])
