@@ -11,7 +11,7 @@ from tillroll.operators.lines import LineTables
 from tillroll.plans.batch import build_reports
 from tillroll.plans.catalog import DAILY_RANKINGS, PAYMENT_REPORTS, REPORTS
 from tillroll.reports import corrected
-from tillroll.reports.views import register_views
+from tillroll.reports.views import register_views, sql_views_department_payments
 from tillroll.sources.tables import read_revisions, read_transactions
 from tillroll.upkeep.audit import broken_rules
 from tillroll.upkeep.resends import drop_resends
@@ -92,6 +92,13 @@ def test_nested_columns_of_the_views_are_read_only_when_asked_for(spark, documen
     assert _fields_read(plan_of(nested))[0] <= {"type", "number", "value", "trlQty"}
 
 
+def test_takings_by_payment_need_one_scan_and_no_join(spark, data_dir, plan_of):
+    plan = plan_of(sql_views_department_payments(spark, data_dir))
+
+    assert _fields_read(plan) == [{"doc_id", "site_id", "type", "number", "trlLineTot", "value"}]
+    assert "Join" not in plan
+
+
 def test_reading_merged_documents_shuffles_no_unchanged_ticket(spark, data_dir, documents, plan_of, target):
     table = DocumentTable(spark, target)
     table.create(documents)

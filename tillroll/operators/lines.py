@@ -94,6 +94,13 @@ def loyalty_lines(documents: DataFrame, nested: bool = False) -> DataFrame:
     )
 
 
+def with_first_payment(documents: DataFrame) -> DataFrame:
+    """Add `FirstMopName`, the method of a ticket's first payment, which its flat lines then carry along."""
+    if not has_path(documents.schema, PAYMENT_FIELDS["MopName"]):
+        return documents
+    return documents.withColumn("FirstMopName", F.get(F.filter(PAYMENT_FIELDS["MopName"], is_payment), 0))
+
+
 def _present(documents: DataFrame, fields: Mapping[str, str]) -> dict[str, str]:
     return {name: path for name, path in fields.items() if has_path(documents.schema, path)}
 

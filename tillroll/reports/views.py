@@ -6,25 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.tickets import is_sale
-from tillroll.operators.lines import headers, item_count, item_lines, loyalty_lines, payment_lines, tickets
+from tillroll.operators.lines import (
+    headers,
+    item_count,
+    item_lines,
+    loyalty_lines,
+    payment_lines,
+    tickets,
+    with_first_payment,
+)
 from tillroll.sources.tables import read_transactions
 
-# Each ticket keeps one payment, so a split payment cannot multiply item lines. Grouping by ticket first
-# reuses the join's partitioning and turns the count of distinct documents into a plain count.
+# Item lines carry their ticket's first payment, so there is no join and a split payment cannot multiply them.
 DEPARTMENT_TAKINGS_BY_PAYMENT = """
-WITH first_payments AS (
-    SELECT doc_id, min_by(MopName, pay_no) AS MopName
-    FROM paymentlines
-    GROUP BY doc_id
-),
-ticket_departments AS (
-    SELECT doc_id, site_id, DeptNum, MopName, count(*) AS n_lines, sum(LineTot) AS Amount
-    FROM nonRefundSales LEFT JOIN first_payments USING (doc_id)
-    GROUP BY doc_id, site_id, DeptNum, MopName
-)
-SELECT site_id, DeptNum, MopName, sum(n_lines) AS n_lines, count(*) AS n_docs, round(sum(Amount), 2) AS Amount
-FROM ticket_departments
-GROUP BY site_id, DeptNum, MopName
+SELECT
+    site_id, DeptNum, FirstMopName AS MopName,
+    count(*) AS n_lines, count(DISTINCT doc_id) AS n_docs, round(sum(LineTot), 2) AS Amount
+FROM nonRefundSales
+GROUP BY site_id, DeptNum, FirstMopName
 """
 
 TOTALS_BY_NESTED_LABEL = """
@@ -67,7 +66,11 @@ VIEWS = {
 
 
 def register_views(documents: DataFrame) -> None:
-    """Offer the documents' lines to SQL as the temporary views in `VIEWS`, replacing earlier ones."""
+    """Offer the documents' lines to SQL as the temporary views in `VIEWS`, replacing earlier ones.
+
+    Every view has `FirstMopName`, the method of its ticket's first payment. It is read only where a query asks for it.
+    """
+    documents = with_first_payment(documents)
     for name, flatten in VIEWS.items():
         flatten(documents).createOrReplaceTempView(name)
 
