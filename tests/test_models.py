@@ -71,7 +71,7 @@ def test_day_numbers_do_not_depend_on_how_many_are_broadcast(spark, common_label
     def labelled(*labels):
         return small_table(spark, [(label,) for label in labels], "Day string")
 
-    days = observations.day_numbering(labelled("Sunday", "Sunday", "monday", "Monday"))
+    days = observations.day_numbering(labelled("Sunday", "Sunday", "monday", "Monday"), common_labels)
     rows = observations.with_day_numbers(labelled("Sunday", "Monday", "monday", "never", None), days, common_labels)
 
     assert_same_rows(rows, [("Sunday", 0), ("Monday", 1), ("monday", 2), ("never", None), (None, None)])

@@ -12,7 +12,7 @@ from tillroll.operators.lines import discount_amounts, lines_with, list_of, tick
 from tillroll.operators.running import running_totals
 from tillroll.operators.timing import with_day
 from tillroll.plans.summaries import SITE_DAY
-from tillroll.runtime import scratch_folder
+from tillroll.runtime import scratch_folder, small_table
 from tillroll.schema import OBSERVATION
 from tillroll.sources.tables import read_demand_history, read_transactions
 
@@ -36,13 +36,18 @@ def complete(observations: DataFrame) -> DataFrame:
     return observations.where(" AND ".join(f"{name} IS NOT NULL" for name in OBSERVATION.names))
 
 
-def day_numbering(observations: DataFrame) -> DataFrame:
+def day_numbering(observations: DataFrame, common_labels: int = COMMON_LABELS) -> DataFrame:
     """`DayVal` for each exact `Day` text: from 0 by falling frequency, ties in text order.
 
-    The labels are free text, so the numbering is a table rather than a list that must fit in memory.
+    The labels are free text, so the numbering is a table rather than a list that must fit in memory. Up to
+    `common_labels` labels it is a local table, whose later uses cost no scan.
     """
-    counts = observations.groupBy("Day").count()
-    numbered = running_totals(counts, [], [F.desc("count"), "Day"], {"labels": F.lit(1)})
+    counts, order = observations.groupBy("Day").count(), [F.desc("count"), "Day"]
+    first = counts.orderBy(*order).take(common_labels + 1)
+    if len(first) <= common_labels:
+        days = [(row["Day"], float(number)) for number, row in enumerate(first)]
+        return small_table(observations.sparkSession, days, "Day string, DayVal double")
+    numbered = running_totals(counts, [], order, {"labels": F.lit(1)})
     return numbered.selectExpr("Day", "double(running_labels - 1) AS DayVal")
 
 
