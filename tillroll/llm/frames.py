@@ -11,6 +11,7 @@ from tillroll.runtime import materialize, scratch_folder, session_defaults
 from tillroll.sources.files import Folder
 
 HOT_KEYS = 1 << 17
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Once a step is written, nothing reads its shuffles again, so they need not wait for garbage collection.
 _LEAN_ON_DISK = {
@@ -19,7 +20,19 @@ _LEAN_ON_DISK = {
 }
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit Arrow batches to 8 MB from now on, unless the session has a limit of its own.
+
+    A task holds several copies of a batch outside the heap, in the JVM and in Python, and Spark's default is 64 MB.
+    The limit is read only when a result is computed, so it cannot be confined to the call of an operator.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "8m")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a job's input table, and `keep_batches_small` for the work on it."""
+    keep_batches_small(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
