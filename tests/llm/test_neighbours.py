@@ -18,7 +18,9 @@ def vectors_of(spark, rows):
     return usable_vectors(with_clashes(table.coalesce(2)))
 
 
-def test_recall_exact_scores_and_ties_in_a_large_group_of_copies(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_values", [0, 1 << 21], ids=["shuffled", "in place"])
+def test_recall_exact_scores_and_ties_in_a_large_group_of_copies(spark, monkeypatch, broadcast_values):
+    monkeypatch.setattr(neighbours, "_BROADCAST_VALUES", broadcast_values)
     for name, small in {"_SEGMENT_VALUES": 64 * 40, "_LANE_SEGMENTS": 2, "_QUERY_BLOCK_VALUES": 64 * 60}.items():
         monkeypatch.setattr(neighbours, name, small)
     points = np.array(pq.read_table(f"{sample_dir()}/embeddings.parquet")["embedding"].to_pylist())
@@ -41,6 +43,18 @@ def test_recall_exact_scores_and_ties_in_a_large_group_of_copies(spark, monkeypa
     assert_same_rows([row for row in found if row[0] >= 500], [row for row in truth if row[0] >= 500])
 
 
+def test_few_queries_leave_the_index_in_place_and_find_what_the_shuffle_finds(spark, monkeypatch, capsys):
+    vectors = vectors_of(spark, enumerate(np.random.default_rng(0).normal(size=(400, 20)).tolist()))
+    index, queries = VectorIndex.build(vectors), vectors.where("vec_id % 20 = 0")
+
+    in_place = index.search(queries)
+    monkeypatch.setattr(neighbours, "_BROADCAST_VALUES", 0)
+
+    in_place.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("MapInArrow")[1]
+    assert_same_rows(in_place, index.search(queries))
+
+
 def test_the_hypothesis_test_abandons_a_pair_before_its_distance_passes_the_radius():
     candidates = np.zeros((3, 64))
     candidates[0, :16], candidates[1], candidates[2, -16:] = 0.24, 0.12, 0.3

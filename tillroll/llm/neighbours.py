@@ -4,11 +4,12 @@ Vectors are turned by a random rotation and stored, list by list, in blocks of c
 columns of a distance estimate the whole of it, so a hypothesis test can abandon a candidate long before the last
 block. Candidates that survive are measured exactly, on the original vectors.
 
-Neither side of a search is broadcast: blocks of queries meet segments of lists, both of bounded size.
+Queries that are counted and found few are broadcast, and the index is scanned where it lies. Otherwise blocks of
+queries meet segments of lists, both of bounded size, and a list is sent only as often as its own visitors require.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,15 +18,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import from_lists, offsets_of, ranges, row_sums, run_offsets, to_lists
+from tillroll.llm.arrays import from_lists, offsets_of, owners_of, ranges, row_sums, run_offsets, to_lists, to_structs
 from tillroll.llm.frames import bounded_sample, one_per_id, store
 
 _SEGMENT_VALUES = 1 << 17
 _BLOCK_COLUMNS = 16
 _LANE_SEGMENTS = 32
 _QUERY_BLOCK_VALUES = 1 << 19
+_BROADCAST_VALUES = 1 << 21
 _CALIBRATION_QUERIES = 200
 _CELLS = 1 << 21
+_QUERY_FIELDS = ("vec_id", "vector", "radius")
+
+# Rows that hold a segment each, and a function that gives the queries which visit such a row.
+_Tiles = tuple[DataFrame, Callable[[pa.StructScalar], pa.StructArray]]
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -91,42 +97,67 @@ class VectorIndex:
         lists are tested. A query that has found fewer than k goes on to all lists.
         """
         queries = store(queries.where(F.size("vector") == self.dimension))
-        blocks, first = self._block_count(queries), -(-self.probes // 16)
-        opening = self._scan(queries.withColumn("radius", F.lit(math.inf)), 0, F.lit(first), k, confidence, blocks)
+        count, first = queries.count(), -(-self.probes // 16)
+        opening = self._scan(queries.withColumn("radius", F.lit(math.inf)), 0, F.lit(first), k, confidence, count)
         opening = store(_nearest(opening, k))
         radii = opening.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS radius")
         bounded = queries.join(radii, "vec_id", "left").fillna(math.inf, ["radius"])
         probes = F.when(F.col("radius") < math.inf, self.probes).otherwise(self.lists)
-        found = self._scan(bounded, first, probes, k, confidence, blocks)
+        found = self._scan(bounded, first, probes, k, confidence, count)
         return _nearest(found.unionByName(opening.drop("rank")), k).drop("probe")
 
     def search_exactly(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Like `search`, but by brute force; `probe` tells how many lists lie nearer than a neighbour's own."""
         queries = queries.where(F.size("vector") == self.dimension).withColumn("radius", F.lit(math.inf))
-        return _nearest(self._scan(queries, 0, F.lit(self.lists), k, 0.0, self._block_count(queries)), k)
+        return _nearest(self._scan(queries, 0, F.lit(self.lists), k, 0.0, queries.count()), k)
 
-    def _scan(self, queries: DataFrame, skip: int, probes: Column, k: int, confidence: float, blocks: int) -> DataFrame:
-        """Each block of queries visits the lanes of its lists, whose segments stream past it."""
+    def _scan(self, queries: DataFrame, skip: int, probes: Column, k: int, confidence: float, count: int) -> DataFrame:
+        """Scan, for each of the `count` queries, its `probes` nearest lists but for the first `skip`."""
         geometry = self.geometry
-        visits = (
-            queries.select("*", F.posexplode(_nearest_lists(geometry, probes)).alias("probe", "list"))
-            .where(F.col("probe") >= skip)
-            .join(self.lanes, "list")
-            .groupBy("list", "lane", F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"))
-            .agg(F.collect_list(F.struct("vec_id", "vector", "radius", "probe")).alias("queries"))
-        )
+        routed = queries.select(*_QUERY_FIELDS, _nearest_lists(geometry, probes).alias("lists"))
+        few = count * (self.dimension + self.lists) <= _BROADCAST_VALUES
+        tiles, visitors_of = self._tiles_in_place(routed, skip) if few else self._shuffled_tiles(routed, skip)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tile in (tile for batch in batches for tile in batch.to_struct_array()):
-                for rows in _slices(np.arange(len(tile["queries"])), 2 * len(tile["ids"])):
-                    yield _scan_segment(tile, tile["queries"].values.take(rows), geometry.value[0], k, confidence)
+                if visitors := visitors_of(tile):
+                    for rows in _slices(np.arange(len(visitors)), 2 * len(tile["ids"])):
+                        yield _scan_segment(tile, visitors.take(rows), geometry.value[0], k, confidence)
 
-        copies = self.segments.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        tiles = copies.join(visits, ["list", "lane", "block"])
         return tiles.mapInArrow(scan, "query_id long, vec_id long, score double, probe int")
 
-    def _block_count(self, queries: DataFrame) -> int:
-        return max(1, -(-queries.count() * self.dimension // _QUERY_BLOCK_VALUES))
+    def _tiles_in_place(self, routed: DataFrame, skip: int) -> _Tiles:
+        """The stored segments themselves, each of which picks its visitors from the broadcast queries."""
+        table = routed.toArrow()
+        lists, offsets = from_lists(table["lists"])
+        probes = ranges(0, np.diff(offsets))
+        wanted = np.flatnonzero(probes >= skip)
+        visits = np.array([lists, owners_of(offsets), probes], np.int32).take(wanted[lists[wanted].argsort()], axis=1)
+        fields = {name: table[name].combine_chunks() for name in _QUERY_FIELDS}
+        shared = routed.sparkSession.sparkContext.broadcast((fields, *visits))
+
+        def visitors_of(segment: pa.StructScalar) -> pa.StructArray:
+            (columns, visited, rows, places), number = shared.value, segment["list"].as_py()
+            own = slice(*np.searchsorted(visited, np.int32([number, number + 1])))
+            return to_structs(**{name: column.take(rows[own]) for name, column in columns.items()}, probe=places[own])
+
+        return self.segments, visitors_of
+
+    def _shuffled_tiles(self, routed: DataFrame, skip: int) -> _Tiles:
+        """Each block of a list's visitors goes to the list's lanes, whose segments stream past it."""
+        calls = store(routed).select(*_QUERY_FIELDS, F.posexplode("lists").alias("probe", "list"))
+        calls = calls.where(F.col("probe") >= skip)
+        blocks = F.ceil(F.count("*") * self.dimension / _QUERY_BLOCK_VALUES).alias("n_blocks")
+        # One row per list, and there are fewer lists than sampled vectors.
+        demand = F.broadcast(calls.groupBy("list").agg(blocks))
+        visits = (
+            calls.join(demand, "list")
+            .join(self.lanes, "list")
+            .groupBy("list", "lane", F.pmod(F.xxhash64("vec_id"), "n_blocks").alias("block"))
+            .agg(F.collect_list(F.struct(*_QUERY_FIELDS, "probe")).alias("queries"))
+        )
+        copies = self.segments.join(demand, "list").withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
+        return copies.join(visits, ["list", "lane", "block"]), lambda tile: tile["queries"].values
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
