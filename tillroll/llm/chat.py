@@ -64,6 +64,11 @@ def as_events(turns: DataFrame) -> DataFrame:
     return turns.selectExpr("conv_id", "turn", "cast(NULL AS long) AS seq", "'message' AS kind", "role", "text")
 
 
+def section_of_turn() -> Column:
+    """The section of a row's turn. A log that is dealt by conv_id and this already is folded without a shuffle."""
+    return F.expr(f"turn div {SECTION_TURNS}")
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages: conv_id, section, turn, `message` (its number within the turn), role and text.
 
@@ -75,7 +80,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     log = (
         events.where(F.col("kind").isin(*KINDS))
         .select("conv_id", "turn", "seq", "kind", "role", F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("section", F.expr(f"turn div {SECTION_TURNS}"))
+        .withColumn("section", section_of_turn())
         .repartition("conv_id", "section")
     )
     turn, kind = ["conv_id", "section", "turn"], F.col("kind")
