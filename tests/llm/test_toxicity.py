@@ -37,6 +37,16 @@ def test_pairs_are_learnt_that_no_additive_weights_can_express(spark):
     assert accuracy(factors=0) <= 0.9
 
 
+def test_a_new_form_of_a_rude_word_is_told_from_a_harmless_word_that_begins_alike(spark):
+    stems = ["blocked", "blockhead"]
+    rows = [(number, prose(number, 30) + f" {stems[number % 2]}{number}" * 2) for number in range(240)]
+    labels = small_table(spark, [(number, number % 2) for number in range(200)], LABELS)
+
+    model = fit_toxicity_model(documents(spark, rows), labels)
+
+    assert_same_rows(drop_toxic(documents(spark, rows[200:]), model), documents(spark, rows[200::2]))
+
+
 def test_odd_rows_and_labels_and_the_end_of_a_long_text(spark):
     rows = [(number, prose(number, 30) + " you nitwit nitwit" * (number % 2)) for number in range(100)]
     labels = [*((number, number % 2) for number in range(100)), (1, 0), (2, None), (None, 1), (999, 1), (100, 0)]

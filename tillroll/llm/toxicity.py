@@ -34,7 +34,7 @@ from tillroll.llm.texts import MEGABYTE, Words, byte_class, chunks, octets, text
 THRESHOLD = 0.7
 
 _TERM_BYTES = byte_class(rb"[a-z0-9\x80-\xFF]")
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
 # A term's rate is its count per this many words, in a text padded by as many; one word cannot fill a short text.
 _PADDING_WORDS = 200
 # The chi-square that chance exceeds once in a thousand times.
@@ -133,10 +133,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and 32-bit hash of every use of a term, and the number of words in each row."""
     words = Words.of(pc.ascii_lower(texts), _TERM_BYTES)
-    rows, long = owners_of(words.per_text), np.flatnonzero(np.diff(words.offsets) > _STEM_BYTES)
-    stems = mixed(octets(words.data)[words.offsets[long]] & np.uint64(256**_STEM_BYTES - 1))
-    hashes = np.concatenate([words.hashes(), stems]) >> 32
-    return np.concatenate([rows, rows[long]]), hashes.view(np.int64), np.diff(words.per_text)
+    owners, lengths = owners_of(words.per_text), np.diff(words.offsets)
+    openings = octets(words.data)[words.offsets[:-1]]
+    rows, hashes = [owners], [words.hashes()]
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(lengths > size)
+        rows.append(owners[longer])
+        hashes.append(mixed(openings[longer] & np.uint64(256**size - 1)))
+    return np.concatenate(rows), (np.concatenate(hashes) >> 32).view(np.int64), np.diff(words.per_text)
 
 
 def _term_rates(texts: pa.Array, terms: np.ndarray) -> _Features:
