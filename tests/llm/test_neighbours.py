@@ -43,6 +43,20 @@ def test_recall_exact_scores_and_ties_in_a_large_group_of_copies(spark, monkeypa
     assert_same_rows([row for row in found if row[0] >= 500], [row for row in truth if row[0] >= 500])
 
 
+def test_recall_holds_when_each_centroid_is_fitted_on_a_few_vectors(spark):
+    points = np.random.default_rng(0).normal(size=(40_000, 16)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = vectors_of(spark, enumerate(points.tolist()))
+    nearest = np.argsort(-points[::200] @ points.T, axis=1)[:, 1:11]
+    truth = {(200 * row, other) for row, others in enumerate(nearest.tolist()) for other in others}
+
+    index = VectorIndex.build(vectors, sample_size=1600)
+    found = rows_of(index.search(vectors.where("vec_id % 200 = 0")))
+
+    assert index.probes < index.lists
+    assert len({(row[0], row[2]) for row in found} & truth) >= 0.9 * len(truth)
+
+
 def test_few_queries_leave_the_index_in_place_and_find_what_the_shuffle_finds(spark, monkeypatch, capsys):
     vectors = vectors_of(spark, enumerate(np.random.default_rng(0).normal(size=(400, 20)).tolist()))
     index, queries = VectorIndex.build(vectors), vectors.where("vec_id % 20 = 0")

@@ -66,14 +66,16 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Index all `usable_vectors` that have the commonest length.
 
-        The centroids are fitted on at most `sample_size` vectors. Some of these are then searched by brute force
+        The centroids are fitted on at most `sample_size` vectors. Some others are then searched by brute force
         among all vectors, and as many lists are probed as hold the share `recall` of their k true neighbours.
+        These trials stay out of the fit, because a vector that has shaped a centroid needs fewer probes than others.
         """
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = vectors.where(F.size("vector") == dimension)
-        sample = bounded_sample(vectors, "vec_id", sample_size, total).toArrow()
-        points = _matrix(sample["vector"], dimension)
+        sample = bounded_sample(vectors, "vec_id", sample_size + _CALIBRATION_QUERIES, total).toArrow()
+        fitted = min(sample_size, max(len(sample) - _CALIBRATION_QUERIES, len(sample) // 2))
+        points, trials = _matrix(sample["vector"], dimension)[:fitted], sample.slice(fitted)
         centroids = _fit_centroids(points, max(1, min(math.isqrt(total), len(points) // 8)))
         rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimension, dimension)))[0]
         geometry = vectors.sparkSession.sparkContext.broadcast((rotation, centroids))
@@ -83,7 +85,6 @@ class VectorIndex:
         if len(centroids) == 1:
             return index
 
-        trials = sample.slice(0, _CALIBRATION_QUERIES)
         truth = index.search_exactly(vectors.sparkSession.createDataFrame(trials), k).select("probe").toArrow()
         return replace(index, probes=int(np.quantile(truth["probe"].to_numpy(), recall, method="higher")) + 1)
 
