@@ -230,6 +230,23 @@ def test_sql_reaches_fields_that_nobody_declared(spark, capsys):
     assert spark.sql("SELECT sum(trans:once::int) FROM sourceDocuments").first()[0] == 7
 
 
+def test_sql_loses_no_value_of_an_outsized_message(spark):
+    note, zeros = "x" * 4_000_001, "0" * 4_000_000
+    tickets = [
+        {"receiptNote": note},
+        {"receiptNote": None, "trHeader": {"register": {"lane": f"2.{zeros}"}, "duration": f"1.5{zeros}"}},
+        {"receiptNote": json.loads("[" * 250 + "7" + "]" * 250)},
+        {"receiptNote": "short"},
+    ]
+    bodies = [json.dumps({"trans": ticket}) for ticket in tickets]
+
+    register_undeclared(_feed(spark, bodies))
+
+    assert_same_rows(spark.sql(TRAFFIC_BY_LANE), [("east", None, None, 3, 3, None), ("east", 2, None, 1, 0, 1.5)])
+    kept = spark.sql("SELECT msg_id, body, long_values['/trans/receiptNote'] FROM sourceDocuments")
+    assert_same_rows(kept, [(0, bodies[0], note), (1, bodies[1], None), (2, bodies[2], None), (3, None, None)])
+
+
 def test_sheet_lines_are_stored_typed_or_quarantined_as_written(spark, target):
     text = 'header\r\n15,2.5,50,"Mon, ""x""",20\r\n\r\n15,5%,50,Monday,20\r\n15,,50,Monday,20\r\n15,5'
 

@@ -61,6 +61,23 @@ def tamed(text: Column) -> Column:
     return F.coalesce(tame_all(F.when(is_outsized(text), text)), text)
 
 
+def long_values(text: Column) -> Column:
+    """The texts and numbers in whose place `tamed` puts a null, in full, as a map by JSON Pointer such as /a/0/b."""
+
+    def find(body: str | None) -> list[tuple[str, str]]:
+        try:
+            value = body and load(body)
+        except ValueError:
+            return []
+        return list(_nulled(value, _within_limits(value, _DEPTH), ""))
+
+    @F.arrow_udf("map<string, string>")
+    def find_all(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(find, bodies.to_numpy(zero_copy_only=False)), pa.map_(pa.string(), pa.string()))
+
+    return find_all(text)
+
+
 def load(text: str) -> object:
     """The value of a JSON text of any depth, with numbers as decimals. Raises ValueError if it is not valid."""
     # Each open list or object collects its tokens, with values wrapped in tuples, and is checked when it closes.
@@ -104,6 +121,19 @@ def values_below(root: dict, member: str, element: str) -> Iterator[tuple[str, o
             pending.extend((below, child) for child in value)
 
 
+def _nulled(value: object, kept: object, pointer: str) -> Iterator[tuple[str, str]]:
+    match kept:
+        case dict():
+            for name, child in kept.items():
+                yield from _nulled(value[name], child, f"{pointer}/{name.replace('~', '~0').replace('/', '~1')}")
+        case list():
+            for place, child in enumerate(kept):
+                yield from _nulled(value[place], child, f"{pointer}/{place}")
+        case None if isinstance(value, str | Decimal):
+            # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
+            yield tuple(part.encode(errors="replace").decode() for part in (pointer, str(value)))
+
+
 def _within_limits(value: object, depth: int) -> object:
     match value:
         case dict() if depth:

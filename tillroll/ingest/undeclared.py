@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.outsized_json import long_values
 from tillroll.ingest.feed_schema import infer_schema, parse_messages
 from tillroll.ingest.raw_feed import distinct_messages
 from tillroll.reports.run import PREVIEW_ROWS, show_preview
@@ -19,20 +20,25 @@ WITH found AS (
         trans:trHeader.register.lane AS lane,
         lower(try_cast(trans:trHeader.register.selfService AS string)) AS self_service,
         trans:receiptNote AS note,
-        trans:trHeader.duration AS duration
+        trans:trHeader.duration AS duration,
+        long_values['/trans/trHeader/register/lane'] AS long_lane,
+        long_values['/trans/receiptNote'] AS long_note,
+        long_values['/trans/trHeader/duration'] AS long_duration
     FROM {VIEW}
 ),
 typed AS (
     SELECT
         site_id,
         CASE
+            WHEN long_lane IS NOT NULL THEN try_cast(regexp_extract(long_lane, r'^(-?\d+)(\.0+)?\z') AS bigint)
             WHEN schema_of_variant(lane) != 'DOUBLE'
                 THEN try_cast(regexp_extract(try_cast(lane AS string), r'^(-?\d+)(\.0+)?\z') AS bigint)
             WHEN try_cast(lane AS double) % 1 = 0 THEN try_cast(lane AS bigint)
         END AS lane,
         CASE self_service WHEN 'true' THEN true WHEN 'false' THEN false END AS self_service,
-        note IS NOT NULL AND NOT is_variant_null(note) AS has_note,
+        long_note IS NOT NULL OR (note IS NOT NULL AND NOT is_variant_null(note)) AS has_note,
         CASE
+            WHEN long_duration RLIKE r'^-?\d+(\.\d+)?\z' THEN try_cast(long_duration AS double)
             WHEN schema_of_variant(duration) NOT IN ('STRING', 'BOOLEAN')
                 OR try_cast(duration AS string) RLIKE r'^-?\d+(\.\d+)?\z'
             THEN try_cast(duration AS double)
@@ -48,12 +54,17 @@ GROUP BY site_id, lane, self_service
 def register_undeclared(messages: DataFrame, preview: bool = False) -> None:
     """Offer the rows whose `body` holds a ticket as the view `VIEW`, with `document` and `trans` as VARIANT.
 
+    A text or number too long for a VARIANT is null there and stands in the map `long_values`, under a key such as
+    /trans/receiptNote. Where the VARIANT may lack anything, very deep values too, `body` is the message as it was
+    sent; in all other rows it is null.
+
     A preview prints the schema that these documents really have, and the first of them.
     """
     ticket = F.try_variant_get("value", "$.trans", "variant")
-    documents = parse_messages(messages).drop("body").withColumn("trans", ticket)
+    documents = parse_messages(messages).withColumn("trans", ticket)
     documents = documents.where(F.col("trans").try_cast("map<string, variant>").isNotNull())
-    documents.withColumnRenamed("value", "document").createOrReplaceTempView(VIEW)
+    view = documents.withColumnRenamed("value", "document").withColumn("long_values", long_values(F.col("body")))
+    view.createOrReplaceTempView(VIEW)
     if preview:
         print(infer_schema(documents).treeString())
         documents.drop("value").show(PREVIEW_ROWS, truncate=100)
