@@ -37,6 +37,19 @@ def test_pairs_are_learnt_that_no_additive_weights_can_express(spark):
     assert accuracy(factors=0) <= 0.9
 
 
+def test_a_pair_is_learnt_with_a_word_that_is_neither_common_nor_telling_alone(spark):
+    # Each made-up group is toxic in half of its texts, and 600 other words are commoner.
+    verdicts = {"vile orcs": 1, "vile elfs": 0, "dumb orcs": 0, "dumb elfs": 1}
+    filler, phrases = " ".join(f"w{number}" for number in range(600)), list(verdicts) * 60
+    rows = [(number, filler + f" {phrase}" * 200) for number, phrase in enumerate(phrases)]
+    labels = small_table(spark, [(number, verdicts[phrase]) for number, phrase in enumerate(phrases[:200])], LABELS)
+
+    model = fit_toxicity_model(documents(spark, rows), labels)
+
+    clean = [(number,) for number in range(200, 240) if not verdicts[phrases[number]]]
+    assert_same_rows(drop_toxic(documents(spark, rows[200:]), model).select("doc_id"), clean)
+
+
 def test_a_new_form_of_a_rude_word_is_told_from_a_harmless_word_that_begins_alike(spark):
     stems = ["blocked", "blockhead"]
     rows = [(number, prose(number, 30) + f" {stems[number % 2]}{number}" * 2) for number in range(240)]

@@ -4,6 +4,7 @@ Besides a weight, each term has a short vector, and every two terms of a text ad
 score. So the model can learn that an insult and the mention of a group are toxic together though neither is alone.
 
 The terms of a text are its words and their stems, which carry over to forms of a word that no labelled text has.
+The most telling and the commonest terms have a slot of the model each, and all others are hashed into shared slots.
 """
 
 from collections.abc import Iterator
@@ -39,12 +40,16 @@ _STEM_BYTES = (4, 6)
 _PADDING_WORDS = 200
 # The chi-square that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
-_FEATURES = "slots array<smallint>, rates array<float>"
+_LEAST_SCALE = 0.1
+_FEATURES = "slots array<int>, rates array<float>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. `max_documents` bounds the labelled sample, and `max_terms` the terms kept of each."""
+    """How the model is fitted. `max_documents` bounds the labelled sample.
+
+    At most `max_terms` terms get a slot of their own, and the others share `shared_slots` more.
+    """
 
     max_documents: int = 20_000
     max_terms: int = 2048
@@ -55,6 +60,7 @@ class Training:
     weight_decay: float = 1e-5
     factor_decay: float = 1e-3
     seed: int = 0
+    shared_slots: int = 16_384
 
 
 class _Features(NamedTuple):
@@ -72,7 +78,7 @@ class _Features(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The kept terms with a scale, a weight and a vector each. Its size does not depend on the data."""
+    """A scale, a weight and a vector per slot: those of `terms`, then the shared ones. Its size is bounded."""
 
     terms: np.ndarray
     scales: np.ndarray
@@ -84,7 +90,7 @@ class ToxicityModel:
         """The probability that a whole text is toxic. A null or empty one gets that of a text without known terms."""
 
         def predict(texts: pa.Array) -> pa.Array:
-            slots, rates, offsets = _term_rates(texts, self.terms)
+            slots, rates, offsets = _term_rates(texts, self.terms, len(self.scales) - len(self.terms))
             return pa.array(self.predict(_Features(slots, rates * self.scales[slots], offsets))[0], pa.float64())
 
         return text_function(text, "double", lambda: predict)
@@ -104,6 +110,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     Labels with a null are ignored, and a document with conflicting ones is toxic. Of rows that share a doc_id
     the greatest text is used. Without labels every text scores 0.5.
     """
+    if training.shared_slots < 1:
+        raise ValueError("A model has at least one shared slot.")
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
     chosen = bounded_sample(known, "doc_id", training.max_documents, known.count())
@@ -112,9 +120,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     with workspace(docs.sparkSession) as folder:
         sample = save(sample, folder)
         terms, scales = _choose_terms(sample, training.max_terms)
+        scales = np.pad(scales, (0, training.shared_slots), constant_values=_LEAST_SCALE)
 
         def featurize(chunk: pa.Array) -> pa.Array:
-            slots, rates, offsets = _term_rates(chunk, terms)
+            slots, rates, offsets = _term_rates(chunk, terms, training.shared_slots)
             return to_structs(slots=to_lists(slots, offsets), rates=to_lists(rates, offsets))
 
         features = text_function("text", _FEATURES, lambda: featurize).alias("features")
@@ -143,12 +152,13 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), (np.concatenate(hashes) >> 32).view(np.int64), np.diff(words.per_text)
 
 
-def _term_rates(texts: pa.Array, terms: np.ndarray) -> _Features:
+def _term_rates(texts: pa.Array, terms: np.ndarray, shared_slots: int) -> _Features:
     rows, hashes, n_words = _terms(texts)
     slots = positions_in(hashes, terms)
-    keys, counts = np.unique((rows << 16 | slots)[slots >= 0], return_counts=True)
-    rates = np.log1p(counts * _PADDING_WORDS / (n_words[keys >> 16] + _PADDING_WORDS), dtype=np.float32)
-    return _Features(keys.astype(np.int16), rates, np.searchsorted(keys >> 16, np.arange(len(texts) + 1)))
+    slots = np.where(slots >= 0, slots, len(terms) + hashes % shared_slots)
+    keys, counts = np.unique(rows << 32 | slots, return_counts=True)
+    rates = np.log1p(counts * _PADDING_WORDS / (n_words[keys >> 32] + _PADDING_WORDS), dtype=np.float32)
+    return _Features(keys.astype(np.int32), rates, np.searchsorted(keys >> 32, np.arange(len(texts) + 1)))
 
 
 def _choose_terms(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +194,7 @@ def _choose_terms(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     terms, first = np.unique(chosen["term"].to_numpy(), return_index=True)
     holders, toxic = chosen["holders"].to_numpy()[first], chosen["toxic"].to_numpy()[first]
     log_ratios = np.log((toxic / share + 1) / ((holders - toxic) / (1 - share) + 1))
-    return terms, np.maximum(log_ratios, 0.1).astype(np.float32)
+    return terms, np.maximum(log_ratios, _LEAST_SCALE).astype(np.float32)
 
 
 def _train(
@@ -192,8 +202,10 @@ def _train(
 ) -> ToxicityModel:
     """Minimize the logistic loss with Adam, in batches that hold both classes equally."""
     random = np.random.default_rng(training.seed)
-    vectors = random.normal(0, 0.05, (len(terms), training.factors))
-    model = ToxicityModel(terms, scales, np.zeros(1), np.zeros(len(terms)), vectors)
+    vectors = random.normal(0, 0.05, (len(scales), training.factors))
+    # A slot that no labelled text fills must not sway a score.
+    vectors[np.bincount(features.slots, minlength=len(scales)) == 0] = 0
+    model = ToxicityModel(terms, scales, np.zeros(1), np.zeros(len(scales)), vectors)
     classes = [rows for rows in (np.flatnonzero(toxic), np.flatnonzero(~toxic)) if len(rows)]
     parameters = model.bias, model.weights, model.vectors
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
@@ -202,13 +214,16 @@ def _train(
         batch = features.rows(chosen)
         probabilities, sums = model.predict(batch)
         errors = (probabilities - toxic[chosen]) / len(chosen)
-        dense = np.zeros((len(chosen), len(terms)))
-        dense[owners_of(batch.offsets), batch.slots] = batch.values
-        own = np.bincount(batch.slots, errors[owners_of(batch.offsets)] * batch.values**2, len(terms))
+        owners = owners_of(batch.offsets)
+        pulls = errors[owners] * batch.values
+        own = np.bincount(batch.slots, pulls * batch.values, len(scales))
+        paired = np.zeros_like(model.vectors)
+        for factor, column in enumerate(sums.T):
+            paired[:, factor] = np.bincount(batch.slots, pulls * column[owners], len(scales))
         gradients = (
             errors.sum(),
-            errors @ dense + training.weight_decay * model.weights,
-            dense.T @ (errors[:, None] * sums) + (training.factor_decay - own)[:, None] * model.vectors,
+            np.bincount(batch.slots, pulls, len(scales)) + training.weight_decay * model.weights,
+            paired + (training.factor_decay - own)[:, None] * model.vectors,
         )
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
